@@ -14,7 +14,8 @@ from tillstar.sources.tables import read_table
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned CSV as a reader without its schema sees it: numbers inferred, dates as text."""
-    return read_csv(spark, _written(cleaning.typed_lines(_raw(spark, folder))))
+    numeric = {"row_id": "long", "postal_code": "long", "sales": "double"}
+    return read_csv(spark, _written(cleaning.typed_lines(_raw(spark, folder))), if_empty=numeric)
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,20 +55,24 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> D
     return text.toDF(*[re.sub(r"\W+", "_", name).strip("_").lower() for name in text.columns])
 
 
-def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, line_breaks: bool = True, if_empty: dict[str, str] | None = None
+) -> DataFrame:
     """Read any CSV with a header; columns that hold only numbers get a numeric type.
 
     Spark's own inference knows one missing-value marker, so a single ``N/A`` would turn a column
-    of amounts into text. This one looks at every value, after all markers have become null.
+    of amounts into text. This one looks at every value, after all markers have become null. A
+    column without any value is text, unless ``if_empty`` names a type for it.
     """
     text = read_csv_text(spark, path, line_breaks)
     text = text.select([null_if_missing(field) for field in text.schema])
     steps = [
-        F.when(column(name).isNull() | fully_matches(name, INTEGER_TEXT), 0)
+        F.when(fully_matches(name, INTEGER_TEXT), 0)
         .when(fully_matches(name, f"{DECIMAL_TEXT}([eE][-+]?[0-9]+)?"), 1)
-        .otherwise(2)
+        .when(column(name).isNotNull(), 2)
         for name in text.columns
     ]
-    widest = text.agg(*[F.coalesce(F.max(step), F.lit(2)) for step in steps]).first()
-    types = zip(text.columns, widest, strict=True)
-    return text.select([column(name).cast(_TYPE_LADDER[step]) for name, step in types])
+    widest = zip(text.columns, text.agg(*map(F.max, steps)).first())
+    inferred = {name: _TYPE_LADDER[step] for name, step in widest if step is not None}
+    types = (if_empty or {}) | inferred
+    return text.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
