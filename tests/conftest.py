@@ -9,9 +9,11 @@ from tillstar.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,7 +36,7 @@ def settings(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

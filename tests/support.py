@@ -2,10 +2,12 @@
 
 import importlib
 import inspect
+import io
 import math
 import os
 import pkgutil
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,18 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, (df.select(*columns) if columns else df).collect()))
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    with duck(folder) as connection:
+        return _sorted(connection.sql(statement).fetchall())
+
+
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan; the final one if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, but for rounding in floats."""
     actual, expected = _sorted(actual), _sorted(expected)

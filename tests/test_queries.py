@@ -14,6 +14,7 @@ WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
 NEED_DATA = {
     "aligned_linear_forecast",
     "aligned_series_long",
+    "daily_feature_importance",
     "daily_forest_fit",
     "daily_linear_fit",
     "daily_mining_sizes",

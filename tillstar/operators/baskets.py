@@ -21,18 +21,19 @@ def bought_together(facts: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     is in a larger one too.
     """
     keys = ["order_id", "product_id"]
-    items = materialize(with_values(facts, *keys).select(*keys).distinct())
+    items = with_values(facts, *keys).select(*keys).distinct()
     orders = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    order_count = orders.agg(F.count("*")).scalar()
-    sized = items.join(orders, "order_id")
+    sized = materialize(items.join(orders, "order_id"))
+    order_count = sized.groupBy("size").count().agg(F.expr("sum(count div size)")).scalar()
 
     rank = F.struct("size", "order_id")
     products = sized.groupBy("product_id").agg(
         F.count("*").alias("orders"), F.max(rank).alias("largest")
     )
     products = materialize(products.where(F.col("orders") > 1))
-    in_company = sized.where(F.col("size") > 1).join(products, "product_id")
-    candidates = _pair_counts(in_company.where(rank < F.col("largest")), block_size)
+    in_company = sized.where(F.col("size") > 1)
+    taking_part = in_company.join(products, "product_id").where(rank < F.col("largest"))
+    candidates = _pair_counts(taking_part, block_size)
 
     for side in "ab":
         details = products.toDF(f"product_{side}", f"orders_{side}", f"largest_{side}")
@@ -45,7 +46,7 @@ def bought_together(facts: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
             "product_id": F.when(a_ends_first, F.col("product_b")).otherwise(F.col("product_a")),
         }
     )
-    checked = probes.join(items.withColumn("found", F.lit(1)), keys, "left")
+    checked = probes.join(in_company.select(*keys, F.lit(1).alias("found")), keys, "left")
     shared = F.col("count") + F.coalesce("found", F.lit(0))
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return checked.where(shared > 1).select(

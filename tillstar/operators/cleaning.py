@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.frames import require_columns
 from tillstar.functions import dates, numbers
-from tillstar.functions.columns import any_of, column
+from tillstar.functions.columns import any_of, as_rows, column
 from tillstar.functions.missing import missing_flags
 from tillstar.schemas import DATE_PAIR, EXPORT_FIELDS
 
@@ -56,7 +56,10 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     """The clean lines with dates, postal code and amount typed. Further columns pass through."""
     require_columns(raw, EXPORT_FIELDS, "The export")
     parsed = {name: parse(name) for name, (parse, _) in _TYPED_FIELDS.items()}
-    return drop_missing(raw).withColumns(parsed).dropna(subset=list(parsed))
+    others = [column(name) for name in raw.columns if name not in parsed]
+    # As the output of a generator, the fields are parsed once and not again for the filter.
+    typed = drop_missing(raw).select(*others, as_rows([parsed])).dropna(subset=list(parsed))
+    return typed.select(*map(column, raw.columns))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:

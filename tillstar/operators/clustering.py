@@ -1,8 +1,10 @@
 """Standard scores and k-means over whole or decimal columns without nulls."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import NotEnoughData
+from tillstar.functions.columns import quoted
 from tillstar.operators.sampling import SEED
+from tillstar.session import run_together
 
 CLUSTERS = 3
 MAX_ITERATIONS = 300
-# K-means stops once no centre moves further than this many standard deviations. One huge customer
-# can squeeze everyone else into a hundredth of a deviation, so the usual 1e-4 would stop early.
-TOLERANCE = 1e-6
+# K-means stops once no centre moves by more than this share of the interquartile range. A fixed
+# distance would stop it early where one huge customer squeezes all others' scores together.
+TOLERANCE = 1e-3
 
 Point = tuple[float, ...]
 
@@ -41,14 +45,18 @@ class Scaler:
         means = tuple(float(value / rows) if rows else 0.0 for value in sums)
         return cls(tuple(columns), means, tuple(value or 0.0 for value in deviations), rows)
 
-    def scores(self, origin: Point | None = None) -> list[Column]:
-        """Each column's distance from its mean, or from ``origin``, in deviations.
+    def scores(self) -> list[Column]:
+        """Each column's distance from its mean, in deviations; a constant column scores 0."""
+        return [F.expr(gap) for gap in self.gaps_from(self.means)]
 
-        A constant column scores 0.
+    def gaps_from(self, origin: Point) -> list[str]:
+        """SQL for each column's distance from a point, in deviations.
+
+        Iterations build these anew each time, which is far cheaper as text than column by column.
         """
         return [
-            (F.col(name).cast("double") - zero) / deviation if deviation else F.lit(0.0)
-            for name, zero, deviation in zip(self.columns, origin or self.means, self.deviations)
+            f"(double({quoted(name)}) - {zero!r}D) / {deviation!r}D" if deviation else "0D"
+            for name, zero, deviation in zip(self.columns, origin, self.deviations)
         ]
 
     def unscale(self, scores: Sequence[float]) -> Point:
@@ -77,40 +85,49 @@ class ClusterModel:
         return df.withColumn("cluster", self.cluster())
 
     def _distances(self) -> Column:
-        squares = [[gap * gap for gap in self.scaler.scores(centre)] for centre in self.centres]
-        return F.array(*[sum(terms[1:], terms[0]) for terms in squares])
+        gaps = map(self.scaler.gaps_from, self.centres)
+        sums = (" + ".join(f"power({gap}, 2)" for gap in centre) for centre in gaps)
+        return F.expr(f"array({', '.join(sums)})")
 
 
 def fit_kmeans(
     df: DataFrame, scaler: Scaler, clusters: int = CLUSTERS, seed: int = SEED
 ) -> ClusterModel:
     """Fit k-means on the standard scores. No cluster is empty, and cluster 0 has the top centre."""
-    points = df.select(*scaler.columns)
-    if count_distinct_points(points, clusters) < clusters:
+    models = fit_each_kmeans(df, scaler, [clusters], seed)
+    if not models:
         raise NotEnoughData(
             f"{clusters} clusters need at least {clusters} distinct points; "
             f"the {scaler.rows} rows given have fewer"
         )
+    return models[0]
+
+
+def fit_each_kmeans(
+    df: DataFrame, scaler: Scaler, counts: Sequence[int], seed: int = SEED
+) -> list[ClusterModel]:
+    """Fit, side by side, each number of clusters for which there are enough distinct points."""
     # MLlib draws its start per partition, so a seed repeats only on the same layout. This layout
     # follows from the points alone; equal points are merged so that none of its parts is hot.
-    partitions = math.ceil(math.sqrt(scaler.rows) / 64)
-    weighted = points.groupBy(*scaler.columns).agg(F.count("*").cast("double").alias("weight"))
-    laid_out = weighted.repartition(partitions, F.xxhash64(*scaler.columns))
-    features = laid_out.sortWithinPartitions(*scaler.columns).select(
-        array_to_vector(F.array(*scaler.scores())).alias("features"), "weight"
-    )
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    fitted = kmeans.setWeightCol("weight").fit(features)
-    used = [centre for centre, n in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if n]
-    model = ClusterModel(scaler, tuple(map(scaler.unscale, used)))
-    while len(model.centres) < clusters:
-        model = _with_one_more_centre(points, model)
-    return replace(model, centres=tuple(sorted(model.centres, reverse=True)))
-
-
-def count_distinct_points(points: DataFrame, up_to: int) -> int:
-    """The number of distinct rows, or ``up_to`` if there are at least that many."""
-    return points.distinct().limit(up_to).count()
+    columns, partitions = scaler.columns, math.isqrt(scaler.rows) // 64 + 1
+    weighted = df.groupBy(*columns).agg(F.count("*").cast("double").alias("weight"))
+    laid_out = weighted.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
+    with _cached(laid_out) as points:
+        quartiles = [F.percentile_approx(score, [0.25, 0.75]) for score in scaler.scores()]
+        distinct, *ranges = points.agg(F.count("*"), *quartiles).first()
+        features = points.withColumn("features", array_to_vector(F.array(*scaler.scores())))
+
+        def fit(clusters: int) -> ClusterModel:
+            tolerance = TOLERANCE * max(high - low for low, high in ranges)
+            kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance)
+            fitted = kmeans.setWeightCol("weight").fit(features)
+            found = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
+            model = ClusterModel(scaler, tuple(scaler.unscale(at) for at, size in found if size))
+            while len(model.centres) < clusters:
+                model = _with_one_more_centre(df.select(*columns), model)
+            return replace(model, centres=tuple(sorted(model.centres, reverse=True)))
+
+        return run_together(df.sparkSession, *[partial(fit, k) for k in counts if k <= distinct])
 
 
 def settle(df: DataFrame, model: ClusterModel, iterations: int = MAX_ITERATIONS) -> ClusterModel:
@@ -129,6 +146,15 @@ def settle(df: DataFrame, model: ClusterModel, iterations: int = MAX_ITERATIONS)
     return model
 
 
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table in memory for some iterations. Lost parts are computed again from its source."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def _cluster_means(df: DataFrame, model: ClusterModel) -> dict[int, Point]:
     sums = df.groupBy(model.cluster()).agg(F.count("*"), *map(F.sum, model.scaler.columns))
     return {

@@ -10,8 +10,8 @@ from tillstar.operators.aggregates import DISTINCT_COUNTS, with_values
 from tillstar.operators.selections import ALL, PLACE_SUBSETS
 from tillstar.schemas import PLACE, TEXT, schema
 
-# Each subset of the place columns is a prefix of one of these sort orders.
-_SORT_ORDERS = (("region", "state", "city"), ("state", "city"), ("city", "region"))
+# Each proper subset of the place columns is a prefix of one of these sort orders.
+_SORT_ORDERS = (("region", "state"), ("state", "city"), ("city", "region"))
 _CELL = ("filters", *PLACE)
 
 
@@ -28,7 +28,7 @@ def key_figure_cube(lines: DataFrame) -> DataFrame:
     visits = lines.groupingSets([[*PLACE, name] for name in ids], *PLACE, *ids).agg(
         figure.alias("figure"), F.sum("sales").alias("sales")
     )
-    visits = visits.select(*PLACE, "figure", member.alias("member"), "sales")
+    visits = visits.withColumns({"member": member, "member_hash": F.xxhash64(member)})
 
     marks = {_name(subset): _first_in_cell(subset) for subset in PLACE_SUBSETS}
     per_place = (
@@ -68,7 +68,10 @@ def _name(subset: tuple[str, ...]) -> str:
 
 def _first_in_cell(subset: tuple[str, ...]) -> Column:
     """Whether a place is the first of its member's among those that agree in the subset."""
+    if set(subset) == set(PLACE):
+        return F.col("member").isNotNull()
     order = next(order for order in _SORT_ORDERS if set(order[: len(subset)]) == set(subset))
-    previous = F.lag(F.struct(*order)).over(Window.partitionBy("figure", "member").orderBy(*order))
-    same_cell = all_of(previous[name].eqNullSafe(F.col(name)) for name in subset)
-    return F.col("member").isNotNull() & (previous.isNull() | ~same_cell)
+    # Ids share their first characters. Leading with a hash lets the sort skip most comparisons.
+    places = Window.partitionBy("member_hash", "member", "figure").orderBy(*order)
+    same_cell = all_of(F.lag(name).over(places).eqNullSafe(F.col(name)) for name in subset)
+    return F.col("member").isNotNull() & ((F.row_number().over(places) == 1) | ~same_cell)

@@ -40,10 +40,13 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted MLlib random forest and the columns that it reads."""
+    """An MLlib forest that predicts distances from the ``mean`` label, and the labels' range."""
 
     features: tuple[str, ...]
     forest: RandomForestRegressionModel
+    mean: float
+    lowest: float
+    highest: float
 
     @property
     def importances(self) -> dict[str, float]:
@@ -52,7 +55,9 @@ class ForestModel:
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         scored = self.forest.transform(df.withColumn("_features", _vector(self.features)))
-        return scored.drop("_features").withColumnRenamed("_prediction", name)
+        value = F.col("_prediction") + self.mean
+        in_range = F.greatest(F.lit(self.lowest), F.least(value, F.lit(self.highest)))
+        return scored.withColumn(name, in_range).drop("_features", "_prediction")
 
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> LinearModel:
@@ -78,13 +83,16 @@ def fit_forest(
 ) -> ForestModel:
     """A forest of fully grown trees on bootstrap samples, trying every feature at each split."""
     rows = train.select(*features, label).dropna()
-    size = rows.count()
+    measures = [measure(label) for measure in (F.count, F.sum, F.min, F.max)]
+    size, amount, *extremes = rows.agg(*measures).first()
     if not size:
         raise NotEnoughData("A forest needs at least one training row")
     # MLlib draws its samples per partition, so the layout has to follow from the rows alone.
     laid_out = rows.repartition(size // 1_000_000 + 1, F.xxhash64(*rows.columns))
+    # On a few rows, some trees draw an empty sample and predict 0. Centring makes that the mean.
+    mean = float(amount / size)
     examples = laid_out.sortWithinPartitions(*rows.columns).select(
-        _vector(features).alias("_features"), F.col(label).cast("double").alias("label")
+        _vector(features).alias("_features"), (F.col(label) - mean).alias("label")
     )
     forest = RandomForestRegressor(
         featuresCol="_features",
@@ -95,7 +103,7 @@ def fit_forest(
         featureSubsetStrategy="all",
         seed=seed,
     )
-    return ForestModel(tuple(features), forest.fit(examples))
+    return ForestModel(tuple(features), forest.fit(examples), mean, *map(float, extremes))
 
 
 def predict_linear_per_group(

@@ -5,7 +5,6 @@ Fitting passes over the totals several times, so the functions here write them d
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tillstar.operators.clustering import (
     CLUSTERS,
     ClusterModel,
     Scaler,
-    count_distinct_points,
+    fit_each_kmeans,
     fit_kmeans,
     settle,
 )
@@ -28,7 +27,6 @@ from tillstar.operators.joins import with_time
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.sampling import SEED
 from tillstar.schemas import DOUBLE, INT, LONG, schema
-from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -89,13 +87,11 @@ def compare_segment_counts(
     Centres and squared distances are in standard scores. Where the total of ``within_squares``
     stops falling steeply, a further segment adds little.
     """
-    spark, counts, totals = totals.sparkSession, list(counts), materialize(totals)
+    totals = materialize(totals)
     scaler = Scaler.fit(totals, TOTALS)
-    points = count_distinct_points(totals.select(*TOTALS), max(counts))
-    fits = [partial(fit_kmeans, totals, scaler, k, seed) for k in counts if k <= points]
-    if not fits:
-        return small_table(spark, [], _FIT_REPORT)
-    models = run_together(spark, *fits)
+    models = fit_each_kmeans(totals, scaler, list(counts), seed)
+    if not models:
+        return small_table(totals.sparkSession, [], _FIT_REPORT)
     sales, orders = scaler.scores()
     members = totals.select(
         as_rows({"k": len(model.centres), "cluster": model.cluster()} for model in models),

@@ -64,7 +64,8 @@ def forest_predictions(
         left_amount = np.array([np.bincount(node, amounts * side) for side in goes_left])
         balance = left_size * (size - left_size)
         if not balance.any():
-            return (amount / size)[node].reshape(trees, -1).mean(axis=0)
+            votes = (amount / size)[node].reshape(trees, -1)
+            return votes.mean(axis=0).clip(np.nanmin(labels), np.nanmax(labels))
         gain = (left_amount * size - amount * left_size) ** 2 / np.maximum(balance, 1)
         # Equally good tests are chosen at random. Test 0 keeps a node whole if nothing splits it.
         gain = np.where(balance > 0, gain * (1 + 1e-9 * random.random(gain.shape)), -1)

@@ -32,9 +32,8 @@ def exports_to_report(
         columns = ["file_name", "line_no", *EXPORT_FIELDS]
         cleaned = clean_export(spark, records.select(columns), cleaned_csv)
         # The load reads its input once per table; this way the CSV is parsed only once.
-        lines = materialize(cleaned.lines.select(columns))
-        order = ("batch_id", "file_name", "line_id")
-        stage_batches(draft, as_batch(lines, 1, "line_no"), order)
+        lines = materialize(as_batch(cleaned.lines.select(columns), 1, "line_no"))
+        stage_batches(draft, lines, ("batch_id", "file_name", "line_id"))
         _reconcile(lines, draft.read("fact_sales"))
     return monthly_report(star_of(draft.publish()))
 

@@ -50,9 +50,14 @@ def compact_time_dimension(warehouse: Warehouse) -> DataFrame:
             "time_id", F.coalesce("kept_time_id", "time_id")
         )
         survivors = times.join(superseded, F.col("time_id") == F.col("old_time_id"), "left_anti")
-        draft.replace_all({"dim_time": survivors, "fact_sales": repointed.select(facts.columns)})
-    removed = times.join(draft.read("dim_time"), "time_id", "left_anti")
-    used = draft.read("fact_sales").select("time_id").distinct()
+        survivors, facts = run_together(
+            warehouse.spark,
+            partial(draft.rewrite, "dim_time", survivors),
+            partial(draft.rewrite, "fact_sales", repointed.select(facts.columns)),
+        )
+    removed = times.join(survivors, "time_id", "left_anti")
+    used = facts.select("time_id").distinct()
     if not used.join(removed, "time_id").isEmpty():
         raise KeyViolation("Nothing was published, because facts would have lost their time row")
-    return draft.publish().read("fact_sales")
+    draft.publish()
+    return facts

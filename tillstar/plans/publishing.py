@@ -14,7 +14,7 @@ from tillstar.operators.joins import WIDE_COLUMNS, wide_view
 from tillstar.operators.selections import Selection
 from tillstar.operators.sketches import place_day_summaries
 from tillstar.schemas import PLACE
-from tillstar.sources.store import Draft, Snapshot, TableStore
+from tillstar.sources.store import Snapshot, TableStore
 from tillstar.star import Star
 
 PAGES = {
@@ -27,21 +27,17 @@ PAGES = {
 }
 
 
-def write_wide_view(
-    draft: Draft, star: Star, points: DataFrame, match: Match = "prefix"
-) -> DataFrame:
-    """Write the joined star with map positions, in a folder per ``order_year`` for date filters."""
-    placed = with_coordinates(wide_view(star), points, match)
-    dated = placed.withColumn("order_year", F.year("order_date"))
-    return draft.replace("wide_view", dated, partition_by=["order_year"])
-
-
 def publish_wide_view(
     star: Star, points: DataFrame, store: TableStore, match: Match = "prefix"
 ) -> DataFrame:
-    """Publish ``wide_view``, the one table that all report pages can read."""
+    """Publish ``wide_view``: the joined star with map positions, which all pages can read.
+
+    It has a folder for each ``order_year``, so that a selection skips the years outside its dates.
+    """
+    placed = with_coordinates(wide_view(star), points, match)
+    dated = placed.withColumn("order_year", F.year("order_date"))
     draft = store.begin()
-    write_wide_view(draft, star, points, match)
+    draft.replace("wide_view", dated, partition_by=["order_year"])
     return draft.publish().read("wide_view")
 
 

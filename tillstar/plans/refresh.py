@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import NotEnoughData
 from tillstar.functions.columns import column
+from tillstar.operators.joins import wide_view
 from tillstar.operators.selections import Selection, filter_options
 from tillstar.plans.cleaning import clean_export, open_export, quarantine_export
 from tillstar.plans.loading import load_cleaned_csv
 from tillstar.plans.mining import MONTHLY_OUTPUTS, write_daily_trend, write_monthly_mining
-from tillstar.plans.publishing import PAGES, report_page, table_sizes, write_wide_view
+from tillstar.plans.publishing import PAGES, report_page, table_sizes
 from tillstar.session import run_together
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.store import Draft, Snapshot, TableStore
@@ -94,6 +95,7 @@ def republish(site: Site, points: DataFrame, selection: Selection = Selection())
         run_together(
             site.spark,
             partial(_write_pages, draft, star, points, selection),
+            lambda: draft.replace("filter_options", filter_options(wide_view(star))),
             partial(_write_models, draft, star),
             partial(write_daily_trend, draft, star),
         )
@@ -108,14 +110,10 @@ def output_summary(outputs: Snapshot) -> DataFrame:
 
 
 def _write_pages(draft: Draft, star: Star, points: DataFrame, selection: Selection) -> None:
-    # The star is joined once; every page then reads just its own columns of the written view.
-    wide = write_wide_view(draft, star, points)
-    lines = selection.apply(wide)
-    run_together(
-        draft.store.spark,
-        lambda: draft.replace_all({name: report_page(name, lines, points) for name in PAGES}),
-        lambda: draft.replace("filter_options", filter_options(wide)),
-    )
+    # The detail page holds the selected lines, so the other pages read it instead of joining again.
+    lines = draft.replace("data_overview", selection.apply(wide_view(star)))
+    others = [name for name in PAGES if name != "data_overview"]
+    draft.replace_all({name: report_page(name, lines, points) for name in others})
 
 
 def _write_models(draft: Draft, star: Star) -> None:

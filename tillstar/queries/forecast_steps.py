@@ -1,7 +1,5 @@
 """Single steps of forecasting, and the two regressors applied to daily sales."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,9 @@ from tillstar.plans.publishing import table_sizes
 from tillstar.sources.scratch import materialize, scratch_folder
 from tillstar.sources.warehouse import open_star
 
+# With the day of the year as well, full trees would only memorize each day.
+_SEASON_FEATURES = ("month", "year", "quarter")
+
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, dated by each month's first day."""
@@ -67,12 +68,21 @@ def split_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales with their least-squares fit on the calendar features."""
-    return _fitted_days(spark, folder, regression.fit_linear)
+    days = materialize(_featured_days(spark, folder))
+    return _with_fit(days, regression.fit_linear(days, CALENDAR_FEATURES, "sales"))
 
 
 def daily_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales with a random forest's fit on month, year and quarter."""
-    return _fitted_days(spark, folder, regression.fit_forest, ("month", "year", "quarter"))
+    days = materialize(_featured_days(spark, folder))
+    return _with_fit(days, regression.fit_forest(days, _SEASON_FEATURES, "sales"))
+
+
+def daily_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much month, year and quarter each explain of daily sales."""
+    days = materialize(_featured_days(spark, folder))
+    model = regression.fit_forest(days, _SEASON_FEATURES, "sales")
+    return monthly_forecast.importance_table(spark, model)
 
 
 def daily_mining_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,12 +90,8 @@ def daily_mining_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return table_sizes(mining.run_daily_mining(spark, folder, scratch_folder(spark, "mining")))
 
 
-def _fitted_days(
-    spark: SparkSession, folder: str, fit: Callable, features: tuple[str, ...] = CALENDAR_FEATURES
-) -> DataFrame:
-    days = materialize(_featured_days(spark, folder))
-    fitted = fit(days, features, "sales").predict(days, "predicted_sales")
-    return as_doubles(fitted.drop(*CALENDAR_FEATURES))
+def _with_fit(days: DataFrame, model: regression.LinearModel | regression.ForestModel) -> DataFrame:
+    return as_doubles(model.predict(days, "predicted_sales").drop(*CALENDAR_FEATURES))
 
 
 def _featured_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,10 @@ from tillstar.sources.files import SharedPath
 # A file whose values may hold line breaks cannot be split, so the writer keeps files task-sized.
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Left unset, the second option is the NUL character, which then vanishes from quoted values.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_DIALECT = DOUBLED_QUOTES | {"header": True, "encoding": "UTF-8"}
 _WRITTEN_NAME = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 _TYPE_LADDER = ("long", "double", "string")
 
@@ -23,12 +26,15 @@ _TYPE_LADDER = ("long", "double", "string")
 def write_csv(df: DataFrame, folder: str) -> None:
     """Replace a CSV folder with these rows. Dates are ISO, and no text is trimmed.
 
-    A folder that holds anything but an earlier CSV output is refused, so that a mistyped location
-    cannot wipe other data.
+    A folder that holds anything but an earlier CSV output, or that the rows come from, is refused,
+    so that a mistyped location cannot wipe other data.
     """
-    names = SharedPath(df.sparkSession, folder).names()
+    target = SharedPath(df.sparkSession, folder)
+    names = target.names()
     if foreign := [name for name in names if not _WRITTEN_NAME.fullmatch(name)]:
         raise InputError(f"Will not overwrite {folder}: it holds {foreign[0]}, not a CSV output")
+    if names and not set(names).isdisjoint(file.rpartition("/")[2] for file in df.inputFiles()):
+        raise InputError(f"Will not overwrite {folder} while it is being read")
     df.write.options(
         **_DIALECT,
         lineSep="\n",

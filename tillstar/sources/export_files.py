@@ -12,14 +12,17 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstar.functions.columns import fully_matches
 from tillstar.functions.missing import null_if_missing
 from tillstar.schemas import EXPORT_FIELDS, EXPORT_RECORD
+from tillstar.sources.csv_tables import DOUBLED_QUOTES
 from tillstar.sources.scratch import materialize
 
 # Restored exports are cut into pieces of this many lines, so no task has to write a whole one.
 LINES_PER_PIECE = 100_000
 
-# Either a quote opens the field and has to be closed, or quotes are ordinary characters in it.
-_FIELD = '(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_RECORD = f"{_FIELD}(?:,{_FIELD}){{0,{len(EXPORT_FIELDS) - 1}}}+"
+# Either a quote opens a field and has to be closed, or quotes are ordinary characters in it.
+_ANY_FIELD = '(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
+# What ``from_csv`` reads faithfully: no text after a closing quote, and no U+FFFF.
+_REGULAR_FIELD = r'(?:"(?:[^"\uffff]++|"")*+"|(?!")[^,\uffff]*+)'
+_BYTE_ORDER_MARK = "\ufeff"
 _PIECE = "/export=([^/]+)/first_line=([0-9]+)/[^/]+$"
 
 
@@ -72,8 +75,11 @@ def parse_records(lines: DataFrame) -> DataFrame:
     the others, missing values and absent trailing fields are null; nothing is trimmed.
     """
     records = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    sound_text = F.when(fully_matches("line_text", _RECORD), F.col("line_text"))
-    fields = F.from_csv(sound_text, EXPORT_RECORD.simpleString(), {"escape": '"'})
+    text = F.col("line_text")
+    fields = F.when(
+        fully_matches(text, _record(_REGULAR_FIELD)),
+        F.from_csv(text, EXPORT_RECORD.simpleString(), DOUBLED_QUOTES),
+    ).when(fully_matches(text, _record(_ANY_FIELD)), _split_irregular(text))
     # Filters on the fields cannot be pushed below a generator. Without it, each of them would
     # parse the line again.
     parsed = records.withColumn("record", F.explode(F.array(fields)))
@@ -99,14 +105,35 @@ def restore_exports(archive: DataFrame, folder: str, **sub_folders: Column) -> N
     previous = F.lag(line_no).over(Window.partitionBy(*levels).orderBy(line_no))
     gap = line_no - F.coalesce(previous + 1, F.col("first_line"))
     complaint = F.format_string("Line %d of %s cannot be a line of a file", line_no, "file_name")
+    # Readers drop a byte order mark that opens a file; it must not be one of a record's own.
+    opening = F.when(previous.isNull() & (line_no > 1), _BYTE_ORDER_MARK).otherwise("")
     content = F.when(text.contains("\n") | (line_no < 1), F.raise_error(complaint)).otherwise(
-        F.concat(F.repeat(F.lit("\r\n"), gap.cast("int")), text)
+        F.concat(opening, F.repeat(F.lit("\r\n"), gap.cast("int")), text)
     )
     ordered = pieces.withColumn("content", content).sortWithinPartitions(*levels, line_no)
     writer = ordered.select(*levels, "content").write.option("maxRecordsPerFile", 0)
     writer.partitionBy(*levels).text(folder, lineSep="\r\n")
 
 
+def _record(field: str) -> str:
+    return f"{field}(?:,{field}){{0,{len(EXPORT_FIELDS) - 1}}}+"
+
+
+def _split_irregular(text: Column) -> Column:
+    """The fields of a rare record that ``from_csv`` would garble: ``"ab"c`` is ``abc``."""
+    ended, pattern = F.concat(text, F.lit(",")), F.lit(f"{_ANY_FIELD},")
+    values = F.zip_with(
+        F.regexp_extract_all(ended, pattern, 1),
+        F.regexp_extract_all(ended, pattern, 2),
+        lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest),
+    )
+
+    def named(found: Column) -> Column:
+        return F.struct(*[F.get(found, at).alias(name) for at, name in enumerate(EXPORT_FIELDS)])
+
+    return F.transform(F.array(values), named)[0]
+
+
 def _folder_name(name: Column) -> Column:
     """URL encoding with ``~`` for ``%``, which Spark and file systems would encode once more."""
     return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")

@@ -120,10 +120,15 @@ class Draft(Snapshot):
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows, with their columns, the whole table. Returns them as written."""
         folder, _ = self._write(name, rows, partition_by)
-        key = self.tables[name].key if name in self.tables else []
-        self.tables[name] = _Table(rows.schema.jsonValue(), key, list(partition_by), [folder])
+        self.tables[name] = _Table(rows.schema.jsonValue(), [], list(partition_by), [folder])
         return self.read(name)
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, but the table keeps its columns; further ones are only returned."""
+        folder, written = self._write(name, rows, self.tables[name].partition_by)
+        self.tables[name].folders, self.tables[name].upserts = [folder], []
+        return written
+
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
@@ -147,7 +152,7 @@ class Draft(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small changes have scattered into well-sized files."""
-        self.replace(name, self.read(name).hint("rebalance"), self.tables[name].partition_by)
+        self.rewrite(name, self.read(name).hint("rebalance"))
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once. Without any, no new version is made."""
