@@ -11,7 +11,6 @@ from tillstar.operators.joins import wide_view
 from tillstar.queries import analysis, export_steps, figures, forecasts, reports
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import open_star
-from tillstar.star import Star
 
 
 def fact_scans(plan: str) -> list[str]:
@@ -43,6 +42,7 @@ def test_facts_are_scanned_once_and_joined_only_by_equality(spark, awkward, sett
 def test_filters_and_column_choices_reach_the_scans(spark, awkward):
     plan = plan_of(reports.report_category_analysis(spark, awkward, reports.WEST_2021_TO_2023))
     assert "EqualTo(region,West)" in plan and "GreaterThanOrEqual(order_date,2021-01-01)" in plan
+    assert "GreaterThanOrEqual(time_id," in plan
     assert "order_id" not in fact_scans(plan)[0] and "product_name" not in plan
 
 
@@ -71,8 +71,7 @@ def test_hot_keys_are_split_in_all_three_joins(spark, awkward, settings):
     copies = stored.facts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
     varied = copies.withColumn("sales", (F.rand(1) * 1e9).cast("decimal(18,4)"))
     facts = materialize(varied.drop("copy").repartition(8))
-    star = Star(lambda name: facts if name == "fact_sales" else stored.table(name))
-    result = sales_by(wide_view(star), "region", "category")
+    result = sales_by(wide_view(stored.with_facts(facts)), "region", "category")
     result.collect()
     assert len(set(re.findall(r"SortMergeJoin\(skew=true\) Inner \(\d+\)", plan_of(result)))) == 3
 

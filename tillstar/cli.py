@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import InputError, TillstarError
 from tillstar.operators import profiling
-from tillstar.operators.joins import wide_view
 from tillstar.operators.selections import ALL, DEFAULT_END_DATE, Selection
 from tillstar.operators.statements import run_select
 from tillstar.plans import cleaning, loading, maintenance, mining, publishing
@@ -87,7 +86,7 @@ def compact_time(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report page for a selection."""
-    lines = _selection(args).apply(wide_view(_star(spark, args)))
+    lines = _selection(args).lines_of(_star(spark, args))
     return publishing.report_page(args.page, lines, _points(spark, args), args.match)
 
 
@@ -125,6 +124,13 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite a published table that many small loads have scattered over small files."""
+    draft = TableStore(spark, args.location).begin()
+    draft.compact(args.table)
+    return draft.publish().read(args.table)
+
+
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a table that one of the jobs has published."""
     return TableStore(spark, args.location).snapshot(args.version).read(args.table)
@@ -162,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--warehouse", help=f"for jobs that build on stored rows: {_STAR_HELP}")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
     sub.add_argument("--max-files", type=int, help="files per micro-batch")
+    command(compact, location="where the job published", table="the table's name")
     sub = command(show, location="where the job published", table="the table's name")
     sub.add_argument("--version", type=int, help="an earlier version instead of the latest")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from tillstar.errors import InputError
-from tillstar.functions.columns import column
+from tillstar.functions.columns import as_rows, column
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +17,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, among which a key may be hot, to an aggregate that was grouped by those keys.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, but
+    Spark would reuse the aggregate's partitioning. Passing its keys through a generator stops that.
+    """
+    others = [name for name in per_key.columns if name not in keys]
+    unpartitioned = per_key.select(as_rows([{key: column(key) for key in keys}]), *others)
+    return rows.join(unpartitioned, list(keys), how)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and with its types."""
     return df.select([column(f.name).cast(f.dataType).alias(f.name) for f in schema])

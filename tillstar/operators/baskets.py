@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.frames import join_per_key
 from tillstar.operators.aggregates import with_values
 from tillstar.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def bought_together(facts: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     keys = ["order_id", "product_id"]
     items = with_values(facts, *keys).select(*keys).distinct()
     orders = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    sized = materialize(items.join(orders, "order_id"))
+    sized = materialize(join_per_key(items, orders, ["order_id"]))
     order_count = sized.groupBy("size").count().agg(F.expr("sum(count div size)")).scalar()
 
     rank = F.struct("size", "order_id")

@@ -117,17 +117,27 @@ def fit_each_kmeans(
         distinct, *ranges = points.agg(F.count("*"), *quartiles).first()
         features = points.withColumn("features", array_to_vector(F.array(*scaler.scores())))
 
-        def fit(clusters: int) -> ClusterModel:
+        def fit(clusters: int) -> tuple[ClusterModel, float]:
             tolerance = TOLERANCE * max(high - low for low, high in ranges)
             kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance)
             fitted = kmeans.setWeightCol("weight").fit(features)
             found = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
-            model = ClusterModel(scaler, tuple(scaler.unscale(at) for at, size in found if size))
-            while len(model.centres) < clusters:
-                model = _with_one_more_centre(df.select(*columns), model)
-            return replace(model, centres=tuple(sorted(model.centres, reverse=True)))
-
-        return run_together(df.sparkSession, *[partial(fit, k) for k in counts if k <= distinct])
+            centres = tuple(scaler.unscale(centre) for centre, size in found if size)
+            return ClusterModel(scaler, centres), fitted.summary.trainingCost
+
+        feasible = sorted(clusters for clusters in counts if clusters <= distinct)
+        fits = run_together(df.sparkSession, *[partial(fit, clusters) for clusters in feasible])
+
+    models, lowest_cost = [], math.inf
+    for clusters, (model, cost) in zip(feasible, fits):
+        # A fit that is worse than one with fewer clusters had a bad start; build on that one.
+        model = model if cost <= lowest_cost else models[-1]
+        lowest_cost = min(lowest_cost, cost)
+        while len(model.centres) < clusters:
+            model = _with_one_more_centre(df.select(*columns), model)
+            lowest_cost = df.agg(F.sum(model.squared_distance())).first()[0]
+        models.append(replace(model, centres=tuple(sorted(model.centres, reverse=True))))
+    return models
 
 
 def settle(df: DataFrame, model: ClusterModel, iterations: int = MAX_ITERATIONS) -> ClusterModel:

@@ -8,6 +8,7 @@ log n iterations. A node's neighbours are only aggregated and joined, never gath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.frames import join_per_key
 from tillstar.functions.columns import as_rows
 from tillstar.sources.scratch import materialize
 
@@ -33,13 +34,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _relink_higher(edges: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to its lowest one, if that is lower than it."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    moved = join_per_key(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("target", "low").alias("low"))
 
 
 def _relink_lower(edges: DataFrame) -> DataFrame:
     """Each node links itself and its other lower neighbours to the lowest of them."""
-    moved = edges.join(_lowest_neighbours(edges, "high"), "high")
+    moved = join_per_key(edges, _lowest_neighbours(edges, "high"), ["high"])
     source = F.when(F.col("low") == F.col("target"), F.col("high")).otherwise(F.col("low"))
     return moved.select(source.alias("high"), F.col("target").alias("low"))
 

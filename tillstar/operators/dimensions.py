@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.frames import stack
+from tillstar.frames import join_per_key, stack
 from tillstar.functions.columns import any_of, as_rows
 from tillstar.functions.dates import date_parts
 from tillstar.functions.numbers import summable, total
@@ -51,7 +51,7 @@ def time_keys(times: DataFrame) -> DataFrame:
 
 def with_time_key(lines: DataFrame, times: DataFrame, required: bool = False) -> DataFrame:
     """Add each line's ``time_id``. A line without one gets null, or fails the job if required."""
-    keyed = lines.join(time_keys(times), list(DATE_PAIR), "left")
+    keyed = join_per_key(lines, time_keys(times), DATE_PAIR, "left")
     key = F.col("time_id")
     if required:
         complaint = F.concat_ws(" ", F.lit("No time key for the dates"), *DATE_PAIR)
@@ -86,7 +86,7 @@ def _conflicts(typed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     attributes = [name for name in stored.columns if name != key]
     lines = typed.select(*stored.columns, *FEED_ORDER)
     kept = insert_if_absent(stored, lines, [key], FEED_ORDER)
-    paired = lines.join(kept.select(key, F.struct(*attributes).alias("kept")), key)
+    paired = join_per_key(lines, kept.select(key, F.struct(*attributes).alias("kept")), [key])
     # Few lines differ, so they are picked out before copies are merged and attributes spread out.
     differs = any_of(~F.col(name).eqNullSafe(F.col("kept")[name]) for name in attributes)
     cells = once_each(paired.where(differs), key, "kept", *attributes).select(

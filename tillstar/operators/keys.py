@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.frames import stack
+from tillstar.frames import join_per_key, stack
 from tillstar.functions.columns import as_rows
 from tillstar.functions.numbers import ratio, total
 from tillstar.schemas import DATE_PAIR, FACT_SALES, FOREIGN_KEYS
@@ -83,9 +83,10 @@ def screen_facts(pending: DataFrame, star: Star) -> DataFrame:
     Different rows that share a ``sales_id`` are all refused: nothing says which one is right.
     """
     rows = distinct_rows(pending, FACT_SALES.names)
-    stored = star.facts.select("sales_id").join(pending, "sales_id", "left_semi")
+    offered_ids = distinct_rows(pending, ["sales_id"])
+    stored = star.facts.select("sales_id").join(offered_ids, "sales_id", "left_semi")
     clashes = primary_key_violations("sales_id", stored_rows=stored, pending_rows=rows)
-    checked = rows.join(clashes, "sales_id", "left")
+    checked = join_per_key(rows, clashes, ["sales_id"], "left")
     broken = (
         F.when(F.col("sales_id").isNull(), "null_sales_id")
         .when(F.col("stored_rows") > 0, "stored_sales_id")

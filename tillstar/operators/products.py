@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.frames import join_per_key
 from tillstar.functions.numbers import ratio
 from tillstar.operators.aggregates import best_first, sales_by, with_values
 from tillstar.operators.components import lowest_connected
@@ -32,7 +33,7 @@ def link_aliases(sightings: DataFrame) -> DataFrame:
     pairs = materialize(distinct)
     names = with_values(pairs, "product_name").groupBy("product_name")
     holders = names.agg(F.min("product_id").alias("holder"))
-    held = materialize(pairs.join(holders, "product_name", "left").drop("product_name"))
+    held = materialize(join_per_key(pairs, holders, ["product_name"], "left").drop("product_name"))
     groups = lowest_connected(held).toDF("product_id", "group_id")
 
     # A name is counted at its holder alone, so the counts of a group's ids add up.
@@ -42,4 +43,4 @@ def link_aliases(sightings: DataFrame) -> DataFrame:
     sizes = ids.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("names").alias("name_count")
     )
-    return ids.join(sizes, "group_id").select("product_id", *sizes.columns)
+    return join_per_key(ids, sizes, ["group_id"]).select("product_id", *sizes.columns)

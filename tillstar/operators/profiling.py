@@ -38,11 +38,6 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 
-def is_empty(df: DataFrame) -> DataFrame:
-    """One row that says whether the table has none. The scan stops at the first row it finds."""
-    return df.limit(1).agg((F.count("*") == 0).alias("is_empty"))
-
-
 def column_list(df: DataFrame) -> DataFrame:
     """Each column's name, position from 1 and type. No data is read."""
     columns = [(name, at, kind) for at, (name, kind) in enumerate(df.dtypes, 1)]

@@ -11,8 +11,10 @@ from tillstar.frames import small_table, stack
 from tillstar.functions.columns import all_of, as_rows
 from tillstar.operators import aggregates
 from tillstar.operators.aggregates import DISTINCT_COUNTS, TOP
+from tillstar.operators.joins import wide_view
 from tillstar.schemas import PLACE, TEXT, schema
 from tillstar.sources.scratch import materialize
+from tillstar.star import Star
 
 ALL = "All"
 DEFAULT_END_DATE = date(2024, 12, 31)
@@ -35,6 +37,18 @@ class Selection:
     start_date: date | None = None
     end_date: date | None = DEFAULT_END_DATE
 
+    def lines_of(self, star: Star) -> DataFrame:
+        """The selected lines of the star's wide view.
+
+        Facts carry no date, but time keys grow with each load. The lowest key that the dates allow
+        is pushed to the fact scan, which then skips the row groups of all older loads.
+        """
+        if self.start_date:
+            recent = star.times.where(F.col("order_date") >= self.start_date)
+            lowest_key = recent.agg(F.min("time_id")).first()[0]
+            star = star.with_facts(star.facts.where(F.col("time_id") >= F.lit(lowest_key)))
+        return self.apply(wide_view(star))
+
     def apply(self, lines: DataFrame) -> DataFrame:
         """The selected lines. A line without an order date is in no selection."""
         chosen = {name: getattr(self, name) for name in PLACE}
@@ -102,6 +116,13 @@ def for_every_selection(figures: DataFrame, selections: DataFrame) -> DataFrame:
     return everyone.select("selection_id", *zeros)
 
 
+def emptiness(wide: DataFrame, selections: DataFrame) -> DataFrame:
+    """Whether each saved selection ``is_empty``, so that a report can say so and draw nothing."""
+    counts = match_selections(wide, selections).groupBy("selection_id").count()
+    sizes = for_every_selection(counts, selections)
+    return sizes.select("selection_id", (F.col("count") == 0).alias("is_empty"))
+
+
 def selection_key_figures(wide: DataFrame, selections: DataFrame) -> DataFrame:
     """The exact key figures of every saved selection, and whether it ``is_empty``."""
     figures = aggregates.key_figures(match_selections(wide, selections), "selection_id")

@@ -73,9 +73,7 @@ class Load:
 
     def new_lines(self) -> DataFrame:
         """The added facts with the attributes of their dimension rows."""
-        star = star_of(self.state)
-        tables = {name: star.table(name) for name in FOREIGN_KEYS.values()}
-        return wide_view(Star.of(**tables, fact_sales=self.added["fact_sales"]))
+        return wide_view(star_of(self.state).with_facts(self.added["fact_sales"]))
 
 
 def load_batches(
@@ -107,9 +105,10 @@ def stage_batches(
     """Do all of :func:`load_batches` but publish. Returns the rows written to each table."""
     draft.create("load_log", LOAD_LOG, ["batch_id"])
     earlier, loaded = draft.read("load_log"), F.col("status") == "loaded"
-    lines = typed_feed(feed).join(earlier.where(loaded), "batch_id", "left_anti")
+    lines = typed_feed(feed)
     with scratch_scope():
-        verdicts = audit_batches(lines, order_by)
+        waiting = lines.join(earlier.where(loaded), "batch_id", "left_anti")
+        verdicts = audit_batches(waiting, order_by)
         verdicts = materialize(verdicts.subtract(earlier.select(verdicts.columns)))
         outcomes = dict(verdicts.groupBy("status").count().collect())
         log.info("Batches offered to %s: %s", draft.store.location, outcomes or "nothing new")

@@ -79,10 +79,13 @@ def write_monthly_mining(draft: Draft, star: Star) -> None:
 
 def _deliver(draft: Draft, fit: Callable[[], dict[str, DataFrame]]) -> None:
     try:
-        draft.replace_all(fit())
-    except NotEnoughData as error:
-        log.warning("The %s model was not fitted: %s", fit.__name__, error)
+        tables = fit()
+    except Exception as error:
+        unexpected = not isinstance(error, NotEnoughData)
+        log.warning("The %s model was not fitted: %s", fit.__name__, error, exc_info=unexpected)
         draft.notes["failed_models"][fit.__name__] = str(error)
+    else:
+        draft.replace_all(tables)
 
 
 def delivery_summary(outputs: Snapshot) -> DataFrame:

@@ -43,7 +43,7 @@ def publish_wide_view(
 
 def publish_cube(star: Star, store: TableStore, selection: Selection = Selection()) -> DataFrame:
     """Publish ``kpi_cube``, in which a report looks up the key figures of its place filters."""
-    cube = key_figure_cube(selection.apply(wide_view(star)))
+    cube = key_figure_cube(selection.lines_of(star))
     return store.publish(kpi_cube=cube.sortWithinPartitions("filters", *PLACE)).read("kpi_cube")
 
 

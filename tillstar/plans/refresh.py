@@ -87,7 +87,7 @@ def republish(site: Site, points: DataFrame, selection: Selection = Selection())
         "selection": repr(selection),
         "state_points": fingerprint(points),
     }
-    if inputs.items() <= draft.notes.items():
+    if inputs.items() <= draft.notes.items() and not draft.notes["failed_models"]:
         log.info("Outputs are current with warehouse version %s", warehouse.version)
         return draft.base
     star = star_of(warehouse)
@@ -111,7 +111,7 @@ def output_summary(outputs: Snapshot) -> DataFrame:
 
 def _write_pages(draft: Draft, star: Star, points: DataFrame, selection: Selection) -> None:
     # The detail page holds the selected lines, so the other pages read it instead of joining again.
-    lines = draft.replace("data_overview", selection.apply(wide_view(star)))
+    lines = draft.replace("data_overview", selection.lines_of(star))
     others = [name for name in PAGES if name != "data_overview"]
     draft.replace_all({name: report_page(name, lines, points) for name in others})
 

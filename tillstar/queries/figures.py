@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.frames import as_doubles
 from tillstar.functions.numbers import format_currency, total
-from tillstar.operators import aggregates, geo, profiling, selections
+from tillstar.operators import aggregates, geo, selections
 from tillstar.operators.aggregates import sales_by
 from tillstar.operators.joins import wide_view
 from tillstar.operators.selections import ALL, Selection
@@ -16,38 +16,35 @@ from tillstar.sources.warehouse import open_star
 YEAR_2024 = Selection(start_date=date(2024, 1, 1), end_date=date(2024, 12, 31))
 EAST = Selection("East", end_date=None)
 SOUTH_SINCE_2022 = Selection("South", start_date=date(2022, 1, 1))
-JULY_2020 = Selection(start_date=date(2020, 7, 1), end_date=date(2020, 7, 31))
 
 
 def lines_of_region(spark: SparkSession, folder: str) -> DataFrame:
     """All order lines of the East region."""
-    return as_doubles(EAST.apply(_wide(spark, folder)))
+    return as_doubles(EAST.lines_of(open_star(spark, folder)))
 
 
 def lines_of_year(spark: SparkSession, folder: str) -> DataFrame:
     """All order lines of 2024."""
-    return as_doubles(YEAR_2024.apply(_wide(spark, folder)))
+    return as_doubles(YEAR_2024.lines_of(open_star(spark, folder)))
 
 
 def lines_of_selection(
     spark: SparkSession, folder: str, selection: Selection = SOUTH_SINCE_2022
 ) -> DataFrame:
     """All order lines of a selection of place and dates."""
-    return as_doubles(selection.apply(_wide(spark, folder)))
+    return as_doubles(selection.lines_of(open_star(spark, folder)))
 
 
-def selection_is_empty(
-    spark: SparkSession, folder: str, selection: Selection = JULY_2020
-) -> DataFrame:
-    """Whether a selection has no lines, so that a report can say so instead of drawing nothing."""
-    return profiling.is_empty(selection.apply(_wide(spark, folder)))
+def empty_selections(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each saved selection is without lines."""
+    return selections.emptiness(_wide(spark, folder), read_table(spark, folder, "saved_selections"))
 
 
 def options_within_selection(
     spark: SparkSession, folder: str, selection: Selection = YEAR_2024
 ) -> DataFrame:
     """The places and date bounds that are left to choose from within a selection."""
-    return selections.filter_options(selection.apply(_wide(spark, folder)))
+    return selections.filter_options(selection.lines_of(open_star(spark, folder)))
 
 
 def order_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +110,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_cities(spark: SparkSession, folder: str, state: str = ALL) -> DataFrame:
     """The ten best cities, everywhere or within one state."""
-    lines = Selection(state=state, end_date=None).apply(_wide(spark, folder))
+    lines = Selection(state=state, end_date=None).lines_of(open_star(spark, folder))
     return as_doubles(aggregates.top_sellers(lines, "city"))
 
 

@@ -2,7 +2,7 @@
 
 from tillstar.queries.access_sql import STAR_JOIN
 from tillstar.queries.common_sql import DISTINCT_COUNTS, TOTAL, WIDE, currency
-from tillstar.queries.reports_sql import filter_options
+from tillstar.queries.reports_sql import SELECTION_KPIS, filter_options
 
 _POSITION = "coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude"
 _BY_PREFIX = "LEFT JOIN state_points ON code = upper(left(state, 2))"
@@ -25,8 +25,7 @@ LINES_OF_YEAR = f"{STAR_JOIN} WHERE year(order_date) = 2024"
 LINES_OF_SELECTION = f"""
 {STAR_JOIN} WHERE region = 'South' AND year(order_date) BETWEEN 2022 AND 2024"""
 
-SELECTION_IS_EMPTY = f"""
-SELECT count(*) = 0 AS is_empty FROM {WIDE} WHERE strftime(order_date, '%Y-%m') = '2020-07'"""
+EMPTY_SELECTIONS = f"SELECT selection_id, is_empty FROM ({SELECTION_KPIS})"
 
 OPTIONS_WITHIN_SELECTION = filter_options(f"({LINES_OF_YEAR})")
 

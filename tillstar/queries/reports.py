@@ -90,4 +90,4 @@ def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str, selection: Selection) -> DataFrame:
-    return selection.apply(wide_view(open_star(spark, folder)))
+    return selection.lines_of(open_star(spark, folder))

@@ -17,6 +17,10 @@ class Star:
         """A star made of DataFrames, given under their table names."""
         return cls(tables.__getitem__)
 
+    def with_facts(self, facts: DataFrame) -> "Star":
+        """The same dimensions around other facts."""
+        return Star(lambda name: facts if name == "fact_sales" else self.table(name))
+
     @property
     def facts(self) -> DataFrame:
         return self.table("fact_sales")

@@ -32,7 +32,8 @@ class StreamJob(ABC):
             draft.notes["last_epoch"] = -1
             self.initialize(draft)
             draft.publish()
-        reader = self.spark.readStream
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self.read(reader, inbox).writeStream.foreachBatch(self.publish_batch)

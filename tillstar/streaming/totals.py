@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.frames import stack
+from tillstar.frames import join_per_key, stack
 from tillstar.functions.columns import as_rows
 from tillstar.functions.numbers import or_zero
 from tillstar.operators.aggregates import DISTINCT_COUNTS, best_first, with_values
@@ -122,7 +122,7 @@ class CityLeaders(FeedJob):
 
     def apply(self, draft: Draft, lines: DataFrame) -> None:
         touched = accumulate(draft, "city_product_sales", lines).select("city").distinct()
-        contenders = draft.read("city_product_sales").join(touched, "city", "left_semi")
+        contenders = join_per_key(draft.read("city_product_sales"), touched, ["city"], "left_semi")
         draft.upsert("city_leaders", leaders(contenders, ["city"], best_first("product_name"), 1))
 
     def result(self) -> DataFrame:
