@@ -10,13 +10,15 @@ from tillstar.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    # Queries on a few rows are over before the optimizing compiler could pay off.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options = f"{quick_start} -Dderby.stream.error.file={derby_log}"
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+        "spark.driver.extraJavaOptions": java_options,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -44,8 +46,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(settings):
+def as_on_a_cluster(settings, monkeypatch):
     """Make small inputs behave like large ones: many partitions, and nothing broadcast."""
+    monkeypatch.setattr("tillstar.operators.ordering.FULL_SORT_ROWS", 0)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

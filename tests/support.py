@@ -1,11 +1,9 @@
 """Comparing results, and finding the ready-made queries with their SQL."""
 
 import importlib
-import inspect
 import io
 import math
 import os
-import pkgutil
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -13,7 +11,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-import tillstar.queries
+from tillstar.queries import catalogue
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -23,17 +21,13 @@ def data_folder(name: str) -> str:
 
 
 def all_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Every public function of the query modules, with the constant of its name in ``_sql``."""
-    found = {}
-    for entry in pkgutil.iter_modules(tillstar.queries.__path__, "tillstar.queries."):
-        if entry.name.endswith("_sql"):
-            continue
-        statements = importlib.import_module(f"{entry.name}_sql")
-        module = importlib.import_module(entry.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == entry.name and not name.startswith("_"):
-                found[name] = (query, getattr(statements, name.upper(), None))
-    return found
+    """Every ready-made query, with the constant of its name in the ``_sql`` module beside it."""
+
+    def statement(query: Callable) -> str | None:
+        module = importlib.import_module(f"{query.__module__}_sql")
+        return getattr(module, query.__name__.upper(), None)
+
+    return {name: (query, statement(query)) for name, query in catalogue().items()}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -28,6 +28,11 @@ def test_from_an_export_to_a_report(spark, run, tmp_path):
     assert "loaded" in run("load", cleaned, warehouse, "--batch-id", 1)
     assert "$21.00" in run("report", "home", warehouse, "--state", "Corvath")
     assert "$0.00" in run("report", "home", warehouse, "--start-date", "2021-01-06")
+    run("publish", "wide_view", warehouse, tmp_path / "views")
+    assert "$21.00" in run("report", "home", tmp_path / "views", "--from-view")
+    run("compact", warehouse, "fact_sales")
+    assert "21.0" in run("query", "total_sales", warehouse)
+    assert "no version 9" in run("show", warehouse, "fact_sales", "--version", 9, status=1)
     run("sql", warehouse, "SELECT max(sales_id) AS n FROM fact_sales", "--save", tmp_path / "out")
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(2,)]
     assert "2021-01-05" in run("compact-time", warehouse)

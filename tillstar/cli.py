@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import InputError, TillstarError
@@ -18,6 +19,7 @@ from tillstar.operators.statements import run_select
 from tillstar.plans import cleaning, loading, maintenance, mining, publishing
 from tillstar.plans.database import write_star
 from tillstar.plans.refresh import Site, output_summary, refresh_all
+from tillstar.queries import catalogue
 from tillstar.schemas import FACT_SALES, PLACE, STAGED_LINES
 from tillstar.session import build_session
 from tillstar.sources.database import Database
@@ -29,8 +31,10 @@ from tillstar.streaming import totals
 from tillstar.streaming.exports import ExportCleaner
 from tillstar.streaming.loading import FirstSeenCustomers, WarehouseLoader
 
-_STAR_HELP = "a published warehouse, a folder of <table>.parquet, or a jdbc: address"
-_EXPORT_HELP = "CSV with a header, or a path that ends in .parquet"
+# Help texts of the arguments that several commands share.
+_STAR = "a published warehouse, a folder of <table>.parquet, or a jdbc: address"
+_EXPORT = "CSV with a header, or a path that ends in .parquet"
+_OUTPUT = "the location to publish to"
 
 # Each streaming job, made from its store and a function that opens the stored star.
 _STREAM_JOBS = {
@@ -86,10 +90,28 @@ def compact_time(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report page for a selection."""
-    lines = _selection(args).lines_of(_star(spark, args))
+    if args.from_view:
+        lines = _selection(args).apply(TableStore(spark, args.warehouse).read("wide_view"))
+    else:
+        lines = _selection(args).lines_of(_star(spark, args))
     return publishing.report_page(args.page, lines, _points(spark, args), args.match)
 
 
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Precompute a table that spares reports the joins."""
+    star, store = _star(spark, args), TableStore(spark, args.output)
+    if args.table == "wide_view":
+        return publishing.publish_wide_view(star, _points(spark, args), store)
+    if args.table == "kpi_cube":
+        return publishing.publish_cube(star, store, _selection(args))
+    return publishing.publish_summaries(star, store)
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ask one of the ready-made questions."""
+    return catalogue()[args.name](spark, args.folder)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SELECT over fact_sales, dim_product, dim_customer and dim_time."""
     return run_select(_star(spark, args), args.statement)
@@ -151,21 +173,27 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    command(profile, export=_EXPORT_HELP)
-    sub = command(clean, export=_EXPORT_HELP, output="the CSV folder to replace")
+    command(profile, export=_EXPORT)
+    sub = command(clean, export=_EXPORT, output="the CSV folder to replace")
     sub.add_argument("--quarantine", metavar="LOCATION", help="publish the dropped lines here")
     sub = command(load, _start_option, lines="the lines to load", warehouse="its location")
     sub.add_argument("--batch-id", type=int, help="the batch that a cleaned CSV is loaded as")
     command(append_facts, facts="Parquet rows shaped like fact_sales", warehouse="its location")
     command(compact_time, warehouse="its location")
-    sub = command(report, _page_options, _jdbc_option, page=publishing.PAGES, warehouse=_STAR_HELP)
+    sub = command(report, _page_options, _jdbc_option, page=publishing.PAGES, warehouse=_STAR)
     sub.add_argument("--match", choices=("prefix", "name"), default="prefix")
-    command(sql, _jdbc_option, warehouse=_STAR_HELP, statement="one SELECT statement")
-    command(mine, _jdbc_option, kind=("monthly", "daily"), warehouse=_STAR_HELP, output="location")
-    command(refresh, _page_options, _start_option, export=_EXPORT_HELP, site="where all is kept")
+    sub.add_argument("--from-view", action="store_true", help="read a published wide_view instead")
+    tables = ("wide_view", "kpi_cube", "place_day_summaries")
+    command(publish, _page_options, _jdbc_option, table=tables, warehouse=_STAR, output=_OUTPUT)
+    sub = command(query)
+    sub.add_argument("name", choices=catalogue(), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("folder", help="a folder of <table>.parquet, or a published warehouse")
+    command(sql, _jdbc_option, warehouse=_STAR, statement="one SELECT statement")
+    command(mine, _jdbc_option, kind=("monthly", "daily"), warehouse=_STAR, output=_OUTPUT)
+    command(refresh, _page_options, _start_option, export=_EXPORT, site="where all is kept")
     command(to_database, _jdbc_option, warehouse="its location", url="a jdbc: address")
-    sub = command(stream, _jdbc_option, job=_STREAM_JOBS, inbox="folder", output="location")
-    sub.add_argument("--warehouse", help=f"for jobs that build on stored rows: {_STAR_HELP}")
+    sub = command(stream, _jdbc_option, job=_STREAM_JOBS, inbox="folder", output=_OUTPUT)
+    sub.add_argument("--warehouse", help=f"for jobs that build on stored rows: {_STAR}")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
     sub.add_argument("--max-files", type=int, help="files per micro-batch")
     command(compact, location="where the job published", table="the table's name")
@@ -181,13 +209,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(), args)
-    except TillstarError as error:
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows, truncate=40)
+    except (TillstarError, AnalysisException) as error:
         print(f"tillstar: {error}", file=sys.stderr)
         return 1
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=40)
     return 0
 
 

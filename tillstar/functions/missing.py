@@ -33,13 +33,13 @@ _MISSING_TEXTS = ", ".join(f"'{text}'" for text in ("", *MISSING_MARKERS))
 
 def is_missing(field: StructField) -> Column:
     """Null in any column, NaN in a floating-point one, and empty or a marker in a text one."""
-    value = column(field.name)
+    # Built as SQL text, because ``isin`` would call into the JVM once for every marker.
+    value = quoted(field.name)
     if isinstance(field.dataType, StringType):
-        # One SQL expression, because ``isin`` would cross into the JVM once for every marker.
-        return value.isNull() | F.expr(f"{quoted(field.name)} IN ({_MISSING_TEXTS})")
+        return F.expr(f"{value} IS NULL OR {value} IN ({_MISSING_TEXTS})")
     if isinstance(field.dataType, FloatType | DoubleType):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+        return F.expr(f"{value} IS NULL OR isnan({value})")
+    return F.expr(f"{value} IS NULL")
 
 
 def missing_flags(df: DataFrame) -> dict[str, Column]:

@@ -118,7 +118,8 @@ def fit_each_kmeans(
         features = points.withColumn("features", array_to_vector(F.array(*scaler.scores())))
 
         def fit(clusters: int) -> tuple[ClusterModel, float]:
-            tolerance = TOLERANCE * max(high - low for low, high in ranges)
+            # One digit of the estimated spread is enough, and is the same from run to run.
+            tolerance = TOLERANCE * float(f"{max(high - low for low, high in ranges):.0e}")
             kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance)
             fitted = kmeans.setWeightCol("weight").fit(features)
             found = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)

@@ -1,7 +1,7 @@
 """Positions, running totals and leaders, without bringing a table into one task."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from decimal import localcontext
 from itertools import accumulate
 from typing import Any
@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import ColumnOrName, any_of
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 
+# Up to this many rows, sorting them all is cheaper than a further pass to narrow them down.
+FULL_SORT_ROWS = 250_000
+
+# The sketch is off by at most one in _ACCURACY positions; three times that is kept on each side.
+_ACCURACY = 5_000
+_MARGIN = 3 / _ACCURACY
 _RANGE, _SLOT, _SIZE = "_range", "_slot", "_size"
 
 
@@ -70,25 +76,58 @@ def _by_range(values: dict[int, Any], kind: str) -> Column:
     return F.get(table, _RANGE)
 
 
-def values_at(measures: DataFrame, sizes: dict[str, int], wanted: dict[str, Iterable[int]]) -> dict:
+def values_at(measures: DataFrame, sizes: dict[str, int], wanted: dict[str, Sequence[int]]) -> dict:
     """Exact order statistics of several series, as ``{(measure, position): value}``.
 
     ``measures`` has the columns ``measure`` and ``value`` (not null), and ``sizes`` gives the
-    number of rows of every measure in it. Positions count from 0 in ascending order. Equal values
-    are counted before the sort, so a value that fills most of a series costs one row.
+    number of rows of every measure in it. Positions count from 0 in ascending order.
+
+    Of a large table, only the values near the wanted positions are sorted; a sketch says which
+    those are, and the stretches between them are merely counted. Should a position fall into such
+    a stretch after all, everything is sorted.
     """
-    names = sorted(sizes)
+    if not any(wanted.values()):
+        return {}
+    if sum(sizes.values()) > FULL_SORT_ROWS:
+        found = _read_off(_blank_far_values(measures, sizes, wanted), sizes, wanted)
+        if None not in found.values():
+            return found
+    return _read_off(measures.withColumn("zone", F.lit(0)), sizes, wanted)
+
+
+def _blank_far_values(
+    measures: DataFrame, sizes: dict[str, int], wanted: dict[str, Sequence[int]]
+) -> DataFrame:
+    """Cut each series into ascending zones, and keep values only in those around a position."""
+    value, names = F.col("value"), [name for name in wanted if wanted[name]]
+
+    def estimate(name: str, margin: float) -> Column:
+        shares = [min(max((at + 0.5) / sizes[name] + margin, 0.0), 1.0) for at in wanted[name]]
+        return F.percentile_approx(F.when(F.col("measure") == name, value), shares, _ACCURACY)
+
+    ends = [F.array(estimate(name, -_MARGIN), estimate(name, _MARGIN)) for name in names]
+    zone, is_near = F.lit(0), F.lit(False)
+    for name, (lows, highs) in zip(names, measures.agg(*ends).first()):
+        own, brackets = F.col("measure") == name, sorted(set(zip(lows, highs)))
+        passed = [test for low, high in brackets for test in (value >= low, value > high)]
+        zone = F.when(own, sum(test.cast("int") for test in passed)).otherwise(zone)
+        is_near |= own & any_of(value.between(low, high) for low, high in brackets)
+    return measures.select("measure", zone.alias("zone"), F.when(is_near, value).alias("value"))
+
+
+def _read_off(zoned: DataFrame, sizes: dict[str, int], wanted: dict[str, Sequence[int]]) -> dict:
+    """Sort the series one after another, equal values as one row, and look the positions up."""
+    names, order = sorted(sizes), ["measure", "zone", "value"]
     offsets = dict(zip(names, accumulate((sizes[name] for name in names), initial=0)))
     targets = {(name, at): offsets[name] + at for name in wanted for at in wanted[name]}
-    if not targets:
-        return {}
-    counted = measures.groupBy("measure", "value").agg(F.count("*").alias("copies"))
-    runs = running_totals(counted, ["measure", "value"], {"end": "copies"})
-    runs = runs.select("value", (F.col("end") - F.col("copies")).alias("begin"), "end")
-    covers = any_of((F.col("begin") <= at) & (F.col("end") > at) for at in set(targets.values()))
-    found = runs.where(covers).collect()
+    end = F.col("end")
+    begin = end - F.col("count")
+    covers = any_of((begin <= at) & (end > at) for at in set(targets.values()))
+    with scratch_scope():
+        runs = running_totals(zoned.groupBy(*order).count(), order, {"end": "count"})
+        found = runs.where(covers).select("value", begin, end).collect()
     return {
-        key: next(run.value for run in found if run.begin <= at < run.end)
+        key: next(value for value, first, after in found if first <= at < after)
         for key, at in targets.items()
     }
 

@@ -7,3 +7,22 @@ publish do so in scratch space, so these are also dry runs. Amounts are returned
 Beside each module, ``<module>_sql`` states the same answers in DuckDB's SQL, written independently
 of the Spark code. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made question, by the name of its function."""
+    names = [entry.name for entry in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    modules = [importlib.import_module(name) for name in names if not name.endswith("_sql")]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -200,7 +200,10 @@ class TableStore:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """One version of all tables, by default the latest."""
-        version = self.latest_version() if version is None else version
+        if version is None:
+            version = self.latest_version()
+        elif not self.version_file(version).exists():
+            raise InputError(f"{self.location} has no version {version}")
         if version == 0:
             return Snapshot(self)
         content = json.loads(self.version_file(version).read_text())

@@ -91,22 +91,26 @@ class WarehouseDraft(Draft):
         Stored facts are not read if all new keys lie above them. Their own foreign keys are not
         this change's doing and never block it.
         """
-        new_facts = self._inserted.get("fact_sales")
-        tables = {name: self.read(name) for name in (STAR_TABLES if new_facts else self._inserted)}
-        if new_facts and not self._may_reuse_fact_keys:
-            tables["fact_sales"] = stack(new_facts)
-
-        def mention(table: str, rows: int) -> dict:
-            return {"table": table, "key": F.col(PRIMARY_KEYS[table]).cast("string"), "rows": rows}
-
-        mentions = [df.select(as_rows([mention(name, 1)])) for name, df in tables.items()]
-        if new_facts:
-            uses = as_rows(mention(dimension, 0) for dimension in FOREIGN_KEYS.values())
-            mentions.append(stack(new_facts).select(uses).dropna(subset="key"))
+        tables, mentions = {name: self.read(name) for name in self._inserted}, []
+        if "fact_sales" in self._inserted:
+            facts = stack(self._inserted["fact_sales"])
+            uses = facts.select(as_rows(_mention(name, 0) for name in FOREIGN_KEYS.values()))
+            mentions.append(uses.dropna(subset="key"))
+            if self._may_reuse_fact_keys:
+                same_key = tables["fact_sales"]["sales_id"].eqNullSafe(facts["sales_id"])
+                facts = tables["fact_sales"].join(facts, same_key, "left_semi")
+            tables = {name: self.read(name) for name in FOREIGN_KEYS.values()}
+            tables["fact_sales"] = facts
+        mentions += [rows.select(as_rows([_mention(name, 1)])) for name, rows in tables.items()]
         counted = stack(mentions).groupBy("table", "key").agg(F.sum("rows").alias("rows"))
         return counted.where((F.col("rows") != 1) | F.col("key").isNull())
 
 
+def _mention(table: str, rows: int) -> dict:
+    """A key of a table, seen as one of its ``rows`` (1) or on a fact that points to it (0)."""
+    return {"table": table, "key": F.col(PRIMARY_KEYS[table]).cast("string"), "rows": rows}
+
+
 def _with_origin(rows: DataFrame) -> DataFrame:
     unknown = [name for name in FEED_ORDER if name not in rows.columns]
     return rows.withColumns({name: F.lit(None).cast(LONG) for name in unknown})
