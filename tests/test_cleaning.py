@@ -83,6 +83,15 @@ def test_csv_exports_are_numbered_in_order_and_keep_extra_columns(spark, tmp_pat
     assert rows(cleaned.lines, "row_id", "order_id", "gift_note") == expected
 
 
+def test_a_record_with_a_surplus_field_is_set_aside_whole(spark, tmp_path):
+    sound = shop.csv_line(shop.raw_line(0, sales="12"))
+    (tmp_path / "a.csv").write_text(f"{shop.HEADER}\n{sound},50\nO-9,1/1/2021\n{sound}\n")
+    export = job.open_export(spark, str(tmp_path))
+    assert rows(cleaning.clean_lines(export), "row_id") == [(3,)]
+    rejected = rows(cleaning.rejected_lines(export), "row_id", "order_id", "sales")
+    assert rejected == [(1, None, f"{sound},50"), (2, "O-9", None)]
+
+
 def test_an_export_without_a_field_is_refused(export):
     with pytest.raises(InputError, match="lacks the columns sales"):
         cleaning.clean_lines(export.drop("sales"))

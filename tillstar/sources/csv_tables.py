@@ -4,12 +4,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillstar.errors import InputError
 from tillstar.functions.columns import column, fully_matches
 from tillstar.functions.missing import null_if_missing
 from tillstar.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+from tillstar.schemas import TEXT
 from tillstar.sources.files import SharedPath
 
 # A file whose values may hold line breaks cannot be split, so the writer keeps files task-sized.
@@ -20,6 +21,7 @@ DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _DIALECT = DOUBLED_QUOTES | {"header": True, "encoding": "UTF-8"}
 _WRITTEN_NAME = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
+_MISFIT = "_misfit_record"
 _TYPE_LADDER = ("long", "double", "string")
 
 
@@ -55,10 +57,19 @@ def read_written_csv(
 def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read any CSV with a header as text, naming ``Sub-Category`` as ``sub_category``.
 
+    A record with too many fields is not cut to fit, which would read an amount of ``12,50`` as 12.
+    Its whole text goes into the last column and the others are null, so cleaning sets it aside.
     Pass ``line_breaks=False`` if no value spans lines: large files are then read in parallel.
     """
-    text = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
-    return text.toDF(*[re.sub(r"\W+", "_", name).strip("_").lower() for name in text.columns])
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, columnPruning=False)
+    *leading, last = header = reader.csv(path).columns
+    declared = StructType([StructField(name, TEXT) for name in (*header, _MISFIT)])
+    text = reader.csv(path, declared, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
+    fits = F.isnull(_MISFIT) | F.isnull(column(last))
+    values = [F.when(fits, column(name)) for name in leading]
+    values.append(F.when(fits, column(last)).otherwise(F.col(_MISFIT)))
+    names = [re.sub(r"\W+", "_", name).strip("_").lower() for name in header]
+    return text.select(values).toDF(*names)
 
 
 def read_csv(
