@@ -107,35 +107,24 @@ def fit_each_kmeans(
     df: DataFrame, scaler: Scaler, counts: Sequence[int], seed: int = SEED
 ) -> list[ClusterModel]:
     """Fit, side by side, each number of clusters for which there are enough distinct points."""
-    # MLlib draws its start per partition, so a seed repeats only on the same layout. This layout
-    # follows from the points alone; equal points are merged so that none of its parts is hot.
-    columns, partitions = scaler.columns, math.isqrt(scaler.rows) // 64 + 1
-    weighted = df.groupBy(*columns).agg(F.count("*").cast("double").alias("weight"))
-    laid_out = weighted.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
-    with _cached(laid_out) as points:
+    with _weighted_points(df, scaler) as points:
         quartiles = [F.percentile_approx(score, [0.25, 0.75]) for score in scaler.scores()]
         distinct, *ranges = points.agg(F.count("*"), *quartiles).first()
-        features = points.withColumn("features", array_to_vector(F.array(*scaler.scores())))
-
-        def fit(clusters: int) -> tuple[ClusterModel, float]:
-            # One digit of the estimated spread is enough, and is the same from run to run.
-            tolerance = TOLERANCE * float(f"{max(high - low for low, high in ranges):.0e}")
-            kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance)
-            fitted = kmeans.setWeightCol("weight").fit(features)
-            found = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
-            centres = tuple(scaler.unscale(centre) for centre, size in found if size)
-            return ClusterModel(scaler, centres), fitted.summary.trainingCost
-
         feasible = sorted(clusters for clusters in counts if clusters <= distinct)
-        fits = run_together(df.sparkSession, *[partial(fit, clusters) for clusters in feasible])
+        if not feasible:
+            return []
+        # One digit of the estimated spread is enough, and is the same from run to run.
+        tolerance = TOLERANCE * float(f"{max(high - low for low, high in ranges):.0e}")
+        fits = [partial(_run_mllib, points, scaler, k, seed, tolerance) for k in feasible]
+        attempts = run_together(df.sparkSession, *fits)
 
     models, lowest_cost = [], math.inf
-    for clusters, (model, cost) in zip(feasible, fits):
+    for clusters, (model, cost) in zip(feasible, attempts):
         # A fit that is worse than one with fewer clusters had a bad start; build on that one.
         model = model if cost <= lowest_cost else models[-1]
         lowest_cost = min(lowest_cost, cost)
         while len(model.centres) < clusters:
-            model = _with_one_more_centre(df.select(*columns), model)
+            model = _with_one_more_centre(df.select(*scaler.columns), model)
             lowest_cost = df.agg(F.sum(model.squared_distance())).first()[0]
         models.append(replace(model, centres=tuple(sorted(model.centres, reverse=True))))
     return models
@@ -158,12 +147,32 @@ def settle(df: DataFrame, model: ClusterModel, iterations: int = MAX_ITERATIONS)
 
 
 @contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table in memory for some iterations. Lost parts are computed again from its source."""
+def _weighted_points(df: DataFrame, scaler: Scaler) -> Iterator[DataFrame]:
+    """Each distinct point with its ``weight``, cached for the length of the block.
+
+    MLlib draws its start per partition, so a seed repeats only on the same layout. This layout
+    follows from the points alone, and merging equal points keeps any part of it from being hot.
+    """
+    columns, partitions = scaler.columns, math.isqrt(scaler.rows) // 64 + 1
+    points = df.groupBy([F.col(name).cast("double").alias(name) for name in columns])
+    weighted = points.agg(F.count("*").cast("double").alias("weight"))
+    laid_out = weighted.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
     try:
-        yield df.persist()
+        yield laid_out.persist()
     finally:
-        df.unpersist()
+        laid_out.unpersist()
+
+
+def _run_mllib(
+    points: DataFrame, scaler: Scaler, clusters: int, seed: int, tolerance: float
+) -> tuple[ClusterModel, float]:
+    """The centres that have points, and the sum of squared distances to them."""
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=tolerance)
+    features = points.withColumn("features", array_to_vector(F.array(*scaler.scores())))
+    fitted = kmeans.setWeightCol("weight").fit(features)
+    found = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
+    centres = tuple(scaler.unscale(centre) for centre, size in found if size)
+    return ClusterModel(scaler, centres), fitted.summary.trainingCost
 
 
 def _cluster_means(df: DataFrame, model: ClusterModel) -> dict[int, Point]:

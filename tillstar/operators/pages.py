@@ -60,7 +60,8 @@ def trends_page(lines: DataFrame) -> DataFrame:
     """Sales per order date, numbered in date order, by category, and by region with shares."""
     panels = _panels(lines, day="order_date", category="category", region="region")
     position = F.row_number().over(Window.partitionBy("panel").orderBy("label"))
-    return panels.select("*", _share_in("region"), F.when(_in("day"), position).alias("position"))
+    numbered = panels.withColumn("position", F.when(_in("day"), position))
+    return numbered.select(*panels.columns, _share_in("region"), "position")
 
 
 def category_page(lines: DataFrame) -> DataFrame:
@@ -122,15 +123,19 @@ def _in(panel: str) -> Column:
     return F.col("panel") == panel
 
 
+def _gathering(panel: str) -> list[Column]:
+    """Window keys that bring one panel's rows together and leave the others spread by label."""
+    return [F.col("panel"), F.when(~_in(panel), F.col("label"))]
+
+
 def _cut(panels: DataFrame, panel: str, top: int, *tie_breakers: str) -> DataFrame:
     """Keep the ``top`` rows of one panel, with their ``rank``, before any task sees it whole.
 
     In the other panels, rows compete only with those of the same label.
     """
-    contest = ["panel", F.when(~_in(panel), F.col("label"))]
-    return leaders(panels, contest, best_first("label", *tie_breakers), top)
+    return leaders(panels, _gathering(panel), best_first("label", *tie_breakers), top)
 
 
 def _share_in(panel: str) -> Column:
-    whole = F.sum("sales").over(Window.partitionBy("panel"))
+    whole = F.sum("sales").over(Window.partitionBy(*_gathering(panel)))
     return F.when(_in(panel), ratio("sales", whole)).alias("share")

@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.frames import as_doubles
-from tillstar.functions import dates, numbers
+from tillstar.functions import numbers
 from tillstar.operators import cleaning, profiling
 from tillstar.schemas import DATE_PAIR
-from tillstar.sources.csv_tables import read_csv, read_written_csv, write_csv
+from tillstar.sources.csv_tables import read_written_csv, write_csv
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import read_table
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned CSV as a reader without its schema sees it: numbers inferred, dates as text."""
-    numeric = {"row_id": "long", "postal_code": "long", "sales": "double"}
-    return read_csv(spark, _written(cleaning.typed_lines(_raw(spark, folder))), if_empty=numeric)
-
-
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export, however dirty, after a trip through CSV."""
     raw = profiling.mask_missing(_raw(spark, folder))
@@ -78,12 +72,6 @@ def lines_with_valid_dates(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.drop_invalid_dates(_raw(spark, folder)).select("row_id", *DATE_PAIR)
 
 
-def strictly_parsed_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """The ISO dates of the cleaned CSV, read so that a single bad one would fail the job."""
-    parsed = [dates.strict_iso_date(name).alias(name) for name in DATE_PAIR]
-    return csv_scan(spark, folder).select("row_id", *parsed)
-
-
 def parsed_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw postal code, and the whole number that it stands for, if any."""
     return _raw(spark, folder).select(

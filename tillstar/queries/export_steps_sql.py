@@ -13,10 +13,6 @@ from tillstar.schemas import EXPORT_FIELDS, FACT_SALES
 
 CLEAN_SALES = CLEAN_SALES_EXPORT
 
-CSV_SCAN = f"""
-SELECT * REPLACE (order_date::VARCHAR AS order_date, ship_date::VARCHAR AS ship_date)
-FROM {CLEAN}"""
-
 CSV_SINK = f"SELECT row_id, {MASKED_FIELDS} FROM raw_order_lines"
 
 CSV_VERIFY = f"""
@@ -72,8 +68,6 @@ FROM raw_order_lines"""
 LINES_WITH_VALID_DATES = f"""
 SELECT * FROM ({PARSED_DATES}) WHERE order_date IS NOT NULL AND ship_date IS NOT NULL"""
 
-STRICTLY_PARSED_DATES = f"SELECT row_id, order_date, ship_date FROM {CLEAN}"
-
 PARSED_POSTAL_CODES = f"""
 SELECT row_id, postal_code AS postal_text,
     if({SOUND_POSTAL_CODE}, try_cast(postal_code AS BIGINT), NULL) AS postal_code

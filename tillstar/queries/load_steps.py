@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.frames import as_doubles
+from tillstar.functions.dates import strict_iso_date
 from tillstar.operators import dimensions, keys
 from tillstar.operators.cleaning import typed_lines
-from tillstar.operators.feed import once_each, typed_feed
+from tillstar.operators.feed import audit_batches, once_each, typed_feed
 from tillstar.operators.ordering import number_rows
 from tillstar.plans import loading
 from tillstar.schemas import DATE_PAIR, DIM_CUSTOMER, DIM_PRODUCT, DIM_TIME, FACT_SALES, FEED_ORDER
@@ -78,6 +79,14 @@ def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(once_each(_feed(spark, folder), "batch_id"), FEED_ORDER)
 
 
+def sound_batch_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates on the lines of all sound batches, read so that a bad one would fail the job."""
+    feed = _feed(spark, folder)
+    sound = materialize(audit_batches(typed_feed(feed)).where("status = 'loaded'"))
+    lines = once_each(feed.join(sound, "batch_id", "left_semi"), *DATE_PAIR)
+    return lines.withColumns({name: strict_iso_date(name) for name in DATE_PAIR})
+
+
 def products_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension as the feed would leave it, without writing anything."""
     stored = read_table(spark, folder, "dim_product")

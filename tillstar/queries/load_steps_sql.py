@@ -1,6 +1,6 @@
 """What the single steps of a load return, in DuckDB's SQL."""
 
-from tillstar.queries.common_sql import CLEAN, first_rows
+from tillstar.queries.common_sql import CLEAN, FEED, first_rows
 
 _AMOUNT = "sales::DECIMAL(18, 4)::DOUBLE AS sales"
 
@@ -53,6 +53,10 @@ FEED_POSITIONS = """
 SELECT DISTINCT line_id, batch_id, dense_rank() OVER (ORDER BY batch_id, line_id) AS position
 FROM staged_order_lines"""
 
+SOUND_BATCH_DATES = f"""
+SELECT line_id, order_date, ship_date FROM {FEED}
+QUALIFY bool_and(loadable) OVER (PARTITION BY batch_id)"""
+
 PRODUCTS_AFTER_FEED = f"""
 SELECT * FROM dim_product
 UNION ALL

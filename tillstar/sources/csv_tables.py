@@ -72,14 +72,12 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> D
     return text.select(values).toDF(*names)
 
 
-def read_csv(
-    spark: SparkSession, path: str, line_breaks: bool = True, if_empty: dict[str, str] | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read any CSV with a header; columns that hold only numbers get a numeric type.
 
     Spark's own inference knows one missing-value marker, so a single ``N/A`` would turn a column
     of amounts into text. This one looks at every value, after all markers have become null. A
-    column without any value is text, unless ``if_empty`` names a type for it.
+    column without any value stays text.
     """
     text = read_csv_text(spark, path, line_breaks)
     text = text.select([null_if_missing(field) for field in text.schema])
@@ -90,6 +88,5 @@ def read_csv(
         for name in text.columns
     ]
     widest = zip(text.columns, text.agg(*map(F.max, steps)).first())
-    inferred = {name: _TYPE_LADDER[step] for name, step in widest if step is not None}
-    types = (if_empty or {}) | inferred
+    types = {name: _TYPE_LADDER[step] for name, step in widest if step is not None}
     return text.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
