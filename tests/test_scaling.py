@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import all_queries, assert_matches_sql, plan_of
+from tillstar.frames import join_per_key
 from tillstar.operators.aggregates import sales_by
 from tillstar.operators.joins import wide_view
 from tillstar.queries import analysis, export_steps, figures, forecasts, reports
@@ -57,7 +58,9 @@ def test_rankings_are_cut_down_before_their_shuffle(spark, awkward):
         assert re.search(r"row_number\(\), 10, Partial", plan_of(query(spark, awkward)))
 
 
-def test_hot_keys_are_split_in_all_three_joins(spark, awkward, settings):
+@pytest.fixture
+def split_joins(settings):
+    """Scale Spark's idea of an oversized partition down, and count the joins that it splits."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,13 +70,27 @@ def test_hot_keys_are_split_in_all_three_joins(spark, awkward, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+    def count(result) -> int:
+        result.collect()
+        return len(set(re.findall(r"Join\(skew=true\) Inner.* \((\d+)\)", plan_of(result))))
+
+    return count
+
+
+def test_hot_keys_are_split_in_all_three_joins(spark, awkward, split_joins):
     stored = open_star(spark, awkward)
     copies = stored.facts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
     varied = copies.withColumn("sales", (F.rand(1) * 1e9).cast("decimal(18,4)"))
     facts = materialize(varied.drop("copy").repartition(8))
-    result = sales_by(wide_view(stored.with_facts(facts)), "region", "category")
-    result.collect()
-    assert len(set(re.findall(r"SortMergeJoin\(skew=true\) Inner \(\d+\)", plan_of(result)))) == 3
+    assert split_joins(sales_by(wide_view(stored.with_facts(facts)), "region", "category")) == 3
+
+
+def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(spark, split_joins):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(40_000)))
+    sizes = rows.groupBy("key").count()
+    assert split_joins(rows.join(sizes, "key").agg(F.sum("id"), F.max("count"))) == 0
+    assert split_joins(join_per_key(rows, sizes, ["key"]).agg(F.sum("id"), F.max("count"))) == 1
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

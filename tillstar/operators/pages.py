@@ -110,13 +110,15 @@ def location_page(
 
 
 def _panels(lines: DataFrame, **labels: str) -> DataFrame:
-    """Sales per value of each given column, as one panel each."""
-    keys = list(labels.values())
-    sums = lines.groupingSets([[key] for key in keys], *keys).agg(total().alias("sales"))
+    """Sales per value of each given column, as one panel each.
+
+    The columns have few combinations, so lines are summed once by all of them and not per panel.
+    """
+    sums = lines.groupBy(*labels.values()).agg(total().alias("sales"))
     cells = as_rows(
         {"panel": panel, "label": F.col(key).cast("string")} for panel, key in labels.items()
     )
-    return sums.select(cells, "sales").dropna(subset="label")
+    return sales_by(sums.select(cells, "sales"), "panel", "label")
 
 
 def _in(panel: str) -> Column:

@@ -8,14 +8,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Row-level joins to the dimensions leave hot keys to adaptive execution, which cuts an oversized
-# partition into pieces. Forcing it covers analysts' own statements too, where a split can cost a
-# further shuffle.
+# No result depends on these settings, only speed.
 RECOMMENDED_SETTINGS = {
+    # Row-level joins leave hot keys to adaptive execution, which cuts an oversized partition into
+    # pieces. Forcing it covers analysts' own statements too, where a split can cost a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # If every partition of a dimension is measured to be this small, it is hashed, and the facts
+    # need not be sorted for the join.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # State with a row per customer does not fit an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line behind every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -151,8 +151,13 @@ class Draft(Snapshot):
         return written.drop(_UPSERT_NUMBER)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small changes have scattered into well-sized files."""
-        self.rewrite(name, self.read(name).hint("rebalance"))
+        """Rewrite a table that many small changes have scattered into well-sized files.
+
+        Rows are ordered by the first column, so that scans can still skip files by their ranges.
+        """
+        rows = self.read(name)
+        ranges = rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns))
+        self.rewrite(name, ranges.sortWithinPartitions(rows.columns[0]))
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once. Without any, no new version is made."""

@@ -66,7 +66,7 @@ class FirstSeenCustomers(StreamJob):
     """Each customer's address from their first line, even if that line arrives last.
 
     Taking a minimum is unharmed by repeats, so this is a plain streaming aggregation with one row
-    of state per customer. For many customers, give the session the RocksDB state store.
+    of state per customer, which the recommended session settings keep in RocksDB.
     """
 
     output_mode = "update"
