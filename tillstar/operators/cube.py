@@ -1,5 +1,7 @@
 """The key figures for every combination of the region, state and city filters."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from tillstar.frames import small_table, stack
 from tillstar.functions.columns import all_of, as_rows
 from tillstar.functions.numbers import total
 from tillstar.operators.aggregates import DISTINCT_COUNTS, with_values
-from tillstar.operators.selections import ALL, PLACE_SUBSETS
+from tillstar.operators.selections import ALL
 from tillstar.schemas import PLACE, TEXT, schema
 
-# Each proper subset of the place columns is a prefix of one of these sort orders.
+# The eight ways to switch the three place filters on or off.
+_SUBSETS = [subset for size in range(len(PLACE) + 1) for subset in combinations(PLACE, size)]
+# Each of them but the full one is a prefix of one of these sort orders.
 _SORT_ORDERS = (("region", "state"), ("state", "city"), ("city", "region"))
 _CELL = ("filters", *PLACE)
 
@@ -30,7 +34,7 @@ def key_figure_cube(lines: DataFrame) -> DataFrame:
     )
     visits = visits.withColumns({"member": member, "member_hash": F.xxhash64(member)})
 
-    marks = {_name(subset): _first_in_cell(subset) for subset in PLACE_SUBSETS}
+    marks = {_name(subset): _first_in_cell(subset) for subset in _SUBSETS}
     per_place = (
         visits.withColumns({f"first:{name}": mark for name, mark in marks.items()})
         .groupBy(*PLACE, "figure")
@@ -46,7 +50,7 @@ def key_figure_cube(lines: DataFrame) -> DataFrame:
                 **{name: F.col(name) if name in subset else ALL for name in PLACE},
                 "members": F.col(f"members:{_name(subset)}"),
             }
-            for subset in PLACE_SUBSETS
+            for subset in _SUBSETS
         ),
         "figure",
         "sales",

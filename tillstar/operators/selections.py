@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +18,6 @@ from tillstar.star import Star
 ALL = "All"
 DEFAULT_END_DATE = date(2024, 12, 31)
 
-# The eight ways to switch the three place filters on or off.
-PLACE_SUBSETS = [subset for size in range(len(PLACE) + 1) for subset in combinations(PLACE, size)]
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -87,26 +83,25 @@ def filter_options(wide: DataFrame) -> DataFrame:
 def match_selections(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Pair each line with the ``selection_id`` of every saved selection that it falls in.
 
-    A place can be asked for in only eight ways, so a line looks those up by equality and is never
-    compared with selections of other places. A saved null end date means the default one.
+    A selection is filed under the narrowest place that it names. A line looks up its own three
+    places and ``"All"`` by equality, so it is never compared with the selections of other places.
+    A saved null end date means the default one.
     """
-
-    def request(subset: tuple[str, ...]) -> dict:
-        # A place that is really called "All" must not be found a second time under that name.
-        named = {name: F.nullif(F.col(name), F.lit(ALL)) for name in subset}
-        return {f"asked_{name}": named.get(name, ALL) for name in PLACE}
-
+    everywhere = F.lit(ALL)
+    narrowest = F.coalesce(*[F.nullif(F.col(name), everywhere) for name in PLACE[::-1]], everywhere)
     saved = selections.select(
         "selection_id",
+        narrowest.alias("filed_under"),
         *[F.col(name).alias(f"asked_{name}") for name in PLACE],
         "start_date",
         F.coalesce("end_date", F.lit(DEFAULT_END_DATE)).alias("end_date"),
     )
-    requests = lines.select("*", as_rows(map(request, PLACE_SUBSETS)))
+    lookups = F.explode(F.array_distinct(F.array(everywhere, *PLACE)))
+    in_place = all_of(F.col(f"asked_{name}").isin(everywhere, F.col(name)) for name in PLACE)
     start = F.coalesce("start_date", "order_date")
     in_range = F.col("order_date").between(start, F.col("end_date"))
-    matched = requests.join(saved, [f"asked_{name}" for name in PLACE]).where(in_range)
-    return matched.select("selection_id", *lines.columns)
+    candidates = lines.withColumn("filed_under", lookups).join(saved, "filed_under")
+    return candidates.where(in_place & in_range).select("selection_id", *lines.columns)
 
 
 def for_every_selection(figures: DataFrame, selections: DataFrame) -> DataFrame:
