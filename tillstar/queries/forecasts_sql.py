@@ -8,7 +8,10 @@ CALENDAR = """month(date)::INT AS month, year(date)::INT AS year,
 
 
 def least_squares(rows: str, training: str, series: str = "1") -> str:
-    """Add ``fit``, from the calendar features made orthogonal one by one on the training rows."""
+    """Add ``fit``, from the calendar features made orthogonal one by one on the training rows.
+
+    This holds only where the best fit is unique, which takes about two years of months.
+    """
 
     def mean(value: str) -> str:
         return f"avg({value}) FILTER ({training}) OVER (PARTITION BY {series})"
