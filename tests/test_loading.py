@@ -49,6 +49,11 @@ def test_a_bad_batch_leaves_no_trace_and_loads_once_repaired(spark, warehouse):
     assert facts == [(1, 9, 1), (2, 1, 1), (3, 4, 2), (4, 5, 1)]
 
 
+def test_lines_without_a_batch_are_reported_and_not_loaded(spark, warehouse):
+    load = loading.load_batches(warehouse, shop.feed(spark, feed_line(1, None)))
+    assert rows(load.batches(), "status", "reason") == [("rolled_back", "null_batch_id")]
+
+
 def test_an_interrupted_load_ends_like_an_undisturbed_one(spark, awkward, tmp_path, warehouse):
     feed = read_table(spark, awkward, "staged_order_lines")
     loading.load_batches(warehouse, feed)

@@ -58,7 +58,7 @@ def test_the_latest_version_is_found_and_no_change_makes_none(store):
 
 
 def test_upserts_keep_the_last_row_of_a_key_through_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {}
     for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {"d": 4}, {"a": 5}):
         draft = store.begin()

@@ -1,5 +1,6 @@
 """Streaming jobs across deliveries, repeats and crashes."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests import shop
 from tests.shop import feed_line
 from tests.support import assert_same_rows, rows, sql_rows
+from tillstar.errors import InputError
 from tillstar.operators.keys import foreign_key_violations
 from tillstar.queries.common_sql import FEED
 from tillstar.queries.streams import stream_load_warehouse
-from tillstar.sources.store import Draft
+from tillstar.sources.store import Draft, TableStore
 from tillstar.sources.warehouse import star_of
 from tillstar.streaming import totals
 from tillstar.streaming.exports import ExportCleaner
@@ -59,6 +61,22 @@ def test_a_crash_neither_loses_nor_recounts_a_line(
     assert rows(deliver(kind(store), feed_line(3)), column) == [(expected,)]
 
 
+def test_a_job_does_not_resume_without_its_checkpoint(spark, store, deliver, tmp_path):
+    deliver(totals.DailySales(store), feed_line(1))
+    shutil.copytree(store.location, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(InputError, match="checkpoint"):
+        deliver(totals.DailySales(TableStore(spark, tmp_path / "copy")), feed_line(2))
+
+
+def test_what_has_been_seen_is_remembered_through_compaction(spark, store, deliver, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.store.MAX_FOLDERS", 1)
+    job = totals.RegionKeyFigures(store, shop.star(spark, []).customers)
+    for n in (1, 2, 3):
+        result = deliver(job, *[feed_line(line, order_id=f"O-{line % 2}") for line in range(n)])
+    assert rows(result) == [("West", Decimal("31.5"), 2, 1, 1)]
+    assert len(store.snapshot().tables["seen_lines"].folders) == 1
+
+
 def test_a_late_line_rewrites_only_its_own_day(spark, store, deliver):
     job = totals.DailySales(store)
     deliver(job, feed_line(1, order_date="2019-01-01"), feed_line(2))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.frames import join_per_key, stack
-from tillstar.functions.columns import any_of, as_rows
+from tillstar.functions.columns import as_rows
 from tillstar.functions.dates import date_parts
 from tillstar.functions.numbers import summable, total
 from tillstar.operators.feed import once_each
@@ -86,10 +86,11 @@ def _conflicts(typed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     attributes = [name for name in stored.columns if name != key]
     lines = typed.select(*stored.columns, *FEED_ORDER)
     kept = insert_if_absent(stored, lines, [key], FEED_ORDER)
-    paired = join_per_key(lines, kept.select(key, F.struct(*attributes).alias("kept")), [key])
-    # Few lines differ, so they are picked out before copies are merged and attributes spread out.
-    differs = any_of(~F.col(name).eqNullSafe(F.col("kept")[name]) for name in attributes)
-    cells = once_each(paired.where(differs), key, "kept", *attributes).select(
+    # Lines are counted per distinct description first, so that hot ids and copies reach no join.
+    variants = once_each(lines, *stored.columns).groupBy(*stored.columns).count()
+    paired = join_per_key(variants, kept.select(key, F.struct(*attributes).alias("kept")), [key])
+    cells = paired.select(
+        "count",
         F.col(key).alias("member_id"),
         as_rows(
             {"attribute": name, "kept_value": F.col("kept")[name], "value": F.col(name)}
@@ -98,7 +99,7 @@ def _conflicts(typed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     )
     group = ["member_id", "attribute", "kept_value"]
     losing = cells.where(~F.col("value").eqNullSafe(F.col("kept_value")))
-    per_value = losing.groupBy(*group, "value").count()
+    per_value = losing.groupBy(*group, "value").agg(F.sum("count").alias("count"))
     return per_value.groupBy(*group).agg(
         F.sum("count").alias("differing_lines"), F.count("*").alias("other_values")
     )

@@ -55,10 +55,11 @@ def audit_batches(typed: DataFrame, identity: Sequence[str] = FEED_ORDER) -> Dat
     }
     first = F.least(*first_with.values())
     reason = F.coalesce(*[F.when(line == first, why) for why, line in first_with.items()])
+    sound = (F.count("fault") == 0) & F.col("batch_id").isNotNull()
     return faults.groupBy("batch_id").agg(
-        F.when(F.count("fault") == 0, "loaded").otherwise("rolled_back").alias("status"),
+        F.when(sound, "loaded").otherwise("rolled_back").alias("status"),
         F.count("*").alias("line_count"),
         F.count("fault").alias("bad_lines"),
         first.alias("first_bad_line"),
-        reason.alias("reason"),
+        F.when(F.isnull("batch_id"), "null_batch_id").otherwise(reason).alias("reason"),
     )

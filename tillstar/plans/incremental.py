@@ -38,6 +38,7 @@ def apply_once(draft: Draft, lines: DataFrame, apply: Callable[[Draft, DataFrame
             masks = fresh.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("mask"))
             mark = partial(draft.append, "seen_lines", masks)
             run_together(lines.sparkSession, mark, partial(apply, draft, fresh))
+            draft.compact_if_scattered("seen_lines")
 
 
 def accumulate(
@@ -58,6 +59,7 @@ def accumulate(
 def append_unseen(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     """Add the distinct rows, without nulls, that a set-like table lacks. Returns those rows."""
     draft.create(table, rows.schema)
+    draft.compact_if_scattered(table)
     rows = rows.distinct()
     known = draft.read(table).join(rows, rows.columns, "left_semi")
     return draft.append(table, rows.join(known, rows.columns, "left_anti"))

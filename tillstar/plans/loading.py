@@ -82,7 +82,8 @@ def load_batches(
     """Load the feed's sound, not yet loaded batches and publish them together.
 
     A batch with a line that lacks an id or a real date is rolled back; once repaired, it can be
-    offered again. All batches go through Spark as one set, however many there are.
+    offered again. All batches go through Spark as one set, however many there are. ``order_by``
+    must include ``batch_id`` and ``line_id``, and tell any two different lines apart.
     """
     draft = warehouse.begin()
     added = stage_batches(draft, feed, order_by)

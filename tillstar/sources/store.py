@@ -30,8 +30,8 @@ from tillstar.schemas import LONG
 from tillstar.session import run_together
 from tillstar.sources.files import SharedPath
 
-# Upserts pile up as folders of changed rows; this many are folded into the table in one rewrite.
-MAX_PENDING_UPSERTS = 16
+# Small changes pile up as folders; a table with more than this many is worth one rewrite.
+MAX_FOLDERS = 32
 
 _UPSERT_NUMBER = "_upsert_number"
 
@@ -146,8 +146,7 @@ class Draft(Snapshot):
         )
         folder, written = self._write(name, numbered)
         table.upserts.append(folder)
-        if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
+        self.compact_if_scattered(name)
         return written.drop(_UPSERT_NUMBER)
 
     def compact(self, name: str) -> None:
@@ -159,6 +158,10 @@ class Draft(Snapshot):
         ranges = rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns))
         self.rewrite(name, ranges.sortWithinPartitions(rows.columns[0]))
 
+    def compact_if_scattered(self, name: str) -> None:
+        if len(self.tables[name].folders) + len(self.tables[name].upserts) > MAX_FOLDERS:
+            self.compact(name)
+
     def publish(self) -> Snapshot:
         """Make all changes visible at once. Without any, no new version is made."""
         if (self.tables, self.notes) == (self.base.tables, self.base.notes):

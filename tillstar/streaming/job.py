@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillstar.errors import InputError
 from tillstar.operators.feed import typed_feed
 from tillstar.plans.incremental import apply_once
 from tillstar.schemas import STAGED_LINES
@@ -27,11 +28,14 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, max_files: int | None = None, **trigger) -> StreamingQuery:
         """Start following the inbox, with at most ``max_files`` per micro-batch if given."""
-        draft = self.store.begin()
+        draft, checkpoint = self.store.begin(), self.store.path("_checkpoint")
         if "last_epoch" not in draft.notes:
             draft.notes["last_epoch"] = -1
             self.initialize(draft)
             draft.publish()
+        elif draft.notes["last_epoch"] >= 0 and not checkpoint.exists():
+            # Spark would count from 0 again, and new micro-batches would be taken for repeats.
+            raise InputError(f"Cannot resume: the checkpoint {checkpoint} is gone")
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files:
@@ -39,8 +43,7 @@ class StreamJob(ABC):
         writer = self.read(reader, inbox).writeStream.foreachBatch(self.publish_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        checkpoint = f"{self.store.location}/_checkpoint"
-        return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
+        return writer.start(outputMode=self.output_mode, checkpointLocation=str(checkpoint))
 
     def catch_up(self, inbox: str, max_files: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
