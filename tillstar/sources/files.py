@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -22,6 +23,10 @@ class SharedPath:
         """The full address, which means the same from any working directory."""
         return self._system.makeQualified(self._path).toString()
 
+    def depth(self) -> int:
+        """How many names lead here from the root of the file system."""
+        return self._system.makeQualified(self._path).depth()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -52,3 +57,10 @@ class SharedPath:
     def move_to(self, target: "SharedPath") -> bool:
         """Rename, unless the target exists. Returns whether it happened."""
         return not target.exists() and self._system.rename(self._path, target._path)
+
+
+def relative_file_name(spark: SparkSession, location: str) -> Column:
+    """In a scan of ``location``, the path from there to each row's file; for a file, its name."""
+    above = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{SharedPath(spark, location).depth()}}}/"
+    escaped = F.regexp_replace("_metadata.file_path", above, "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
