@@ -58,7 +58,8 @@ def remove_repeated_blocks(
     rows = docs.select(F.struct("*").alias("row"), *identity)
     if replaced := [x for x in docs.columns if x.lower() in ("removed_lines", "removed_blocks")]:
         rows = rows.withColumn("row", F.col("row").dropFields(*replaced))
-    return _cut(rows.join(materialize(cuts), _DOCUMENT, "left"), text)
+    # The cuts grow with the corpus and are far larger in memory than on disk: never broadcast them.
+    return _cut(rows.join(materialize(cuts).hint("merge"), _DOCUMENT, "left"), text)
 
 
 def _outline(text: Column) -> Column:
