@@ -22,14 +22,24 @@ class Pattern(NamedTuple):
 def plan_patterns(counts: dict[int, int], capacity: int) -> list[Pattern]:
     """Place all pieces: first in sequences that are filled exactly, then the rest by best fit.
 
-    The longest piece in stock opens a sequence, and one, two or three others close its gap. While
-    the gap is too wide for any three, further pieces of that length go in first.
+    Closing gaps with several pieces can use up the short ones that the rest would need. So a second
+    plan closes them with single pieces only, and the one with fewer sequences is taken.
+    """
+    plans = (_exact_first(counts, capacity, most) for most in (3, 1))
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _exact_first(counts: dict[int, int], capacity: int, most: int) -> list[Pattern]:
+    """The longest piece in stock opens a sequence, and at ``most`` so many others close its gap.
+
+    While the gap is too wide even for three, further pieces of the opening length go in first.
     """
     stock, patterns, unmatched = SumIndex(counts, capacity), [], Counter()
     for length in sorted(counts, reverse=True):
+        copies = max(-(-capacity // length) - 3, 1) if most == 3 else 1
         while available := int(stock.counts[length]):
-            opening = (length,) * min(max(-(-capacity // length) - 3, 1), available)
-            closing = stock.complement(capacity - sum(opening), Counter(opening))
+            opening = (length,) * min(copies, available)
+            closing = stock.complement(capacity - sum(opening), most, Counter(opening))
             if closing is None:
                 unmatched[length] = stock.take((length,)).sequences
             else:
@@ -48,9 +58,9 @@ class SumIndex:
         for _ in range(3):
             self._ways.append(np.convolve(self._ways[-1], single)[: capacity + 1])
 
-    def complement(self, gap: int, reserved: Counter) -> tuple[int, ...] | None:
+    def complement(self, gap: int, most: int, reserved: Counter) -> tuple[int, ...] | None:
         """The fewest lengths that sum to ``gap`` and are in stock beside the reserved ones."""
-        found = (x for size in range(4) for x in self._combinations(gap, size, reserved))
+        found = (x for size in range(most + 1) for x in self._combinations(gap, size, reserved))
         return next(found, None)
 
     def take(self, lengths: tuple[int, ...]) -> Pattern:
