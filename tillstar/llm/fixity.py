@@ -64,7 +64,7 @@ def mismatches(trusted: MerkleTrees, replica: MerkleTrees) -> list[DataFrame]:
             for nodes, name in zip(sides, ("expected", "found"))
         )
         both = expected.join(found, ["archive", "offset"], "full")
-        differing.append(materialize(both.where("NOT expected.digest <=> found.digest")))
+        differing.append(materialize(both.where(~_same_bytes())))
     return differing
 
 
@@ -86,6 +86,10 @@ def audit(trusted: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     return stack([_findings(records), intact])
 
 
+def _same_bytes() -> Column:
+    return F.expr("expected.digest <=> found.digest AND expected.length <=> found.length")
+
+
 def _parent(width: int | None) -> Column:
     offset = F.col("offset")
     return (offset - offset % width if width else F.lit(0).cast("long")).alias("parent")
@@ -117,7 +121,7 @@ def _findings(records: DataFrame) -> DataFrame:
     finding = (
         F.when(found.isNull(), "missing")
         .when(expected.isNull(), "unexpected")
-        .when(expected["digest"] == found["digest"], "moved")
+        .when(_same_bytes(), "moved")
         .otherwise("altered")
     )
     return pairs.select(

@@ -1,6 +1,6 @@
 """Writing web archives (ISO 28500), and listing the records of stored ones with their hashes.
 
-Files are cut at the marker that opens a record, by Spark's own text reader. So a large plain file
+Spark's own text reader cuts files wherever a line opens with a record's marker. So a large plain file
 is read by many tasks, no task holds more than a record, and damage to one header does not hide the
 records after it. All that is shuffled is a short row per record.
 """
@@ -15,6 +15,7 @@ from tillstar.sources.files import SharedPath, relative_file_name
 from tillstar.sources.scratch import materialize
 
 _MARKER, _BLANK_LINE = "WARC/1.", "\r\n\r\n"
+_CUT = f"\n{_MARKER}"
 _JOIN_BYTES = 1 << 20
 
 
@@ -73,9 +74,9 @@ def index_records(spark: SparkSession, location: str) -> DataFrame:
     """A row for each record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     It has the ``archive``'s relative path, the ``offset`` and ``length`` in uncompressed bytes, a
-    SHA-256 ``digest`` that covers all those bytes, the ``record_id`` and the ``target_uri``. Every
-    byte belongs to one row: what is no record gets one without an id, or counts to the record before
-    it. A record may quote others. A gzip file that cannot be read raises an error that names it.
+    SHA-256 ``digest``, the ``record_id`` and the ``target_uri``. Bytes that are no record get a row
+    without an id, or count to a record beside them; only a leading byte order mark is passed over.
+    A record may quote others. A gzip file that cannot be read raises an error that names it.
     """
     fragments = materialize(_with_offsets(materialize(_fragments(spark, location))))
     placed = fragments.withColumn("stretch", F.floor(F.col("offset") / _JOIN_BYTES))
@@ -94,12 +95,14 @@ def index_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _fragments(spark: SparkSession, location: str) -> DataFrame:
-    """What lies between markers, with the ``length`` that it has and the one it has ``declared``."""
+    """What lies between cuts, with its ``length`` up to the next and the one it has ``declared``."""
     lines = spark.read.text(
-        location, lineSep=_MARKER, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+        location, lineSep=_CUT, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     data = F.col("value").cast("binary")
-    header = F.substring_index("value", _BLANK_LINE, 1)
+    opening = F.when(F.col("value").startswith(_MARKER), b"").otherwise(_MARKER.encode())
+    closing = F.when(F.col("value").endswith("\n"), b"").otherwise(b"\n")
+    header = F.concat(opening.cast("string"), F.substring_index("value", _BLANK_LINE, 1))
 
     def field(name: str, pattern: str = r"[^\r\n]*") -> Column:
         value = F.regexp_extract(F.col("header"), rf"(?i)\r\n{name}: *({pattern})", 1)
@@ -109,11 +112,11 @@ def _fragments(spark: SparkSession, location: str) -> DataFrame:
         relative_file_name(spark, location).alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        (F.length(data) + len(_MARKER)).alias("length"),
-        F.unhex(F.sha2(F.concat(F.lit(_MARKER.encode()), data), 256)).alias("digest"),
+        (F.length(data) + len(_CUT)).alias("length"),
+        F.unhex(F.sha2(F.concat(opening, data, closing), 256)).alias("digest"),
         header.alias("header"),
     )
-    framing = F.octet_length("header") + len(_MARKER) + 2 * len(_BLANK_LINE)
+    framing = F.octet_length("header") + 2 * len(_BLANK_LINE)
     return rows.withColumns(
         {
             "declared": field("Content-Length", "[0-9]{1,15}").cast("long") + framing,
@@ -127,13 +130,19 @@ def _with_offsets(fragments: DataFrame) -> DataFrame:
     """Sum lengths within each split of a file, and add those of the splits before it."""
     length, split = F.col("length"), ["archive", "split"]
     sizes = fragments.groupBy(*split).agg(F.sum(length).alias("size"))
-    before = F.sum("size").over(Window.partitionBy("archive").orderBy("split")) - F.col("size")
+    archive = Window.partitionBy("archive")
+    sizes = sizes.withColumns(
+        {
+            "before": F.sum("size").over(archive.orderBy("split")) - F.col("size"),
+            "total": F.sum("size").over(archive) - len(_CUT),
+        }
+    )
     within = F.sum(length).over(Window.partitionBy(*split).orderBy("place"))
-    summed = fragments.withColumn("within", within).join(sizes.withColumn("before", before), split)
-    # What precedes a file's first marker, normally nothing, has no marker of its own.
-    end = F.col("before") + F.col("within") - len(_MARKER)
-    offset = F.greatest(end - length, F.lit(0))
-    return summed.where(end > 0).select(
+    summed = fragments.withColumn("within", within).join(sizes, split)
+    # The marker in a cut belongs to the next fragment, and the last fragment has no cut.
+    reach = F.col("before") + F.col("within") - len(_MARKER)
+    offset, end = F.greatest(reach - length, F.lit(0)), F.least(reach, "total")
+    return summed.select(
         "archive",
         offset.alias("offset"),
         (end - offset).alias("length"),
