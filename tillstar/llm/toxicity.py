@@ -62,7 +62,7 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True
 ) -> DataFrame:
-    """Add ``score``, from 0 to 1: the probability that the text's worst window is toxic.
+    """Add ``score``, from 0 to 1: the probability that the text is toxic.
 
     Texts of any length are read whole; one that is null or has no word scores 0. Rows are
     independent, so repeated ones and empty tables need no care. Other columns pass through, unless

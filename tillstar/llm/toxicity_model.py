@@ -1,11 +1,12 @@
 """The toxicity classifier: a recurrent network that reads overlapping windows of words.
 
-A text is as toxic as its worst window. Labels do not say which window that is, so training
-alternates between finding each text's worst window and learning from it.
+Labels do not say which window makes a text toxic, so training alternates between finding each
+text's worst window and learning from it. A text is then as toxic as its worst window, unless the
+labels show that a lone bad window in a long text tends to be innocent.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ _WORDS_AT_ONCE = 4096
 # Beside its two embeddings, a word's input has three figures of evidence and a constant.
 _FIGURES = 4
 
+# Weights for a text's :func:`_summary` that take only its worst window, and how firmly they are held.
+_WORST_ONLY, _FIRMNESS = (1.0, 0.0, 0.0, 0.0), 4.0
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -27,6 +31,8 @@ class NetworkSettings:
 
     Words and character runs each have ``buckets`` hashed embeddings of ``width`` numbers. Each of
     the ``epochs`` chooses windows anew and takes ``steps`` steps on ``batch`` windows of each class.
+    ``noise`` on the embeddings keeps the network from memorizing texts by their rare words, and a
+    share of the windows is ``cropped``, so that it has seen short texts.
     """
 
     window: int = 32
@@ -34,11 +40,13 @@ class NetworkSettings:
     hidden: int = 12
     width: int = 6
     buckets: int = 1 << 16
-    epochs: int = 3
-    steps: int = 100
+    epochs: int = 2
+    steps: int = 120
     batch: int = 32
     rate: float = 0.02
     embedding_rate: float = 0.5
+    noise: float = 0.2
+    cropped: float = 0.25
     seed: int = 0
 
 
@@ -51,14 +59,16 @@ class ToxicityModel:
     word_vectors: np.ndarray
     run_vectors: np.ndarray
     weights: recurrent.Weights
+    pooling: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text's worst window is toxic."""
+        """The probability that each text is toxic."""
         words = read_words(texts)
-        windows, counts = self.windows(words)
-        logits = self.logits(self.word_inputs(words.words), windows)
-        worst = np.maximum.reduceat(logits, arrays.offsets_of(counts)[:-1])
-        return np.where(words.sizes > 0, recurrent.sigmoid(worst.astype(float)), 0.0)
+        return np.where(words.sizes > 0, recurrent.sigmoid(self.summary(words) @ self.pooling), 0.0)
+
+    def summary(self, texts: Tokenized, label: int | None = None) -> np.ndarray:
+        windows, counts = self.windows(texts)
+        return _summary(self.logits(self.word_inputs(texts.words, label), windows), counts)
 
     def windows(self, texts: Tokenized) -> tuple[np.ndarray, np.ndarray]:
         """All windows as rows of tokens, filled up with -1, and how many each text has."""
@@ -113,32 +123,72 @@ def train(
         weigh_evidence(clean, toxic),
         *np.zeros((2, settings.width, settings.buckets), np.float32),
         recurrent.initial_weights(_FIGURES + 2 * settings.width, settings.hidden, random),
+        np.array(_WORST_ONLY),
     )
+    if not clean or not toxic:
+        return model
     optimizer = recurrent.Adam(model.weights)
-    for epoch in range(settings.epochs if clean and toxic else 0):
+    for epoch in range(settings.epochs):
         examples = [
-            pa.concat_arrays([_worst_windows(model, x, label, epoch > 0) for x in chunks])
+            pa.concat_arrays([_worst_windows(model, x, label, epoch > 0, random) for x in chunks])
             for label, chunks in enumerate((clean, toxic))
         ]
         for step in range(settings.steps):
             batch = [x.take(random.integers(len(x), size=settings.batch)) for x in examples]
-            _learn(model, optimizer, batch, 1 - (epoch + step / settings.steps) / settings.epochs)
-    return model
-
-
-def _worst_windows(model: ToxicityModel, texts: Tokenized, label: int, trained: bool) -> pa.Array:
+            pace = 1 - (epoch + step / settings.steps) / settings.epochs
+            _learn(model, optimizer, batch, pace, random)
+    summaries = [np.vstack([model.summary(x, y) for x in chunks]) for y, chunks in enumerate((clean, toxic))]
+    return replace(model, pooling=_fit_pooling(*summaries))
+
+
+def _summary(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per text: its worst logit, the worst away from that one, its log length, and a constant."""
+    starts, owner = arrays.offsets_of(counts)[:-1], arrays.owners_of(counts)
+    worst = _highest(logits, counts)
+    apart = np.abs(np.arange(len(logits)) - worst[owner]) > 1
+    second = np.maximum.reduceat(np.where(apart, logits, -np.inf), starts)
+    second = np.where(np.isinf(second), logits[worst], second)
+    return np.column_stack([logits[worst], second, np.log(counts), np.ones(len(counts))])
+
+
+def _highest(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.lexsort((scores, arrays.owners_of(counts)))[np.cumsum(counts) - 1]
+
+
+def _fit_pooling(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method."""
+    rows, labels = np.vstack([clean, toxic]), np.repeat([0, 1], [len(clean), len(toxic)])
+    weights = np.array(_WORST_ONLY)
+    for _ in range(40):
+        chance = recurrent.sigmoid(rows @ weights)
+        slope = rows.T @ (chance - labels) + _FIRMNESS * (weights - _WORST_ONLY)
+        curvature = rows.T * (chance * (1 - chance)) @ rows + _FIRMNESS * np.eye(len(weights))
+        step = np.linalg.solve(curvature, slope)
+        weights -= step / max(1, 5 * np.abs(step).max())
+    return weights
+
+
+def _worst_windows(
+    model: ToxicityModel, texts: Tokenized, label: int, trained: bool, random: np.random.Generator
+) -> pa.Array:
     """The words of each text's worst window; before any training, the one with the best evidence."""
     (windows, counts), inputs = model.windows(texts), model.word_inputs(texts.words, label)
-    if trained:
-        scores = model.logits(inputs, windows)
-    else:
-        scores = inputs[:, : _FIGURES - 1].sum(axis=1)[windows].max(axis=1)
-    worst = windows[np.lexsort((scores, arrays.owners_of(counts)))[np.cumsum(counts) - 1]]
-    return arrays.list_array(texts.words.take(worst[worst >= 0]), (worst >= 0).sum(axis=1))
+    evidence = inputs[:, : _FIGURES - 1].sum(axis=1)
+    scores = model.logits(inputs, windows) if trained else evidence[windows].max(axis=1)
+    worst = windows[_highest(scores, counts)]
+
+    away = np.abs(np.arange(model.settings.window) - evidence[worst].argmax(axis=1, keepdims=True))
+    whole = random.random((len(worst), 1)) >= model.settings.cropped
+    kept = (worst >= 0) & (whole | (away < random.geometric(0.3, (len(worst), 1))))
+    return arrays.list_array(texts.words.take(worst[kept]), kept.sum(axis=1))
 
 
 def _learn(
-    model: ToxicityModel, optimizer: recurrent.Adam, batch: list[pa.Array], pace: float
+    model: ToxicityModel,
+    optimizer: recurrent.Adam,
+    batch: list[pa.Array],
+    pace: float,
+    random: np.random.Generator,
 ) -> None:
     """One step on some clean and some toxic windows."""
     settings = model.settings
@@ -146,6 +196,7 @@ def _learn(
     sizes = np.concatenate([windows.value_lengths().to_numpy() for windows in batch])
     step, window = arrays.ranges(0, sizes), arrays.owners_of(sizes)
     rows = np.vstack([model.inputs(x, label) for label, x in enumerate(features)])
+    rows[:, _FIGURES:] += random.normal(0, settings.noise, (len(rows), 2 * settings.width))
     inputs = np.zeros((settings.window, rows.shape[1], len(sizes)), np.float32)
     inputs[step, :, window] = rows
     present = np.arange(settings.window)[:, None] < sizes
