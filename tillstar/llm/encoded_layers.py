@@ -10,35 +10,46 @@ import html
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
 import xxhash
 import zstandard
 
+Span = tuple[int, int]
+
+_WIDE = r"\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}"
+_INVISIBLE = r"\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{BYTE ORDER MARK}"
 _ESCAPE = re.compile(
     r"%(?P<url>[0-9a-fA-F]{2})"
-    r"|(?:[\\%]u\{?(?<=\{)(?P<braced>[0-9a-fA-F]{1,6})\}|[\\%]u(?P<four>[0-9a-fA-F]{4}))"
+    r"|\\u\{(?P<braced>[0-9a-fA-F]{1,6})\}|[\\%]u(?P<four>[0-9a-fA-F]{4})"
     r"|\\x(?P<two>[0-9a-fA-F]{2})|\\U(?P<eight>[0-9a-fA-F]{8})|\\(?P<quoted>[\"'/\\])"
     r"|(?P<entity>&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]{2,8});)"
     # Full-width and zero-width characters, as such and in UTF-8, and the zero bytes of UTF-16.
-    r"|(?P<wide>[\uff01-\uff5e])|(?P<wide_bytes>\xef[\xbc\xbd][\x80-\xbf])"
-    r"|[\x00\u200b-\u200d\u2060\ufeff]+|\xe2\x80[\x8b-\x8d]"
+    rf"|(?P<wide>[{_WIDE}])|(?P<wide_bytes>\xef[\xbc\xbd][\x80-\xbf])"
+    rf"|[\x00{_INVISIBLE}]+|\xe2\x80[\x8b-\x8d]"
 )
-_MAY_ESCAPE = re.compile(r"[%\\&\x00\xe2\xef\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
+# Looking for the first character of an escape is ten times faster than looking for the whole.
+_ESCAPE_START = re.compile(rf"[%\\&\x00\xe2\xef{_WIDE}{_INVISIBLE}]")
 _WIDE_FORMS = {point: point - 0xFEE0 for point in range(0xFF01, 0xFF5F)}
 
 # 18 characters hold 13 bytes, less than the shortest secret. Long lines may be wrapped.
 _BASE64 = re.compile(r"[\w+/-]{18,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*", re.ASCII)
-_FROM_URL_SAFE = bytes.maketrans(b"-_", b"+/")
-
-# The first bytes of gzip, zlib, bzip2, xz and Zstandard data.
-_COMPRESSED = re.compile(
-    r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)"
-    r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\(\xb5/\xfd)"
-)
+_FROM_URL_SAFE = str.maketrans("-_", "+/")
+
+# The first bytes of each kind of compressed data.
+_SIGNATURES = {
+    "gzip": re.compile(r"\x1f\x8b\x08"),
+    "zlib": re.compile(r"x[\x01\x5e\x9c\xda]"),
+    "bzip2": re.compile(r"BZh[1-9]1AY"),
+    "xz": re.compile(r"\xfd7zXZ\x00"),
+    "zstd": re.compile(r"\(\xb5/\xfd"),
+}
 _INFLATERS = {
     "gzip": lambda: zlib.decompressobj(31),
     "zlib": lambda: zlib.decompressobj(),
@@ -46,29 +57,29 @@ _INFLATERS = {
     "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
-_BYTES_PER_STEP = 64
+# So few bytes cannot inflate to much before the budget is looked at again.
+_BYTES_PER_STEP = 32
 
 
 class Layer(NamedTuple):
-    """A decoded text, with the span of the original that each of its characters came from.
+    """A decoded text, with the ``encodings`` that were undone and a way back through each of them.
 
     An ``opaque`` layer is one whose contents were not unwrapped to the end.
     """
 
     text: str
-    starts: np.ndarray | range
-    ends: np.ndarray | range
     encodings: tuple[str, ...] = ()
+    ways_back: tuple[Callable[[int, int], Span], ...] = ()
     opaque: bool = False
 
-    def origin(self, start: int, end: int) -> tuple[int, int]:
-        return int(self.starts[start]), int(self.ends[end - 1])
+    def origin(self, start: int, end: int) -> Span:
+        """The span of the original text that holds these characters."""
+        for to_outer in reversed(self.ways_back):
+            start, end = to_outer(start, end)
+        return start, end
 
-    def inner(self, text: str, first: np.ndarray, last: np.ndarray, encoding: str) -> "Layer":
-        """A layer whose characters each stand for those of this one from ``first`` to ``last``."""
-        starts, ends = (self.starts[first], self.ends[last]) if self.encodings else (first, last + 1)
-        spans = (np.broadcast_to(x, len(text)) for x in (starts, ends))
-        return Layer(text, *spans, (*self.encodings, encoding))
+    def inner(self, text: str, encoding: str, to_outer: Callable[[int, int], Span]) -> "Layer":
+        return Layer(text, (*self.encodings, encoding), (*self.ways_back, to_outer))
 
 
 def layers_of(text: str, budget: int) -> Iterator[Layer]:
@@ -77,9 +88,10 @@ def layers_of(text: str, budget: int) -> Iterator[Layer]:
     The same content from the same span is opened once, which also ends data that decodes to itself.
     After ``budget`` decoded characters, what could still be opened is marked as opaque instead.
     """
-    waiting, seen = deque([Layer(text, range(len(text)), range(1, len(text) + 1))]), set()
+    waiting, seen = deque([Layer(text)]), set()
     while waiting:
         layer = waiting.popleft()
+        yield layer
         for inner in _opened(layer, budget):
             content = xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
             identity = content, inner.origin(0, len(inner.text))
@@ -91,34 +103,30 @@ def layers_of(text: str, budget: int) -> Iterator[Layer]:
             else:
                 budget -= len(inner.text)
                 waiting.append(inner)
-        yield layer
 
 
 def _opened(layer: Layer, budget: int) -> Iterator[Layer]:
-    if _MAY_ESCAPE.search(layer.text):
-        yield from _unescaped_lines(layer)
+    yield from _unescaped_lines(layer)
     yield from _base64_runs(layer)
-    if layer.encodings or "\x00" in layer.text or "x\x9c" in layer.text:
-        yield from _inflated_streams(layer, budget)
+    for kind, signature in _SIGNATURES.items():
+        for found in signature.finditer(layer.text):
+            yield from _inflated(layer, kind, found.start(), budget)
 
 
 def _unescaped_lines(layer: Layer) -> Iterator[Layer]:
     """Each line that has escapes, with one level of them undone; so a value stays by its name."""
     text, end = layer.text, 0
-    while found := _ESCAPE.search(text, end):
+    while found := _ESCAPE_START.search(text, end):
         start = text.rfind("\n", 0, found.start()) + 1
         end = text.find("\n", found.end()) % (len(text) + 1)
-        first, last = np.arange(start, end), np.arange(start, end)
-        copies, parts, encodings, at = np.ones(end - start, int), [], set(), start
-        for escape in _ESCAPE.finditer(text, start, end):
-            parts += text[at : escape.start()], _unescape(escape)
-            place, at = escape.start() - start, escape.end()
-            copies[place : at - start] = 0
-            copies[place], last[place] = len(parts[-1]), at - 1
+        parts, edges, encodings = [], [start], set()
+        for escape in _ESCAPE.finditer(text, found.start(), end):
+            parts += text[edges[-1] : escape.start()], _unescape(escape)
+            edges += escape.span()
             encodings.add("url" if escape.lastgroup == "url" else "unicode")
-        if line := "".join(parts) + text[at:end]:
-            spans = np.repeat(first, copies), np.repeat(last, copies)
-            yield layer.inner(line, *spans, "+".join(sorted(encodings)))
+        if parts and (line := "".join(parts) + text[edges[-1] : end]):
+            to_outer = partial(_before_unescaping, [*accumulate(map(len, parts), initial=0)], edges)
+            yield layer.inner(line, "+".join(sorted(encodings)), to_outer)
 
 
 def _unescape(escape: re.Match) -> str:
@@ -137,32 +145,46 @@ def _unescape(escape: re.Match) -> str:
             return chr(min(int(escape[digits], 16), 0x10FFFF))
 
 
+def _before_unescaping(inner: list[int], outer: list[int], start: int, end: int) -> Span:
+    """The lists say where the parts of a line begin, plain text and escapes in turn."""
+    first, last = bisect_right(inner, start) - 1, bisect_right(inner, end - 1) - 1
+    return (
+        outer[first] if first % 2 else outer[first] + start - inner[first],
+        outer[last + 1] if last % 2 else outer[last] + end - inner[last],
+    )
+
+
 def _base64_runs(layer: Layer) -> Iterator[Layer]:
     """Each run is read at all four alignments, since a path or a name may stick to its front."""
     for run in _BASE64.finditer(layer.text):
-        raw = np.frombuffer(run[0].encode().translate(_FROM_URL_SAFE), np.uint8)
-        places = np.flatnonzero(raw > ord(" "))
-        digits = raw[places].tobytes()
+        lines = run[0].splitlines()
+        inner = [*accumulate(map(len, lines), initial=0)]
+        outer = [*accumulate(map(len, run[0].splitlines(keepends=True)), initial=run.start())]
+        digits = "".join(lines).translate(_FROM_URL_SAFE)
         for skip in range(4):
-            size = (len(digits) - skip) * 3 // 4
-            data = binascii.a2b_base64(digits[skip : skip - (-size * 4 // 3)] + b"==")
-            first = skip + np.arange(size) * 4 // 3
-            spans = run.start() + places[first], run.start() + places[first + 1]
-            yield layer.inner(data.decode("latin-1"), *spans, "base64")
+            whole = digits[skip:-1] if (len(digits) - skip) % 4 == 1 else digits[skip:]
+            data = binascii.a2b_base64(whole + "==").decode("latin-1")
+            yield layer.inner(data, "base64", partial(_before_base64, inner, outer, skip))
+
+
+def _before_base64(inner: list[int], outer: list[int], skip: int, start: int, end: int) -> Span:
+    """The lists say where the lines of a run begin, without and with the line breaks."""
+
+    def place(digit: int) -> int:
+        line = bisect_right(inner, digit) - 1
+        return outer[line] + digit - inner[line]
+
+    return place(skip + start * 4 // 3), place(skip + (end * 4 - 1) // 3) + 1
 
 
-def _inflated_streams(layer: Layer, budget: int) -> Iterator[Layer]:
+def _inflated(layer: Layer, kind: str, start: int, budget: int) -> Iterator[Layer]:
     """All of a stream's content is traced to all of the stream. A broken one gives what it can."""
-    for magic in _COMPRESSED.finditer(layer.text):
-        inflater, content, end = _INFLATERS[magic.lastgroup](), bytearray(), magic.start()
-        try:
-            while end < len(layer.text) and not inflater.eof and len(content) <= budget:
-                step = layer.text[end : end + _BYTES_PER_STEP].encode("latin-1", "replace")
-                end += len(step)
-                content += inflater.decompress(step)
-            end -= len(inflater.unused_data)
-        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            pass
-        if content:
-            spans = np.array([magic.start()]), np.array([end - 1])
-            yield layer.inner(content[: budget + 1].decode("latin-1"), *spans, magic.lastgroup)
+    inflater, content, end = _INFLATERS[kind](), bytearray(), start
+    with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+        while end < len(layer.text) and not inflater.eof and len(content) <= budget:
+            step = layer.text[end : end + _BYTES_PER_STEP].encode("latin-1", "replace")
+            end += len(step)
+            content += inflater.decompress(step)
+        end -= len(inflater.unused_data)
+    if content:
+        yield layer.inner(content[: budget + 1].decode("latin-1"), kind, lambda *_: (start, end))
