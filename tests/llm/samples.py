@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "one",
     "One  TWO\tthree",
     "ÉCOLE école İstanbul ǅ ß",
-    "no\xa0break spaces\x85here \x1c \x00 null",
-    "漢字かな交じり文 🙂👩‍👩‍👧 \U0010ffff �",
+    "no\xa0break\u2003spaces\x85here \x1c \x00 null",
+    "漢字かな交じり文 🙂👩\u200d👩\u200d👧 \U0010ffff \ufffd",
     "▁marked ▁ spaces <s> </s> <unk> <0x41> <|endoftext|>",
     "trailing\n\n",
 ]

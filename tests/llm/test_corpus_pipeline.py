@@ -14,7 +14,8 @@ from tillstar.sources.tables import read_table
 
 PASSAGE, LONG = prose(9000, 60), prose(9001, 5000)
 TOXIC = {n: f"{prose(n, 30)} grobnak {prose(-n - 500, 30)} fizzwit" for n in range(60)}
-CLEAN = {n: prose(n, 60) for n in range(100, 300)} | {300: f"{PASSAGE}\n{prose(300, 40)}", 301: LONG}
+CLEAN = {n: prose(n, 60) for n in range(100, 300)}
+CLEAN |= {300: f"{PASSAGE}\n{prose(300, 40)}", 301: LONG}
 PLANTED = {
     400: f"{prose(400, 40)}\n{PASSAGE}",
     401: f"{LONG} more",

@@ -100,6 +100,8 @@ def test_odd_rows_have_defined_results(spark):
 def test_query_agrees_with_its_sql(spark, tmp_path, tables):
     vectors = planted(60, 8, 0.14).tolist()
     given = [{"vec_id": n, "embedding": x, "label": n % 2} for n, x in enumerate(vectors)]
-    folder = data_folder("sf0.001") if tables == "sample" else write_folder(tmp_path, embeddings=given)
+    folder = data_folder("sf0.001")
+    if tables == "planted":
+        folder = write_folder(tmp_path, embeddings=given)
     result = near_duplicate_embeddings(spark, folder).drop("audited_recall")
     assert_matches_sql(result, NEAR_DUPLICATE_EMBEDDINGS, folder)

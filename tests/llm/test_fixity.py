@@ -57,11 +57,12 @@ def test_written_archives_hold_every_page_and_are_indexed_exactly(spark, tmp_pat
     data = gzip.decompress(file.read_bytes()) if compress else file.read_bytes()
     offsets, fields, contents = zip(*parsed(data))
     assert list(contents) == [(html or "").encode() for *_, html in pages]
-    assert [x["WARC-Target-URI"] for x in fields[:2]] == ["http://a.test/x%20y%0D%0A", "about:blank"]
+    addresses = [x["WARC-Target-URI"] for x in fields]
+    assert addresses[:2] == ["http://a.test/x%20y%0D%0A", "about:blank"]
     assert fields[0]["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(contents[0]).hexdigest()}"
-    index = rows(index_records(spark, str(tmp_path / "a")), "archive", "offset", "length", "record_id")
+    index = rows(index_records(spark, str(tmp_path / "a")).drop("digest", "target_uri"))
     spans = zip(offsets, [*offsets[1:], len(data)], fields)
-    assert index == [(file.name, start, end - start, x["WARC-Record-ID"]) for start, end, x in spans]
+    assert index == [(file.name, at, end - at, x["WARC-Record-ID"]) for at, end, x in spans]
 
 
 def test_the_index_does_not_depend_on_how_a_file_is_split(spark, tmp_path, settings):
@@ -98,13 +99,15 @@ def test_each_kind_of_damage_is_named(spark, tmp_path):
         "marker": ([a, b"X" + b[1:], c], [("altered", "<0>"), ("missing", "<1>")]),
         "emptied": ([], [("missing", f"<{n}>") for n in range(3)]),
         "repeated": ([a, b, c, c], [("unexpected", "<2>")]),
-        "junk": ([b"?\n", a, b, c], [("unexpected", None), *(("moved", f"<{n}>") for n in range(3))]),
+        "junk": ([b"?\n", a, b, c], [("unexpected", None), *(("moved", f"<{n}>") for n in "012")]),
         "opened": ([a, b, c, b"WARC/1."], [("altered", "<2>")]),
         "whole": ([a, b, c], [("intact", None)]),
     }
     trusted = trees_of(spark, tmp_path / "one", {f"{x}.warc": [a, b, c] for x in cases})
     replica = trees_of(spark, tmp_path / "two", {f"{x}.warc": y for x, (y, _) in cases.items()})
-    expected = [(f"{x}.warc", *finding) for x, (_, findings) in cases.items() for finding in findings]
+    expected = [
+        (f"{x}.warc", *finding) for x, (_, findings) in cases.items() for finding in findings
+    ]
     assert_same_rows(rows(audit(trusted, replica), "archive", "finding", "record_id"), expected)
 
 

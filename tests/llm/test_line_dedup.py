@@ -79,14 +79,16 @@ def test_odd_rows_and_columns_pass_through(spark):
     changed = [(60, text(6000), 2), (61, "", 5000), (61, "", 5000)]
     found = rows(result, "doc_id", "text", "removed_lines")
     assert_same_rows(found, [(*row, 0) for row in unchanged] + changed)
-    assert rows(result.where("removed_lines = 2"), "removed_blocks", "row") == [([(1, 2, 50)], "row")]
+    partly_cut = result.where("removed_lines = 2")
+    assert rows(partly_cut, "removed_blocks", "row") == [([(1, 2, 50)], "row")]
     assert cut(spark, []) == []
 
 
 def test_query_removes_what_was_seen_before_and_nothing_else(spark):
     before = {row["doc_id"]: row["text"].split("\n") for row in sample_rows("documents")}
     seen, removed = set(), 0
-    for doc_id, left in rows(without_repeated_blocks(spark, data_folder("sf0.001")), "doc_id", "text"):
+    result = without_repeated_blocks(spark, data_folder("sf0.001"))
+    for doc_id, left in rows(result, "doc_id", "text"):
         gone = Counter(before[doc_id]) - Counter(left.split("\n"))
         assert seen >= {line.strip() for line in gone if line.strip()}
         assert not any(len(line) >= 100 and line in seen for line in left.split("\n"))

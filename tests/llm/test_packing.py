@@ -89,7 +89,7 @@ def test_exact_complements_beat_best_fit_on_any_number_of_pieces():
 
 
 def test_sequences_hold_the_ids_of_odd_and_long_documents(spark, as_on_a_cluster):
-    texts = [*ODD_TEXTS, prose(0, 9000), *(" a" * size for size in (62, 63, 64, 127)), *["hot"] * 99]
+    texts = [*ODD_TEXTS, prose(0, 9000), *(" a" * n for n in (62, 63, 64, 127)), *["hot"] * 99]
     docs = [*enumerate(texts), (None, "no id"), (4, texts[4])]
     pieces = cut_documents(with_clashing_columns(documents(spark, docs)), TOKENIZER, 64)
     placed = pack_pieces(with_clashing_columns(pieces), 64)

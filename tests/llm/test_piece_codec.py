@@ -33,14 +33,17 @@ def test_every_piece_and_very_long_words_are_encoded_exactly():
     chance = random.Random(0)
     texts = [LIBRARY.id_to_piece(number) for number in range(len(LIBRARY))]
     texts += [" " * size + "x" for size in range(70)]
-    texts += [" " * 20_001 + "the", "a" * 30_001, "=-" * 9000, "".join(chance.choices("acgt", k=9999))]
+    texts += [" " * 20_001 + "the", "a" * 30_001, "=-" * 9000]
+    texts.append("".join(chance.choices("acgt", k=9999)))
     assert encoded(texts) == LIBRARY.encode(texts, add_bos=True, add_eos=True)
 
 
 @settings(deadline=None, max_examples=500)
 @given(
     st.lists(
-        st.lists(st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 35, 132, 153, 229, 264, 28_705])),
+        st.lists(
+            st.integers(0, 31_999) | st.sampled_from([0, 1, 2, 35, 132, 153, 229, 264, 28_705])
+        ),
         min_size=1,
         max_size=4,
     )

@@ -50,7 +50,9 @@ def test_bit_planes_find_exactly_the_pairs_in_the_radius(radius, key_mask):
     portions = close_pairs(np.array(prints, np.uint64), key_mask, radius)
     found = sorted(tuple(sorted(pair)) for portion in portions for pair in zip(*portion))
     differences = {(a, b): prints[a] ^ prints[b] for a, b in combinations(range(len(prints)), 2)}
-    assert found == [x for x, d in differences.items() if d.bit_count() <= radius and not d & key_mask]
+    assert found == [
+        x for x, d in differences.items() if d.bit_count() <= radius and not d & key_mask
+    ]
 
 
 def test_tiles_are_bounded_and_each_pair_has_one_that_answers_for_it(spark):

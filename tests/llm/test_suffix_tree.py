@@ -56,7 +56,9 @@ class PlainTree:
 
     def row(self, doc_id, text):
         positions = self.positions(text)
-        states = [max((h[i:] for i in range(9) if h[i:] in self.states), key=len) for _, h in positions]
+        states = [
+            max((h[i:] for i in range(9) if h[i:] in self.states), key=len) for _, h in positions
+        ]
         return (
             doc_id,
             len(positions),

@@ -29,8 +29,10 @@ def model(spark):
     texts = [prose(n, 80) if n % 5 else rude_text(n) for n in range(500)]
     labels = [(n, int(n % 5 == 0)) for n in range(500)]
     near_copies = [(n, f"{rude_text(0)} bystander {n}") for n in range(500, 800)]
-    docs = [*enumerate(texts), *near_copies, (None, texts[0]), (900, None), (901, "x"), (1, texts[1])]
-    labels += [(n, 1) for n, _ in near_copies] + [(None, 1), (900, 1), (901, None), (999, 1), (0, 0)]
+    odd = [(None, texts[0]), (900, None), (901, "x"), (1, texts[1])]
+    docs = [*enumerate(texts), *near_copies, *odd]
+    labels += [(n, 1) for n, _ in near_copies]
+    labels += [(None, 1), (900, 1), (901, None), (999, 1), (0, 0)]
     given = documents(spark, docs), table(spark, labels, LABELS)
     return fit_toxicity(*map(with_clashing_columns, given))
 
@@ -47,7 +49,7 @@ def test_gradients_match_finite_differences():
         return np.mean(np.logaddexp(0, logits) - targets * logits)
 
     slopes, by_inputs = recurrent.gradients(weights, inputs, present, targets)
-    for values, slope in [(inputs, by_inputs), *((weights[name], slopes[name]) for name in weights)]:
+    for values, slope in [(inputs, by_inputs), *((weights[x], slopes[x]) for x in weights)]:
         for at in np.ndindex(values.shape):
             before = loss()
             values[at] += 1e-7
@@ -99,6 +101,8 @@ def test_query_is_accurate_on_held_out_labels(spark):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
     found = rows(toxicity_scores(spark, data_folder("sf0.1")))
     assert all(predicted == (score >= 0.7) for *_, score, predicted in found)
-    pairs = [(truth[n], predicted) for n, held_out, _, predicted in found if held_out and n in truth]
+    pairs = [
+        (truth[n], predicted) for n, held_out, _, predicted in found if held_out and n in truth
+    ]
     caught, missed, wronged = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.95

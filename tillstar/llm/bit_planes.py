@@ -20,7 +20,7 @@ def bits_of(numbers: np.ndarray) -> np.ndarray:
 def close_pairs(
     prints: np.ndarray, key_mask: int, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the fingerprints that agree on ``key_mask`` and differ in ``radius`` bits or less.
+    """Positions of fingerprints that agree on ``key_mask`` and differ in at most ``radius`` bits.
 
     Fingerprints are sorted by key and stored vertically: word ``b`` of plane ``p`` holds bit ``p``
     of the 64 fingerprints of block ``b``. Each is compared with the blocks that hold the later

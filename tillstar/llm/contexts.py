@@ -22,7 +22,7 @@ ROOT = 0
 def frequent_contexts(
     hashes: np.ndarray, is_end: np.ndarray, max_depth: int, share: float
 ) -> Iterator[pa.RecordBatch]:
-    """The contexts that precede more than ``share`` of a run of hashed tokens, with their counts."""
+    """Count the contexts that precede more than ``share`` of a run of hashed tokens."""
     at, key = np.arange(len(hashes)), np.zeros(len(hashes), np.uint64)
     for depth in range(1, max_depth + 1):
         shorter, key = key, mix(key, hashes[at - depth])

@@ -97,7 +97,7 @@ def near_duplicate_vectors(
 
     for _ in range(index.attempts):
         found = materialize(_search(_build(nodes, min_cosine, index), min_cosine, index.beam))
-        links = found.groupBy("node").agg(F.sum("nodes").alias("nodes"), F.sum("rows").alias("rows"))
+        links = found.groupBy("node").sum("nodes", "rows").toDF("node", "nodes", "rows")
         linked = materialize(nodes.join(links, "node"))
         recall = _audited_recall(linked, min_cosine, index.audit_rows)
         if recall >= index.min_recall:
@@ -107,7 +107,7 @@ def near_duplicate_vectors(
 
 
 def _build(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
-    """A row for each node in each of its shards, with its ``neighbours`` and all its ``clusters``."""
+    """Each node in each of its shards, with its ``neighbours`` and all its ``clusters``."""
     degree, alpha = index.degree, index.alpha
 
     def with_edges(shard: pa.Table) -> pa.Table:
@@ -116,7 +116,8 @@ def _build(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
         sources, targets = robust_edges(points, degree, alpha)
         ends = 1 - products(points, sources, targets), shard["node"].to_numpy()[targets]
         edges = pa.StructArray.from_arrays(ends, ["distance", "node"])
-        return shard.append_column("edges", list_array(edges, np.bincount(sources, None, len(shard))))
+        degrees = np.bincount(sources, minlength=len(shard))
+        return shard.append_column("edges", list_array(edges, degrees))
 
     reach = math.sqrt(2 - 2 * min_cosine)
     members = overlapping_clusters(nodes, index.shard_rows, index.overlap, reach)
@@ -132,11 +133,12 @@ def _build(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
         F.collect_set("cluster").alias("clusters"),
     )
     whole = graphs.join(per_node, "node").join(nodes.select("node", "copies"), "node")
-    return whole.withColumn("neighbours", F.array_union("edges.node", "united")).drop("edges", "united")
+    neighbours = F.array_union("edges.node", "united")
+    return whole.withColumn("neighbours", neighbours).drop("edges", "united")
 
 
 def _search(graphs: DataFrame, min_cosine: float, beam: int) -> DataFrame:
-    """Per node and shard: the ``nodes`` and ``rows`` it links with, and the ``root`` of its tree."""
+    """Per node and shard: the ``nodes`` and ``rows`` it links with, and its tree's ``root``."""
 
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -150,7 +152,9 @@ def _search(graphs: DataFrame, min_cosine: float, beam: int) -> DataFrame:
         )
         return pa.table({"node": node, "nodes": nodes, "rows": rows, "root": node[roots]})
 
-    return graphs.groupBy(*_SHARD).applyInArrow(search, "node long, nodes long, rows long, root long")
+    return graphs.groupBy(*_SHARD).applyInArrow(
+        search, "node long, nodes long, rows long, root long"
+    )
 
 
 def _verified_links(shard: pa.Table, min_cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:

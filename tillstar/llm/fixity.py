@@ -20,7 +20,7 @@ RANGE_BYTES = (1 << 16, 1 << 21, 1 << 26)
 
 @dataclass(frozen=True)
 class MerkleTrees:
-    """The trees of all archives of a replica, as one table for each level: records first, roots last.
+    """The trees of a replica's archives, as one table per level: records first, roots last.
 
     Every level has the columns ``archive``, ``offset``, ``length`` and ``digest``.
     """
@@ -69,7 +69,7 @@ def mismatches(trusted: MerkleTrees, replica: MerkleTrees) -> list[DataFrame]:
 
 
 def audit(trusted: MerkleTrees, replica: MerkleTrees) -> DataFrame:
-    """One ``finding`` for each archive that is ``intact``, and for each damaged record of the others.
+    """A ``finding`` for each ``intact`` archive, and for each damaged record of the others.
 
     A record is ``altered`` if the replica has other bytes under its id, ``missing`` if it lacks it,
     and ``unexpected`` if only the replica has it. One that is whole but ``moved``, as all are after
@@ -110,7 +110,7 @@ def _findings(records: DataFrame) -> DataFrame:
         for side in sides
     )
     counts = listed.groupBy("archive", "record_id", "side").count()
-    repeated = counts.where("count > 1").select("archive", "record_id", F.lit(True).alias("repeated"))
+    repeated = counts.where("count > 1").selectExpr("archive", "record_id", "true AS repeated")
     marked = listed.join(repeated.distinct(), ["archive", "record_id"], "left")
     place = F.when(F.col("repeated") | F.col("record_id").isNull(), F.col("offset"))
     record = F.struct("offset", "length", "digest", "target_uri")

@@ -77,7 +77,9 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     """Each document with every ``source_id`` that it should be aligned with."""
     lines = outlines.select(*_DOCUMENT, F.posexplode("lines")).select(*_DOCUMENT, "pos", "col.*")
     held = outlines.select("id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    holders = held.groupBy("hash").agg(F.min("id").alias("source_id"), F.count("*").alias("holders"))
+    holders = held.groupBy("hash").agg(
+        F.min("id").alias("source_id"), F.count("*").alias("holders")
+    )
     seen = join_per_key(lines, holders.where("holders > 1"), ["hash"]).where("source_id < id")
 
     run = F.col("pos") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("pos"))

@@ -47,8 +47,8 @@ def top_k_search(
     """
     if k < 1:
         raise InputError("A search must ask for at least one row")
-    asked = _usable(queries, id_column, weights).groupBy("id").agg(F.min("weights").alias("weights"))
-    asked = materialize(asked)
+    asked = _usable(queries, id_column, weights).groupBy("id")
+    asked = materialize(asked.agg(F.min("weights").alias("weights")))
     stored = _usable(rows, id_column, weights).withColumn("row", F.monotonically_increasing_id())
     stored = materialize(stored)
     blocks, shards = asked.count() // block_queries + 1, stored.count() // shard_rows + 1
@@ -57,7 +57,9 @@ def top_k_search(
         return _search_shard(block, shard.sort_by("id"), k)
 
     left = asked.select("id", "weights", _one_of("id", blocks, "block"), _all_of(shards, "shard"))
-    right = stored.select("id", "weights", _all_of(blocks, "block"), _one_of("row", shards, "shard"))
+    right = stored.select(
+        "id", "weights", _all_of(blocks, "block"), _one_of("row", shards, "shard")
+    )
     found = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(
         search, f"query_id {type_of(asked, 'id')}, id {type_of(stored, 'id')}, score long"
     )

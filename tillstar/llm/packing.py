@@ -1,8 +1,8 @@
 """Packing tokenized documents into as few fixed-length sequences as possible.
 
-As in Ding et al., "Fewer Truncations Improve Language Modeling" (2024), only documents that exceed a
-sequence are cut. One plan covers the whole table, yet it is made from at most ``capacity`` counts.
-Each piece then finds its slot from its rank among the pieces of its length.
+As in Ding et al., "Fewer Truncations Improve Language Modeling" (2024), only documents that exceed
+a sequence are cut. One plan covers the whole table, yet it is made from at most ``capacity``
+counts. Each piece then finds its slot from its rank among the pieces of its length.
 """
 
 from collections import Counter
@@ -85,7 +85,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length")
     slots = small_table(spark, _slots(plan_patterns(counts, capacity)), StructType.fromDDL(_SLOTS))
 
     through = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    lane_starts = rows.groupBy("length", "lane").count().withColumn("before", through - F.col("count"))
+    lane_sizes = rows.groupBy("length", "lane").count()
+    lane_starts = lane_sizes.withColumn("before", through - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("number")) - 1
     ranked = rows.withColumn("in_lane", in_lane).join(lane_starts, ["length", "lane"])
 

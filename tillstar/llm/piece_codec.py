@@ -140,7 +140,7 @@ def encode(
     packed: bool = False,
     keep_text: bool = True,
 ) -> DataFrame:
-    """Add each row's ``ids``, between the begin and end ids if asked, and their number ``n_tokens``.
+    """Add each row's ``ids``, with the begin and end ids if asked, and their number ``n_tokens``.
 
     The ids are an array, or if ``packed`` little-endian 32-bit integers. Texts of any length are
     encoded whole, and null like empty. Rows are independent, so repeated ones and empty tables
@@ -183,4 +183,4 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _BROKEN_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _BROKEN_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))

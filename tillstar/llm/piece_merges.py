@@ -41,7 +41,10 @@ class MergeTable:
         rank = np.unique(-scores, return_inverse=True)[1][merged]
         neighbours = {ids[a] << 32 | ids[b] for piece in ids for a, b in zip(piece, piece[1:])}
         return cls(
-            pd.Index([*pairs]), np.append(rank, _NEVER), np.append(merged, -1), pd.Index([*neighbours])
+            pairs=pd.Index([*pairs]),
+            rank=np.append(rank, _NEVER),
+            merged=np.append(merged, -1),
+            neighbours=pd.Index([*neighbours]),
         )
 
     def merge(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -49,7 +52,8 @@ class MergeTable:
 
         Each piece is returned at the position of its first symbol, with -1 at those of the others.
         """
-        is_first = np.append(True, self.neighbours.get_indexer(_codes(symbols[:-1], symbols[1:])) < 0)
+        joinable = self.neighbours.get_indexer(_codes(symbols[:-1], symbols[1:])) >= 0
+        is_first = np.append(True, ~joinable)
         is_first[starts] = True
         starts = np.flatnonzero(is_first)
         sizes = np.diff(starts, append=len(symbols))

@@ -64,12 +64,12 @@ def gradients(
         by_keep = by_state * (before - fresh) * keep * (1 - keep)
         by_offered = np.concatenate([by_reset, by_keep, by_fresh], axis=1)
         by_carried = np.concatenate([by_reset, by_keep, by_fresh * reset], axis=1)
-        found["input"] += by_offered @ read.swapaxes(1, 2)
-        found["state"] += by_carried @ before.swapaxes(1, 2)
-        by_read = weights["input"].swapaxes(1, 2) @ by_offered
+        found["input"] += by_offered @ read.mT
+        found["state"] += by_carried @ before.mT
+        by_read = weights["input"].mT @ by_offered
         by_inputs[step] += by_read[0]
         by_inputs[-1 - step] += by_read[1]
-        by_state = by_state * keep + weights["state"].swapaxes(1, 2) @ by_carried
+        by_state = by_state * keep + weights["state"].mT @ by_carried
     return found, by_inputs
 
 

@@ -88,7 +88,7 @@ class Scanner:
 def find_secrets(
     docs: DataFrame, scanner: Scanner = Scanner(), text: str = "text", keep_text: bool = True
 ) -> DataFrame:
-    """Add ``secrets``, an array of :class:`Secret`; ``encodings`` is empty for those in plain sight.
+    """Add ``secrets``, an array of :class:`Secret`; those in plain sight have no ``encodings``.
 
     Texts of any length are scanned whole; null and empty ones have no secrets. Rows are
     independent, so repeated ones and empty tables need no care. Other columns pass through, unless

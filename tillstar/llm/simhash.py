@@ -58,10 +58,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's id, its ``fingerprint``, and the lowest id it reaches as ``component_id``.
 
-    Words lie between ASCII white space, with A-Z in lower case. A text shorter than a shingle is one
-    shingle; a null or blank one has the fingerprint 0 and links like any other. Texts of any length
-    count whole. Every row comes back, repeated or not; a null id names a group only if the group
-    has no other. Further columns are ignored, and an empty table gives an empty result.
+    Words lie between ASCII white space, with A-Z in lower case. A text shorter than a shingle is
+    one shingle; a null or blank one has the fingerprint 0 and links like any other. Texts of any
+    length count whole. Every row comes back, repeated or not; a null id names a group only if the
+    group has no other. Further columns are ignored, and an empty table gives an empty result.
     """
     prints = _fingerprinted(docs, method, id_column, text)
     members = materialize(_with_roots(prints, method))
@@ -141,7 +141,8 @@ def _links(distinct: DataFrame, method: SimHash) -> DataFrame:
     """Enough pairs of fingerprints to connect all close ones. Many small keys share one cell."""
     masks = np.array(method.key_masks(), np.uint64).view(np.int64).tolist()
     radius, cells = method.radius, distinct.count() // method.side_rows + 1
-    tables = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
+    mask = F.explode(F.lit(masks).cast("array<long>")).alias("mask")
+    tables = distinct.select("fingerprint", mask)
     key = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")))
     rows = tables.withColumn("cell", F.pmod(key, F.lit(cells)))
 

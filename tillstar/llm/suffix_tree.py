@@ -4,9 +4,9 @@ After Ron, Singer and Tishby, "The Power of Amnesia" (1996): a context is a stat
 is frequent and what follows it diverges from what follows its suffix. A token is predicted by the
 longest state that precedes it.
 
-At most ``2 * max_depth / min_probability`` contexts can be candidates, whatever the corpus, so every
-task holds the tree's shape. What follows each context grows with the corpus and stays in shards.
-Blocks of documents send the shards their counts to train, and their questions to score.
+At most ``2 * max_depth / min_probability`` contexts can be candidates, whatever the corpus, so
+every task holds the tree's shape. What follows each context grows with the corpus and stays in
+shards. Blocks of documents send the shards their counts to train, and their questions to score.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -217,4 +217,4 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         times = trained.times_of(together) if trained else np.zeros_like(together.times)
         ends = np.cumsum([len(table.word) for table in asked])
         answers += map(squeeze, np.split(times, ends[:-1]))
-    return questions.select(["block", "shard"]).append_column("times", pa.array(answers, pa.binary()))
+    return questions.drop_columns("packed").append_column("times", pa.array(answers, pa.binary()))

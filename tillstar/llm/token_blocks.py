@@ -53,7 +53,8 @@ def tokenize(
     rows = docs.select(column(id_column), flag, text_of(text)).toDF("id", "training", "text")
     schema = f"ids array<{type_of(rows, 'id')}>, training_tokens long, packed array<binary>"
     blocks = map_chunks(rows, _to_block, schema, block_bytes)
-    return Corpus(materialize(blocks.withColumn("block", F.monotonically_increasing_id())), id_column)
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    return Corpus(materialize(numbered), id_column)
 
 
 def open_block(packed: pa.Scalar, training_only: bool = False) -> Tokenized:

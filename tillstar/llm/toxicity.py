@@ -45,8 +45,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts whose id has the label 0 or 1; nothing but the text is an input.
 
-    The sample is drawn by a hash of the text, so it does not depend on partitioning. Copies and near
-    copies count once, and a text with both labels is toxic. Null ids and labels teach nothing.
+    The sample is drawn by a hash of the text, so it does not depend on partitioning. Copies and
+    near copies count once, and a text with both labels is toxic. Null ids and labels teach nothing.
     Without examples of both classes, the model gives 0.5 to every text that has a word.
     """
     marks = labels.select(column(id_column), column(label).cast("int")).toDF("id", "label")
@@ -82,7 +82,7 @@ def drop_toxic(
 
 
 def _draw_sample(texts: DataFrame, marks: DataFrame, bound: SampleBound) -> pa.Table:
-    """``draw`` and ``label`` of the chosen texts; only hashes and sizes are shuffled to choose them."""
+    """``draw`` and ``label`` of the chosen texts; only hashes and sizes are shuffled for that."""
     highest = F.max("label").alias("label")
     sizes = texts.select("id", "draw", F.octet_length("text").alias("size")).distinct()
     labelled = sizes.join(marks.where("label IN (0, 1)").groupBy("id").agg(highest), "id")

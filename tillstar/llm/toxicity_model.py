@@ -21,7 +21,7 @@ _WORDS_AT_ONCE = 4096
 # Beside its two embeddings, a word's input has three figures of evidence and a constant.
 _FIGURES = 4
 
-# Weights for a text's :func:`_summary` that take only its worst window, and how firmly they are held.
+# The weights of a text's summary that take only its worst window, and how firmly they are held.
 _WORST_ONLY, _FIRMNESS = (1.0, 0.0, 0.0, 0.0), 4.0
 
 
@@ -30,9 +30,9 @@ class NetworkSettings:
     """Windows of ``window`` words start every ``stride`` words.
 
     Words and character runs each have ``buckets`` hashed embeddings of ``width`` numbers. Each of
-    the ``epochs`` chooses windows anew and takes ``steps`` steps on ``batch`` windows of each class.
-    ``noise`` on the embeddings keeps the network from memorizing texts by their rare words, and a
-    share of the windows is ``cropped``, so that it has seen short texts.
+    the ``epochs`` chooses windows anew and takes ``steps`` steps on ``batch`` windows of each
+    class. ``noise`` on the embeddings keeps the network from memorizing texts by their rare words,
+    and a share of the windows is ``cropped``, so that it has seen short texts.
     """
 
     window: int = 32
@@ -106,7 +106,7 @@ class ToxicityModel:
     def logits(self, word_inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
         parts = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)
         return np.concatenate(
-            [recurrent.logits(self.weights, word_inputs[x.T].swapaxes(1, 2), x.T >= 0) for x in parts]
+            [recurrent.logits(self.weights, word_inputs[x.T].mT, x.T >= 0) for x in parts]
         )
 
     def bucket(self, hashes: np.ndarray) -> np.ndarray:
@@ -137,7 +137,10 @@ def train(
             batch = [x.take(random.integers(len(x), size=settings.batch)) for x in examples]
             pace = 1 - (epoch + step / settings.steps) / settings.epochs
             _learn(model, optimizer, batch, pace, random)
-    summaries = [np.vstack([model.summary(x, y) for x in chunks]) for y, chunks in enumerate((clean, toxic))]
+    summaries = [
+        np.vstack([model.summary(texts, label) for texts in chunks])
+        for label, chunks in enumerate((clean, toxic))
+    ]
     return replace(model, pooling=_fit_pooling(*summaries))
 
 
@@ -171,7 +174,7 @@ def _fit_pooling(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def _worst_windows(
     model: ToxicityModel, texts: Tokenized, label: int, trained: bool, random: np.random.Generator
 ) -> pa.Array:
-    """The words of each text's worst window; before any training, the one with the best evidence."""
+    """The words of each text's worst window; before training, the one with the best evidence."""
     (windows, counts), inputs = model.windows(texts), model.word_inputs(texts.words, label)
     evidence = inputs[:, : _FIGURES - 1].sum(axis=1)
     scores = model.logits(inputs, windows) if trained else evidence[windows].max(axis=1)

@@ -54,7 +54,7 @@ def robust_edges(points: np.ndarray, degree: int, alpha: float) -> tuple[np.ndar
         pool = np.hstack([nearest, random.integers(size, size=(len(rows), degree // 2))])
         pool = np.take_along_axis(pool, np.take_along_axis(distances, pool, 1).argsort(1), 1)
         away, members = np.take_along_axis(distances, pool, 1), points[pool]
-        covers = alpha**2 * (1 - members @ members.transpose(0, 2, 1)) <= away[:, None, :]
+        covers = alpha**2 * (1 - members @ members.mT) <= away[:, None, :]
         kept = pool != rows[:, None]
         for place in range(pool.shape[1]):
             kept[:, place + 1 :] &= ~(covers[:, place, place + 1 :] & kept[:, place, None])
@@ -78,14 +78,15 @@ class Graph:
     def pairs_within(self, radius: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Search for every point; gives queries and what they find within about ``radius``."""
         size = len(self._points)
-        for queries in np.array_split(np.arange(size), min(size * size // _CELLS_AT_ONCE + 1, size)):
+        portions = min(size * size // _CELLS_AT_ONCE + 1, size)
+        for queries in np.array_split(np.arange(size), portions):
             known = self._walk(queries, beam)
             self._widen(queries, known, _DETOUR * radius + _ROUNDING)
             row, point = np.nonzero(known <= radius + _ROUNDING)
             yield queries[row], point
 
     def _walk(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """From the medoid, open the closest point seen, until ``beam`` closer ones have been opened.
+        """From the medoid, open the closest point seen, until ``beam`` closer ones are open.
 
         Returns the distance from each query to each point, infinite for those it has not seen.
         """
@@ -120,7 +121,8 @@ class Graph:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Measure the neighbours of points that each query has not seen yet, and return them."""
         size, degrees = len(self._points), self._degrees[point]
-        cells = np.repeat(rows * size, degrees) + self._targets[ranges(self._starts[point], degrees)]
+        neighbours = self._targets[ranges(self._starts[point], degrees)]
+        cells = np.repeat(rows * size, degrees) + neighbours
         rows, point = np.divmod(sorted_distinct(cells[np.isinf(known.ravel()[cells])]), size)
         known[rows, point] = 1 - products(self._points, queries[rows], point)
         return rows, point

@@ -49,7 +49,8 @@ def _split(members: DataFrame, limit: int, overlap: int, reach: float) -> DataFr
         sample = sample.sort_by("draw")
         wanted = min(max(2 * sample["count"][0].as_py() // limit, 4) * overlap, MAX_CENTRES)
         centres = fit_centres(unit(matrix_of(sample["vector"])), wanted, reach)
-        return sample.select(["cluster", "count"])[:1].append_column("centres", [[centres.tobytes()]])
+        cluster = sample.select(["cluster", "count"])[:1]
+        return cluster.append_column("centres", [[centres.tobytes()]])
 
     def assign(lane: pa.Table, fitted: pa.Table) -> pa.Table:
         rows = centre = np.zeros(0, np.int64)

@@ -1,8 +1,8 @@
 """Writing web archives (ISO 28500), and listing the records of stored ones with their hashes.
 
-Spark's own text reader cuts files wherever a line opens with a record's marker. So a large plain file
-is read by many tasks, no task holds more than a record, and damage to one header does not hide the
-records after it. All that is shuffled is a short row per record.
+Spark's own text reader cuts files wherever a line opens with a record's marker. So a large plain
+file is read by many tasks, no task holds more than a record, and damage to one header does not hide
+the records after it. All that is shuffled is a short row per record.
 """
 
 from datetime import datetime
@@ -56,7 +56,7 @@ def resource_records(
 
 
 def write_archives(records: DataFrame, location: str, compress: bool = False) -> None:
-    """Write each partition's ``record`` values, in order, as ``part-<number>.warc`` or ``.warc.gz``.
+    """Write each partition's records, in order, as ``part-<number>.warc`` or ``.warc.gz``.
 
     The folder must be new. An empty table gives one empty file.
     """
@@ -95,7 +95,7 @@ def index_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _fragments(spark: SparkSession, location: str) -> DataFrame:
-    """What lies between cuts, with its ``length`` up to the next and the one it has ``declared``."""
+    """What lies between cuts, with its ``length`` up to the next, and its ``declared`` one."""
     lines = spark.read.text(
         location, lineSep=_CUT, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )

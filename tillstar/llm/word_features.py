@@ -36,7 +36,7 @@ class Features(NamedTuple):
 
 
 def features_of(words: pa.Array) -> Features:
-    """Runs are taken with a mark at both ends of the word, so that prefixes and suffixes stand out."""
+    """Runs include a mark at each end of the word, so that prefixes and suffixes stand out."""
     points, lengths = arrays.code_points(pc.binary_join_element_wise("<", words, ">", ""))
     room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(points))
     hashes, runs = np.zeros(len(points), np.uint64), []
