@@ -15,7 +15,7 @@ from tillstar.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier learnt from the folder's labels rejects. Null and empty texts stay."""
+    """Drop what a classifier of the folder's labels rejects. Null and empty texts stay."""
     return toxicity.drop_toxic(docs, queries.fitted_toxicity_model(spark, sf_dir))
 
 
