@@ -49,6 +49,14 @@ def test_a_bad_batch_leaves_no_trace_and_loads_once_repaired(spark, warehouse):
     assert facts == [(1, 9, 1), (2, 1, 1), (3, 4, 2), (4, 5, 1)]
 
 
+def test_new_lines_under_a_loaded_batch_are_listed_once(spark, warehouse):
+    loading.load_batches(warehouse, shop.feed(spark, feed_line(1)))
+    for _ in range(2):
+        loading.load_batches(warehouse, shop.feed(spark, feed_line(1), feed_line(2)))
+    assert rows(warehouse.read("stray_lines")) == [(1, 2)]
+    assert warehouse.star().facts.count() == 1
+
+
 def test_lines_without_a_batch_are_reported_and_not_loaded(spark, warehouse):
     load = loading.load_batches(warehouse, shop.feed(spark, feed_line(1, None)))
     assert rows(load.batches(), "status", "reason") == [("rolled_back", "null_batch_id")]

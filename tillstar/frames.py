@@ -30,6 +30,16 @@ def join_per_key(
     return rows.join(unpartitioned, list(keys), how)
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys a stored table lacks; ``rows`` is read twice.
+
+    A plain anti join would shuffle the stored table. Here it is first cut down to the keys in
+    question, which Spark does in the scan if it measures them to be few.
+    """
+    known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti").select(rows.columns)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and with its types."""
     return df.select([column(f.name).cast(f.dataType).alias(f.name) for f in schema])
@@ -37,8 +47,11 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def as_doubles(df: DataFrame) -> DataFrame:
     """Hand over exact amounts as doubles, for charts and notebooks. Apply this last."""
-    exact = [f.name for f in df.schema if isinstance(f.dataType, DecimalType)]
-    return df.withColumns({name: column(name).cast("double") for name in exact})
+    # By position, since a statement's result may have several columns of one name.
+    numbered = df.toDF(*[f"_{place}" for place in range(len(df.columns))])
+    exact = [f.name for f in numbered.schema if isinstance(f.dataType, DecimalType)]
+    doubles = numbered.withColumns({name: column(name).cast("double") for name in exact})
+    return doubles.toDF(*df.columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -30,9 +30,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
 def absent_rows(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """The first incoming row of each non-null key that is not stored yet."""
+    """The first incoming row of each non-null key that is not stored yet.
+
+    The stored keys are cut down to the offered ones first, so a small delivery never shuffles them.
+    """
     firsts = keep_first(incoming.dropna(subset=list(keys)), keys, order_by)
-    return firsts.join(stored.select(*keys), list(keys), "left_anti").select(incoming.columns)
+    known = stored.select(*keys).join(distinct_rows(incoming, keys), list(keys), "left_semi")
+    return firsts.join(known, list(keys), "left_anti").select(incoming.columns)
 
 
 def insert_if_absent(

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.frames import conform, stack
+from tillstar.frames import conform, not_stored, stack
 from tillstar.schemas import LONG, schema
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize, scratch_scope
@@ -60,6 +60,4 @@ def append_unseen(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     """Add the distinct rows, without nulls, that a set-like table lacks. Returns those rows."""
     draft.create(table, rows.schema)
     draft.compact_if_scattered(table)
-    rows = rows.distinct()
-    known = draft.read(table).join(rows, rows.columns, "left_semi")
-    return draft.append(table, rows.join(known, rows.columns, "left_anti"))
+    return draft.append(table, not_stored(rows.distinct(), draft.read(table), rows.columns))

@@ -19,6 +19,7 @@ from tillstar.operators.dimensions import fact_columns, new_date_pairs, new_memb
 from tillstar.operators.feed import audit_batches, typed_feed
 from tillstar.operators.joins import wide_view
 from tillstar.operators.ordering import number_rows
+from tillstar.plans.incremental import append_unseen
 from tillstar.schemas import (
     EXPORT_FIELDS,
     FEED_ORDER,
@@ -82,8 +83,9 @@ def load_batches(
     """Load the feed's sound, not yet loaded batches and publish them together.
 
     A batch with a line that lacks an id or a real date is rolled back; once repaired, it can be
-    offered again. All batches go through Spark as one set, however many there are. ``order_by``
-    must include ``batch_id`` and ``line_id``, and tell any two different lines apart.
+    offered again. New lines under a loaded batch are not loaded, but listed in ``stray_lines``. All
+    batches go through Spark as one set, however many there are. ``order_by`` must include
+    ``batch_id`` and ``line_id``, and tell any two different lines apart.
     """
     draft = warehouse.begin()
     added = stage_batches(draft, feed, order_by)
@@ -94,10 +96,7 @@ def load_cleaned_csv(warehouse: Warehouse, folder: str, batch_id: int) -> Load:
     """Load the CSV that the cleaning job wrote as one batch, in the order of its ``row_id``."""
     cleaned = read_written_csv(warehouse.spark, folder)
     require_columns(cleaned, ("row_id", *EXPORT_FIELDS), "The cleaned CSV")
-    with scratch_scope():
-        # A load reads its input once for each table; this way the CSV is parsed only once.
-        feed = materialize(as_batch(cleaned, batch_id).select(*FEED_ORDER, *EXPORT_FIELDS))
-        return load_batches(warehouse, feed)
+    return load_batches(warehouse, as_batch(cleaned, batch_id))
 
 
 def stage_batches(
@@ -106,8 +105,10 @@ def stage_batches(
     """Do all of :func:`load_batches` but publish. Returns the rows written to each table."""
     draft.create("load_log", LOAD_LOG, ["batch_id"])
     earlier, loaded = draft.read("load_log"), F.col("status") == "loaded"
-    lines = typed_feed(feed)
     with scratch_scope():
+        lines = materialize(typed_feed(feed).select(*order_by, *EXPORT_FIELDS))
+        if draft.has_files("load_log"):
+            _report_strays(draft, lines.join(earlier.where(loaded), "batch_id", "left_semi"))
         waiting = lines.join(earlier.where(loaded), "batch_id", "left_anti")
         verdicts = audit_batches(waiting, order_by)
         verdicts = materialize(verdicts.subtract(earlier.select(verdicts.columns)))
@@ -185,6 +186,20 @@ def table_summary(star: Star) -> DataFrame:
     )
 
 
+def _report_strays(draft: WarehouseDraft, redelivered: DataFrame) -> None:
+    """List the lines that come under the id of a loaded batch but were not part of it."""
+    low, high = redelivered.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if low is None:
+        return
+    # Parquet statistics skip the facts of all other loads.
+    facts = draft.read("fact_sales").where(F.col("batch_id").between(low, high))
+    offered = redelivered.select(*FEED_ORDER).distinct()
+    strays = materialize(offered.join(facts, list(FEED_ORDER), "left_anti"))
+    if count := strays.count():
+        log.warning("%d new lines have the id of a loaded batch and need another one", count)
+        append_unseen(draft, "stray_lines", strays)
+
+
 def _log_entries(verdicts: DataFrame, added: dict[str, DataFrame]) -> DataFrame:
     """Count what was really written for each batch, so that the log cannot disagree with it."""
     rows = stack(df.withColumn("table", F.lit(name)) for name, df in added.items())

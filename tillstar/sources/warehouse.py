@@ -8,8 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillstar.errors import KeyViolation
 from tillstar.frames import stack
-from tillstar.functions.columns import as_rows
-from tillstar.schemas import FEED_ORDER, FOREIGN_KEYS, LONG, PRIMARY_KEYS, STAR_TABLES
+from tillstar.schemas import FEED_ORDER, LONG, PRIMARY_KEYS, STAR_TABLES
 from tillstar.sources.store import Draft, Snapshot, TableStore
 from tillstar.sources.tables import read_table, table_path
 from tillstar.star import Star
@@ -56,11 +55,21 @@ class WarehouseDraft(Draft):
 
     def check_keys(self) -> None:
         """Refuse the rows inserted since the last check if they break a primary or foreign key."""
-        if self._inserted and (broken := self._broken_keys().take(5)):
+        if self._inserted and (broken := self.broken_keys().take(5)):
             examples = "; ".join(f"{row.rows} rows {row.key!r} in {row.table}" for row in broken)
             raise KeyViolation(f"Nothing was published, because keys would break: {examples}")
         self._inserted = {}
 
+    def broken_keys(self) -> DataFrame:
+        """Of the keys that the unchecked rows have or point to, those without exactly one row.
+
+        Stored rows are picked by a semi join, so a small change never shuffles them. Stored facts
+        are not even read if all new keys lie above them. What was broken before blocks nothing.
+        """
+        mentions = stack(keys for table in STAR_TABLES for keys in self._mentions(table))
+        counted = mentions.groupBy("table", "key").agg(F.sum("rows").alias("rows"))
+        return counted.where((F.col("rows") != 1) | F.col("key").isNull())
+
     def publish(self) -> Snapshot:
         """Check the keys, then make all changes visible at once."""
         self.check_keys()
@@ -85,30 +94,21 @@ class WarehouseDraft(Draft):
                 self._may_reuse_fact_keys = True
         return written
 
-    def _broken_keys(self) -> DataFrame:
-        """Keys that are null, or have other than one row, found in one aggregation.
-
-        Stored facts are not read if all new keys lie above them. Their own foreign keys are not
-        this change's doing and never block it.
-        """
-        tables, mentions = {name: self.read(name) for name in self._inserted}, []
-        if "fact_sales" in self._inserted:
-            facts = stack(self._inserted["fact_sales"])
-            uses = facts.select(as_rows(_mention(name, 0) for name in FOREIGN_KEYS.values()))
-            mentions.append(uses.dropna(subset="key"))
-            if self._may_reuse_fact_keys:
-                same_key = tables["fact_sales"]["sales_id"].eqNullSafe(facts["sales_id"])
-                facts = tables["fact_sales"].join(facts, same_key, "left_semi")
-            tables = {name: self.read(name) for name in FOREIGN_KEYS.values()}
-            tables["fact_sales"] = facts
-        mentions += [rows.select(as_rows([_mention(name, 1)])) for name, rows in tables.items()]
-        counted = stack(mentions).groupBy("table", "key").agg(F.sum("rows").alias("rows"))
-        return counted.where((F.col("rows") != 1) | F.col("key").isNull())
-
-
-def _mention(table: str, rows: int) -> dict:
-    """A key of a table, seen as one of its ``rows`` (1) or on a fact that points to it (0)."""
-    return {"table": table, "key": F.col(PRIMARY_KEYS[table]).cast("string"), "rows": rows}
+    def _mentions(self, table: str) -> list[DataFrame]:
+        """The keys of a table that this change uses (0 ``rows``), and its rows with them (1)."""
+        key, is_facts = PRIMARY_KEYS[table], table == "fact_sales"
+        uses = [rows.select(key) for rows in self._inserted.get(table, [])]
+        if not is_facts:
+            uses += [facts.select(key).dropna() for facts in self._inserted.get("fact_sales", [])]
+        if not uses:
+            return []
+        if is_facts and not self._may_reuse_fact_keys:
+            counted = {1: stack(uses)}
+        else:
+            used = stack(uses).distinct()
+            counted = {0: used, 1: self.read(table).join(used, key, "left_semi")}
+        named = F.lit(table).alias("table"), F.col(key).cast("string").alias("key")
+        return [keys.select(*named, F.lit(rows).alias("rows")) for rows, keys in counted.items()]
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
