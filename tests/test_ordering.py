@@ -41,12 +41,9 @@ def test_a_batch_with_most_rows_is_numbered_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("full_sort_rows", "margin"),
-    [(1000, 0.01), (0, 0.01), (0, -0.2)],
-    ids=["full sort", "narrowed", "narrowed wrongly"],
+    "margin", [ordering._MARGIN, 0.01, -0.2], ids=["as shipped", "wider", "narrowed wrongly"]
 )
-def test_order_statistics_with_heavy_ties(spark, monkeypatch, full_sort_rows, margin):
-    monkeypatch.setattr(ordering, "FULL_SORT_ROWS", full_sort_rows)
+def test_order_statistics_with_heavy_ties(spark, monkeypatch, margin):
     monkeypatch.setattr(ordering, "_MARGIN", margin)
     dice = random.Random(1)
     tied = [dice.choice([5, dice.randrange(50)]) for _ in range(300)]

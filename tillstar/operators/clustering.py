@@ -21,6 +21,7 @@ MAX_ITERATIONS = 300
 # K-means stops once no centre moves by more than this share of the interquartile range. A fixed
 # distance would stop it early where one huge customer squeezes all others' scores together.
 TOLERANCE = 1e-3
+POINTS_PER_PARTITION = 100_000
 
 Point = tuple[float, ...]
 
@@ -153,7 +154,7 @@ def _weighted_points(df: DataFrame, scaler: Scaler) -> Iterator[DataFrame]:
     MLlib draws its start per partition, so a seed repeats only on the same layout. This layout
     follows from the points alone, and merging equal points keeps any part of it from being hot.
     """
-    columns, partitions = scaler.columns, math.isqrt(scaler.rows) // 64 + 1
+    columns, partitions = scaler.columns, scaler.rows // POINTS_PER_PARTITION + 1
     points = df.groupBy([F.col(name).cast("double").alias(name) for name in columns])
     weighted = points.agg(F.count("*").cast("double").alias("weight"))
     laid_out = weighted.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import ColumnOrName, any_of
 from tillstar.sources.scratch import materialize, scratch_scope
 
-# Up to this many rows, sorting them all is cheaper than a further pass to narrow them down.
-FULL_SORT_ROWS = 250_000
-
 # The sketch is off by at most one in _ACCURACY positions; three times that is kept on each side.
 _ACCURACY = 5_000
 _MARGIN = 3 / _ACCURACY
@@ -82,16 +79,15 @@ def values_at(measures: DataFrame, sizes: dict[str, int], wanted: dict[str, Sequ
     ``measures`` has the columns ``measure`` and ``value`` (not null), and ``sizes`` gives the
     number of rows of every measure in it. Positions count from 0 in ascending order.
 
-    Of a large table, only the values near the wanted positions are sorted; a sketch says which
-    those are, and the stretches between them are merely counted. Should a position fall into such
-    a stretch after all, everything is sorted.
+    Only the values near the wanted positions are sorted; a sketch says which those are, and the
+    stretches between them are merely counted. Should a position fall into such a stretch after
+    all, everything is sorted.
     """
     if not any(wanted.values()):
         return {}
-    if sum(sizes.values()) > FULL_SORT_ROWS:
-        found = _read_off(_blank_far_values(measures, sizes, wanted), sizes, wanted)
-        if None not in found.values():
-            return found
+    found = _read_off(_blank_far_values(measures, sizes, wanted), sizes, wanted)
+    if None not in found.values():
+        return found
     return _read_off(measures.withColumn("zone", F.lit(0)), sizes, wanted)
 
 
