@@ -10,6 +10,7 @@ from tests.support import rows
 from tillstar.errors import DatabaseError, StatementError
 from tillstar.operators.statements import run_select
 from tillstar.plans.database import mirror_tables, write_star
+from tillstar.queries.access import sql_over_warehouse
 from tillstar.schemas import STAR_TABLES
 from tillstar.sources.database import Database, embedded_database
 from tillstar.sources.warehouse import open_star
@@ -75,3 +76,23 @@ def test_statements_see_their_own_star_and_leave_no_views(spark):
 def test_bad_statements_and_commands_are_refused(spark, statement):
     with pytest.raises(StatementError, match="Cannot run the statement"):
         run_select(shop.star(spark, []), statement)
+
+
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("SELECT a.sales, b.sales FROM (SELECT 1.5 sales) a, (SELECT 2.5 sales) b", [(1.5, 2.5)]),
+        ("SELECT ';' -- a; b\n; /* c */ -- note", [(";",)]),
+        ("SELECT id FROM range(0, 40, 1, 4) ORDER BY -id", [(39 - n,) for n in range(40)]),
+    ],
+)
+def test_namesake_columns_closing_comments_and_order_are_kept(spark, empty, statement, expected):
+    assert sql_over_warehouse(spark, empty, statement).collect() == expected
+
+
+@pytest.mark.parametrize(
+    "statement", ["SELECT int(order_id) FROM fact_sales", "SELECT 1; SELECT 2"]
+)
+def test_failures_at_run_time_are_the_statements_too(spark, awkward, statement):
+    with pytest.raises(StatementError, match="Cannot run the statement"):
+        sql_over_warehouse(spark, awkward, statement)

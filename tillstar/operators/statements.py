@@ -1,24 +1,62 @@
 """Analysts' own SQL over the warehouse."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.errors import StatementError
 from tillstar.schemas import STAR_TABLES
+from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
+# A semicolon, or one of the places in which it would mean nothing.
+_SEMICOLON_OR_TEXT = re.compile(
+    r""";|--[^\n]*|/\*.*?\*/|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""", re.DOTALL
+)
+_NOTHING_MORE = re.compile(r"(?:[\s;]|--[^\n]*+|(?>/\*.*?\*/))*+", re.DOTALL)
+
 
 def run_select(star: Star, statement: str, parameters: dict | None = None) -> DataFrame:
     """Run one SELECT in which the four tables go by their warehouse names.
 
     The names are bound for this statement alone, so analysts who share a session can each query
     their own warehouse. Anything but a query is refused. ``parameters`` fills ``:name`` markers.
+    The result is lazy; read it within :func:`statement_errors`, or use :func:`answer`.
     """
     tables = {name: star.table(name) for name in STAR_TABLES}
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    try:
+    query = _without_closing(statement).replace("{", "{{").replace("}", "}}")
+    with statement_errors(statement):
         return star.facts.sparkSession.sql(f"WITH {bindings} (\n{query}\n)", parameters, **tables)
-    except PySparkException as error:
-        reason = str(error).strip().splitlines()[0]
+
+
+def answer(star: Star, statement: str, parameters: dict | None = None) -> DataFrame:
+    """Run a SELECT to its end now, so that reading the result cannot fail."""
+    result = run_select(star, statement, parameters)
+    places = [f"_{place}" for place in range(len(result.columns))]
+    with statement_errors(statement):
+        rows = materialize(result.toDF(*places).withColumn("at", F.monotonically_increasing_id()))
+    return rows.orderBy("at").drop("at").toDF(*result.columns)
+
+
+@contextmanager
+def statement_errors(statement: str) -> Iterator[None]:
+    """Report what Spark raises in the block, while planning or running, as the statement's."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+        reason = str(cause).strip().splitlines()[0]
         raise StatementError(f"Cannot run the statement: {reason}\n{statement}") from error
+
+
+def _without_closing(statement: str) -> str:
+    for found in _SEMICOLON_OR_TEXT.finditer(statement):
+        if found[0] == ";" and _NOTHING_MORE.fullmatch(statement, found.end()):
+            return statement[: found.start()]
+    return statement
