@@ -2,6 +2,7 @@
 
 import csv
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -82,3 +83,19 @@ def test_chain_takes_attributes_from_the_first_file_by_name(spark, tmp_path, war
     assert rows(report, "region", "line_count", "order_count", "sales") == [("North", 4, 1, 42)]
     with pytest.raises(InputError, match="already holds facts"):
         exports_to_report(*arguments)
+
+
+def test_namesake_files_in_sub_folders_stay_apart(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "orders.csv").write_text(f"{shop.HEADER}\n{name}")
+    found = rows(export_files.read_exports(spark, str(tmp_path)), "file_name", "order_id")
+    assert found == [("a/orders.csv", "a"), ("b/orders.csv", "b")]
+
+
+def test_amounts_reach_the_warehouse_with_all_their_digits(spark, tmp_path, warehouse):
+    amounts = {"9.9900000000003": "9.99", "1234567890123.4567": "1234567890123.4567"}
+    records = [shop.csv_line(shop.raw_line(0, sales=text)) for text in amounts]
+    (tmp_path / "in.csv").write_text("\n".join([shop.HEADER, *records]))
+    exports_to_report(spark, str(tmp_path / "in.csv"), str(tmp_path / "cleaned"), warehouse)
+    assert rows(warehouse.star().facts, "sales") == [(Decimal(x),) for x in amounts.values()]

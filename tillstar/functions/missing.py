@@ -1,5 +1,7 @@
 """What counts as a missing value in a raw export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
@@ -28,23 +30,27 @@ MISSING_MARKERS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
-_MISSING_TEXTS = ", ".join(f"'{text}'" for text in ("", *MISSING_MARKERS))
+# In a raw export the empty text is missing too. In a stored table, only null is.
+IN_EXPORTS = ("", *MISSING_MARKERS)
+IN_STORED_TABLES = ()
 
 
-def is_missing(field: StructField) -> Column:
-    """Null in any column, NaN in a floating-point one, and empty or a marker in a text one."""
+def is_missing(field: StructField, markers: Sequence[str] = IN_EXPORTS) -> Column:
+    """Null in any column, NaN in a floating-point one, and one of the markers in a text one."""
     # Built as SQL text, because ``isin`` would call into the JVM once for every marker.
     value = quoted(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.expr(f"{value} IS NULL OR {value} IN ({_MISSING_TEXTS})")
+    if isinstance(field.dataType, StringType) and markers:
+        escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in markers)
+        texts = ", ".join(f"'{text}'" for text in escaped)
+        return F.expr(f"{value} IS NULL OR {value} IN ({texts})")
     if isinstance(field.dataType, FloatType | DoubleType):
         return F.expr(f"{value} IS NULL OR isnan({value})")
     return F.expr(f"{value} IS NULL")
 
 
-def missing_flags(df: DataFrame) -> dict[str, Column]:
+def missing_flags(df: DataFrame, markers: Sequence[str] = IN_EXPORTS) -> dict[str, Column]:
     """For each column of a table, in order, whether its value is missing."""
-    return {field.name: is_missing(field) for field in df.schema}
+    return {field.name: is_missing(field, markers) for field in df.schema}
 
 
 def null_if_missing(field: StructField) -> Column:

@@ -18,10 +18,14 @@ def postal_code(text: ColumnOrName) -> Column:
     return F.when(whole, F.substring_index(column(text), ".", 1).try_cast("long"))
 
 
-def amount(text: ColumnOrName) -> Column:
+def amount_text(text: ColumnOrName) -> Column:
     """A plain decimal amount small enough for the warehouse; null for ``$1,200`` and the like."""
-    plain = fully_matches(text, "-?[0-9]{1,13}([.][0-9]+)?")
-    return F.when(plain, column(text).try_cast("double"))
+    return F.when(fully_matches(text, "-?[0-9]{1,13}([.][0-9]+)?"), column(text))
+
+
+def amount(text: ColumnOrName) -> Column:
+    """The :func:`amount_text` as a double, which is for showing: it keeps only 15 digits."""
+    return amount_text(text).try_cast("double")
 
 
 def number(text: ColumnOrName) -> Column:

@@ -21,7 +21,7 @@ _TYPED_FIELDS = {
     "order_date": (dates.day_first_date, "bad_date"),
     "ship_date": (dates.day_first_date, "bad_date"),
     "postal_code": (numbers.postal_code, "bad_postal_code"),
-    "sales": (numbers.amount, "bad_sales"),
+    "sales": (numbers.amount_text, "bad_sales"),
 }
 
 
@@ -35,6 +35,11 @@ def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_PAIR) -> DataFrame:
     return df.withColumns({name: dates.day_first_date(name) for name in columns})
 
 
+def parse_dates_strictly(df: DataFrame, columns: Sequence[str] = DATE_PAIR) -> DataFrame:
+    """Read yyyy-MM-dd text columns as dates; any other text fails the job."""
+    return df.withColumns({name: dates.strict_iso_date(name) for name in columns})
+
+
 def drop_invalid_dates(df: DataFrame, columns: Sequence[str] = DATE_PAIR) -> DataFrame:
     """Read day/month/year text columns as dates, keeping the rows where all of them are."""
     return parse_dates(df, columns).dropna(subset=list(columns))
@@ -52,8 +57,11 @@ def add_date_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
-    """The clean lines with dates, postal code and amount typed. Further columns pass through."""
+def exact_lines(raw: DataFrame) -> DataFrame:
+    """The clean lines with dates and postal code typed. Further columns pass through.
+
+    The amount stays as it was written, so that all its digits reach the CSV and the warehouse.
+    """
     require_columns(raw, EXPORT_FIELDS, "The export")
     parsed = {name: parse(name) for name, (parse, _) in _TYPED_FIELDS.items()}
     others = [column(name) for name in raw.columns if name not in parsed]
@@ -62,6 +70,11 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     return typed.select(*map(column, raw.columns))
 
 
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """The :func:`exact_lines` with the amount as a double."""
+    return exact_lines(raw).withColumn("sales", F.col("sales").cast("double"))
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """The :func:`typed_lines` with their eight date columns. There is no shuffle."""
     return add_date_columns(typed_lines(raw))

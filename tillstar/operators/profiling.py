@@ -9,8 +9,8 @@ from pyspark.sql.types import NumericType
 
 from tillstar.frames import small_table
 from tillstar.functions.columns import any_of, as_rows, column, fully_matches
-from tillstar.functions.missing import missing_flags, null_if_missing
-from tillstar.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+from tillstar.functions.missing import IN_EXPORTS, missing_flags, null_if_missing
+from tillstar.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, number
 from tillstar.operators.ordering import leaders, values_at
 from tillstar.schemas import DOUBLE, INT, LONG, TEXT, schema
 
@@ -46,9 +46,9 @@ def column_list(df: DataFrame) -> DataFrame:
     )
 
 
-def profile(df: DataFrame) -> DataFrame:
+def profile(df: DataFrame, markers: Sequence[str] = IN_EXPORTS) -> DataFrame:
     """One row per column with its type and missing values, worst first, from a single scan."""
-    missing = F.array(*[F.count_if(flag) for flag in missing_flags(df).values()])
+    missing = F.array(*[F.count_if(flag) for flag in missing_flags(df, markers).values()])
     counts = df.agg(F.count("*").alias("rows"), missing.alias("missing"))
     columns = counts.select(
         as_rows(
@@ -75,9 +75,9 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
-def rows_with_missing(df: DataFrame) -> DataFrame:
+def rows_with_missing(df: DataFrame, markers: Sequence[str] = IN_EXPORTS) -> DataFrame:
     """The rows that miss a value, shown as null, with ``missing_columns`` naming where."""
-    flags = missing_flags(df)
+    flags = missing_flags(df, markers)
     names = F.concat_ws(",", *[F.when(flag, name) for name, flag in flags.items()])
     values = [F.when(~flag, column(name)).alias(name) for name, flag in flags.items()]
     return df.where(any_of(flags.values())).select(*values, names.alias("missing_columns"))
@@ -117,6 +117,12 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     return small_table(df.sparkSession, map(describe, names), _DESCRIPTION)
 
 
+def describe_export(raw: DataFrame) -> DataFrame:
+    """Describe a raw export's row ids, and those postal codes and amounts that are numbers."""
+    parsed = [number(name).alias(name) for name in ("postal_code", "sales")]
+    return describe_numeric(raw.select("row_id", *parsed))
+
+
 def infer_types(records: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Per group and text column, count each class of value and name the type that holds them all.
 

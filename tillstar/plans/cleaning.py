@@ -6,13 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.errors import VerificationError
+from tillstar.errors import InputError, VerificationError
 from tillstar.functions.columns import column
 from tillstar.functions.missing import missing_flags
-from tillstar.operators.cleaning import clean_lines, rejected_lines
+from tillstar.operators.cleaning import add_date_columns, clean_lines, exact_lines, rejected_lines
 from tillstar.operators.comparison import compare_copy
 from tillstar.operators.ordering import number_rows
-from tillstar.sources.csv_tables import read_csv_text, read_written_csv, write_csv
+from tillstar.sources.csv_tables import (
+    FILE,
+    PLACE_IN_FILE,
+    read_csv_records,
+    read_written_csv,
+    write_csv,
+)
+from tillstar.sources.files import SharedPath
 from tillstar.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -28,38 +35,46 @@ class Cleaned:
     shape_after: tuple[int, int]
 
 
+def is_csv(source: DataFrame | str) -> bool:
+    return isinstance(source, str) and not source.rstrip("/").endswith(".parquet")
+
+
 def open_export(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """A raw export given as a table, a ``.parquet`` path, or a path to CSV with a header.
 
     CSV without a ``row_id`` column gets one that follows the order of files and lines, because the
     first line of a product or customer decides its attributes.
     """
-    if isinstance(source, DataFrame):
-        return source
-    if source.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(source)
-    export = read_csv_text(spark, source)
+    if not is_csv(source):
+        return spark.read.parquet(source) if isinstance(source, str) else source
+    records = read_csv_records(spark, source)
+    export = records.drop(FILE, PLACE_IN_FILE)
     if "row_id" in export.columns:
         return export.withColumn("row_id", F.col("row_id").try_cast("long"))
-    place = {"_file": F.input_file_name(), "_slot": F.monotonically_increasing_id()}
-    numbered = number_rows(export.withColumns(place), list(place), "row_id")
-    return numbered.select("row_id", *export.columns)
+    return number_rows(records, [FILE, PLACE_IN_FILE], "row_id").select("row_id", *export.columns)
 
 
-def clean_export(spark: SparkSession, source: DataFrame | str, output: str) -> Cleaned:
+def clean_export(
+    spark: SparkSession, source: DataFrame | str, output: str, quarantine: str | None = None
+) -> Cleaned:
     """Clean a raw export, replace the CSV folder ``output`` with the result, and verify it.
 
     The figures before and after cleaning are observed during the write, so the export is read once.
+    With a ``quarantine`` location, the dropped lines are published there.
     """
+    if isinstance(source, str) and SharedPath(spark, source).lies_in(SharedPath(spark, output)):
+        raise InputError(f"Will not overwrite {output} while it is being read")
     raw, before, after = open_export(spark, source), Observation(), Observation()
+    if quarantine:
+        quarantine_export(spark, raw, quarantine)
     rows = F.count(F.lit(1)).alias("rows")
     gaps = [F.count_if(flag).alias(f"c{at}") for at, flag in enumerate(missing_flags(raw).values())]
-    clean = clean_lines(raw.observe(before, rows, *gaps))
+    clean = add_date_columns(exact_lines(raw.observe(before, rows, *gaps)))
     write_csv(clean.observe(after, rows), output)
 
     missing = {name: before.get[f"c{at}"] for at, name in enumerate(raw.columns)}
     cleaned = Cleaned(
-        read_written_csv(spark, output, clean.schema),
+        read_written_csv(spark, output, clean_lines(raw).schema),
         (before.get["rows"], len(raw.columns)),
         dict(sorted(missing.items(), key=lambda item: -item[1])),
         (after.get["rows"], len(clean.columns)),

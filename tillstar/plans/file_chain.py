@@ -1,17 +1,20 @@
 """The whole way from a folder of raw CSV exports to a monthly report."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import InputError, VerificationError
-from tillstar.functions.numbers import total
+from tillstar.functions.numbers import summable, total
 from tillstar.operators.joins import wide_view
 from tillstar.plans.cleaning import clean_export
 from tillstar.plans.loading import as_batch, stage_batches
 from tillstar.schemas import EXPORT_FIELDS, MONEY
 from tillstar.session import run_together
+from tillstar.sources.csv_tables import read_written_csv
 from tillstar.sources.export_files import read_exports
-from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.warehouse import Warehouse, star_of
 from tillstar.star import Star
 
@@ -30,9 +33,8 @@ def exports_to_report(
     with scratch_scope():
         records = read_exports(spark, exports).where(~F.col("malformed"))
         columns = ["file_name", "line_no", *EXPORT_FIELDS]
-        cleaned = clean_export(spark, records.select(columns), cleaned_csv)
-        # The load reads its input once per table; this way the CSV is parsed only once.
-        lines = materialize(as_batch(cleaned.lines.select(columns), 1, "line_no"))
+        clean_export(spark, records.select(columns), cleaned_csv)
+        lines = as_batch(read_written_csv(spark, cleaned_csv), 1, "line_no")
         stage_batches(draft, lines, ("batch_id", "file_name", "line_id"))
         _reconcile(lines, draft.read("fact_sales"))
     return monthly_report(star_of(draft.publish()))
@@ -49,7 +51,13 @@ def monthly_report(star: Star) -> DataFrame:
 
 
 def _reconcile(lines: DataFrame, facts: DataFrame) -> None:
-    measures = [df.agg(F.count("*"), total(F.col("sales").cast(MONEY))) for df in (lines, facts)]
-    clean, loaded = map(tuple, run_together(lines.sparkSession, *[df.first for df in measures]))
-    if clean != loaded:
-        raise VerificationError(f"Count and sales are {clean} for lines but {loaded} for facts")
+    """Compare with the amounts as they were written; only places beyond the stored ones may go."""
+    written = summable("sales")
+    rounded = F.count_if(written != F.col("sales").cast(MONEY))
+    measures = [df.agg(F.count("*"), total(written), rounded) for df in (lines, facts)]
+    clean, loaded = run_together(lines.sparkSession, *[df.first for df in measures])
+    allowed = clean[2] * Decimal("0.5").scaleb(-MONEY.scale)
+    if clean[0] != loaded[0] or abs(clean[1] - loaded[1]) > allowed:
+        raise VerificationError(
+            f"Count and sales are {clean[:2]} for lines but {loaded[:2]} for facts"
+        )

@@ -31,12 +31,12 @@ def is_clean() -> str:
         AND {SOUND_POSTAL_CODE} AND {SOUND_SALES}"""
 
 
-def cleaned(source: str) -> str:
+def cleaned(source: str, money: str = "DOUBLE") -> str:
     return f"""(
         SELECT * REPLACE (
             {day_first("order_date")} AS order_date, {day_first("ship_date")} AS ship_date,
             try_cast(split_part(postal_code, '.', 1) AS BIGINT) AS postal_code,
-            try_cast(sales AS DOUBLE) AS sales)
+            try_cast(sales AS {money}) AS sales)
         FROM {source} WHERE {is_clean()})"""
 
 
@@ -70,6 +70,7 @@ SOUND_POSTAL_CODE = "postal_code SIMILAR TO '[0-9]{1,18}([.]0+)?'"
 SOUND_SALES = "sales SIMILAR TO '-?[0-9]{1,13}([.][0-9]+)?'"
 MASKED_FIELDS = ", ".join(f"{masked(name)} AS {name}" for name in EXPORT_FIELDS)
 CLEAN = cleaned("raw_order_lines")
+MONEY = "DECIMAL(18, 4)"
 
 TOTAL = "coalesce(sum(sales), 0)"
 DISTINCT_COUNTS = """count(DISTINCT order_id) AS total_orders,

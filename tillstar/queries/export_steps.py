@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.frames import as_doubles
 from tillstar.functions import numbers
+from tillstar.functions.missing import IN_STORED_TABLES
 from tillstar.operators import cleaning, profiling
 from tillstar.schemas import DATE_PAIR
 from tillstar.sources.csv_tables import read_written_csv, write_csv
@@ -14,7 +15,7 @@ from tillstar.sources.tables import read_table
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export, however dirty, after a trip through CSV."""
-    raw = profiling.mask_missing(_raw(spark, folder))
+    raw = _raw(spark, folder)
     return read_written_csv(spark, _written(raw), raw.schema)
 
 
@@ -41,8 +42,8 @@ def describe_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The missing values in each column of the stored facts, most first."""
-    columns = profiling.profile(read_table(spark, folder, "fact_sales"))
+    """The nulls in each column of the stored facts, most first."""
+    columns = profiling.profile(read_table(spark, folder, "fact_sales"), IN_STORED_TABLES)
     return columns.select("column_name", "missing_count", "missing_rank")
 
 
@@ -53,8 +54,9 @@ def clean_schema_info(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facts_with_nulls(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored facts that miss a value."""
-    return as_doubles(profiling.rows_with_missing(read_table(spark, folder, "fact_sales")))
+    """The stored facts that hold a null."""
+    facts = read_table(spark, folder, "fact_sales")
+    return as_doubles(profiling.rows_with_missing(facts, IN_STORED_TABLES))
 
 
 def complete_lines(spark: SparkSession, folder: str) -> DataFrame:

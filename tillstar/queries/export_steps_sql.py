@@ -1,19 +1,12 @@
 """What the single steps of profiling and cleaning return, in DuckDB's SQL."""
 
-from tillstar.queries.common_sql import (
-    CLEAN,
-    MASKED_FIELDS,
-    SOUND_POSTAL_CODE,
-    day_first,
-    masked,
-    missing,
-)
+from tillstar.queries.common_sql import CLEAN, SOUND_POSTAL_CODE, day_first, missing
 from tillstar.queries.exports_sql import CLEAN_SALES_EXPORT
 from tillstar.schemas import EXPORT_FIELDS, FACT_SALES
 
 CLEAN_SALES = CLEAN_SALES_EXPORT
 
-CSV_SINK = f"SELECT row_id, {MASKED_FIELDS} FROM raw_order_lines"
+CSV_SINK = "SELECT * FROM raw_order_lines"
 
 CSV_VERIFY = f"""
 SELECT column_name, n AS row_count, 26 AS column_count, n AS present_count
@@ -44,7 +37,7 @@ DESCRIBE_FACTS = " UNION ALL ".join(
     for name in ("sales_id", "time_id", "sales")
 )
 
-_FACT_GAPS = {name: missing(f"{name}::VARCHAR") for name in FACT_SALES.names}
+_FACT_GAPS = {name: f"{name} IS NULL" for name in FACT_SALES.names}
 _GAP_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, {at} AS place, count(*) FILTER ({gap}) AS n FROM fact_sales"
     for at, (name, gap) in enumerate(_FACT_GAPS.items())
@@ -56,9 +49,7 @@ FROM ({_GAP_COUNTS})"""
 
 _GAP_NAMES = ", ".join(f"if({gap}, '{name}', NULL)" for name, gap in _FACT_GAPS.items())
 FACTS_WITH_NULLS = f"""
-SELECT sales_id, {masked("order_id")} AS order_id, {masked("product_id")} AS product_id,
-    {masked("customer_id")} AS customer_id, time_id, {masked("ship_mode")} AS ship_mode,
-    sales::DOUBLE AS sales, concat_ws(',', {_GAP_NAMES}) AS missing_columns
+SELECT * REPLACE (sales::DOUBLE AS sales), concat_ws(',', {_GAP_NAMES}) AS missing_columns
 FROM fact_sales WHERE missing_columns <> ''"""
 
 PARSED_DATES = f"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.frames import as_doubles
-from tillstar.functions.numbers import number
 from tillstar.operators import cleaning, dimensions, profiling
 from tillstar.plans.cleaning import clean_export, quarantine_export, write_and_compare
 from tillstar.plans.file_chain import exports_to_report
@@ -27,9 +26,7 @@ def preview_first_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of row ids, postal codes and amounts, over all values that are numbers."""
-    raw = read_table(spark, folder, "raw_order_lines")
-    parsed = [number(name).alias(name) for name in ("postal_code", "sales")]
-    return profiling.describe_numeric(raw.select("row_id", *parsed))
+    return profiling.describe_export(read_table(spark, folder, "raw_order_lines"))
 
 
 def lines_with_missing_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +55,7 @@ def verify_cleaned_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_address_shift(spark: SparkSession, folder: str) -> DataFrame:
     """What each state gains and loses because all sales go to a customer's first address."""
-    clean = cleaning.typed_lines(read_table(spark, folder, "raw_order_lines"))
+    clean = cleaning.exact_lines(read_table(spark, folder, "raw_order_lines"))
     return as_doubles(dimensions.first_address_shift(clean, ["row_id"]))
 
 

@@ -4,6 +4,7 @@ from tillstar.queries.common_sql import (
     CLEAN,
     FIELDS,
     MASKED_FIELDS,
+    MONEY,
     RECORDS,
     SOUND_POSTAL_CODE,
     SOUND_SALES,
@@ -116,10 +117,10 @@ FROM cells GROUP BY file_name, column_name"""
 
 EXPORT_FILES_TO_MONTHLY_REPORT = f"""
 SELECT month_start, region, category, count(*) AS line_count,
-    count(DISTINCT order_id) AS order_count, sum(sales::DECIMAL(18, 4))::DOUBLE AS sales
+    count(DISTINCT order_id) AS order_count, sum(sales)::DOUBLE AS sales
 FROM (
     SELECT date_trunc('month', order_date)::DATE AS month_start, order_id, sales,
         first(region) OVER (PARTITION BY customer_id ORDER BY file_name, line_no) AS region,
         first(category) OVER (PARTITION BY product_id ORDER BY file_name, line_no) AS category
-    FROM {cleaned(RECORDS)})
+    FROM {cleaned(RECORDS, MONEY)})
 GROUP BY ALL"""

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.frames import as_doubles
-from tillstar.functions.dates import strict_iso_date
 from tillstar.operators import dimensions, keys
-from tillstar.operators.cleaning import typed_lines
-from tillstar.operators.feed import audit_batches, once_each, typed_feed
+from tillstar.operators.cleaning import exact_lines
+from tillstar.operators.feed import once_each, typed_feed
 from tillstar.operators.ordering import number_rows
 from tillstar.plans import loading
 from tillstar.schemas import DATE_PAIR, DIM_CUSTOMER, DIM_PRODUCT, DIM_TIME, FACT_SALES, FEED_ORDER
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.store import TableStore
 from tillstar.sources.tables import read_table, table_path
 from tillstar.sources.warehouse import Warehouse
@@ -59,7 +58,7 @@ def export_facts(spark: SparkSession, folder: str) -> DataFrame:
 def load_export(spark: SparkSession, folder: str) -> DataFrame:
     """Load the clean export lines into an empty warehouse, and measure the four tables."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
-    loading.load_batches(warehouse, materialize(loading.as_batch(_export(spark, folder), 1)))
+    loading.load_batches(warehouse, loading.as_batch(_export(spark, folder), 1))
     return as_doubles(loading.table_summary(warehouse.star()))
 
 
@@ -79,14 +78,6 @@ def feed_positions(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(once_each(_feed(spark, folder), "batch_id"), FEED_ORDER)
 
 
-def sound_batch_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """The dates on the lines of all sound batches, read so that a bad one would fail the job."""
-    feed = _feed(spark, folder)
-    sound = materialize(audit_batches(typed_feed(feed)).where("status = 'loaded'"))
-    lines = once_each(feed.join(sound, "batch_id", "left_semi"), *DATE_PAIR)
-    return lines.withColumns({name: strict_iso_date(name) for name in DATE_PAIR})
-
-
 def products_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension as the feed would leave it, without writing anything."""
     stored = read_table(spark, folder, "dim_product")
@@ -110,7 +101,7 @@ def unchecked_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_feed(typed_lines(read_table(spark, folder, "raw_order_lines")))
+    return typed_feed(exact_lines(read_table(spark, folder, "raw_order_lines")))
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:

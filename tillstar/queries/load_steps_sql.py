@@ -1,29 +1,30 @@
 """What the single steps of a load return, in DuckDB's SQL."""
 
-from tillstar.queries.common_sql import CLEAN, FEED, first_rows
+from tillstar.queries.common_sql import MONEY, cleaned, first_rows
 
-_AMOUNT = "sales::DECIMAL(18, 4)::DOUBLE AS sales"
+_CLEAN = cleaned("raw_order_lines", MONEY)
+_AMOUNT = "sales::DOUBLE AS sales"
 
 EXPORT_AS_FEED = f"""
 SELECT 1::BIGINT AS batch_id, row_id AS line_id, order_id, product_id, customer_id, order_date,
     ship_date, ship_mode, {_AMOUNT}
-FROM {CLEAN}"""
+FROM {_CLEAN}"""
 
 EXPORT_PRODUCTS = f"""
 SELECT product_id, product_name, category, sub_category
-FROM {first_rows(CLEAN, "product_id", "row_id")}"""
+FROM {first_rows(_CLEAN, "product_id", "row_id")}"""
 
 EXPORT_CUSTOMERS = f"""
 SELECT customer_id, customer_name, segment, country, city, state,
     postal_code::VARCHAR AS postal_code, region
-FROM {first_rows(CLEAN, "customer_id", "row_id")}"""
+FROM {first_rows(_CLEAN, "customer_id", "row_id")}"""
 
 EXPORT_DATE_PAIRS = f"""
 SELECT row_number() OVER (ORDER BY min(row_id)) AS time_id, order_date, ship_date,
     year(order_date)::INT AS year, month(order_date)::INT AS month, day(order_date)::INT AS day
-FROM {CLEAN} GROUP BY order_date, ship_date"""
+FROM {_CLEAN} GROUP BY order_date, ship_date"""
 
-_KEYED = f"{CLEAN} JOIN ({EXPORT_DATE_PAIRS}) USING (order_date, ship_date)"
+_KEYED = f"{_CLEAN} JOIN ({EXPORT_DATE_PAIRS}) USING (order_date, ship_date)"
 
 EXPORT_TIME_KEYS = f"SELECT row_id, order_date, ship_date, time_id FROM {_KEYED}"
 
@@ -33,11 +34,11 @@ SELECT row_number() OVER (ORDER BY row_id) AS sales_id, order_id, product_id, cu
 FROM {_KEYED}"""
 
 LOAD_EXPORT = f"""
-WITH clean AS {CLEAN}
+WITH clean AS {_CLEAN}
 SELECT table_name, n AS row_count, n AS distinct_keys, total_sales
 FROM (
     SELECT 'fact_sales' AS table_name, count(*) AS n,
-        coalesce(sum(sales::DECIMAL(18, 4)), 0)::DOUBLE AS total_sales FROM clean
+        coalesce(sum(sales), 0)::DOUBLE AS total_sales FROM clean
     UNION ALL SELECT 'dim_product', count(DISTINCT product_id), NULL FROM clean
     UNION ALL SELECT 'dim_customer', count(DISTINCT customer_id), NULL FROM clean
     UNION ALL SELECT 'dim_time', count(DISTINCT (order_date, ship_date)), NULL FROM clean)"""
@@ -53,10 +54,6 @@ FEED_POSITIONS = """
 SELECT DISTINCT line_id, batch_id, dense_rank() OVER (ORDER BY batch_id, line_id) AS position
 FROM staged_order_lines"""
 
-SOUND_BATCH_DATES = f"""
-SELECT line_id, order_date, ship_date FROM {FEED}
-QUALIFY bool_and(loadable) OVER (PARTITION BY batch_id)"""
-
 PRODUCTS_AFTER_FEED = f"""
 SELECT * FROM dim_product
 UNION ALL

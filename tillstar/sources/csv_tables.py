@@ -1,27 +1,30 @@
 """Tables as CSV with a header, in the dialect of spreadsheets: inner quotes are doubled."""
 
+import csv
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillstar.errors import InputError
 from tillstar.functions.columns import column, fully_matches
 from tillstar.functions.missing import null_if_missing
 from tillstar.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
-from tillstar.schemas import TEXT
+from tillstar.sources.csv_records import DOUBLED_QUOTES, scan_lines, split_fields, whole_records
 from tillstar.sources.files import SharedPath
+from tillstar.sources.scratch import materialize
 
-# A file whose values may hold line breaks cannot be split, so the writer keeps files task-sized.
+# Written files are task-sized, so that reading them back needs no search for record boundaries.
 ROWS_PER_FILE = 500_000
 
-# Left unset, the second option is the NUL character, which then vanishes from quoted values.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Where a record was read. No header is turned into such a name.
+FILE, PLACE_IN_FILE = "_file", "_place"
 
 _DIALECT = DOUBLED_QUOTES | {"header": True, "encoding": "UTF-8"}
 _WRITTEN_NAME = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
-_MISFIT = "_misfit_record"
 _TYPE_LADDER = ("long", "double", "string")
 
 
@@ -51,35 +54,44 @@ def read_written_csv(
 ) -> DataFrame:
     """Read back what :func:`write_csv` wrote, typed or as text. A misfit record fails the job."""
     options = _DIALECT | {"multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
-    return spark.read.options(**options).csv(folder, schema)
+    # With a null marker that never occurs, only a bare empty field is null and "" stays empty.
+    return spark.read.options(**options, nullValue=uuid.uuid4().hex).csv(folder, schema)
 
 
-def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, files: Sequence[str] = ()) -> DataFrame:
     """Read any CSV with a header as text, naming ``Sub-Category`` as ``sub_category``.
 
+    Large files are split over tasks, even if values hold line breaks. :data:`FILE` and
+    :data:`PLACE_IN_FILE` give the order of the records; ``files`` picks some of those under the
+    path.
+
     A record with too many fields is not cut to fit, which would read an amount of ``12,50`` as 12.
     Its whole text goes into the last column and the others are null, so cleaning sets it aside.
-    Pass ``line_breaks=False`` if no value spans lines: large files are then read in parallel.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, columnPruning=False)
-    *leading, last = header = reader.csv(path).columns
-    declared = StructType([StructField(name, TEXT) for name in (*header, _MISFIT)])
-    text = reader.csv(path, declared, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
-    fits = F.isnull(_MISFIT) | F.isnull(column(last))
-    values = [F.when(fits, column(name)) for name in leading]
-    values.append(F.when(fits, column(last)).otherwise(F.col(_MISFIT)))
-    names = [re.sub(r"\W+", "_", name).strip("_").lower() for name in header]
-    return text.select(values).toDF(*names)
-
-
-def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    text, place = F.col("text"), F.col("place")
+    records = whole_records(scan_lines(spark.read, path, files)).where(F.trim(text) != "")
+    opening = records.where(place["split"] == 0).groupBy("path")
+    firsts = materialize(opening.agg(F.min(place["slot"]).alias("first")).select("first"))
+    is_header = place["slot"] == F.col("first")
+    names = _column_names(records.join(firsts, is_header, "left_semi"), path)
+
+    numbered = [f"_{at}" for at in range(len(names))]
+    # As the output of a generator, a record is parsed once and not again for each filter.
+    fields = F.explode(F.array(split_fields(text, numbered)))
+    parsed = records.join(firsts, is_header, "left_anti").withColumn("fields", fields)
+    values = [F.nullif(F.col("fields")[name], F.lit("")) for name in numbered]
+    values[-1] = F.when(F.isnull("fields"), text).otherwise(values[-1])
+    return parsed.select(*values, "path", place).toDF(*names, FILE, PLACE_IN_FILE)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read any CSV with a header; columns that hold only numbers get a numeric type.
 
     Spark's own inference knows one missing-value marker, so a single ``N/A`` would turn a column
     of amounts into text. This one looks at every value, after all markers have become null. A
     column without any value stays text.
     """
-    text = read_csv_text(spark, path, line_breaks)
+    text = read_csv_records(spark, path).drop(FILE, PLACE_IN_FILE)
     text = text.select([null_if_missing(field) for field in text.schema])
     steps = [
         F.when(fully_matches(name, INTEGER_TEXT), 0)
@@ -90,3 +102,16 @@ def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFr
     widest = zip(text.columns, text.agg(*map(F.max, steps)).first())
     types = {name: _TYPE_LADDER[step] for name, step in widest if step is not None}
     return text.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
+
+
+def _column_names(headers: DataFrame, path: str) -> list[str]:
+    spellings = [row.text for row in headers.select("text").distinct().collect()]
+    variants = {
+        tuple(re.sub(r"\W+", "_", name).strip("_").lower() for name in next(csv.reader([header])))
+        for header in spellings
+    }
+    if len(variants) != 1:
+        raise InputError(f"The CSV at {path} has {len(variants)} different headers instead of one")
+    (names,) = variants
+    unusable = {"", *(name for name in names if names.count(name) > 1)}
+    return [f"{name or 'c'}{at}" if name in unusable else name for at, name in enumerate(names)]

@@ -5,25 +5,19 @@ declared schema, because Spark's CSV reader would skip blank lines without count
 an unclosed quote. Large files are split over tasks as usual.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillstar.functions.columns import fully_matches
 from tillstar.functions.missing import null_if_missing
 from tillstar.schemas import EXPORT_FIELDS, EXPORT_RECORD
-from tillstar.sources.csv_tables import DOUBLED_QUOTES
+from tillstar.sources.csv_records import scan_lines, split_fields, without_line_end
 from tillstar.sources.scratch import materialize
 
 # Restored exports are cut into pieces of this many lines, so no task has to write a whole one.
 LINES_PER_PIECE = 100_000
 
-# Either a quote opens a field and has to be closed, or quotes are ordinary characters in it.
-_ANY_FIELD = '(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
-# What ``from_csv`` reads faithfully: no text after a closing quote, and no U+FFFF.
-_REGULAR_FIELD = r'(?:"(?:[^"\uffff]++|"")*+"|(?!")[^,\uffff]*+)'
 _BYTE_ORDER_MARK = "\ufeff"
-_PIECE = "/export=([^/]+)/first_line=([0-9]+)/[^/]+$"
+_PIECE = "(?:^|/)export=([^/]+)/first_line=([0-9]+)/[^/]+$"
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,17 +25,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return parse_records(number_lines(scan_lines(spark.read, folder)))
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files under a folder, each with the file and split that it was read from."""
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        "value",
-    )
-
-
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the output of :func:`scan_lines` as ``file_name``, ``line_no`` and ``line_text``.
+    """Give scanned lines as ``file_name``, ``line_no`` and ``line_text``.
 
     Lines are counted within each split, and only the counts are shuffled to find where a split
     starts. The scan is written down first, because both steps must see the same splits.
@@ -58,13 +43,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         _export_name(F.col("path")).alias("file_name"),
         (first_line + earlier - F.col("first_slot")).alias("shift"),
     )
-    text = F.col("value")
     return lines.join(materialize(shifts), ["path", "split"]).select(
         "file_name",
         (F.col("slot") + F.col("shift")).alias("line_no"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-        .otherwise(text)
-        .alias("line_text"),
+        without_line_end(F.col("value")).alias("line_text"),
     )
 
 
@@ -75,11 +57,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     the others, missing values and absent trailing fields are null; nothing is trimmed.
     """
     records = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    text = F.col("line_text")
-    fields = F.when(
-        fully_matches(text, _record(_REGULAR_FIELD)),
-        F.from_csv(text, EXPORT_RECORD.simpleString(), DOUBLED_QUOTES),
-    ).when(fully_matches(text, _record(_ANY_FIELD)), _split_irregular(text))
+    fields = split_fields(F.col("line_text"), EXPORT_FIELDS)
     # Filters on the fields cannot be pushed below a generator. Without it, each of them would
     # parse the line again.
     parsed = records.withColumn("record", F.explode(F.array(fields)))
@@ -115,32 +93,12 @@ def restore_exports(archive: DataFrame, folder: str, **sub_folders: Column) -> N
     writer.partitionBy(*levels).text(folder, lineSep="\r\n")
 
 
-def _record(field: str) -> str:
-    return f"{field}(?:,{field}){{0,{len(EXPORT_FIELDS) - 1}}}+"
-
-
-def _split_irregular(text: Column) -> Column:
-    """The fields of a rare record that ``from_csv`` would garble: ``"ab"c`` is ``abc``."""
-    ended, pattern = F.concat(text, F.lit(",")), F.lit(f"{_ANY_FIELD},")
-    values = F.zip_with(
-        F.regexp_extract_all(ended, pattern, 1),
-        F.regexp_extract_all(ended, pattern, 2),
-        lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest),
-    )
-
-    def named(found: Column) -> Column:
-        return F.struct(*[F.get(found, at).alias(name) for at, name in enumerate(EXPORT_FIELDS)])
-
-    return F.transform(F.array(values), named)[0]
-
-
 def _folder_name(name: Column) -> Column:
     """URL encoding with ``~`` for ``%``, which Spark and file systems would encode once more."""
     return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
 
 
 def _export_name(path: Column) -> Column:
-    """The name of the export that a restored piece belongs to, or else the file's own name."""
-    restored = F.translate(F.regexp_extract(path, _PIECE, 1), "~", "%")
-    own = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.coalesce(F.nullif(restored, F.lit("")), own))
+    """The name of the export that a restored piece belongs to, or else the file's relative path."""
+    restored = F.url_decode(F.translate(F.regexp_extract(path, _PIECE, 1), "~", "%"))
+    return F.coalesce(F.nullif(restored, F.lit("")), path)

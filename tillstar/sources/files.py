@@ -23,6 +23,10 @@ class SharedPath:
         """The full address, which means the same from any working directory."""
         return self._system.makeQualified(self._path).toString()
 
+    def lies_in(self, folder: "SharedPath") -> bool:
+        """Whether this is that folder or something under it."""
+        return f"{self.absolute()}/".startswith(f"{folder.absolute()}/")
+
     def depth(self) -> int:
         """How many names lead here from the root of the file system."""
         return self._system.makeQualified(self._path).depth()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType
 
-from tillstar.functions.numbers import amount, summable, total
+from tillstar.functions.numbers import amount_text, summable, total
 from tillstar.operators.cleaning import clean_lines, first_fault
 from tillstar.plans.incremental import accumulate
 from tillstar.schemas import EXPORT_FIELDS, LONG, TEXT, schema
@@ -50,7 +50,7 @@ class ExportCleaner(StreamJob):
             F.count_if("malformed").alias("malformed_count"),
             F.count_if(~is_clean & ~F.col("malformed")).alias("rejected_count"),
             F.count_if(is_clean).alias("clean_count"),
-            total(F.when(is_clean, summable(amount("sales")))).alias("clean_sales"),
+            total(F.when(is_clean, summable(amount_text("sales")))).alias("clean_sales"),
         )
         clean = clean_lines(checked.select(*place, *EXPORT_FIELDS))
         refused = checked.where(~is_clean).select(*place, "line_text", "reason")
