@@ -1,14 +1,19 @@
 """Properties of the plans that decide whether a query survives large and skewed tables."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import all_queries, assert_matches_sql, plan_of
+from tests import shop
+from tests.support import all_queries, assert_matches_sql, data_folder, plan_of
 from tillstar.frames import join_per_key
 from tillstar.operators.aggregates import sales_by
-from tillstar.operators.joins import wide_view
+from tillstar.operators.dimensions import new_members
+from tillstar.operators.feed import typed_feed
+from tillstar.operators.joins import mining_sums, wide_view
+from tillstar.plans.loading import insert_lines
 from tillstar.queries import analysis, export_steps, figures, forecasts, reports
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import open_star
@@ -47,6 +52,64 @@ def test_filters_and_column_choices_reach_the_scans(spark, awkward):
     assert "order_id" not in fact_scans(plan)[0] and "product_name" not in plan
 
 
+def above_the_facts(result) -> list[str]:
+    """The joins and aggregations that facts pass through, in that order."""
+    lines = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [re.match(r"([ :+-]*)(.*)", line).groups() for line in lines]
+    (start,) = [at for at, (_, step) in enumerate(steps) if step.startswith("Relation [sales_id")]
+    path, depth = [], len(steps[start][0])
+    for indent, step in reversed(steps[:start]):
+        if len(indent) < depth:
+            path.append(step)
+            depth = len(indent)
+    return [step for step in path if step.startswith(("Join Inner", "Aggregate", "Generate"))]
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (reports.report_home, "product_id"),
+        (reports.report_sales_trends, "product_id"),
+        (reports.report_category_analysis, "product_id"),
+        (reports.report_product_analysis, "product_id"),
+        (reports.report_location_analysis, "product_id"),
+        (figures.sales_by_city_product, "product_id"),
+        (figures.sales_by_day, "product_id"),
+        (reports.selection_kpis, "product_id|filed_under|bit"),
+        (reports.selection_top_sellers, "product_id|filed_under|bit"),
+        (figures.empty_selections, "product_id|filed_under|bit"),
+        (lambda spark, folder: mining_sums(open_star(spark, folder)), "customer_id"),
+    ],
+)
+def test_facts_are_summed_before_their_last_large_join(spark, awkward, settings, query, key):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = above_the_facts(query(spark, awkward))
+    single = steps[: [step.startswith("Aggregate") for step in steps].index(True)]
+    assert single and not any(re.search(f"Generate|{key}", step) for step in single)
+
+
+def test_more_selections_than_fit_one_word(spark, tmp_path):
+    tables = shop.awkward_tables()
+    saved = [
+        selection | {"selection_id": 1000 * n, "start_date": date(2019, 1, 1) + timedelta(9 * n)}
+        for n, selection in zip(range(150), tables["saved_selections"] * 150)
+    ]
+    folder = shop.write_tables(tmp_path, tables | {"saved_selections": saved})
+    for name in ("selection_kpis", "selection_top_sellers"):
+        query, statement = all_queries()[name]
+        assert_matches_sql(query(spark, folder), statement, folder)
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_dimensions(spark, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    draft = warehouse.start_from(data_folder("sf0.1")).begin()
+    lines = materialize(typed_feed(shop.feed(spark, shop.feed_line(1))))
+    absent = new_members(lines, "dim_customer", ["line_id"], draft.read("dim_customer"))
+    insert_lines(draft, lines)
+    for result, dimensions in ((absent, 1), (draft.broken_keys(), 3)):
+        assert plan_of(result).count("BroadcastHashJoin LeftSemi") == dimensions
+
+
 def test_cleaning_and_splitting_need_no_shuffle(spark, awkward):
     for query in (export_steps.clean_sales, forecasts.split_facts_train_test):
         assert "Exchange" not in plan_of(query(spark, awkward))

@@ -22,9 +22,10 @@ SCORE_LEVELS = 5
 
 
 def customer_totals(star: Star) -> DataFrame:
-    """``total_sales`` and ``total_orders`` of each stored customer with a dated fact.
+    """``total_sales`` and ``total_orders`` of each stored customer's facts with a time row.
 
-    Here an "order" is an order line, and only customers with a market segment have theirs counted.
+    That row may lack its dates. Here an "order" is an order line, and only customers with a market
+    segment have theirs counted.
     """
     sums = sales_and_lines(with_time(star).groupBy("customer_id"))
     return as_totals(sums.join(star.customers, "customer_id"))

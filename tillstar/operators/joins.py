@@ -5,8 +5,10 @@ the dates then never reach the shuffles that large customer and product tables n
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.schemas import FACT_SALES
+from tillstar.schemas import DIM_PRODUCT, FACT_SALES
+from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
 WIDE_COLUMNS = (
@@ -52,6 +54,39 @@ def wide_view(star: Star) -> DataFrame:
     return with_time_and_customer(star).join(star.products, "product_id").select(*WIDE_COLUMNS)
 
 
+def summed_view(star: Star, *attributes: str) -> DataFrame:
+    """Stands in for the :func:`wide_view` where only ``sales`` by these attributes is wanted.
+
+    Lines are summed before they meet the products, so a product on a tenth of all lines weighs
+    little more in that join than any other. An attribute's values still have several rows each.
+    """
+    others = [name for name in attributes if name not in DIM_PRODUCT.names]
+    lines = with_time_and_customer(star)
+    sums = lines.groupBy("product_id", *others).agg(F.sum("sales").alias("sales"))
+    return sums.join(star.products, "product_id").select(*attributes, "sales")
+
+
+def with_known_products(star: Star) -> Star:
+    """The star less the facts that a join to the products would drop, without that join.
+
+    One column of the facts is scanned for unknown ids. There are normally none, or so few that
+    Spark filters them out without a shuffle.
+    """
+    facts = star.facts.where(F.col("product_id").isNotNull())
+    unknown = facts.select("product_id").distinct().join(star.products, "product_id", "left_anti")
+    return star.with_facts(facts.join(materialize(unknown), "product_id", "left_anti"))
+
+
+def mining_sums(star: Star) -> DataFrame:
+    """The ``sales`` and ``lines`` of the :func:`mining_view` per customer and month.
+
+    Facts are summed before they meet the customers.
+    """
+    months = with_time(star).groupBy("customer_id", "year", "month")
+    sums = months.agg(F.sum("sales").alias("sales"), F.count("*").alias("lines"))
+    return sums.join(star.customers.select("customer_id", "segment"), "customer_id")
+
+
 def mining_view(star: Star) -> DataFrame:
     """The columns that segmentation and the monthly forecasts work on."""
     columns = ("sales_id", "customer_id", "segment", "sales", "year", "month")

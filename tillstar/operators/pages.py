@@ -1,5 +1,7 @@
 """The report pages. Each takes the selected lines of the wide view and scans them once.
 
+All but the home page only sum sales, so they also take the summed view of their :data:`ATTRIBUTES`.
+
 A page is one table in long form: ``panel`` names a chart and ``label`` one of its bars, slices or
 points. Columns that a panel does not use are null. An empty selection is not an error.
 """
@@ -15,15 +17,30 @@ from tillstar.operators.geo import Match, with_coordinates
 from tillstar.operators.ordering import leaders
 from tillstar.schemas import MONEY_TOTAL, TEXT, schema
 
+ATTRIBUTES = {
+    "sales_trends": ("order_date", "category", "region"),
+    "category_analysis": ("category", "sub_category"),
+    "product_analysis": ("city", "product_name", "category"),
+    "location_analysis": ("state", "city"),
+}
+
 
-def home_page(lines: DataFrame, top: int = TOP) -> DataFrame:
-    """The four key figures, sales by category and by region, and the best-selling products."""
-    by_product, by_customer = ["product_id", "product_name", "category"], ["customer_id", "region"]
+def home_page(lines: DataFrame, top: int = TOP, products: DataFrame | None = None) -> DataFrame:
+    """The four key figures, sales by category and by region, and the best-selling products.
+
+    Lines are grouped by their ids. The names are attached afterwards, from ``products`` if given.
+    """
+    ids = list(DISTINCT_COUNTS.values())
     # One row per order, product and customer: counting the rows gives the distinct counts, and
     # the last two kinds carry the sums that the other panels need.
     members = lines.groupingSets(
-        [["order_id"], by_product, by_customer], "order_id", *by_product, *by_customer
+        [["order_id"], ["product_id"], ["customer_id", "region"]], *ids, "region"
     ).agg(total().alias("sales"), (F.grouping("customer_id") == 0).alias("of_customer"))
+    counts = [F.count(kind).alias(name) for name, kind in DISTINCT_COUNTS.items()]
+    sums = members.groupBy("product_id", "region", "of_customer")
+    if products is None:
+        products = lines.select("product_id", "product_name", "category").distinct()
+    members = sums.agg(total().alias("sales"), *counts).join(products, "product_id", "left")
 
     def cell(panel: str, label: Column, value: Column) -> dict:
         return {"panel": panel, "label": label, "sales": value.cast(MONEY_TOTAL)}
@@ -31,10 +48,7 @@ def home_page(lines: DataFrame, top: int = TOP) -> DataFrame:
     sales = F.col("sales")
     cells = [
         cell("kpi", F.when(F.col("of_customer"), "total_sales"), sales),
-        *(
-            cell("kpi", F.when(F.col(ids).isNotNull(), name), F.lit(1))
-            for name, ids in DISTINCT_COUNTS.items()
-        ),
+        *(cell("kpi", F.lit(name), F.col(name)) for name in DISTINCT_COUNTS),
         cell("category", F.col("category"), sales),
         cell("region", F.col("region"), sales),
         cell("top_product", F.col("product_name"), sales),

@@ -1,15 +1,14 @@
-"""The place and date filters of the reports: one at a time, or all saved ones in a single run."""
+"""The place and date filters of the reports."""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.frames import small_table, stack
 from tillstar.functions.columns import all_of, as_rows
 from tillstar.operators import aggregates
-from tillstar.operators.aggregates import DISTINCT_COUNTS, TOP
 from tillstar.operators.joins import wide_view
 from tillstar.schemas import PLACE, TEXT, schema
 from tillstar.sources.scratch import materialize
@@ -24,7 +23,8 @@ class Selection:
     """A choice of place and order dates.
 
     ``"All"`` switches a place filter off; any other value must be equal exactly, and ``None``
-    matches nothing. Both dates are included, and ``None`` leaves that end open.
+    matches nothing. Both dates are included, and ``None`` leaves that end open. A line without an
+    order date is selected only if both ends are open.
     """
 
     region: str | None = ALL
@@ -33,33 +33,43 @@ class Selection:
     start_date: date | None = None
     end_date: date | None = DEFAULT_END_DATE
 
-    def lines_of(self, star: Star) -> DataFrame:
-        """The selected lines of the star's wide view.
+    def restrict(self, star: Star) -> Star:
+        """The star with only the selected customers and dates, so that joins select the facts.
 
         Facts carry no date, but time keys grow with each load. The lowest key that the dates allow
         is pushed to the fact scan, which then skips the row groups of all older loads.
         """
+        facts, times = star.facts, star.times.where(self._in_dates())
         if self.start_date:
-            recent = star.times.where(F.col("order_date") >= self.start_date)
-            lowest_key = recent.agg(F.min("time_id")).first()[0]
-            star = star.with_facts(star.facts.where(F.col("time_id") >= F.lit(lowest_key)))
-        return self.apply(wide_view(star))
+            facts = facts.where(F.col("time_id") >= F.lit(times.agg(F.min("time_id")).first()[0]))
+        customers = star.customers.where(self._in_place())
+        return Star.of(
+            fact_sales=facts, dim_product=star.products, dim_customer=customers, dim_time=times
+        )
+
+    def lines_of(self, star: Star) -> DataFrame:
+        """The selected lines of the star's wide view."""
+        return wide_view(self.restrict(star))
 
     def apply(self, lines: DataFrame) -> DataFrame:
-        """The selected lines. A line without an order date is in no selection."""
-        chosen = {name: getattr(self, name) for name in PLACE}
-        conditions = [F.col(name) == F.lit(value) for name, value in chosen.items() if value != ALL]
-        conditions.append(F.col("order_date").isNotNull())
+        """The selected ones of lines that already have their place and date."""
+        conditions = [self._in_place(), self._in_dates()]
         # On the published wide view, the same bounds on its partition column skip whole years.
-        by_year = "order_year" in lines.columns
-        if self.start_date:
-            conditions.append(F.col("order_date") >= self.start_date)
-            conditions += [F.col("order_year") >= self.start_date.year] if by_year else []
-        if self.end_date:
-            conditions.append(F.col("order_date") <= self.end_date)
-            conditions += [F.col("order_year") <= self.end_date.year] if by_year else []
+        if "order_year" in lines.columns and self.start_date:
+            conditions.append(F.col("order_year") >= self.start_date.year)
+        if "order_year" in lines.columns and self.end_date:
+            conditions.append(F.col("order_year") <= self.end_date.year)
         return lines.where(all_of(conditions))
 
+    def _in_place(self) -> Column:
+        chosen = {name: getattr(self, name) for name in PLACE}
+        return all_of(F.col(name) == F.lit(value) for name, value in chosen.items() if value != ALL)
+
+    def _in_dates(self) -> Column:
+        after = [F.col("order_date") >= self.start_date] if self.start_date else []
+        before = [F.col("order_date") <= self.end_date] if self.end_date else []
+        return all_of(after + before)
+
 
 def filter_options(wide: DataFrame) -> DataFrame:
     """What users can choose from: each ``field`` with its every ``choice``, in one scan.
@@ -78,65 +88,3 @@ def filter_options(wide: DataFrame) -> DataFrame:
         bounds.select(dates),
     ]
     return stack(options).dropna().distinct()
-
-
-def match_selections(lines: DataFrame, selections: DataFrame) -> DataFrame:
-    """Pair each line with the ``selection_id`` of every saved selection that it falls in.
-
-    A selection is filed under the narrowest place that it names. A line looks up its own three
-    places and ``"All"`` by equality, so it is never compared with the selections of other places.
-    A saved null end date means the default one.
-    """
-    everywhere = F.lit(ALL)
-    narrowest = F.coalesce(*[F.nullif(F.col(name), everywhere) for name in PLACE[::-1]], everywhere)
-    saved = selections.select(
-        "selection_id",
-        narrowest.alias("filed_under"),
-        *[F.col(name).alias(f"asked_{name}") for name in PLACE],
-        "start_date",
-        F.coalesce("end_date", F.lit(DEFAULT_END_DATE)).alias("end_date"),
-    )
-    lookups = F.explode(F.array_distinct(F.array(everywhere, *PLACE)))
-    in_place = all_of(F.col(f"asked_{name}").isin(everywhere, F.col(name)) for name in PLACE)
-    start = F.coalesce("start_date", "order_date")
-    in_range = F.col("order_date").between(start, F.col("end_date"))
-    candidates = lines.withColumn("filed_under", lookups).join(saved, "filed_under")
-    return candidates.where(in_place & in_range).select("selection_id", *lines.columns)
-
-
-def for_every_selection(figures: DataFrame, selections: DataFrame) -> DataFrame:
-    """Add a row of zeros for each selection that has no figures."""
-    zeros = [F.coalesce(name, F.lit(0)).alias(name) for name in figures.columns[1:]]
-    everyone = selections.select("selection_id").join(figures, "selection_id", "left")
-    return everyone.select("selection_id", *zeros)
-
-
-def emptiness(wide: DataFrame, selections: DataFrame) -> DataFrame:
-    """Whether each saved selection ``is_empty``, so that a report can say so and draw nothing."""
-    counts = match_selections(wide, selections).groupBy("selection_id").count()
-    sizes = for_every_selection(counts, selections)
-    return sizes.select("selection_id", (F.col("count") == 0).alias("is_empty"))
-
-
-def selection_key_figures(wide: DataFrame, selections: DataFrame) -> DataFrame:
-    """The exact key figures of every saved selection, and whether it ``is_empty``."""
-    figures = aggregates.key_figures(match_selections(wide, selections), "selection_id")
-    return for_every_selection(figures, selections).select(
-        "selection_id",
-        (F.col("line_count") == 0).alias("is_empty"),
-        "line_count",
-        "total_sales",
-        *DISTINCT_COUNTS,
-    )
-
-
-def selection_top_sellers(wide: DataFrame, selections: DataFrame, limit: int = TOP) -> DataFrame:
-    """The best product names and cities of every saved selection."""
-    panels = {"product": "product_name", "city": "city"}
-    cells = match_selections(wide, selections).select(
-        "selection_id",
-        as_rows({"panel": panel, "label": F.col(name)} for panel, name in panels.items()),
-        "sales",
-    )
-    best = aggregates.top_sellers(cells, "label", ["selection_id", "panel"], limit)
-    return best.select("selection_id", "panel", "sales_rank", "label", "sales")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import quoted
 from tillstar.functions.numbers import total
 from tillstar.operators.aggregates import DISTINCT_COUNTS, with_values
-from tillstar.operators.selections import for_every_selection, match_selections
+from tillstar.operators.saved_selections import for_every_selection, match_selections
 from tillstar.schemas import PLACE
 
 # 2**14 HyperLogLog registers have a standard error of 0.8%, so 5% is six deviations away.

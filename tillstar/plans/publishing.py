@@ -10,7 +10,13 @@ from tillstar.frames import stack
 from tillstar.operators import pages
 from tillstar.operators.cube import key_figure_cube
 from tillstar.operators.geo import Match, with_coordinates
-from tillstar.operators.joins import WIDE_COLUMNS, wide_view
+from tillstar.operators.joins import (
+    WIDE_COLUMNS,
+    summed_view,
+    wide_view,
+    with_known_products,
+    with_time_and_customer,
+)
 from tillstar.operators.selections import Selection
 from tillstar.operators.sketches import place_day_summaries
 from tillstar.schemas import PLACE
@@ -65,5 +71,20 @@ def report_page(
     name: str, lines: DataFrame, points: DataFrame, match: Match = "prefix"
 ) -> DataFrame:
     """One of the :data:`PAGES`, over the selected lines of the wide view."""
-    lines = lines.select(*WIDE_COLUMNS)
+    return _page(name, lines.select(*WIDE_COLUMNS), points, match)
+
+
+def star_page(
+    name: str, star: Star, points: DataFrame | None = None, match: Match = "prefix"
+) -> DataFrame:
+    """The same page straight from a star, without shuffling single facts to their products."""
+    if name == "home":
+        lines = with_time_and_customer(with_known_products(star))
+        return pages.home_page(lines, products=star.products)
+    attributes = pages.ATTRIBUTES.get(name)
+    lines = summed_view(star, *attributes) if attributes else wide_view(star)
+    return _page(name, lines, points, match)
+
+
+def _page(name: str, lines: DataFrame, points: DataFrame | None, match: Match) -> DataFrame:
     return PAGES[name](lines, points, match) if name == "location_analysis" else PAGES[name](lines)

@@ -6,26 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.frames import as_doubles
 from tillstar.functions.numbers import format_currency, total
-from tillstar.operators import aggregates, geo, selections
+from tillstar.operators import aggregates, geo, saved_selections, selections
 from tillstar.operators.aggregates import sales_by
-from tillstar.operators.joins import wide_view
+from tillstar.operators.joins import summed_view, wide_view
 from tillstar.operators.selections import ALL, Selection
 from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import open_star
 
 YEAR_2024 = Selection(start_date=date(2024, 1, 1), end_date=date(2024, 12, 31))
-EAST = Selection("East", end_date=None)
 SOUTH_SINCE_2022 = Selection("South", start_date=date(2022, 1, 1))
 
 
-def lines_of_region(spark: SparkSession, folder: str) -> DataFrame:
-    """All order lines of the East region."""
-    return as_doubles(EAST.lines_of(open_star(spark, folder)))
+def lines_of_region(
+    spark: SparkSession, folder: str, region: str = "East", state: str = ALL, city: str = ALL
+) -> DataFrame:
+    """All order lines of a place, dated or not."""
+    return lines_of_selection(spark, folder, Selection(region, state, city, end_date=None))
 
 
-def lines_of_year(spark: SparkSession, folder: str) -> DataFrame:
-    """All order lines of 2024."""
-    return as_doubles(YEAR_2024.lines_of(open_star(spark, folder)))
+def lines_of_year(
+    spark: SparkSession,
+    folder: str,
+    start_date: date | None = YEAR_2024.start_date,
+    end_date: date | None = YEAR_2024.end_date,
+) -> DataFrame:
+    """All order lines of 2024, or of another range of dates."""
+    return lines_of_selection(spark, folder, Selection(start_date=start_date, end_date=end_date))
 
 
 def lines_of_selection(
@@ -37,7 +43,8 @@ def lines_of_selection(
 
 def empty_selections(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each saved selection is without lines."""
-    return selections.emptiness(_wide(spark, folder), read_table(spark, folder, "saved_selections"))
+    saved = read_table(spark, folder, "saved_selections")
+    return saved_selections.emptiness(open_star(spark, folder), saved)
 
 
 def options_within_selection(
@@ -54,7 +61,7 @@ def order_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sum of all sales."""
-    return as_doubles(_wide(spark, folder).agg(total().alias("total_sales")))
+    return as_doubles(_summed(spark, folder).agg(total().alias("total_sales")))
 
 
 def distinct_id_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,69 +71,71 @@ def distinct_id_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per product category."""
-    return as_doubles(sales_by(_wide(spark, folder), "category"))
+    return as_doubles(_sales_by(spark, folder, "category"))
 
 
 def sales_by_sub_category(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per sub-category, across categories."""
-    return as_doubles(sales_by(_wide(spark, folder), "sub_category"))
+    return as_doubles(_sales_by(spark, folder, "sub_category"))
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per region of the customer's stored address."""
-    return as_doubles(sales_by(_wide(spark, folder), "region"))
+    return as_doubles(_sales_by(spark, folder, "region"))
 
 
 def sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per order date; days without facts are absent."""
-    return as_doubles(sales_by(_wide(spark, folder), "order_date"))
+    return as_doubles(_sales_by(spark, folder, "order_date"))
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per stored year and month."""
-    return as_doubles(sales_by(_wide(spark, folder), "year", "month"))
+    return as_doubles(_sales_by(spark, folder, "year", "month"))
 
 
 def sales_by_city_product(spark: SparkSession, folder: str) -> DataFrame:
     """Sales for every city and product name."""
-    return as_doubles(sales_by(_wide(spark, folder), "city", "product_name"))
+    return as_doubles(_sales_by(spark, folder, "city", "product_name"))
 
 
 def region_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's sales and share of the total."""
-    return as_doubles(aggregates.sales_share(_wide(spark, folder), "region"))
+    return as_doubles(aggregates.sales_share(_summed(spark, folder, "region"), "region"))
 
 
 def city_sales_for_display(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's sales as text such as ``$1,234.50``."""
-    cities = sales_by(_wide(spark, folder), "city")
+    cities = _sales_by(spark, folder, "city")
     return cities.select("city", format_currency("sales").alias("display"))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling product names."""
-    return as_doubles(aggregates.top_sellers(_wide(spark, folder), "product_name"))
+    sums = _summed(spark, folder, "product_name")
+    return as_doubles(aggregates.top_sellers(sums, "product_name"))
 
 
 def top_cities(spark: SparkSession, folder: str, state: str = ALL) -> DataFrame:
     """The ten best cities, everywhere or within one state."""
-    lines = Selection(state=state, end_date=None).lines_of(open_star(spark, folder))
-    return as_doubles(aggregates.top_sellers(lines, "city"))
+    star = Selection(state=state, end_date=None).restrict(open_star(spark, folder))
+    return as_doubles(aggregates.top_sellers(summed_view(star, "city"), "city"))
 
 
 def top_product_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's best-selling product name."""
-    return as_doubles(aggregates.top_product_per_city(_wide(spark, folder)))
+    sums = _summed(spark, folder, "city", "product_name")
+    return as_doubles(aggregates.top_product_per_city(sums))
 
 
 def states_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """Every state's sales and rank."""
-    return as_doubles(aggregates.ranked_sales(_wide(spark, folder), "state"))
+    return as_doubles(aggregates.ranked_sales(_summed(spark, folder, "state"), "state"))
 
 
 def sales_by_location(spark: SparkSession, folder: str, match: geo.Match = "prefix") -> DataFrame:
     """The sales map: each state's sales at its position."""
-    states = sales_by(_wide(spark, folder), "state")
+    states = _sales_by(spark, folder, "state")
     return as_doubles(geo.with_coordinates(states, _points(spark, folder), match))
 
 
@@ -155,5 +164,13 @@ def _wide(spark: SparkSession, folder: str) -> DataFrame:
     return wide_view(open_star(spark, folder))
 
 
+def _summed(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
+    return summed_view(open_star(spark, folder), *attributes)
+
+
+def _sales_by(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+    return sales_by(_summed(spark, folder, *keys), *keys)
+
+
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "state_points")

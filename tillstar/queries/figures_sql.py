@@ -8,19 +8,19 @@ _POSITION = "coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longit
 _BY_PREFIX = "LEFT JOIN state_points ON code = upper(left(state, 2))"
 
 
-def _sales_by(*keys: str, where: str = "true") -> str:
+def _sales_by(*keys: str) -> str:
     return f"""
     SELECT {", ".join(keys)}, {TOTAL}::DOUBLE AS sales FROM {WIDE}
-    WHERE {where} AND {" AND ".join(f"{key} IS NOT NULL" for key in keys)} GROUP BY ALL"""
+    WHERE {" AND ".join(f"{key} IS NOT NULL" for key in keys)} GROUP BY ALL"""
 
 
-def _ranked(key: str, kind: str, where: str = "true") -> str:
+def _ranked(key: str, kind: str) -> str:
     return f"""
     SELECT *, row_number() OVER (ORDER BY sales DESC, {key})::{kind} AS sales_rank
-    FROM ({_sales_by(key, where=where)})"""
+    FROM ({_sales_by(key)})"""
 
 
-LINES_OF_REGION = f"{STAR_JOIN} WHERE region = 'East' AND order_date IS NOT NULL"
+LINES_OF_REGION = f"{STAR_JOIN} WHERE region = 'East'"
 LINES_OF_YEAR = f"{STAR_JOIN} WHERE year(order_date) = 2024"
 LINES_OF_SELECTION = f"""
 {STAR_JOIN} WHERE region = 'South' AND year(order_date) BETWEEN 2022 AND 2024"""
@@ -50,7 +50,7 @@ CITY_SALES_FOR_DISPLAY = f"""
 SELECT city, {currency(TOTAL)} AS display FROM {WIDE} WHERE city IS NOT NULL GROUP BY city"""
 
 TOP_PRODUCTS = f"{_ranked('product_name', 'INT')} QUALIFY sales_rank <= 10"
-TOP_CITIES = f"{_ranked('city', 'INT', 'order_date IS NOT NULL')} QUALIFY sales_rank <= 10"
+TOP_CITIES = f"{_ranked('city', 'INT')} QUALIFY sales_rank <= 10"
 STATES_RANKED = _ranked("state", "BIGINT")
 
 TOP_PRODUCT_PER_CITY = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.frames import as_doubles
 from tillstar.functions.dates import CALENDAR_FEATURES, calendar_features, day_number
 from tillstar.operators import daily_trend, monthly_forecast, regression
-from tillstar.operators.joins import mining_view
+from tillstar.operators.joins import mining_sums
 from tillstar.operators.sampling import held_out, md5_draw
 from tillstar.plans import mining
 from tillstar.plans.publishing import table_sizes
@@ -99,7 +99,7 @@ def _featured_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _months(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_forecast.monthly_sales(mining_view(open_star(spark, folder)))
+    return monthly_forecast.monthly_sales(mining_sums(open_star(spark, folder)))
 
 
 def _days(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,5 +112,5 @@ def run_daily_mining(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    lines = joins.mining_view(open_star(spark, folder))
-    return monthly_forecast.feature_table(monthly_forecast.monthly_sales(lines))
+    sums = joins.mining_sums(open_star(spark, folder))
+    return monthly_forecast.feature_table(monthly_forecast.monthly_sales(sums))

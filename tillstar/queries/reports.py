@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.frames import as_doubles
-from tillstar.operators import pages, selections, sketches
+from tillstar.operators import saved_selections, selections, sketches
 from tillstar.operators.joins import wide_view
 from tillstar.operators.selections import Selection
 from tillstar.plans import publishing
@@ -20,35 +20,35 @@ WEST_2021_TO_2023 = Selection("West", start_date=date(2021, 1, 1), end_date=date
 
 def report_home(spark: SparkSession, folder: str, selection: Selection = EVERYWHERE) -> DataFrame:
     """The four key figures, sales by category and region, and the ten best products."""
-    return as_doubles(pages.home_page(_lines(spark, folder, selection)))
+    return _page("home", spark, folder, selection)
 
 
 def report_data_overview(
     spark: SparkSession, folder: str, selection: Selection = WEST_2021_TO_2023
 ) -> DataFrame:
     """All order lines of a selection, with their attributes."""
-    return as_doubles(_lines(spark, folder, selection))
+    return _page("data_overview", spark, folder, selection)
 
 
 def report_sales_trends(
     spark: SparkSession, folder: str, selection: Selection = EVERYWHERE
 ) -> DataFrame:
     """Sales per order date, by category, and by region with shares."""
-    return as_doubles(pages.trends_page(_lines(spark, folder, selection)))
+    return _page("sales_trends", spark, folder, selection)
 
 
 def report_category_analysis(
     spark: SparkSession, folder: str, selection: Selection = EVERYWHERE
 ) -> DataFrame:
     """Sales by category and by sub-category."""
-    return as_doubles(pages.category_page(_lines(spark, folder, selection)))
+    return _page("category_analysis", spark, folder, selection)
 
 
 def report_product_analysis(
     spark: SparkSession, folder: str, selection: Selection = EVERYWHERE
 ) -> DataFrame:
     """Each city's best product, the ten best overall, and each category's share."""
-    return as_doubles(pages.product_page(_lines(spark, folder, selection)))
+    return _page("product_analysis", spark, folder, selection)
 
 
 def report_location_analysis(
@@ -56,7 +56,7 @@ def report_location_analysis(
 ) -> DataFrame:
     """All states ranked by sales with their map positions, and the ten best cities."""
     points = read_table(spark, folder, "state_points")
-    return as_doubles(pages.location_page(_lines(spark, folder, selection), points))
+    return _page("location_analysis", spark, folder, selection, points)
 
 
 def report_filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,13 +67,13 @@ def report_filter_options(spark: SparkSession, folder: str) -> DataFrame:
 def selection_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The key figures of every saved selection, with the empty ones flagged."""
     saved = read_table(spark, folder, "saved_selections")
-    return as_doubles(selections.selection_key_figures(wide_view(open_star(spark, folder)), saved))
+    return as_doubles(saved_selections.selection_key_figures(open_star(spark, folder), saved))
 
 
 def selection_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best products and the ten best cities of every saved selection."""
     saved = read_table(spark, folder, "saved_selections")
-    return as_doubles(selections.selection_top_sellers(wide_view(open_star(spark, folder)), saved))
+    return as_doubles(saved_selections.selection_top_sellers(open_star(spark, folder), saved))
 
 
 def approx_selection_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,5 +89,8 @@ def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(publishing.publish_cube(open_star(spark, folder), store))
 
 
-def _lines(spark: SparkSession, folder: str, selection: Selection) -> DataFrame:
-    return selection.lines_of(open_star(spark, folder))
+def _page(
+    name: str, spark: SparkSession, folder: str, selection: Selection, *points: DataFrame
+) -> DataFrame:
+    star = selection.restrict(open_star(spark, folder))
+    return as_doubles(publishing.star_page(name, star, *points))

@@ -14,7 +14,7 @@ from tillstar.sources.warehouse import open_star
 
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's sales and number of dated order lines."""
+    """Each customer's sales and lines with a time row; without a segment, lines count as 0."""
     return as_doubles(_totals(spark, folder))
 
 
@@ -44,7 +44,7 @@ def segment_customers_by_order_id(spark: SparkSession, folder: str) -> DataFrame
 
 
 def segment_reported_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Three clusters over exactly the lines that the reports show, so that their totals agree."""
+    """Three clusters over the lines of all dates that have a product, customer and time row."""
     sums = sales_and_lines(wide_view(open_star(spark, folder)).groupBy("customer_id", "segment"))
     return as_doubles(segmentation.segment(customers.as_totals(sums)).table)
 
