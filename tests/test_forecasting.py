@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.support import assert_same_rows, data_folder, rows, sql_rows
-from tillstar.errors import InputError, NotEnoughData
+from tillstar.errors import InputError, ModelFailure, NotEnoughData
 from tillstar.frames import small_table
 from tillstar.operators import daily_trend, monthly_forecast, regression, solvers
 from tillstar.plans import mining
@@ -113,8 +113,7 @@ def test_importances_are_ranked_shares(spark, awkward, query, size):
     assert sum(shares) == pytest.approx(1) and shares[-1] >= 0
 
 
-def test_both_models_beat_the_baseline_on_held_out_months(spark):
-    folder = data_folder("sf0.01")
+def assert_holdout_scores_are_truthful(spark, folder) -> list[float]:
     months = sql_rows(folder, FORECAST_MONTHLY_LINEAR)
     found = rows(forecasts.forecast_holdout_scores(spark, folder))
     held_out = [(day, actual, fit) for day, actual, is_test, fit in months if is_test]
@@ -123,6 +122,11 @@ def test_both_models_beat_the_baseline_on_held_out_months(spark):
     baseline = np.mean([row[1] for row in months if row[2] is False])
     errors = [np.sqrt(np.mean((actual - guess) ** 2)) for guess in (linear, forest, baseline)]
     assert all(row[4:] == pytest.approx(errors) for row in found)
+    return errors
+
+
+def test_both_models_beat_the_baseline_on_held_out_months(spark):
+    errors = assert_holdout_scores_are_truthful(spark, data_folder("sf0.01"))
     assert max(errors[:2]) < errors[2]
 
 
@@ -178,3 +182,17 @@ def test_mining_reports_a_failed_model_and_delivers_the_others(spark, store):
     outputs = mining.run_monthly_mining(spark, star, store.location)
     assert set(outputs.tables) == set(mining.MONTHLY_OUTPUTS) - {"segments"}
     assert "distinct points" in outputs.notes["failed_models"]["segments"]
+
+
+def test_a_broken_model_keeps_its_last_tables_and_fails_the_job(spark, store, monkeypatch):
+    def full_disk(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(monthly_forecast, "forest_forecast", full_disk)
+    store.publish(forest_forecast=spark.range(1))
+    times = [shop.time_row(n, date(2021, n, 5)) for n in (1, 2, 3)]
+    star = shop.star(spark, [shop.fact(n, time_id=n) for n in (1, 2, 3)], dim_time=times)
+    with pytest.raises(ModelFailure, match="forest: disk full"):
+        mining.run_monthly_mining(spark, star, store.location)
+    assert rows(store.read("forest_forecast")) == [(0,)]
+    assert store.read("linear_forecast").count() == 15

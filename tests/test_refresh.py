@@ -5,11 +5,14 @@ import pytest
 from tests import shop
 from tests.support import rows, sql_rows
 from tillstar.plans import refresh
+from tillstar.plans.intake import take_in
 from tillstar.plans.mining import MONTHLY_OUTPUTS
 from tillstar.plans.publishing import PAGES
 from tillstar.queries.common_sql import CLEAN
+from tillstar.queries.loads import refresh_all_outputs
 from tillstar.queries.reports import report_home
 from tillstar.sources.tables import read_table
+from tillstar.sources.warehouse import WarehouseDraft
 
 
 def test_the_next_run_finishes_one_stopped_after_its_load(spark, awkward, tmp_path, monkeypatch):
@@ -38,3 +41,69 @@ def test_fingerprints_tell_exports_apart(spark):
     variants = [{}, {"sales": "10.51"}, {"city": None, "state": "x"}, {"city": "x", "state": None}]
     exports = [shop.table(spark, "raw_order_lines", [shop.raw_line(1, **v)]) for v in variants]
     assert len(set(map(refresh.fingerprint, exports))) == len(variants)
+
+
+def orders_in(warehouse) -> str:
+    return "".join(order for _, order in rows(warehouse.star().facts, "sales_id", "order_id"))
+
+
+def test_a_folder_that_gains_files_and_lines_is_loaded_once(tmp_path, warehouse):
+    inbox = tmp_path / "in"
+    (inbox / "late").mkdir(parents=True)
+
+    def after_delivery_of(files: dict[str, str]) -> str:
+        for name, orders in files.items():
+            lines = [shop.csv_line(shop.raw_line(0, order_id=order)) for order in orders]
+            (inbox / name).write_text("\n".join([shop.HEADER, *lines]))
+        take_in(warehouse, str(inbox), str(tmp_path / "work"))
+        return orders_in(warehouse)
+
+    assert after_delivery_of({"week [1] 100%.csv": "aab"}) == "aab"
+    assert after_delivery_of({"late/NA": "ac", "empty.csv": ""}) == "aabac"
+    version = warehouse.latest_version()
+    assert after_delivery_of({}) == "aabac" and warehouse.latest_version() == version
+    assert after_delivery_of({"late/NA": "acd", "copy.csv": "aab"}) == "aabacd"
+
+
+def test_a_table_that_gains_rows_is_loaded_once_across_a_stop(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def offer(*orders: str | None) -> str:
+        lines = [shop.raw_line(n, order_id=order) for n, order in enumerate(orders)]
+        take_in(warehouse, shop.table(spark, "raw_order_lines", lines), str(tmp_path / "work"))
+        return orders_in(warehouse)
+
+    def stop(*_):
+        raise OSError("power cut")
+
+    assert offer("a", None, "a") == "aa"
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(WarehouseDraft, "publish", stop)
+        offer("a", "b", "a", "c")
+    assert orders_in(warehouse) == "aa"
+    assert offer("a", "b", "a", "c") == offer("a", "b", "a", "c") == "aabc"
+
+
+def test_the_query_lists_every_output_with_its_size(spark, tmp_path):
+    lines = [
+        shop.raw_line(n, customer_id=f"C-{n}", order_date=f"5/{n}/2021", sales=str(n))
+        for n in (1, 2, 3)
+    ]
+    folder = shop.write_tables(tmp_path, {"raw_order_lines": [*lines, shop.raw_line(4, city="")]})
+    sizes = {
+        "category_analysis": 2,
+        "daily_forecast": 30,
+        "daily_history": 3,
+        "data_overview": 3,
+        "filter_options": 8,
+        "forest_forecast": 15,
+        "forest_importances": 4,
+        "home": 7,
+        "linear_coefficients": 4,
+        "linear_forecast": 15,
+        "location_analysis": 2,
+        "product_analysis": 3,
+        "sales_trends": 5,
+        "segments": 3,
+    }
+    assert rows(refresh_all_outputs(spark, folder)) == [(*size, 2) for size in sizes.items()]

@@ -21,6 +21,10 @@ class KeyViolation(VerificationError):
     """A change would break a primary or foreign key of the warehouse."""
 
 
+class ModelFailure(TillstarError):
+    """A model broke off for another reason than too little data; the others were delivered."""
+
+
 class ConcurrentWrite(TillstarError):
     """Another writer published first; the work has to be redone on top of its version."""
 

@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.errors import InputError, NotEnoughData
+from tillstar.errors import InputError, ModelFailure, NotEnoughData
 from tillstar.frames import small_table, stack
 from tillstar.functions.numbers import total
 from tillstar.operators import customers, daily_trend, monthly_forecast
-from tillstar.operators.aggregates import sales_and_lines
 from tillstar.operators.clustering import ClusterModel, Scaler
-from tillstar.operators.joins import mining_view
+from tillstar.operators.joins import mining_sums
 from tillstar.operators.segmentation import segment
 from tillstar.schemas import LONG, MONEY_TOTAL, TEXT, schema
 from tillstar.session import run_together
@@ -40,20 +39,31 @@ def run_monthly_mining(spark: SparkSession, warehouse: Star | str, output: str)
     """Publish segments, both monthly forecasts and both models' explanations.
 
     A model that cannot be fitted is listed with its reason in the note ``failed_models``, and the
-    others are still delivered. A warehouse without any usable fact is an error.
+    others are still delivered. With too little data it has no tables. After any other failure its
+    last good tables stay, and :class:`ModelFailure` is raised once the others are published. A
+    warehouse without any usable fact is an error.
     """
     draft = TableStore(spark, output).begin()
     write_monthly_mining(draft, open_star(spark, warehouse))
-    return draft.publish()
+    return publish_models(draft)
+
+
+def publish_models(draft: Draft) -> Snapshot:
+    """Publish what :func:`write_monthly_mining` wrote, then fail if a model broke off."""
+    outputs = draft.publish()
+    if broken := outputs.notes["broken_models"]:
+        reasons = "; ".join(f"{name}: {outputs.notes['failed_models'][name]}" for name in broken)
+        raise ModelFailure(f"The other outputs were published, but not those of {reasons}")
+    return outputs
 
 
 def write_monthly_mining(draft: Draft, star: Star) -> None:
     """Write the tables of :func:`run_monthly_mining`. The facts are read once for all models."""
     spark = draft.store.spark
     per_customer, per_month = ["customer_id", "segment"], ["year", "month"]
-    grouped = mining_view(star).groupingSets([per_customer, per_month], *per_customer, *per_month)
+    grouped = mining_sums(star).groupingSets([per_customer, per_month], *per_customer, *per_month)
     with scratch_scope():
-        sums = materialize(sales_and_lines(grouped))
+        sums = materialize(grouped.agg(total().alias("sales"), F.sum("lines").alias("lines")))
         if sums.isEmpty():
             raise NotEnoughData("The warehouse has no fact with both a customer and a time row")
         features = monthly_forecast.feature_table(monthly_forecast.monthly_sales(sums))
@@ -72,18 +82,22 @@ def write_monthly_mining(draft: Draft, star: Star) -> None:
             explanation = monthly_forecast.coefficient_table(spark, forecast.model)
             return {"linear_forecast": forecast.table, "linear_coefficients": explanation}
 
-        draft.drop(*MONTHLY_OUTPUTS)
-        draft.notes["failed_models"] = {}
+        draft.notes.update(failed_models={}, broken_models=[])
         run_together(spark, *[partial(_deliver, draft, fit) for fit in (segments, forest, linear)])
 
 
 def _deliver(draft: Draft, fit: Callable[[], dict[str, DataFrame]]) -> None:
+    model = fit.__name__
     try:
         tables = fit()
+    except NotEnoughData as error:
+        log.warning("The %s model was not fitted: %s", model, error)
+        draft.notes["failed_models"][model] = str(error)
+        draft.drop(*[name for name in MONTHLY_OUTPUTS if name.startswith(model)])
     except Exception as error:
-        unexpected = not isinstance(error, NotEnoughData)
-        log.warning("The %s model was not fitted: %s", fit.__name__, error, exc_info=unexpected)
-        draft.notes["failed_models"][fit.__name__] = str(error)
+        log.exception("The %s model broke off", model)
+        draft.notes["failed_models"][model] = str(error)
+        draft.notes["broken_models"].append(model)
     else:
         draft.replace_all(tables)
 

@@ -1,4 +1,4 @@
-"""The scheduled run: clean an export, load it, and republish everything that depends on it."""
+"""The scheduled run: clean and load what is new, and republish everything that depends on it."""
 
 import logging
 from dataclasses import dataclass
@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import NotEnoughData
-from tillstar.functions.columns import column
 from tillstar.operators.joins import wide_view
 from tillstar.operators.selections import Selection, filter_options
-from tillstar.plans.cleaning import clean_export, open_export, quarantine_export
-from tillstar.plans.loading import load_cleaned_csv
-from tillstar.plans.mining import MONTHLY_OUTPUTS, write_daily_trend, write_monthly_mining
+from tillstar.plans.intake import fingerprint, take_in
+from tillstar.plans.mining import (
+    MONTHLY_OUTPUTS,
+    publish_models,
+    write_daily_trend,
+    write_monthly_mining,
+)
 from tillstar.plans.publishing import PAGES, report_page, table_sizes
 from tillstar.session import run_together
 from tillstar.sources.scratch import scratch_scope
@@ -39,8 +42,9 @@ class Site:
     def outputs(self) -> TableStore:
         return TableStore(self.spark, f"{self.location}/outputs")
 
-    def intake(self, batch_id: int) -> str:
-        return f"{self.location}/intake/{batch_id}"
+    @property
+    def intake(self) -> str:
+        return f"{self.location}/intake"
 
 
 def refresh_all(
@@ -49,36 +53,13 @@ def refresh_all(
     """Bring the warehouse and all outputs up to date with an export, and return the outputs.
 
     Each of the two stages ends in one publication and is skipped if that has happened, so the run
-    can be repeated or restarted at any point. All outputs describe the same warehouse version.
+    can be repeated or restarted at any point, and the export may gain files or rows in between.
+    All outputs describe the same warehouse version, unless a model breaks off and fails the run.
     """
-    take_in(site, open_export(site.spark, export))
+    take_in(site.warehouse, export, site.intake)
     return republish(site, points, selection)
 
 
-def take_in(site: Site, raw: DataFrame) -> None:
-    """Clean and load an export, unless one with the same content has been loaded before."""
-    batch_id, stored = fingerprint(raw), site.warehouse.snapshot()
-    is_loaded = (F.col("batch_id") == batch_id) & (F.col("status") == "loaded")
-    if "load_log" in stored.tables and not stored.read("load_log").where(is_loaded).isEmpty():
-        log.info("Export %s is loaded already", batch_id)
-        return
-    intake = site.intake(batch_id)
-    run_together(
-        site.spark,
-        partial(clean_export, site.spark, raw, f"{intake}/cleaned"),
-        partial(quarantine_export, site.spark, raw, f"{intake}/quarantine"),
-    )
-    load_cleaned_csv(site.warehouse, f"{intake}/cleaned", batch_id)
-
-
-def fingerprint(raw: DataFrame) -> int:
-    """A non-negative number that identifies an export by its rows, whatever its name or layout."""
-    # Hashing passes over nulls, so their places are hashed too.
-    values = [column(name) for name in raw.columns]
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
-    return int(raw.agg(F.sum(row_hash.cast("decimal(20,0)"))).first()[0] or 0) % 2**63
-
-
 def republish(site: Site, points: DataFrame, selection: Selection = Selection()) -> Snapshot:
     """Publish all pages, segments and forecasts from the latest warehouse, unless they are."""
     warehouse, draft = site.warehouse.snapshot(), site.outputs.begin()
@@ -87,7 +68,7 @@ def republish(site: Site, points: DataFrame, selection: Selection = Selection())
         "selection": repr(selection),
         "state_points": fingerprint(points),
     }
-    if inputs.items() <= draft.notes.items() and not draft.notes["failed_models"]:
+    if inputs.items() <= draft.notes.items() and not draft.notes.get("broken_models"):
         log.info("Outputs are current with warehouse version %s", warehouse.version)
         return draft.base
     star = star_of(warehouse)
@@ -100,7 +81,7 @@ def republish(site: Site, points: DataFrame, selection: Selection = Selection())
             partial(write_daily_trend, draft, star),
         )
     draft.notes.update(inputs)
-    return draft.publish()
+    return publish_models(draft)
 
 
 def output_summary(outputs: Snapshot) -> DataFrame:
@@ -122,4 +103,4 @@ def _write_models(draft: Draft, star: Star) -> None:
     except NotEnoughData as error:
         log.warning("No model was fitted: %s", error)
         draft.drop(*MONTHLY_OUTPUTS)
-        draft.notes["failed_models"] = {"all": str(error)}
+        draft.notes.update(failed_models={"all": str(error)}, broken_models=[])
