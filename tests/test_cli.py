@@ -22,7 +22,9 @@ def test_from_an_export_to_a_report(spark, run, tmp_path):
     export, cleaned, warehouse = (tmp_path / name for name in ("in.csv", "cleaned", "warehouse"))
     export.write_text("\n".join([shop.HEADER, *map(shop.csv_line, lines)]))
 
-    assert "missing_rank" in run("profile", export)
+    profile = run("profile", export)
+    assert all(x in profile for x in ("position", "median", "missing_columns", "missing_rank"))
+    assert "missing_rank" not in run("profile", export, "--part", "first-rows")
     run("clean", export, cleaned, "--quarantine", tmp_path / "quarantine")
     assert "missing_value" in run("show", tmp_path / "quarantine", "rejected_lines")
     assert "loaded" in run("load", cleaned, warehouse, "--batch-id", 1)
@@ -35,6 +37,7 @@ def test_from_an_export_to_a_report(spark, run, tmp_path):
     assert "no version 9" in run("show", warehouse, "fact_sales", "--version", 9, status=1)
     run("sql", warehouse, "SELECT max(sales_id) AS n FROM fact_sales", "--save", tmp_path / "out")
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(2,)]
+    assert "Cannot run" in run("sql", warehouse, "SELECT int(order_id) FROM fact_sales", status=1)
     assert "2021-01-05" in run("compact-time", warehouse)
     assert "3 distinct points" in run("mine", "daily", warehouse, tmp_path / "mined", status=1)
 

@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.errors import InputError, TillstarError
 from tillstar.operators import profiling
 from tillstar.operators.selections import ALL, DEFAULT_END_DATE, Selection
-from tillstar.operators.statements import run_select
+from tillstar.operators.statements import run_select, statement_errors
 from tillstar.plans import cleaning, loading, maintenance, mining, publishing
 from tillstar.plans.database import write_star
 from tillstar.plans.refresh import Site, output_summary, refresh_all
@@ -36,6 +37,13 @@ _STAR = "a published warehouse, a folder of <table>.parquet, or a jdbc: address"
 _EXPORT = "CSV with a header, or a path that ends in .parquet"
 _OUTPUT = "the location to publish to"
 
+_PROFILE_PARTS = {
+    "first-rows": lambda raw: profiling.preview(raw, ["row_id"]),
+    "numbers": profiling.describe_export,
+    "incomplete-rows": profiling.rows_with_missing,
+    "columns": profiling.profile,
+}
+
 # Each streaming job, made from its store and a function that opens the stored star.
 _STREAM_JOBS = {
     "exports": lambda store, star: ExportCleaner(store),
@@ -51,16 +59,17 @@ _STREAM_JOBS = {
 
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show a raw export's columns and missing values."""
-    return profiling.profile(cleaning.open_export(spark, args.export))
+    """Show a raw export's first rows, numbers, incomplete rows, and columns with their gaps."""
+    raw = cleaning.open_export(spark, args.export)
+    *shown, last = [args.part] if args.part else _PROFILE_PARTS
+    for name in shown:
+        _PROFILE_PARTS[name](raw).show(args.rows, truncate=40)
+    return _PROFILE_PARTS[last](raw)
 
 
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean a raw export into a CSV folder."""
-    raw = cleaning.open_export(spark, args.export)
-    if args.quarantine:
-        cleaning.quarantine_export(spark, raw, args.quarantine)
-    return cleaning.clean_export(spark, raw, args.output).lines
+    return cleaning.clean_export(spark, args.export, args.output, args.quarantine).lines
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,11 +99,12 @@ def compact_time(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report page for a selection."""
+    selection, points = _selection(args), _points(spark, args)
     if args.from_view:
-        lines = _selection(args).apply(TableStore(spark, args.warehouse).read("wide_view"))
-    else:
-        lines = _selection(args).lines_of(_star(spark, args))
-    return publishing.report_page(args.page, lines, _points(spark, args), args.match)
+        lines = selection.apply(TableStore(spark, args.warehouse).read("wide_view"))
+        return publishing.report_page(args.page, lines, points, args.match)
+    star = selection.restrict(_star(spark, args))
+    return publishing.star_page(args.page, star, points, args.match)
 
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -173,7 +183,8 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    command(profile, export=_EXPORT)
+    sub = command(profile, export=_EXPORT)
+    sub.add_argument("--part", choices=_PROFILE_PARTS, help="only this table")
     sub = command(clean, export=_EXPORT, output="the CSV folder to replace")
     sub.add_argument("--quarantine", metavar="LOCATION", help="publish the dropped lines here")
     sub = command(load, _start_option, lines="the lines to load", warehouse="its location")
@@ -209,10 +220,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
         result = args.run(spark or build_session(), args)
-        if args.save:
-            result.write.parquet(args.save)
-        else:
-            result.show(args.rows, truncate=40)
+        with statement_errors(args.statement) if args.run is sql else nullcontext():
+            if args.save:
+                result.write.parquet(args.save)
+            else:
+                result.show(args.rows, truncate=40)
     except (TillstarError, AnalysisException) as error:
         print(f"tillstar: {error}", file=sys.stderr)
         return 1
