@@ -76,7 +76,7 @@ def phrases(seed: int, count: int) -> str:
     return " ".join(chance.choices(stock, k=count))
 
 
-@pytest.mark.parametrize("block_bytes, shards", [(1 << 20, 1), (3000, 7)])
+@pytest.mark.parametrize("block_bytes, shards", [(1 << 20, 1), (400, 3)])
 def test_scores_equal_those_of_a_plain_tree(spark, block_bytes, shards):
     texts = [phrases(n, 60) for n in range(80)] + [prose(1, 30_000), *ODD_TEXTS, *ODD_TEXTS]
     given = [*enumerate(texts), (3, texts[3]), (3, "same id"), (None, texts[0])]
@@ -91,6 +91,12 @@ def test_scores_equal_those_of_a_plain_tree(spark, block_bytes, shards):
     assert_same_rows(rows(tree.score(corpus)), [plain.row(*row) for row in given])
 
 
+def test_the_size_of_a_model_is_estimated_before_it_is_built(spark):
+    texts = [" ".join(map(str, range(start, start + 1000))) for start in range(0, 50_000, 500)]
+    corpus = tokenize(documents(spark, enumerate(texts)), block_bytes=50_000)
+    assert corpus.word_pairs() == pytest.approx(50_500, rel=0.3)
+
+
 def test_next_word_distributions_sum_to_one():
     plain = PlainTree([phrases(n, 60) for n in range(30)], TreeSettings())
     for state in plain.states:

@@ -32,6 +32,16 @@ def is_finite(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < float("inf")).eqNullSafe(True)
 
 
+def one_of(key: str, count: int) -> Column:
+    """Deal rows evenly to ``count`` groups."""
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
+def each_of(count: int) -> Column:
+    """Copy rows to all the groups of :func:`one_of`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def map_chunks(
     df: DataFrame,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],

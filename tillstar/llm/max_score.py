@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import InputError
 from tillstar.functions.columns import ColumnOrName, column
 from tillstar.llm.arrays import owners_of, ranges
-from tillstar.llm.batches import is_finite, type_of
+from tillstar.llm.batches import each_of, is_finite, one_of, type_of
 from tillstar.operators.ordering import leaders
 from tillstar.sources.scratch import materialize
 
@@ -56,10 +56,8 @@ def top_k_search(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("id"), k)
 
-    left = asked.select("id", "weights", _one_of("id", blocks, "block"), _all_of(shards, "shard"))
-    right = stored.select(
-        "id", "weights", _all_of(blocks, "block"), _one_of("row", shards, "shard")
-    )
+    left = asked.withColumn("block", one_of("id", blocks)).withColumn("shard", each_of(shards))
+    right = stored.withColumn("shard", one_of("row", shards)).withColumn("block", each_of(blocks))
     found = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(
         search, f"query_id {type_of(asked, 'id')}, id {type_of(stored, 'id')}, score long"
     )
@@ -72,14 +70,6 @@ def _usable(df: DataFrame, id_column: str, weights: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.forall("weights", lambda x: x.isNotNull()))
 
 
-def _one_of(key: str, count: int, name: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias(name)
-
-
-def _all_of(count: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
-
-
 def _matrix(table: pa.Table) -> np.ndarray:
     sizes = pc.list_value_length(table["weights"]).to_numpy()
     matrix = np.zeros((len(table), sizes.max(initial=1)), np.int64)

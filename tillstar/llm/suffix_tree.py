@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import InputError
 from tillstar.llm.arrays import even_slices, hash_words
+from tillstar.llm.batches import each_of, one_of
 from tillstar.llm.contexts import ROOT, Contexts, frequent_contexts
 from tillstar.llm.token_blocks import (
     END,
@@ -35,6 +36,10 @@ from tillstar.llm.token_blocks import (
 )
 from tillstar.sources.scratch import materialize
 
+SHARD_PAIRS = 1 << 20
+
+# One task answers about as many questions as this many blocks ask in all.
+_BLOCKS_PER_TASK = 8
 _RUN_TOKENS = 1 << 19
 _QUESTION_BYTES = 2 << 20
 
@@ -69,6 +74,7 @@ class SuffixTree:
 
         ``score`` is the log10 probability of the whole text with its end token, ``base_score`` that
         under the root alone. ``n_known`` of the ``n_tokens`` were among the ``train_tokens``.
+        An empty corpus gives an empty result.
         """
         contexts, id_column = self.contexts, corpus.id_column
         id_type = corpus.blocks.schema["ids"].dataType.elementType.simpleString()
@@ -80,10 +86,7 @@ class SuffixTree:
             names = ["id", "n_tokens", "n_known", "base_score", "score"]
             return pa.table([block["ids"][0].values, docs.sizes, *figures], names)
 
-        questions = _to_shards(corpus.blocks, contexts, training_only=False).groupBy("shard")
-        answers = questions.cogroup(self.counts.groupBy("shard")).applyInArrow(
-            _answer, "block long, shard long, times binary"
-        )
+        answers = self._answers(corpus.blocks)
         blocks = corpus.blocks.select(F.col("block").alias("number"), "ids", "packed")
         scored = blocks.groupBy("number").cogroup(answers.groupBy("block")).applyInArrow(
             scores, f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
@@ -93,19 +96,29 @@ class SuffixTree:
             F.col("id").alias(id_column), "n_tokens", "n_known", trained, "base_score", "score"
         )
 
+    def _answers(self, blocks: DataFrame) -> DataFrame:
+        """If the corpus is large for the model, each shard is copied to several lanes of blocks."""
+        lanes = blocks.count() // (self.contexts.shards * _BLOCKS_PER_TASK) + 1
+        questions = _to_shards(blocks, self.contexts, training_only=False)
+        questions = questions.withColumn("lane", one_of("block", lanes)).groupBy("shard", "lane")
+        shards = self.counts.withColumn("lane", each_of(lanes)).groupBy("shard", "lane")
+        schema = "block long, shard long, lane int, times binary"
+        return questions.cogroup(shards).applyInArrow(_answer, schema)
+
 
 def fit_suffix_tree(
     corpus: Corpus, settings: TreeSettings = TreeSettings(), shards: int | None = None
 ) -> SuffixTree:
     """Learn from every token of the corpus's training documents; repeated rows count each time.
 
-    The model does not depend on partitions, blocks or ``shards``, which default to the number of
-    shuffle partitions. A task holds one shard, so allow one for every few million distinct word
-    pairs. Without training documents there is only the unknown word, and every score is 0.
+    The model does not depend on partitions, blocks or ``shards``. By default there is a shard for
+    every :data:`SHARD_PAIRS` different word pairs, and at least one for each shuffle partition.
+    Without training documents there is only the unknown word, and every score is 0.
     """
     if settings.min_probability <= 0 or settings.strength <= 0 or not 0 <= settings.discount < 1:
         raise InputError(f"{settings} does not describe a bounded, smoothed tree")
-    shards = shards or int(corpus.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(corpus.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or max(corpus.word_pairs() // SHARD_PAIRS + 1, partitions)
     blocks = corpus.blocks.where("training_tokens > 0")
     contexts = _candidates(blocks, settings, shards)
     sent = _to_shards(blocks, contexts, training_only=True).drop("block")

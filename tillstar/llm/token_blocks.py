@@ -27,15 +27,22 @@ BLOCK_BYTES = 9 << 20
 END, END_WORD = 0, ""
 
 _MERGE_ENTRIES = 1 << 20
+_SKETCH_SIZE = 128
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Written blocks, with the columns ``block``, ``ids``, ``training_tokens`` and ``packed``."""
+    """Written blocks: ``block``, ``ids``, ``training_tokens``, ``sketch`` and ``packed``."""
 
     blocks: DataFrame
     id_column: str
 
+    def word_pairs(self) -> int:
+        """About how many different pairs of neighbouring words the training documents have."""
+        hashes = self.blocks.select(F.explode("sketch").alias("hash")).distinct()
+        lowest = hashes.orderBy("hash").take(_SKETCH_SIZE)
+        return int(_SKETCH_SIZE / lowest[-1].hash) if len(lowest) == _SKETCH_SIZE else len(lowest)
+
 
 def tokenize(
     docs: DataFrame,
@@ -47,11 +54,13 @@ def tokenize(
     """Split whole texts at ASCII white space, with A-Z in lower case, and end each with one token.
 
     A model learns only from the rows where ``training`` is true. Null and blank texts consist of
-    the end token. Ids are only carried along, so they may be null or repeated.
+    the end token. Ids are only carried along, so they may be null or repeated; other columns are
+    ignored.
     """
     flag = F.lit(training).eqNullSafe(True)
     rows = docs.select(column(id_column), flag, text_of(text)).toDF("id", "training", "text")
-    schema = f"ids array<{type_of(rows, 'id')}>, training_tokens long, packed array<binary>"
+    schema = f"""ids array<{type_of(rows, "id")}>, training_tokens long,
+        sketch array<double>, packed array<binary>"""
     blocks = map_chunks(rows, _to_block, schema, block_bytes)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
     return Corpus(materialize(numbered), id_column)
@@ -149,10 +158,13 @@ def _to_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
     tokens = np.insert(np.argsort(order)[tokens] + 1, np.cumsum(sizes), END)
     words = pa.concat_arrays([pa.array([END_WORD], words.type), words.take(order)])
     training = chunk["training"].to_numpy(zero_copy_only=False)
+    hashes = arrays.hash_words(words)[tokens[np.repeat(training, sizes + 1)]]
+    pairs = arrays.sorted_distinct(arrays.mix(arrays.mix(0, hashes[:-1]), hashes[1:]))
     return pa.record_batch(
         {
             "ids": arrays.list_array(chunk["id"], [len(chunk)]),
-            "training_tokens": [int((sizes + 1)[training].sum())],
+            "training_tokens": [len(hashes)],
+            "sketch": pa.array([pairs[:_SKETCH_SIZE] / 2**64], pa.list_(pa.float64())),
             "packed": [_pack(words, tokens, sizes + 1, training)],
         }
     )
