@@ -9,6 +9,8 @@ and forecasts. The packages build on each other in this order:
 - ``plans``: batch jobs that read, compute, check and publish.
 - ``streaming``: jobs that keep tables current as lines arrive.
 - ``queries``: ready-made questions over a folder of tables.
+
+The optional package ``llm`` prepares training data for language models; nothing here imports it.
 """
 
 __version__ = "0.1.0"

@@ -1,4 +1,7 @@
-"""Single figures, charts and filters of the reports, over the whole history unless stated."""
+"""Single figures, charts and filters of the reports, over the whole history unless stated.
+
+As in the reports, an order line is a fact that has a product, a customer and a time row.
+"""
 
 from datetime import date
 
@@ -60,7 +63,7 @@ def order_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The sum of all sales."""
+    """The sales of all order lines."""
     return as_doubles(_summed(spark, folder).agg(total().alias("total_sales")))
 
 
