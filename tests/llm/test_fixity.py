@@ -74,10 +74,12 @@ def test_the_index_does_not_depend_on_how_a_file_is_split(spark, tmp_path, setti
     assert rows(index_records(spark, str(tmp_path)), "offset", "length", "digest") == expected
 
 
-def test_only_the_damaged_branch_is_descended(spark, tmp_path, as_on_a_cluster):
+def test_only_the_damaged_branch_is_descended(spark, tmp_path, store, as_on_a_cluster):
     records = [record(n) for n in range(200)]
     damaged = [*records[:150], records[150].replace(b"\xff", b"\xfe"), *records[151:]]
-    trusted = trees_of(spark, tmp_path / "one", {"a.warc": records, "old days/a.warc": records})
+    original = trees_of(spark, tmp_path / "one", {"a.warc": records, "old days/a.warc": records})
+    original.publish(store)
+    trusted = MerkleTrees.published(store)
     replica = trees_of(spark, tmp_path / "two", {"a.warc": damaged, "old days/a.warc": records})
     assert [level.count() for level in mismatches(trusted, replica)] == [1, 1, 1, 1]
     assert rows(audit(trusted, replica), "archive", "finding", "offset", "record_id") == [

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import InputError
 from tillstar.frames import stack
 from tillstar.sources.scratch import materialize
+from tillstar.sources.store import TableStore
 
 # The bytes that a node covers, from the lowest level up. The root covers the archive.
 RANGE_BYTES = (1 << 16, 1 << 21, 1 << 26)
@@ -32,6 +33,19 @@ class MerkleTrees:
     def roots(self) -> DataFrame:
         return self.levels[-1]
 
+    def publish(self, store: TableStore) -> None:
+        """Keep the trees, as the measure for later audits."""
+        draft = store.begin()
+        draft.replace_all({f"level_{height}": nodes for height, nodes in enumerate(self.levels)})
+        draft.notes["range_bytes"] = list(self.range_bytes)
+        draft.publish()
+
+    @classmethod
+    def published(cls, store: TableStore) -> "MerkleTrees":
+        saved = store.snapshot()
+        widths = tuple(saved.notes["range_bytes"])
+        return cls(tuple(saved.read(f"level_{n}") for n in range(len(widths) + 2)), widths)
+
 
 def build_trees(records: DataFrame, range_bytes: tuple[int, ...] = RANGE_BYTES) -> MerkleTrees:
     """Hash the rows of :func:`warc.index_records` upward; a record lies where it starts."""
