@@ -1,7 +1,9 @@
 """Byte-pair merges of many words at once, on one flat array of symbols."""
 
 import heapq
+from array import array
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -93,27 +95,33 @@ class MergeTable:
 
     def _merge_long(self, symbols: list[int]) -> list[int]:
         """The same merges for one word, in time n log n."""
-        size = len(symbols)
-        before, after, waiting = list(range(-1, size)), list(range(1, size + 1)), []
+        size, rules, waiting = len(symbols), self._rules, []
+        before, after = array("q", range(-1, size)), array("q", range(1, size + 1))
 
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < size:
-                code = symbols[left] << 32 | symbols[right]
-                if code in self.pairs:
-                    pair = self.pairs.get_loc(code)
-                    heapq.heappush(waiting, (int(self.rank[pair]), left, right, code, pair))
+        def rule_at(left: int) -> tuple[int, int] | None:
+            inside = left >= 0 and after[left] < size
+            return rules.get(symbols[left] << 32 | symbols[after[left]]) if inside else None
+
+        def offer(left: int) -> None:
+            if rule := rule_at(left):
+                heapq.heappush(waiting, rule[0] << 32 | left)
 
         for left in range(size):
-            offer(left, left + 1)
+            offer(left)
         while waiting:
-            _, left, right, code, pair = heapq.heappop(waiting)
-            if symbols[left] << 32 | symbols[right] == code:
-                symbols[left], symbols[right] = int(self.merged[pair]), -1
+            rank, left = divmod(heapq.heappop(waiting), 1 << 32)
+            if (rule := rule_at(left)) and rule[0] == rank:
+                right = after[left]
+                symbols[left], symbols[right] = rule[1], -1
                 after[left], before[after[right]] = after[right], left
-                offer(before[left], left)
-                offer(left, after[left])
+                offer(before[left])
+                offer(left)
         return symbols
 
+    @cached_property
+    def _rules(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pairs.tolist(), zip(self.rank.tolist(), self.merged.tolist())))
+
 
 def _codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left << 32 | right
