@@ -6,6 +6,7 @@ import pytest
 from tests.llm.samples import table, with_clashing_columns, write_folder
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows
 from tillstar.errors import VerificationError
+from tillstar.llm import embedding_dedup
 from tillstar.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
 from tillstar.llm.queries import near_duplicate_embeddings
 from tillstar.llm.queries_sql import NEAR_DUPLICATE_EMBEDDINGS
@@ -55,7 +56,7 @@ def test_a_search_widens_far_beyond_its_beam():
 
 
 def test_links_are_true_and_nearly_complete_across_clusters_and_tiles(spark, as_on_a_cluster):
-    vectors = np.vstack([planted(400, 3, 0.135), planted(1, 600, 0.08, 1), planted(1, 300, 0, 2)])
+    vectors = np.vstack([planted(400, 3, 0.135), planted(1, 600, 0.09, 1), planted(1, 300, 0, 2)])
     result = grouped(spark, vectors, GraphIndex(shard_rows=200))
     _, n_links, component, kept = map(np.array, zip(*rows(result.table)))
     links = links_of(vectors)
@@ -68,6 +69,21 @@ def test_links_are_true_and_nearly_complete_across_clusters_and_tiles(spark, as_
     assert (kept == (component == np.arange(len(vectors)))).all()
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_being_tiled(spark, monkeypatch):
+    searched = []
+
+    def counting_search(graphs, *arguments, search=embedding_dedup._search):
+        searched.append(graphs.count())
+        return search(graphs, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_search", counting_search)
+    vectors = np.vstack([planted(1, 6000, 0.04), planted(300, 1, 0, seed=1)])
+    result = grouped(spark, vectors, GraphIndex(shard_rows=200))
+    found = rows(result.table, "n_links", "component_id")
+    assert found == [(0, n) for n in range(6000, 6300)] + [(5999, 0)] * 6000
+    assert sum(searched) < 2 * len(vectors)
+
+
 def test_a_poor_index_fails_its_audit_or_is_rebuilt(spark):
     vectors = planted(600, 2, 0.125)
     poor = {"shard_rows": 100, "overlap": 1, "degree": 4, "beam": 1, "min_recall": 0.995}

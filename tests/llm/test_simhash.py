@@ -55,18 +55,20 @@ def test_bit_planes_find_exactly_the_pairs_in_the_radius(radius, key_mask):
     ]
 
 
-def test_tiles_are_bounded_and_each_pair_has_one_that_answers_for_it(spark):
+@pytest.mark.parametrize("settled", [0, 100])
+def test_tiles_are_bounded_and_each_open_pair_has_one_that_answers_for_it(spark, settled):
     members = spark.range(130).withColumn("group", F.least(F.col("id") % 13, F.lit(2)))
     tiles = {}
-    for row in with_tiles(members, ["group"], F.col("id"), side_rows=15).collect():
+    for row in with_tiles(members, ["group"], F.col("id"), 15, F.col("id") < settled).collect():
         tiles.setdefault((row.group, row.tile), []).append(row)
     met = [
         (a.id, b.id)
         for tile in tiles.values()
         for a, b in combinations(sorted(tile), 2)
-        if a.side != b.side or a.inner
+        if (a.side != b.side or a.inner) and b.id >= settled
     ]
-    together = [(a.id, b.id) for a, b in combinations(members.collect(), 2) if a.group == b.group]
+    pairs = combinations(members.collect(), 2)
+    together = [(a.id, b.id) for a, b in pairs if a.group == b.group and b.id >= settled]
     assert sorted(met) == together and max(map(len, tiles.values())) < 50
 
 

@@ -7,8 +7,9 @@
    it finds vectors in range, and each find is verified in double precision.
 5. Recall is audited against brute force, and the index is rebuilt wider if it falls short.
 
-Each pair belongs to one shard, which counts it and passes on only a forest. So many near copies
-cost time in proportion to their links, but their pairs are never written or shuffled.
+Each pair belongs to one shard, which counts it and passes on only a forest; pairs are never written
+or shuffled. In a group of near copies that outgrows a shard, the links within its core follow from
+the triangle inequality, and are counted without being searched for.
 """
 
 import math
@@ -27,8 +28,8 @@ from tillstar.functions.columns import column
 from tillstar.llm.arrays import list_array, sorted_distinct
 from tillstar.llm.batches import is_finite
 from tillstar.llm.linking import unite, with_tiles
-from tillstar.llm.vector_graph import Graph, matrix_of, products, robust_edges, unit
-from tillstar.llm.vector_shards import overlapping_clusters
+from tillstar.llm.vector_graph import Graph, cosines, matrix_of, products, robust_edges, unit
+from tillstar.llm.vector_shards import clique_cores, overlapping_clusters
 from tillstar.operators.components import lowest_connected
 from tillstar.sources.scratch import materialize
 
@@ -96,7 +97,7 @@ def near_duplicate_vectors(
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     for _ in range(index.attempts):
-        found = materialize(_search(_build(nodes, min_cosine, index), min_cosine, index.beam))
+        found = materialize(_find_links(nodes, min_cosine, index))
         links = found.groupBy("node").sum("nodes", "rows").toDF("node", "nodes", "rows")
         linked = materialize(nodes.join(links, "node"))
         recall = _audited_recall(linked, min_cosine, index.audit_rows)
@@ -106,7 +107,22 @@ def near_duplicate_vectors(
     raise VerificationError(f"The index found {recall:.1%} of the audited links")
 
 
-def _build(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
+def _find_links(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
+    """Rows that each count some ``nodes`` and ``rows`` a node links with, and name a ``root``."""
+    reach = math.sqrt(2 - 2 * min_cosine)
+    members = overlapping_clusters(nodes, index.shard_rows, index.overlap, reach)
+    cores = clique_cores(members, index.shard_rows, min_cosine)
+    weights = nodes.select("node", "copies")
+    graphs = _build(members.join(cores, "node", "left"), index).join(weights, "node")
+
+    in_cores = cores.join(weights, "node")
+    totals = in_cores.groupBy("core").agg(F.count("*"), F.sum("copies"), F.min("node"))
+    sure = join_per_key(in_cores, totals.toDF("core", "nodes", "rows", "root"), ["core"])
+    sure = sure.selectExpr("node", "nodes - 1 AS nodes", "rows - copies AS rows", "root")
+    return _search(graphs, min_cosine, index.beam).unionByName(sure)
+
+
+def _build(members: DataFrame, index: GraphIndex) -> DataFrame:
     """Each node in each of its shards, with its ``neighbours`` and all its ``clusters``."""
     degree, alpha = index.degree, index.alpha
 
@@ -119,10 +135,11 @@ def _build(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
         degrees = np.bincount(sources, minlength=len(shard))
         return shard.append_column("edges", list_array(edges, degrees))
 
-    reach = math.sqrt(2 - 2 * min_cosine)
-    members = overlapping_clusters(nodes, index.shard_rows, index.overlap, reach)
     members = members.withColumn("draw", F.xxhash64("vector"))
-    shards = with_tiles(members, ["cluster"], F.col("draw"), index.shard_rows // 2)
+    main_cores = members.dropna(subset="core").groupBy("cluster").agg(F.mode("core", True))
+    members = members.join(materialize(main_cores.toDF("cluster", "main_core")), "cluster", "left")
+    settled = F.col("core") == F.col("main_core")
+    shards = with_tiles(members, ["cluster"], F.col("draw"), index.shard_rows // 2, settled)
     edges = F.lit(None).cast("array<struct<distance float, node long>>")
     schema = shards.withColumn("edges", edges).schema
     graphs = materialize(shards.groupBy(*_SHARD).applyInArrow(with_edges, schema))
@@ -132,14 +149,12 @@ def _build(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
         F.slice(united["node"], 1, index.overlap * degree).alias("united"),
         F.collect_set("cluster").alias("clusters"),
     )
-    whole = graphs.join(per_node, "node").join(nodes.select("node", "copies"), "node")
+    whole = graphs.join(per_node, "node")
     neighbours = F.array_union("edges.node", "united")
     return whole.withColumn("neighbours", neighbours).drop("edges", "united")
 
 
 def _search(graphs: DataFrame, min_cosine: float, beam: int) -> DataFrame:
-    """Per node and shard: the ``nodes`` and ``rows`` it links with, and its tree's ``root``."""
-
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
         size, node, copies = len(shard), shard["node"].to_numpy(), shard["copies"].to_numpy()
@@ -173,14 +188,18 @@ def _verified_links(shard: pa.Table, min_cosine: float, beam: int) -> tuple[np.n
 
 
 def _own_pairs(shard: pa.Table) -> np.ndarray:
-    """A pair belongs to the lowest cluster that holds both nodes, and there to one tile."""
+    """A pair belongs to the lowest cluster that holds both nodes, and there to one tile.
+
+    A pair within one core belongs to no shard.
+    """
     side, clusters = shard["side"].to_numpy(), shard["clusters"].combine_chunks()
     own = (side[:, None] != side) | shard["inner"].to_numpy()
     cluster, member = clusters.flatten().to_numpy(), clusters.value_parent_indices().to_numpy()
     for lower in sorted_distinct(cluster[cluster < shard["cluster"][0].as_py()]):
         shared = member[cluster == lower]
         own[np.ix_(shared, shared)] = False
-    return own
+    core = shard["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    return own & ((core[:, None] != core) | (core < 0))
 
 
 def _audited_recall(linked: DataFrame, min_cosine: float, audit_rows: int) -> float:
@@ -203,10 +222,9 @@ def _audited_recall(linked: DataFrame, min_cosine: float, audit_rows: int) -> fl
 
 
 def _true_links(asked: pa.Table, rows: pa.RecordBatch, min_cosine: float) -> int:
-    left, right = matrix_of(asked["vector"]), matrix_of(rows["vector"])
-    cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    close = cosines(matrix_of(asked["vector"]), matrix_of(rows["vector"])) >= min_cosine
     others = asked["node"].to_numpy()[:, None] != rows["node"].to_numpy()
-    return int(np.count_nonzero(others & (cosines >= min_cosine)))
+    return int(np.count_nonzero(others & close))
 
 
 def _per_row(rows: DataFrame, linked: DataFrame, found: DataFrame, id_column: str) -> DataFrame:

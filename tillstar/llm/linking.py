@@ -9,23 +9,40 @@ from pyspark.sql import functions as F
 from tillstar.frames import join_per_key
 
 
-def with_tiles(rows: DataFrame, keys: Sequence[str], identity: Column, side_rows: int) -> DataFrame:
+def with_tiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Column,
+    side_rows: int,
+    settled: Column | bool = False,
+) -> DataFrame:
     """Spread each group over tiles of about ``2 * side_rows`` rows at most, so that all pairs meet.
 
     A larger group is dealt by ``identity`` to sides, and every two sides form a ``tile``. Two rows
     of one ``side`` meet in several tiles; ``inner`` marks the one that answers for such pairs.
+    Rows that are ``settled`` need not meet each other, so their sides face only the open ones.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / side_rows).alias("sides"))
-    sized = join_per_key(rows, sizes.where(F.col("sides") > 2), keys, "left").fillna({"sides": 1})
-    sides, side, facing = F.col("sides"), F.col("side"), F.col("facing")
-    steps = F.sequence(F.lit(1), F.greatest(sides - 1, F.lit(1)))
-    dealt = sized.withColumn("side", F.pmod(F.xxhash64(identity, sides), sides))
-    paired = dealt.withColumn("step", F.explode(steps))
-    return paired.withColumn("facing", (side + F.col("step")) % sides).select(
+    settled = F.lit(settled).eqNullSafe(True)
+    sizes = rows.groupBy(*keys).agg(
+        F.ceil(F.count_if(~settled) / side_rows).alias("open"),
+        F.ceil(F.count_if(settled) / side_rows).alias("closed"),
+    )
+    open_sides, side, facing = F.col("open"), F.col("side"), F.col("facing")
+    sides = open_sides + F.col("closed")
+    sized = join_per_key(rows, sizes.where(sides > 2), keys, "left")
+    sized = sized.fillna({"open": 1, "closed": 0}).where(open_sides > 0)
+
+    draw, step, is_closed = F.xxhash64(identity, sides), F.col("step"), settled & (sides > 1)
+    own = F.when(is_closed, open_sides + F.pmod(draw, "closed")).otherwise(F.pmod(draw, open_sides))
+    steps = F.when(is_closed, open_sides).otherwise(F.greatest(sides - 1, F.lit(1)))
+    dealt = sized.withColumn("side", own)
+    paired = dealt.withColumn("step", F.explode(F.sequence(F.lit(1), steps)))
+    faced = F.when(is_closed, step - 1).otherwise((side + step) % sides)
+    return paired.withColumn("facing", faced).select(
         *rows.columns,
         (F.least(side, facing) * sides + F.greatest(side, facing)).alias("tile"),
         side,
-        (F.col("step") == 1).alias("inner"),
+        (step == 1).alias("inner"),
     )
 
 

@@ -28,6 +28,10 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
 
 
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+
+
 def products(matrix: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The inner products of pairs of rows, a bounded number at a time."""
     found, step = np.empty(len(one), matrix.dtype), (1 << 17) // matrix.shape[1] + 1

@@ -5,12 +5,16 @@ bounded sample of the cluster, and then every member is assigned. A vector near
 clusters on both sides. Near copies stay together, however many they are.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.vector_graph import matrix_of, unit
+from tillstar.llm.vector_graph import cosines, matrix_of, unit
 from tillstar.sources.scratch import materialize
 
 MAX_CENTRES = 256
@@ -44,36 +48,60 @@ def overlapping_clusters(nodes: DataFrame, limit: int, overlap: int, reach: floa
         members = materialize(_split(members.join(crowded, "cluster"), limit, overlap, reach))
 
 
+def clique_cores(members: DataFrame, limit: int, min_cosine: float) -> DataFrame:
+    """Each ``node`` near the centre of a cluster that stayed too large, with that ``core``.
+
+    These lie within half the linking angle of one point, so any two of a core are sure to link.
+    """
+    half_angle = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def near_centre(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero(cosines(vectors, centres.astype(float)) >= half_angle)
+
+    crowded = materialize(members.groupBy("cluster").count().where(F.col("count") > limit))
+    near = _assigned(members.join(crowded, "cluster"), lambda size: 1, near_centre, reach=0)
+    return materialize(near.groupBy("node").agg(F.min("cluster").alias("core")))
+
+
 def _split(members: DataFrame, limit: int, overlap: int, reach: float) -> DataFrame:
+    def wanted(size: int) -> int:
+        return min(max(2 * size // limit, 4) * overlap, MAX_CENTRES)
+
+    assigned = _assigned(members, wanted, partial(_nearest, overlap=overlap, reach=reach), reach)
+    return assigned.select(
+        "node",
+        "vector",
+        F.xxhash64("cluster", "centre").alias("cluster"),
+        F.col("count").cast("double").alias("parent_size"),
+    )
+
+
+def _assigned(
+    members: DataFrame, wanted: Callable[[int], int], choose: Callable, reach: float
+) -> DataFrame:
+    """Fit the ``wanted`` centres of each cluster; give members each ``centre`` they choose."""
+
     def fit(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("draw")
-        wanted = min(max(2 * sample["count"][0].as_py() // limit, 4) * overlap, MAX_CENTRES)
-        centres = fit_centres(unit(matrix_of(sample["vector"])), wanted, reach)
-        cluster = sample.select(["cluster", "count"])[:1]
-        return cluster.append_column("centres", [[centres.tobytes()]])
+        points = unit(matrix_of(sample.sort_by("draw")["vector"]))
+        centres = fit_centres(points, wanted(sample["count"][0].as_py()), reach)
+        return sample.select(["cluster", "count"])[:1].append_column("centres", [[bytes(centres)]])
 
     def assign(lane: pa.Table, fitted: pa.Table) -> pa.Table:
         rows = centre = np.zeros(0, np.int64)
         if len(lane):
-            points = unit(matrix_of(lane["vector"]))
+            vectors = matrix_of(lane["vector"])
             centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32)
-            rows, centre = _nearest(points, centres.reshape(-1, points.shape[1]), overlap, reach)
+            rows, centre = choose(vectors, centres.reshape(-1, vectors.shape[1]))
         return lane.take(rows).append_column("centre", pa.array(centre))
 
     lanes = F.ceil(F.col("count") / _LANE_ROWS)
-    rows = members.drop("parent_size").withColumn("draw", F.xxhash64("cluster", "vector"))
+    rows = members.withColumn("draw", F.xxhash64("cluster", "vector"))
     sample = rows.where(F.pmod("draw", "count") < SAMPLE_ROWS).groupBy("cluster")
     fitted = materialize(sample.applyInArrow(fit, "cluster long, count long, centres binary"))
     fitted = fitted.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     rows = rows.withColumn("lane", F.pmod("draw", lanes))
     both = rows.groupBy("cluster", "lane").cogroup(fitted.groupBy("cluster", "lane"))
-    assigned = both.applyInArrow(assign, rows.withColumn("centre", F.col("lane")).schema)
-    return assigned.select(
-        "node",
-        "vector",
-        F.xxhash64("cluster", "centre").alias("cluster"),
-        F.col("count").cast("double").alias("parent_size"),
-    )
+    return both.applyInArrow(assign, rows.withColumn("centre", F.col("lane")).schema)
 
 
 def fit_centres(points: np.ndarray, count: int, reach: float) -> np.ndarray:
@@ -88,9 +116,9 @@ def fit_centres(points: np.ndarray, count: int, reach: float) -> np.ndarray:
 
 
 def _nearest(
-    points: np.ndarray, centres: np.ndarray, overlap: int, reach: float
+    vectors: np.ndarray, centres: np.ndarray, overlap: int, reach: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    distances = _distances(points, centres)
+    distances = _distances(unit(vectors), centres)
     best = np.argsort(distances, axis=1, kind="stable")[:, :overlap]
     away = np.take_along_axis(distances, best, axis=1)
     rows, place = np.nonzero(away <= away[:, :1] + reach)
