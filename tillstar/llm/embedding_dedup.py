@@ -203,28 +203,33 @@ def _own_pairs(shard: pa.Table) -> np.ndarray:
 
 
 def _audited_recall(linked: DataFrame, min_cosine: float, audit_rows: int) -> float:
-    """Compare a sample of nodes with all nodes. Found links are true ones, so counts suffice."""
+    """Compare a sample of nodes with all nodes. Found links are true ones, so counts suffice.
+
+    Of the share of all links and the mean share per node, the lower counts: one large group must
+    not hide the loss of many small ones.
+    """
     sample = linked.orderBy(F.xxhash64("vector", "space")).limit(audit_rows)
     sample = sample.select("space", "node", "vector", "nodes").toArrow()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, spaces = 0, set(sample["space"].to_pylist())
+        spaces = set(sample["space"].to_pylist())
         for batch in batches:
             for space in spaces.intersection(batch["space"].unique().to_pylist()):
                 asked, rows = (x.filter(pc.equal(x["space"], space)) for x in (sample, batch))
                 for start in range(0, len(rows), _AUDITED_AT_ONCE):
-                    total += _true_links(asked, rows.slice(start, _AUDITED_AT_ONCE), min_cosine)
-        yield pa.record_batch({"links": [total]})
+                    yield from _true_links(asked, rows.slice(start, _AUDITED_AT_ONCE), min_cosine)
 
-    counts = linked.select("space", "node", "vector").mapInArrow(count, "links long")
-    true_links = counts.agg(F.sum("links")).first()[0]
-    return min(pc.sum(sample["nodes"]).as_py() / true_links, 1.0) if true_links else 1.0
+    schema = "node long, nodes long, links long"
+    counts = linked.select("space", "node", "vector").mapInArrow(count, schema)
+    _, found, true = map(np.asarray, counts.groupBy("node", "nodes").sum("links").toArrow().columns)
+    return float(min(found.sum() / true.sum(), np.mean(found / true), 1)) if len(true) else 1.0
 
 
-def _true_links(asked: pa.Table, rows: pa.RecordBatch, min_cosine: float) -> int:
+def _true_links(asked: pa.Table, rows: pa.RecordBatch, min_cosine: float) -> list[pa.RecordBatch]:
     close = cosines(matrix_of(asked["vector"]), matrix_of(rows["vector"])) >= min_cosine
-    others = asked["node"].to_numpy()[:, None] != rows["node"].to_numpy()
-    return int(np.count_nonzero(others & close))
+    links = (close & (asked["node"].to_numpy()[:, None] != rows["node"].to_numpy())).sum(axis=1)
+    counted = asked.select(["node", "nodes"]).append_column("links", pa.array(links))
+    return counted.filter(links > 0).to_batches()
 
 
 def _per_row(rows: DataFrame, linked: DataFrame, found: DataFrame, id_column: str) -> DataFrame:

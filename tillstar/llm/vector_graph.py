@@ -1,7 +1,8 @@
 """A flat proximity graph over the unit vectors of one shard: building it and searching it.
 
-After Subramanya et al., "DiskANN" (2019). Distances are one minus the cosine, which is half the
-squared Euclidean distance.
+After Subramanya et al., "DiskANN" (2019). As in Fu et al.'s NSG (2019), pruning starts from a
+nearest-neighbour graph, which for one shard is a matrix product. Distances are one minus the
+cosine, which is half the squared Euclidean distance.
 """
 
 from collections.abc import Iterator
