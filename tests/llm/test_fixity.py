@@ -42,7 +42,7 @@ def trees_of(spark, folder, files: dict[str, list[bytes]]) -> MerkleTrees:
     for name, records in files.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(b"".join(records))
-    return build_trees(index_records(spark, str(folder)), RANGES)
+    return build_trees(index_records(spark, str(folder), salvage=True), RANGES)
 
 
 @pytest.mark.parametrize("compress", [False, True])
@@ -113,6 +113,14 @@ def test_each_kind_of_damage_is_named(spark, tmp_path):
     assert_same_rows(rows(audit(trusted, replica), "archive", "finding", "record_id"), expected)
 
 
+def test_a_broken_gzip_file_is_audited_up_to_its_damage(spark, tmp_path):
+    members = [gzip.compress(record(n)) for n in range(6)]
+    trusted = trees_of(spark, tmp_path / "one", {"a.warc.gz": members})
+    replica = trees_of(spark, tmp_path / "two", {"a.warc.gz": [*members[:4], members[4][:-40]]})
+    found = rows(audit(trusted, replica), "finding", "record_id")
+    assert found == [("altered", "<3>"), ("missing", "<4>"), ("missing", "<5>")]
+
+
 def test_empty_tables_give_an_empty_audit(spark, tmp_path):
     location = str(tmp_path / "a")
     write_archives(resource_records(table(spark, [], PAGES), datetime(2025, 3, 1)), location)

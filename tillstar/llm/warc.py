@@ -60,7 +60,7 @@ def write_archives(records: DataFrame, location: str, compress: bool = False) ->
 
     The folder must be new. An empty table gives one empty file.
     """
-    writer = records.select(F.col("record").cast("string")).write
+    writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", 0)
     writer.text(location, compression="gzip" if compress else "none", lineSep=_BLANK_LINE)
     folder = SharedPath(records.sparkSession, location)
     for name in folder.names():
@@ -70,15 +70,16 @@ def write_archives(records: DataFrame, location: str, compress: bool = False) ->
                 raise OSError(f"Cannot rename {folder / name} to {archive}")
 
 
-def index_records(spark: SparkSession, location: str) -> DataFrame:
+def index_records(spark: SparkSession, location: str, salvage: bool = False) -> DataFrame:
     """A row for each record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     It has the ``archive``'s relative path, the ``offset`` and ``length`` in uncompressed bytes, a
     SHA-256 ``digest``, the ``record_id`` and the ``target_uri``. Bytes that are no record get a row
     without an id, or count to a record beside them; only a leading byte order mark is passed over.
-    A record may quote others. A gzip file that cannot be read raises an error that names it.
+    A record may quote others. A gzip file that cannot be read raises an error that names it, or
+    with ``salvage`` ends within the last record before the damage, which an audit then finds.
     """
-    fragments = materialize(_with_offsets(materialize(_fragments(spark, location))))
+    fragments = materialize(_with_offsets(materialize(_fragments(spark, location, salvage))))
     placed = fragments.withColumn("stretch", F.floor(F.col("offset") / _JOIN_BYTES))
     inside = placed.join(_quoting_records(fragments), ["archive", "stretch"]).where(
         (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))
@@ -94,9 +95,9 @@ def index_records(spark: SparkSession, location: str) -> DataFrame:
     return whole.unionByName(joined.withColumnRenamed("start", "offset"))
 
 
-def _fragments(spark: SparkSession, location: str) -> DataFrame:
+def _fragments(spark: SparkSession, location: str, salvage: bool) -> DataFrame:
     """What lies between cuts, with its ``length`` up to the next, and its ``declared`` one."""
-    lines = spark.read.text(
+    lines = spark.read.option("ignoreCorruptFiles", salvage).text(
         location, lineSep=_CUT, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     data = F.col("value").cast("binary")
