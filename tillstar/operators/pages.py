@@ -1,4 +1,4 @@
-"""The report pages. Each takes the selected lines of the wide view and scans them once.
+"""The report pages. Each takes the selected lines of the wide view.
 
 All but the home page only sum sales, so they also take the summed view of their :data:`ATTRIBUTES`.
 
