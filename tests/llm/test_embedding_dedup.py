@@ -72,9 +72,9 @@ def test_links_are_true_and_nearly_complete_across_clusters_and_tiles(spark, as_
 def test_a_huge_group_of_near_copies_is_counted_without_being_tiled(spark, monkeypatch):
     searched = []
 
-    def counting_search(graphs, *arguments, search=embedding_dedup._search):
-        searched.append(graphs.count())
-        return search(graphs, *arguments)
+    def counting_search(shards, *arguments, search=embedding_dedup._search):
+        searched.append(shards.count())
+        return search(shards, *arguments)
 
     monkeypatch.setattr(embedding_dedup, "_search", counting_search)
     vectors = np.vstack([planted(1, 6000, 0.04), planted(300, 1, 0, seed=1)])

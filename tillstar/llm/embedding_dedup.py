@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import InputError, VerificationError
@@ -34,6 +34,7 @@ from tillstar.operators.components import lowest_connected
 from tillstar.sources.scratch import materialize
 
 _SHARD = ["cluster", "tile"]
+_GRAPHS = "cluster long, tile long, node long, distances array<float>, targets array<long>"
 _AUDITED_AT_ONCE = 2048
 
 
@@ -90,17 +91,19 @@ def near_duplicate_vectors(
         F.when(usable, F.xxhash64(group, F.size(values))).alias("space"),
         F.when(usable, values).alias("vector"),
     )
-    linkable = rows.where("space IS NOT NULL")
-    nodes = linkable.groupBy("space", "vector").agg(
-        F.count("*").alias("copies"), F.min("id").alias("first_id")
+    # Equal vectors are known by 128 bits of hash, so that joins need not carry them.
+    key = F.struct(F.xxhash64("space", "vector"), F.xxhash64("vector", "space"))
+    rows = rows.withColumn("key", F.when(F.col("space").isNotNull(), key))
+    nodes = rows.where("space IS NOT NULL").groupBy("key", "space").agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("id")
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     for _ in range(index.attempts):
         found = materialize(_find_links(nodes, min_cosine, index))
         links = found.groupBy("node").sum("nodes", "rows").toDF("node", "nodes", "rows")
-        linked = materialize(nodes.join(links, "node"))
-        recall = _audited_recall(linked, min_cosine, index.audit_rows)
+        linked = materialize(nodes.drop("vector").join(links, "node"))
+        recall = _audited_recall(nodes, linked, min_cosine, index.audit_rows)
         if recall >= index.min_recall:
             return VectorGroups(_per_row(rows, linked, found, id_column), recall)
         index = replace(index, **{x: 2 * getattr(index, x) for x in ("overlap", "degree", "beam")})
@@ -113,50 +116,59 @@ def _find_links(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataF
     members = overlapping_clusters(nodes, index.shard_rows, index.overlap, reach)
     cores = clique_cores(members, index.shard_rows, min_cosine)
     weights = nodes.select("node", "copies")
-    graphs = _build(members.join(cores, "node", "left"), index).join(weights, "node")
+    shards = _shards(members.join(cores, "node", "left"), index.shard_rows)
+    adjacency = _adjacency(shards, index).join(weights, "node")
 
     in_cores = cores.join(weights, "node")
     totals = in_cores.groupBy("core").agg(F.count("*"), F.sum("copies"), F.min("node"))
     sure = join_per_key(in_cores, totals.toDF("core", "nodes", "rows", "root"), ["core"])
     sure = sure.selectExpr("node", "nodes - 1 AS nodes", "rows - copies AS rows", "root")
-    return _search(graphs, min_cosine, index.beam).unionByName(sure)
+    return _search(shards, adjacency, min_cosine, index.beam).unionByName(sure)
 
 
-def _build(members: DataFrame, index: GraphIndex) -> DataFrame:
-    """Each node in each of its shards, with its ``neighbours`` and all its ``clusters``."""
+def _shards(members: DataFrame, shard_rows: int) -> DataFrame:
+    """Tile the clusters that stayed too large; the nodes of a cluster's core need not meet."""
+    main_cores = members.dropna(subset="core").groupBy("cluster").agg(F.mode("core", True))
+    members = members.join(materialize(main_cores.toDF("cluster", "main_core")), "cluster", "left")
+    members = members.withColumn("draw", F.xxhash64("vector"))
+    settled = F.col("core") == F.col("main_core")
+    return with_tiles(members, ["cluster"], F.col("draw"), shard_rows // 2, settled)
+
+
+def _adjacency(shards: DataFrame, index: GraphIndex) -> DataFrame:
+    """Each node in each of its shards, with its ``neighbours`` and all its ``clusters``.
+
+    The neighbours are those in the shard's own graph, and the nearest from all of the node's
+    graphs.
+    """
     degree, alpha = index.degree, index.alpha
 
-    def with_edges(shard: pa.Table) -> pa.Table:
+    def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         points = unit(matrix_of(shard["vector"]))
         sources, targets = robust_edges(points, degree, alpha)
         ends = 1 - products(points, sources, targets), shard["node"].to_numpy()[targets]
-        edges = pa.StructArray.from_arrays(ends, ["distance", "node"])
-        degrees = np.bincount(sources, minlength=len(shard))
-        return shard.append_column("edges", list_array(edges, degrees))
-
-    members = members.withColumn("draw", F.xxhash64("vector"))
-    main_cores = members.dropna(subset="core").groupBy("cluster").agg(F.mode("core", True))
-    members = members.join(materialize(main_cores.toDF("cluster", "main_core")), "cluster", "left")
-    settled = F.col("core") == F.col("main_core")
-    shards = with_tiles(members, ["cluster"], F.col("draw"), index.shard_rows // 2, settled)
-    edges = F.lit(None).cast("array<struct<distance float, node long>>")
-    schema = shards.withColumn("edges", edges).schema
-    graphs = materialize(shards.groupBy(*_SHARD).applyInArrow(with_edges, schema))
-
-    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("edges"))))
-    per_node = graphs.groupBy("node").agg(
-        F.slice(united["node"], 1, index.overlap * degree).alias("united"),
-        F.collect_set("cluster").alias("clusters"),
+        lists = [list_array(x, np.bincount(sources, minlength=len(shard))) for x in ends]
+        own = shard.select([*_SHARD, "node"])
+        return own.append_column("distances", lists[0]).append_column("targets", lists[1])
+
+    points = shards.select(*_SHARD, "node", "draw", "vector")
+    graphs = materialize(points.groupBy(*_SHARD).applyInArrow(build, _GRAPHS))
+    of_node = Window.partitionBy("node")
+    edges = F.flatten(F.collect_list(F.arrays_zip("distances", "targets")).over(of_node))
+    united = F.slice(F.array_distinct(F.sort_array(edges)["targets"]), 1, index.overlap * degree)
+    return graphs.select(
+        *[*_SHARD, "node"],
+        F.array_union("targets", united).alias("neighbours"),
+        F.collect_set("cluster").over(of_node).alias("clusters"),
     )
-    whole = graphs.join(per_node, "node")
-    neighbours = F.array_union("edges.node", "united")
-    return whole.withColumn("neighbours", neighbours).drop("edges", "united")
 
 
-def _search(graphs: DataFrame, min_cosine: float, beam: int) -> DataFrame:
-    def search(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("node")
+def _search(shards: DataFrame, adjacency: DataFrame, min_cosine: float, beam: int) -> DataFrame:
+    def search(shard: pa.Table, lists: pa.Table) -> pa.Table:
+        shard, lists = shard.sort_by("node"), lists.sort_by("node")
+        for name in ("neighbours", "clusters", "copies"):
+            shard = shard.append_column(name, lists[name])
         size, node, copies = len(shard), shard["node"].to_numpy(), shard["copies"].to_numpy()
         one, other = _verified_links(shard, min_cosine, beam)
         roots = np.arange(size)
@@ -167,7 +179,8 @@ def _search(graphs: DataFrame, min_cosine: float, beam: int) -> DataFrame:
         )
         return pa.table({"node": node, "nodes": nodes, "rows": rows, "root": node[roots]})
 
-    return graphs.groupBy(*_SHARD).applyInArrow(
+    points = shards.select(*_SHARD, "node", "side", "inner", "core", "vector")
+    return points.groupBy(*_SHARD).cogroup(adjacency.groupBy(*_SHARD)).applyInArrow(
         search, "node long, nodes long, rows long, root long"
     )
 
@@ -202,14 +215,13 @@ def _own_pairs(shard: pa.Table) -> np.ndarray:
     return own & ((core[:, None] != core) | (core < 0))
 
 
-def _audited_recall(linked: DataFrame, min_cosine: float, audit_rows: int) -> float:
+def _audited_recall(nodes: DataFrame, linked: DataFrame, min_cosine: float, size: int) -> float:
     """Compare a sample of nodes with all nodes. Found links are true ones, so counts suffice.
 
     Of the share of all links and the mean share per node, the lower counts: one large group must
     not hide the loss of many small ones.
     """
-    sample = linked.orderBy(F.xxhash64("vector", "space")).limit(audit_rows)
-    sample = sample.select("space", "node", "vector", "nodes").toArrow()
+    sample = nodes.orderBy("key").limit(size).select("space", "node", "vector").toArrow()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spaces = set(sample["space"].to_pylist())
@@ -219,27 +231,28 @@ def _audited_recall(linked: DataFrame, min_cosine: float, audit_rows: int) -> fl
                 for start in range(0, len(rows), _AUDITED_AT_ONCE):
                     yield from _true_links(asked, rows.slice(start, _AUDITED_AT_ONCE), min_cosine)
 
-    schema = "node long, nodes long, links long"
-    counts = linked.select("space", "node", "vector").mapInArrow(count, schema)
-    _, found, true = map(np.asarray, counts.groupBy("node", "nodes").sum("links").toArrow().columns)
+    counts = nodes.select("space", "node", "vector").mapInArrow(count, "node long, links long")
+    both = counts.groupBy("node").agg(F.sum("links").alias("links")).join(linked, "node")
+    found, true = map(np.asarray, both.select("nodes", "links").toArrow().columns)
     return float(min(found.sum() / true.sum(), np.mean(found / true), 1)) if len(true) else 1.0
 
 
 def _true_links(asked: pa.Table, rows: pa.RecordBatch, min_cosine: float) -> list[pa.RecordBatch]:
     close = cosines(matrix_of(asked["vector"]), matrix_of(rows["vector"])) >= min_cosine
     links = (close & (asked["node"].to_numpy()[:, None] != rows["node"].to_numpy())).sum(axis=1)
-    counted = asked.select(["node", "nodes"]).append_column("links", pa.array(links))
+    counted = asked.select(["node"]).append_column("links", pa.array(links))
     return counted.filter(links > 0).to_batches()
 
 
 def _per_row(rows: DataFrame, linked: DataFrame, found: DataFrame, id_column: str) -> DataFrame:
     rooted = linked.join(lowest_connected(found.select("node", "root")), "node", "left")
     rooted = rooted.withColumn("lowest", F.coalesce("lowest", "node"))
-    names = rooted.groupBy("lowest").agg(F.min("first_id").alias("component_id"))
-    named = join_per_key(rooted, names, ["lowest"]).selectExpr(
-        "space", "vector", "rows + copies - 1 AS n_links", "component_id"
+    names = rooted.groupBy("lowest").agg(F.min("id").alias("first_id"))
+    named = join_per_key(rooted, names, ["lowest"]).drop("id")
+    component = F.coalesce("first_id", "id")
+    return rows.select("id", "key").join(named, "key", "left").select(
+        F.col("id").alias(id_column),
+        F.coalesce(F.expr("rows + copies - 1"), F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
     )
-    grouped = rows.join(named, ["space", "vector"]).select("id", "n_links", "component_id")
-    alone = rows.where("space IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
-    result = grouped.unionByName(alone).withColumn("kept", F.expr("id <=> component_id"))
-    return result.withColumnRenamed("id", id_column)
