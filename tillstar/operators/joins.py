@@ -69,12 +69,14 @@ def summed_view(star: Star, *attributes: str) -> DataFrame:
 def with_known_products(star: Star) -> Star:
     """The star less the facts that a join to the products would drop, without that join.
 
-    One column of the facts is scanned for unknown ids. There are normally none, or so few that
-    Spark filters them out without a shuffle.
+    One column of the facts is scanned for unknown ids. A sound warehouse has none, and a few are
+    filtered out without a shuffle.
     """
     facts = star.facts.where(F.col("product_id").isNotNull())
     unknown = facts.select("product_id").distinct().join(star.products, "product_id", "left_anti")
-    return star.with_facts(facts.join(materialize(unknown), "product_id", "left_anti"))
+    if not unknown.isEmpty():
+        facts = facts.join(materialize(unknown), "product_id", "left_anti")
+    return star.with_facts(facts)
 
 
 def mining_sums(star: Star) -> DataFrame:

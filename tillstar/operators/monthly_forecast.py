@@ -20,7 +20,7 @@ from tillstar.functions.columns import as_rows
 from tillstar.functions.dates import CALENDAR_FEATURES, calendar_features, month_start
 from tillstar.operators.aggregates import sales_by
 from tillstar.operators.regression import ForestModel, LinearModel, fit_forest, fit_linear
-from tillstar.operators.sampling import SEED, held_out, md5_draw
+from tillstar.operators.sampling import SEED, held_out_dates, md5_draw
 from tillstar.schemas import DOUBLE, INT, TEXT, schema
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize
@@ -64,10 +64,9 @@ def feature_table(
 
     A random fifth of the observed months is held out as test months.
     """
-    months = materialize(months)
-    is_test = held_out(months, "date", md5_draw("date", seed))
-    observed = months.withColumn("subset", F.when(is_test, "test").otherwise("train"))
-    future = future_months(months, horizon, anchor).withColumn("subset", F.lit("future"))
+    subset = F.when(held_out_dates(md5_draw("date", seed)), "test").otherwise("train")
+    observed = materialize(months.withColumn("subset", subset))
+    future = future_months(observed, horizon, anchor).withColumn("subset", F.lit("future"))
     table = stack([observed, future]).withColumns(calendar_features("date"))
     return table.select("date", *CALENDAR_FEATURES, "sales", "subset")
 

@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import InputError
@@ -57,6 +57,14 @@ def held_out(df: DataFrame, key: str, draw: Column, share: float = TEST_SHARE) -
     return (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= F.lit(last.key)))
 
 
+def held_out_dates(draw: Column, share: float = TEST_SHARE) -> Column:
+    """:func:`held_out` for a series with one row per ``date``, short enough to be ranked."""
+    part, whole = Fraction(str(share)).as_integer_ratio()
+    series = Window.partitionBy(F.isnull("date"))
+    before = F.row_number().over(series.orderBy(draw, "date")) - 1
+    return before * whole < F.count("*").over(series) * part
+
+
 def train_test_split(
     df: DataFrame, key: str, share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:

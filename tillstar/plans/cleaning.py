@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillstar.errors import InputError, VerificationError
 from tillstar.functions.columns import column
 from tillstar.functions.missing import missing_flags
-from tillstar.operators.cleaning import add_date_columns, clean_lines, exact_lines, rejected_lines
+from tillstar.operators.cleaning import add_date_columns, exact_lines, rejected_lines
 from tillstar.operators.comparison import compare_copy
 from tillstar.operators.ordering import number_rows
+from tillstar.schemas import DOUBLE
 from tillstar.sources.csv_tables import (
     FILE,
     PLACE_IN_FILE,
@@ -74,7 +75,7 @@ def clean_export(
 
     missing = {name: before.get[f"c{at}"] for at, name in enumerate(raw.columns)}
     cleaned = Cleaned(
-        read_written_csv(spark, output, clean_lines(raw).schema),
+        read_written_csv(spark, output, clean.withColumn("sales", clean.sales.cast(DOUBLE)).schema),
         (before.get["rows"], len(raw.columns)),
         dict(sorted(missing.items(), key=lambda item: -item[1])),
         (after.get["rows"], len(clean.columns)),
