@@ -16,11 +16,11 @@ from tillstar.sources.csv_tables import read_csv
 
 @pytest.fixture
 def small_splits(settings):
-    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    settings({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
 
 
 def test_one_file_is_split_and_keeps_its_order_and_line_breaks(spark, tmp_path, small_splits):
-    texts = [*shop.ODD_TEXTS, "\n", '"\n"', "\n\n", 'x\n1,"2",3\n' * 300, "plain\n" * 600] * 3
+    texts = [*shop.ODD_TEXTS, "\n", '"\n"', "\n\n", 'x\n1,"2",3\n' * 800, "plain\n" * 2000] * 3
     with open(tmp_path / "big.csv", "w", newline="") as file:
         csv.writer(file).writerows([("Number", "Long\nNote"), *enumerate(texts)])
     table = read_csv(spark, str(tmp_path / "big.csv"))
@@ -31,7 +31,7 @@ def test_one_file_is_split_and_keeps_its_order_and_line_breaks(spark, tmp_path,
 
 
 def test_stray_quotes_are_read_as_pythons_csv_module_does(spark, tmp_path, small_splits):
-    body = "".join(random.Random(4).choices(['"', '"', ",", "\n", "a", "b"], k=9000)) + 'x"x\n'
+    body = "".join(random.Random(4).choices(['"', '"', ",", "\n", "a", "b"], k=30_000)) + 'x"x\n'
     (tmp_path / "odd.csv").write_text(",".join(f"c{n}" for n in range(25)) + f"\n{body}")
     records = [record for record in csv.reader(io.StringIO(body)) if record]
     expected = [

@@ -49,7 +49,7 @@ def outcomes(request, spark, awkward, empty):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     started: dict[tuple, Future] = {
         (case["name"], case["tables"]): pool.submit(check, **case) for case in cases
     }
