@@ -32,6 +32,8 @@ def test_from_an_export_to_a_report(spark, run, tmp_path):
     assert "$0.00" in run("report", "home", warehouse, "--start-date", "2021-01-06")
     run("publish", "wide_view", warehouse, tmp_path / "views")
     assert "$21.00" in run("report", "home", tmp_path / "views", "--from-view")
+    assert "Corvath" in run("extract", warehouse, tmp_path / "extracts", "--region", "West")
+    assert "P-1" not in run("undo-reloads", warehouse)
     run("compact", warehouse, "fact_sales")
     assert "21.0" in run("query", "total_sales", warehouse)
     assert "no version 9" in run("show", warehouse, "fact_sales", "--version", 9, status=1)

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import InputError, TillstarError
 from tillstar.operators import profiling
+from tillstar.operators.keys import RELOAD_STRETCH
 from tillstar.operators.selections import ALL, DEFAULT_END_DATE, Selection
 from tillstar.operators.statements import run_select, statement_errors
-from tillstar.plans import cleaning, loading, maintenance, mining, publishing
+from tillstar.plans import cleaning, file_profile, loading, maintenance, mining, publishing
+from tillstar.plans.address_history import merge_delivery
 from tillstar.plans.database import write_star
 from tillstar.plans.refresh import Site, output_summary, refresh_all
 from tillstar.queries import catalogue
@@ -67,6 +69,12 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return _PROFILE_PARTS[last](raw)
 
 
+def profile_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the whole profile of export files, with the file and line of each record."""
+    published = file_profile.profile_files(args.exports, TableStore(spark, args.output))
+    return file_profile.profile_summary(published)
+
+
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean a raw export into a CSV folder."""
     return cleaning.clean_export(spark, args.export, args.output, args.quarantine).lines
@@ -97,6 +105,24 @@ def compact_time(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.star().times
 
 
+def undo_reloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the facts of exports that were loaded again, and show them."""
+    facts = maintenance.undo_reloads(Warehouse(spark, args.warehouse), args.min_stretch)
+    return facts.where("removed")
+
+
+def addresses(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a Parquet feed into the history of the customers' addresses."""
+    feed = spark.read.schema(STAGED_LINES).parquet(args.lines)
+    return merge_delivery(TableStore(spark, args.output), _star(spark, args).customers, feed)
+
+
+def extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the order lines of a selection, or of each one in a table."""
+    chosen = spark.read.parquet(args.selections) if args.selections else _selection(args)
+    return publishing.publish_extracts(_star(spark, args), chosen, TableStore(spark, args.output))
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one report page for a selection."""
     selection, points = _selection(args), _points(spark, args)
@@ -185,12 +211,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(profile, export=_EXPORT)
     sub.add_argument("--part", choices=_PROFILE_PARTS, help="only this table")
+    command(profile_files, exports="a CSV file or a folder of them", output=_OUTPUT)
     sub = command(clean, export=_EXPORT, output="the CSV folder to replace")
     sub.add_argument("--quarantine", metavar="LOCATION", help="publish the dropped lines here")
     sub = command(load, _start_option, lines="the lines to load", warehouse="its location")
     sub.add_argument("--batch-id", type=int, help="the batch that a cleaned CSV is loaded as")
     command(append_facts, facts="Parquet rows shaped like fact_sales", warehouse="its location")
     command(compact_time, warehouse="its location")
+    sub = command(undo_reloads, warehouse="its location")
+    sub.add_argument("--min-stretch", type=int, default=RELOAD_STRETCH, help="repeats in a reload")
+    command(addresses, _jdbc_option, lines="a Parquet feed", warehouse=_STAR, output=_OUTPUT)
+    sub = command(extract, _page_options, _jdbc_option, warehouse=_STAR, output=_OUTPUT)
+    sub.add_argument("--selections", metavar="TABLE", help="saved selections, as Parquet")
     sub = command(report, _page_options, _jdbc_option, page=publishing.PAGES, warehouse=_STAR)
     sub.add_argument("--match", choices=("prefix", "name"), default="prefix")
     sub.add_argument("--from-view", action="store_true", help="read a published wide_view instead")

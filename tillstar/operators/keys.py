@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from tillstar.frames import join_per_key, stack
 from tillstar.functions.columns import as_rows
 from tillstar.functions.numbers import ratio, total
+from tillstar.operators.ordering import running_totals
 from tillstar.schemas import DATE_PAIR, FACT_SALES, FOREIGN_KEYS
+from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
+RELOAD_STRETCH = 10
+
+# Facts that agree in all of these are twins.
+_CONTENT = ("order_id", "product_id", "customer_id", "ship_mode", "sales", *DATE_PAIR)
+
 
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of some columns; null equals null."""
@@ -109,8 +116,7 @@ def repeated_facts(dated: DataFrame) -> DataFrame:
 
     A file that was loaded twice shows as a run of days with a ``surplus_share`` of one half.
     """
-    content = ("order_id", "product_id", "customer_id", "ship_mode", "sales", *DATE_PAIR)
-    twins = dated.where(F.col("order_date").isNotNull()).groupBy(*content).count()
+    twins = dated.where(F.col("order_date").isNotNull()).groupBy(*_CONTENT).count()
     surplus = F.col("count") - 1
     days = twins.groupBy("order_date").agg(
         F.sum("count").alias("fact_count"),
@@ -118,3 +124,22 @@ def repeated_facts(dated: DataFrame) -> DataFrame:
         total(F.when(surplus > 0, surplus * F.col("sales"))).alias("surplus_sales"),
     )
     return days.withColumn("surplus_share", ratio("surplus_facts", "fact_count"))
+
+
+def repeats_and_reloads(star: Star, min_stretch: int = RELOAD_STRETCH) -> DataFrame:
+    """Each fact that repeats an earlier twin: ``sales_id``, ``first_sales_id`` and ``reloaded``.
+
+    A reload is an unbroken stretch of ``min_stretch`` repeats or more, in the order of the keys.
+    """
+    dated = star.facts.join(star.times, "time_id", "left")
+    facts = dated.select("sales_id", F.struct(*_CONTENT).alias("content"))
+    twins = facts.groupBy("content").agg(F.min("sales_id"), F.count("*"))
+    twins = materialize(twins.toDF("content", "first_sales_id", "twins").where("twins > 1"))
+    is_first = F.expr("int(first_sales_id IS NULL OR first_sales_id = sales_id)").alias("is_first")
+    marked = facts.join(twins, "content", "left").select("sales_id", "first_sales_id", is_first)
+    # The repeats of one stretch have the same number of other facts before them.
+    counted = running_totals(materialize(marked), ["sales_id"], {"stretch": "is_first"})
+    repeats = materialize(counted.where("is_first = 0"))
+    sized = join_per_key(repeats, repeats.groupBy("stretch").count(), ["stretch"])
+    reloaded = (F.col("count") >= min_stretch).alias("reloaded")
+    return sized.select("sales_id", "first_sales_id", reloaded)

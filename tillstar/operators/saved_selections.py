@@ -13,7 +13,7 @@ from tillstar.frames import join_per_key
 from tillstar.functions.columns import all_of, as_rows
 from tillstar.functions.numbers import total
 from tillstar.operators.aggregates import DISTINCT_COUNTS, TOP, sales_by, top_sellers
-from tillstar.operators.joins import with_known_products
+from tillstar.operators.joins import WIDE_COLUMNS, with_known_products
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.selections import ALL, DEFAULT_END_DATE
 from tillstar.schemas import PLACE
@@ -66,6 +66,13 @@ def selection_top_sellers(star: Star, selections: DataFrame, limit: int = TOP) -
     return best.select("selection_id", "panel", "sales_rank", "label", "sales")
 
 
+def selected_lines(star: Star, selections: DataFrame) -> DataFrame:
+    """Each ``selection_id`` with its lines of the wide view; a line is repeated after all joins."""
+    bits = _with_bits(selections)
+    lines = _masked_facts(star, bits).join(star.products, "product_id")
+    return _per_selection(lines, bits).select("selection_id", *WIDE_COLUMNS)
+
+
 def match_selections(summaries: DataFrame, selections: DataFrame) -> DataFrame:
     """Pair summaries per place and order date with each ``selection_id`` that they fall in."""
     placed = summaries.withColumn("place", F.struct(*PLACE))
@@ -87,8 +94,8 @@ def _with_bits(selections: DataFrame) -> DataFrame:
 
 
 def _masked_facts(star: Star, bits: DataFrame) -> DataFrame:
-    """The selected facts, with their ``city`` and a ``mask`` for each word that they are in."""
-    customers = star.customers.select("customer_id", "city", F.struct(*PLACE).alias("place"))
+    """The selected facts, with customer, dates and a ``mask`` for each word they are in."""
+    customers = star.customers.withColumn("place", F.struct(*PLACE))
     places = _suited_places(customers, bits).groupBy("place", "word")
     customers = join_per_key(customers, places.agg(F.bit_or("bit").alias("of_place")), ["place"])
 
@@ -97,7 +104,7 @@ def _masked_facts(star: Star, bits: DataFrame) -> DataFrame:
     days = star.times.select("order_date", _era(F.year("order_date")).alias("era")).distinct()
     days = days.join(bits.withColumn("era", years), "era").where(_in_range())
     days = days.groupBy("order_date", "word").agg(F.bit_or("bit").alias("of_date"))
-    times = materialize(star.times.join(days, "order_date").select("time_id", "word", "of_date"))
+    times = materialize(star.times.join(days, "order_date"))
 
     lines = star.facts.join(customers, "customer_id").join(times, ["time_id", "word"])
     return lines.withColumn("mask", F.expr("of_place & of_date")).where("mask <> 0")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import KeyViolation
+from tillstar.frames import stack
 from tillstar.operators.dimensions import superseded_time_keys
-from tillstar.operators.keys import screen_facts
+from tillstar.operators.keys import RELOAD_STRETCH, repeats_and_reloads, screen_facts
 from tillstar.plans.loading import old_and_new
 from tillstar.session import run_together
 from tillstar.sources.scratch import materialize, scratch_scope
@@ -61,3 +62,23 @@ def compact_time_dimension(warehouse: Warehouse) -> DataFrame:
         raise KeyViolation("Nothing was published, because facts would have lost their time row")
     draft.publish()
     return facts
+
+
+def undo_reloads(warehouse: Warehouse, min_stretch: int = RELOAD_STRETCH) -> DataFrame:
+    """Move the facts of exports that were loaded again to ``removed_facts``, all or nothing.
+
+    Lines that merely repeat, in stretches under ``min_stretch``, stay. Returns the facts as written
+    to both tables, with the ``first_sales_id`` of their twins and whether they were ``removed``.
+    """
+    draft, reloaded = warehouse.begin(), F.col("reloaded").eqNullSafe(True)
+    with scratch_scope():
+        repeats = materialize(repeats_and_reloads(star_of(draft), min_stretch))
+        facts = draft.read("fact_sales").join(repeats, "sales_id", "left")
+        facts = facts.withColumn("first_sales_id", F.coalesce("first_sales_id", "sales_id"))
+        written = run_together(
+            warehouse.spark,
+            partial(draft.rewrite, "fact_sales", facts.where(~reloaded).drop("reloaded")),
+            partial(draft.append, "removed_facts", facts.where(reloaded).drop("reloaded")),
+        )
+    draft.publish()
+    return stack(df.withColumn("removed", F.lit(x)) for df, x in zip(written, (False, True)))

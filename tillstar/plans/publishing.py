@@ -17,6 +17,7 @@ from tillstar.operators.joins import (
     with_known_products,
     with_time_and_customer,
 )
+from tillstar.operators.saved_selections import selected_lines
 from tillstar.operators.selections import Selection
 from tillstar.operators.sketches import place_day_summaries
 from tillstar.schemas import PLACE
@@ -59,6 +60,20 @@ def publish_summaries(star: Star, store: TableStore) -> DataFrame:
     return store.publish(place_day_summaries=summaries).read("place_day_summaries")
 
 
+def publish_extracts(star: Star, selections: DataFrame | Selection, store: TableStore) -> DataFrame:
+    """Publish ``extracts``: the lines of each selection, in a folder for its ``selection_id``.
+
+    A single selection gets the id 1.
+    """
+    if isinstance(selections, Selection):
+        lines = selections.lines_of(star).selectExpr("1L AS selection_id", "*")
+    else:
+        lines = selected_lines(star, selections)
+    draft = store.begin()
+    draft.replace("extracts", lines, partition_by=["selection_id"])
+    return draft.publish().read("extracts")
+
+
 def table_sizes(outputs: Snapshot) -> DataFrame:
     """The ``output_name`` and ``row_count`` of every table of a published version."""
     return stack(

@@ -6,6 +6,7 @@ from tillstar.frames import as_doubles
 from tillstar.operators import cleaning, dimensions, profiling
 from tillstar.plans.cleaning import clean_export, quarantine_export, write_and_compare
 from tillstar.plans.file_chain import exports_to_report
+from tillstar.plans.file_profile import profile_files, profile_summary
 from tillstar.schemas import EXPORT_FIELDS
 from tillstar.sources.export_files import parse_records, read_exports, restore_exports
 from tillstar.sources.scratch import scratch_folder
@@ -67,6 +68,12 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return records.drop("line_text")
 
 
+def profile_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The export files' shape, gaps, first and incomplete records, and numbers, as one table."""
+    store = TableStore(spark, scratch_folder(spark, "profile"))
+    return profile_summary(profile_files(_restored_exports(spark, folder), store))
+
+
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each export file's column types, to find postal codes and amounts that would read as text."""
     records = parse_records(read_table(spark, folder, "export_csv_lines"))

@@ -124,3 +124,28 @@ FROM (
         first(category) OVER (PARTITION BY product_id ORDER BY file_name, line_no) AS category
     FROM {cleaned(RECORDS, MONEY)})
 GROUP BY ALL"""
+
+_GAPS = " + ".join(f"({name} IS NULL)::INT" for name in EXPORT_FIELDS)
+_FILE_SECTIONS = [
+    *(f"SELECT 'missing', '{name}', count(*) - count({name}) FROM sound" for name in EXPORT_FIELDS),
+    *(
+        f"""SELECT '{name}',
+            unnest(['count', 'mean', 'std_dev', 'minimum', 'q1', 'median', 'q3', 'maximum']),
+            unnest([count(v), avg(v), stddev_samp(v), min(v), quantile_cont(v, 0.25),
+                quantile_cont(v, 0.5), quantile_cont(v, 0.75), max(v)])
+        FROM (
+            SELECT try_cast({name} AS DOUBLE) AS v FROM sound
+            WHERE {name} SIMILAR TO '-?[0-9]{{1,18}}([.][0-9]+)?')"""
+        for name in ("postal_code", "sales")
+    ),
+]
+PROFILE_EXPORT_FILES = f"""
+WITH records AS {RECORDS},
+sound AS (
+    SELECT *, file_name || ':' || line_no AS item, {_GAPS} AS gaps FROM records WHERE NOT malformed)
+SELECT 'shape' AS section, unnest(['rows', 'columns', 'malformed']) AS item,
+    unnest([count(*) FILTER (NOT malformed), 17, count(*) FILTER (malformed)])::DOUBLE AS value
+FROM records
+UNION ALL (SELECT 'first', item, gaps FROM sound ORDER BY file_name, line_no LIMIT 5)
+UNION ALL SELECT 'incomplete', item, gaps FROM sound WHERE gaps > 0
+UNION ALL {" UNION ALL ".join(_FILE_SECTIONS)}"""

@@ -7,7 +7,7 @@ from tillstar.frames import as_doubles
 from tillstar.operators import dimensions, keys
 from tillstar.operators.feed import once_each, typed_feed
 from tillstar.operators.joins import with_time
-from tillstar.plans import daily_summary, loading, maintenance, refresh
+from tillstar.plans import address_history, daily_summary, loading, maintenance, refresh
 from tillstar.plans.recovery import rehearse_stopped_load
 from tillstar.schemas import DATE_PAIR
 from tillstar.sources.scratch import scratch_folder
@@ -111,6 +111,22 @@ def find_repeated_facts(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(keys.repeated_facts(with_time(open_star(spark, folder))))
 
 
+def undo_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Take reloaded stretches out of a copy of the facts, and say of each fact whether it went."""
+    warehouse = _new_warehouse(spark).start_from(folder, "fact_sales", "dim_time")
+    facts = maintenance.undo_reloads(warehouse)
+    return as_doubles(facts.select("sales_id", "first_sales_id", "removed", "sales"))
+
+
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's addresses over time: from the latest batch, then from the whole feed."""
+    store, feed = TableStore(spark, scratch_folder(spark, "history")), _feed(spark, folder)
+    customers = read_table(spark, folder, "dim_customer")
+    latest = F.lit(feed.agg(F.max("batch_id")).first()[0])
+    address_history.merge_delivery(store, customers, feed.where(F.col("batch_id") == latest))
+    return as_doubles(address_history.merge_delivery(store, customers, feed))
+
+
 def compact_dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact's time key before and after repeated date pairs are merged."""
     warehouse = _new_warehouse(spark).start_from(folder, "fact_sales", "dim_time")

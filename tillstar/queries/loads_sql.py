@@ -153,3 +153,36 @@ FROM (
     SELECT order_date, product_id, sales, false AS is_new FROM {DATED}
     UNION ALL SELECT order_date, product_id, sales, true FROM {FEED})
 WHERE order_date IS NOT NULL AND product_id IS NOT NULL GROUP BY order_date, product_id"""
+
+UNDO_REPEATED_LOADS = """
+SELECT sales_id, first_sales_id,
+    is_repeat AND count(*) FILTER (is_repeat) OVER (PARTITION BY stretch) >= 10 AS removed,
+    sales::DOUBLE AS sales
+FROM (
+    SELECT *, sales_id > first_sales_id AS is_repeat,
+        count(*) FILTER (sales_id = first_sales_id) OVER (ORDER BY sales_id) AS stretch
+    FROM (
+        SELECT *, min(sales_id) OVER (
+            PARTITION BY order_id, product_id, customer_id, ship_mode, sales, order_date, ship_date
+        ) AS first_sales_id
+        FROM fact_sales LEFT JOIN dim_time USING (time_id)))"""
+
+_ADDRESS = "country, city, state, postal_code, region"
+CUSTOMER_ADDRESS_HISTORY = f"""
+WITH visits AS (
+    SELECT *, [{_ADDRESS}] IS DISTINCT FROM lag([{_ADDRESS}]) OVER w AS moved,
+        row_number() OVER w AS visit
+    FROM (
+        SELECT * FROM dim_customer UNION ALL BY NAME
+        SELECT * FROM {FEED} WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY order_date NULLS FIRST, line_id)
+), versions AS (
+    SELECT customer_id, version, {_ADDRESS}, first(order_date ORDER BY visit) AS valid_from,
+        count(line_id) AS line_count, {TOTAL}::DOUBLE AS sales
+    FROM (
+        SELECT *, sum(moved::INT) OVER (PARTITION BY customer_id ORDER BY visit)::INT AS version
+        FROM visits)
+    GROUP BY ALL)
+SELECT customer_id, version, {_ADDRESS}, valid_from,
+    lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, line_count, sales
+FROM versions"""

@@ -76,6 +76,13 @@ def selection_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(saved_selections.selection_top_sellers(open_star(spark, folder), saved))
 
 
+def export_selected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write an extract of order lines for every saved selection, and return them as read back."""
+    store = TableStore(spark, scratch_folder(spark, "extracts"))
+    saved = read_table(spark, folder, "saved_selections")
+    return as_doubles(publishing.publish_extracts(open_star(spark, folder), saved, store))
+
+
 def approx_selection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated orders and customers of every saved selection, from stored summaries alone."""
     store = TableStore(spark, scratch_folder(spark, "reports"))

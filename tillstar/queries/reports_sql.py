@@ -99,6 +99,9 @@ FROM (
     UNION ALL SELECT selection_id, 'city', city, {TOTAL} FROM matched GROUP BY ALL)
 WHERE label IS NOT NULL QUALIFY sales_rank <= 10"""
 
+EXPORT_SELECTED_LINES = f"""{_MATCHED}
+SELECT * REPLACE (sales::DOUBLE AS sales) FROM matched WHERE sales_id IS NOT NULL"""
+
 KPI_CUBE = f"""{_LINES}
 SELECT * FROM (
     SELECT coalesce(nullif(concat_ws(',', if(grouping(l.region) = 0, 'region', NULL),
