@@ -22,6 +22,8 @@ from tillstar.llm.byte_bpe import ByteBpe
 from tillstar.llm.packing_plan import Pattern, plan_patterns
 from tillstar.sources.scratch import materialize
 
+_LANE_PIECES, _LANES_PER_PARTITION = 64, 16
+_LANES = "length long, lanes long"
 _SLOTS = "length long, first_rank long, end_rank long, each long, sequence long, place long"
 
 
@@ -70,20 +72,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length")
     length that is null or outside 1 to ``capacity`` is refused.
     """
     spark = pieces.sparkSession
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"),
         column(length).cast("long").alias("length"),
         F.monotonically_increasing_id().alias("number"),
     )
-    # The pieces of a length are ranked in many lanes, since one length may hold most of them.
-    rows = materialize(rows).withColumn("lane", F.pmod(F.xxhash64("number"), F.lit(lanes)))
+    rows = materialize(rows)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(fitting).count().collect())
     if None in counts:
         raise InputError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
     slots = small_table(spark, _slots(plan_patterns(counts, capacity)), StructType.fromDDL(_SLOTS))
 
+    # The pieces of a length are ranked in many lanes, since one length may hold most of them.
+    most = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = [(size, min(count // _LANE_PIECES + 1, most)) for size, count in counts.items()]
+    rows = rows.join(F.broadcast(small_table(spark, lanes, StructType.fromDDL(_LANES))), "length")
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64("number"), "lanes"))
     through = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lane_sizes = rows.groupBy("length", "lane").count()
     lane_starts = lane_sizes.withColumn("before", through - F.col("count"))
