@@ -54,9 +54,10 @@ def fit_toxicity(
     texts = texts.withColumn("draw", F.xxhash64("text"))
     drawn = docs.sparkSession.createDataFrame(_draw_sample(texts, marks, bound))
     sample = texts.join(F.broadcast(drawn), "draw").select("draw", "label", "text").distinct()
-    sample = sample.toArrow().sort_by("draw")
-    clean, toxic = (sample["text"].filter(pc.equal(sample["label"], x)) for x in (0, 1))
-    return train(_unlike_texts(clean), _unlike_texts(toxic), settings)
+    clean, toxic = _by_class(sample.toArrow().sort_by("draw"))
+    # Only the tokens are needed from here on, but Arrow would hold on to the memory of the texts.
+    pa.default_memory_pool().release_unused()
+    return train(clean, toxic, settings)
 
 
 def score_toxicity(
@@ -99,6 +100,10 @@ def _draw_sample(texts: DataFrame, marks: DataFrame, bound: SampleBound) -> pa.T
     return pa.Table.from_pylist(chosen, pa.schema({"draw": pa.int64(), "label": pa.int32()}))
 
 
+def _by_class(sample: pa.Table) -> list[list[Tokenized]]:
+    return [_unlike_texts(sample["text"].filter(pc.equal(sample["label"], x))) for x in (0, 1)]
+
+
 def _unlike_texts(texts: pa.ChunkedArray) -> list[Tokenized]:
     """The texts in chunks, less those that share a min-hash of word triples with an earlier one.
 

@@ -66,8 +66,9 @@ class Evidence(NamedTuple):
 
 def weigh_evidence(clean: Sequence[Tokenized], toxic: Sequence[Tokenized]) -> Evidence:
     """Count in how many texts of each class a feature occurs."""
-    nothing = pd.Series(index=pd.Index([], np.uint64), dtype=np.int64)
-    in_toxic = pd.concat([nothing, *map(_texts_per_feature, toxic)]).groupby(level=0).sum()
+    in_toxic = pd.Series(index=pd.Index([], np.uint64), dtype=np.int32)
+    for counts in map(_texts_per_feature, toxic):
+        in_toxic = in_toxic.add(counts.sort_index(), fill_value=0).astype(np.int32)
     exposure = [1, 1 + in_toxic.sum()]
     in_toxic = in_toxic[in_toxic > 1]
     hits, misses = in_toxic.to_numpy(), np.zeros(len(in_toxic))
