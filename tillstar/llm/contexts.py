@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 
 from tillstar.llm.arrays import Tokenized, hash_words, mix, offsets_of, run_starts
-from tillstar.llm.token_blocks import END, Counts, count_pairs
+from tillstar.llm.token_blocks import Counts, count_pairs
 
 ROOT = 0
 
@@ -50,17 +50,18 @@ class Contexts:
     tokens: np.ndarray | None = None
     followers: np.ndarray | None = None
 
-    def pairs(self, block: Tokenized) -> Counts:
+    def sharded_pairs(self, block: Tokenized) -> Iterator[tuple[int, Counts]]:
         """Count each token of a block under every retained context that precedes it."""
-        return self._pairs(block, self._paths(block))
+        hashes = hash_words(block.words)
+        pairs = self._pairs(block, self._paths(block, hashes))
+        return ((shard, pairs.part(entries)) for shard, entries in self._by_shard(pairs, hashes))
 
-    def by_shard(self, counts: Counts) -> Iterator[tuple[int, np.ndarray]]:
+    def _by_shard(self, counts: Counts, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The shards in ascending order, each with the positions of its entries.
 
         A word's entries share a shard, so that it is spelled out only once. Those of a frequent
         word are spread by the word before, which still keeps contexts beside their parents.
         """
-        hashes = hash_words(counts.words)
         spread = self._word_nodes(hashes)[counts.word] >= 0
         home = (hashes % np.uint64(self.shards)).astype(np.int64)[counts.word]
         shard = (home + spread * self._branch[counts.context]) % self.shards
@@ -96,12 +97,13 @@ class Contexts:
     def score(self, block: Tokenized, answers: np.ndarray) -> list[np.ndarray]:
         """Per document: known tokens, log10 probability under the root, and under the tree.
 
-        ``answers`` are the trained counts of the block's :meth:`pairs`, in :meth:`by_shard` order.
+        ``answers`` are the trained counts of the block's :meth:`sharded_pairs`, in their order.
         """
-        paths = self._paths(block)
+        hashes = hash_words(block.words)
+        paths = self._paths(block, hashes)
         asked = self._pairs(block, paths)
         trained = np.empty_like(answers)
-        trained[np.concatenate([entries for _, entries in self.by_shard(asked)])] = answers
+        trained[np.concatenate([entries for _, entries in self._by_shard(asked, hashes)])] = answers
         overall = trained[asked.context == ROOT][block.tokens]
         base = self._unigram(overall, self.tokens[ROOT])
         chance = base.copy()
@@ -111,18 +113,20 @@ class Contexts:
         per_token = (overall > 0).astype(np.int64), np.log10(base), np.log10(chance)
         return [np.add.reduceat(x, offsets_of(block.sizes)[:-1]) for x in per_token]
 
-    def _paths(self, block: Tokenized) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _paths(self, block: Tokenized, hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Descend from the root to each token's longest context: positions and nodes by depth."""
-        hashes, at = hash_words(block.words), np.arange(len(block.tokens))
-        node = np.full(len(at), ROOT)
-        levels = [(at, node)]
-        for depth in range(1, self.depth[self.retained].max() + 1):
-            older = block.tokens[at - depth]
-            node = self._index.get_indexer(mix(self.keys[node], hashes[older]))
-            found = (node >= 0) & self.retained[node]
-            levels.append((at[found], node[found]))
-            goes_on = found & (older != END)
+        retained, has_children = np.append(self.retained, False), np.zeros(len(self.keys), bool)
+        has_children[self.parent[self.retained]] = True
+        at = np.arange(len(block.tokens))
+        levels = [(at, np.full(len(at), ROOT))]
+        node = np.roll(self._word_nodes(hashes)[block.tokens], 1)
+        while len(found := np.flatnonzero(retained[node])):
+            at, node = at[found], node[found]
+            levels.append((at, node))
+            goes_on = np.flatnonzero(has_children[node])
             at, node = at[goes_on], node[goes_on]
+            older = hashes[block.tokens[at - len(levels)]]
+            node = self._index.get_indexer(mix(self.keys[node], older))
         return levels
 
     @staticmethod

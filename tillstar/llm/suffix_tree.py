@@ -185,8 +185,8 @@ def _to_shards(blocks: DataFrame, contexts: Contexts, training_only: bool) -> Da
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch["packed"]):
-                pairs = contexts.pairs(open_block(packed, training_only))
-                parts = {shard: pairs.part(at).packed() for shard, at in contexts.by_shard(pairs)}
+                pairs = contexts.sharded_pairs(open_block(packed, training_only))
+                parts = {shard: counts.packed() for shard, counts in pairs}
                 yield pa.record_batch(
                     {"block": [block] * len(parts), "shard": [*parts], "packed": [*parts.values()]}
                 )

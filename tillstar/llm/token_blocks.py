@@ -108,7 +108,10 @@ class Counts(NamedTuple):
 
 
 def count_pairs(words: pa.Array, word: np.ndarray, context: np.ndarray) -> Counts:
-    codes, times = np.unique(_codes(word, context), return_counts=True)
+    codes = _codes(word, context)
+    codes.sort()
+    starts = arrays.run_starts(codes)
+    codes, times = codes[starts], np.diff(starts, append=len(codes))
     return Counts(words, codes >> 32, codes & 0xFFFFFFFF, times)
 
 
@@ -148,7 +151,10 @@ def squeeze(numbers: np.ndarray) -> bytes:
 
 def expand(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return np.frombuffer(planes.T.tobytes(), f"<u{data[0]}").astype(np.int64)
+    narrow = np.empty(planes.shape[::-1], np.uint8)
+    for place, plane in enumerate(planes):
+        narrow[:, place] = plane
+    return narrow.view(f"<u{data[0]}")[:, 0].astype(np.int64)
 
 
 def _to_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -171,7 +177,9 @@ def _to_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _codes(word: np.ndarray, context: np.ndarray | int) -> np.ndarray:
-    return word.astype(np.int64, copy=False) << 32 | context
+    codes = np.left_shift(word, 32, dtype=np.int64)
+    codes |= context
+    return codes
 
 
 def _summed(table: Counts) -> Counts:
