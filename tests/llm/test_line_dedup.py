@@ -10,6 +10,8 @@ from tests.support import assert_same_rows, data_folder, rows
 from tillstar.llm.line_dedup import Overlap, remove_repeated_blocks
 from tillstar.llm.patience import align, common_blocks
 from tillstar.llm.queries import without_repeated_blocks
+from tillstar.llm.text_lines import lines_of, without_spans
+from tillstar.sources.tables import read_table
 
 LINES = st.lists(st.integers(0, 12), max_size=25)
 
@@ -19,6 +21,10 @@ def text(*parts: int | str) -> str:
     return "\n".join(x if isinstance(x, str) else prose(x, 12) for x in parts)
 
 
+def paragraph(*sentences: int) -> str:
+    return " ".join(f"{prose(n, 12)[:69].strip():x<69}." for n in sentences)
+
+
 def cut(spark, texts, overlap=Overlap()) -> list[str]:
     result = remove_repeated_blocks(documents(spark, enumerate(texts)), overlap)
     return [left for _, left in rows(result, "doc_id", "text")]
@@ -69,6 +75,42 @@ def test_boilerplate_stays_but_a_passage_goes_however_common(spark, as_on_a_clus
     assert all("short line" not in x and prose(n, 12) in x for n, x in enumerate(left[1:150], 1))
 
 
+def test_wrapping_breaks_after_sentences_but_not_after_initials():
+    first, second = "J. R. wrote this rather long sentence.", "Who wrote this other one after it?"
+    wrapped = lines_of(f"{first}  {second} \r\n\n一つ目。二つ目", wrapped=True)
+    assert [content for *_, content in wrapped] == [first, second, "一つ目。", "二つ目"]
+
+
+@given(st.text("ab \r\n", max_size=20), st.sets(st.integers(0, 10)))
+def test_cutting_whole_lines_leaves_the_others_as_they_are(whole, chosen):
+    spans = [line[:2] for at, line in enumerate(lines_of(whole, wrapped=False)) if at in chosen]
+    gone = {whole.count("\n", 0, start) for start, _ in spans}
+    rest = [line for at, line in enumerate(whole.split("\n")) if at not in gone]
+    assert without_spans(whole, spans * 2) == ("\n".join(rest), len(gone))
+
+
+def test_a_passage_goes_from_within_a_line_but_one_sentence_stays(spark):
+    source = text(paragraph(1, 2, 3, 4), paragraph(5, 6))
+    cases = [
+        (source, source),
+        (paragraph(10, 2, 3, 11), paragraph(10, 11)),
+        (text(paragraph(12, 1, 2), 13), text(paragraph(12), 13)),
+        (text(14, paragraph(3, 4, 15)), text(14, paragraph(15))),
+        (text(16, paragraph(2, 3), 17), text(16, 17)),
+        (paragraph(18, 4, 5, 6), paragraph(18)),
+        (paragraph(19, 2, 20), paragraph(19, 2, 20)),
+        (paragraph(19, 2, 20), ""),
+    ]
+    before, after = zip(*cases)
+    assert cut(spark, before) == list(after)
+
+
+def test_an_anthology_loses_what_it_takes_from_each_of_many_sources(spark):
+    sources = [text(n, 10_000 + n) for n in range(3000)]
+    anthology = text(*(part for n in range(3000) for part in (n, 20_000 + n)))
+    assert cut(spark, [*sources, anthology]) == [*sources, text(*range(20_000, 23_000))]
+
+
 def test_odd_rows_and_columns_pass_through(spark):
     long = text(*range(5000))
     unchanged = [*enumerate(ODD_TEXTS), (50, long), (50, long), (None, long), (60, text(7000))]
@@ -80,14 +122,16 @@ def test_odd_rows_and_columns_pass_through(spark):
     found = rows(result, "doc_id", "text", "removed_lines")
     assert_same_rows(found, [(*row, 0) for row in unchanged] + changed)
     partly_cut = result.where("removed_lines = 2")
-    assert rows(partly_cut, "removed_blocks", "row") == [([(1, 2, 50)], "row")]
+    span = len(text(6000)) + 1, len(text(6000, 4998, 4999))
+    assert rows(partly_cut, "removed_blocks", "row") == [([(1, 2, 50, *span)], "row")]
     assert cut(spark, []) == []
 
 
-def test_query_removes_what_was_seen_before_and_nothing_else(spark):
+def test_whole_lines_go_if_they_were_seen_before_and_only_then(spark):
     before = {row["doc_id"]: row["text"].split("\n") for row in sample_rows("documents")}
     seen, removed = set(), 0
-    result = without_repeated_blocks(spark, data_folder("sf0.001"))
+    docs = read_table(spark, data_folder("sf0.001"), "documents")
+    result = remove_repeated_blocks(docs, Overlap(inline_chars=None))
     for doc_id, left in rows(result, "doc_id", "text"):
         gone = Counter(before[doc_id]) - Counter(left.split("\n"))
         assert seen >= {line.strip() for line in gone if line.strip()}
@@ -95,3 +139,20 @@ def test_query_removes_what_was_seen_before_and_nothing_else(spark):
         seen.update(line.strip() for line in before.pop(doc_id))
         removed += gone.total()
     assert removed and not before
+
+
+def test_query_removes_what_was_seen_before_and_nothing_else(spark):
+    before = {row["doc_id"]: row["text"] for row in sample_rows("documents", "sf0.01")}
+    result = rows(without_repeated_blocks(spark, data_folder("sf0.01")))
+    assert len(result) == len(before) and any(blocks for *_, blocks in result)
+    seen = {False: set(), True: set()}
+    for doc_id, left, _, blocks in result:
+        letters = list(before[doc_id])
+        for *_, source_id, start, end in blocks:
+            repeated = " ".join(before[doc_id][start:end].split())
+            assert source_id < doc_id and repeated in " ".join(before[source_id].split())
+            letters[start:end] = " " * (end - start)
+        assert left.split() == "".join(letters).split() and (blocks or left == before[doc_id])
+        for wrapped, known in seen.items():
+            assert not any(len(x) >= 100 and x in known for *_, x in lines_of(left, wrapped))
+            known.update(x for *_, x in lines_of(before[doc_id], wrapped))

@@ -3,24 +3,44 @@
 Shared lines say which documents overlap, each such pair is aligned with patience diff, and the
 common blocks go from the document with the higher id. A line pairs a document only with the first
 one that holds it, so a passage in a million documents makes a million pairs, not their square.
+
+In web text a line is often a whole paragraph, and a quoted passage only a part of it. So every text
+is compared twice: by its lines as written, and wrapped to one line for each sentence.
+
 Pairing and alignment see 64-bit line hashes; the texts are shuffled once, to be cut.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, groupby, pairwise, repeat
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tillstar.frames import join_per_key
 from tillstar.functions.columns import column, quoted
-from tillstar.llm.batches import text_of
+from tillstar.llm.arrays import even_slices, list_array, ranges
+from tillstar.llm.batches import map_chunks, text_of, type_of
 from tillstar.llm.patience import common_blocks
+from tillstar.llm.text_lines import lines_of, without_spans
 from tillstar.sources.scratch import materialize
 
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ["id", "version"]
+_OUTLINE = [*_DOCUMENT, "wrapped"]
+
+# Sentences of fewer characters recur by chance, and say nothing about where a passage comes from.
+_TELLING = 26
+# Lines around those that point to a source are aligned too, since a block may run on into them.
+_CONTEXT = 64
+_LINES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -29,31 +49,38 @@ class Overlap:
 
     A line is rare if at most ``rare_documents`` hold it. A more common one, such as a licence note,
     pairs documents only within ``passage_chars`` of consecutive lines that were all seen before.
-    Blocks under ``block_chars`` stay. Sizes count one character for each line break.
+    Blocks of whole lines go from ``block_chars`` on, and blocks of sentences from ``inline_chars``
+    on; with ``None`` for that, no line is ever cut in part. A break counts as one character.
     """
 
     rare_documents: int = 50
     passage_chars: int = 100
     block_chars: int = 30
+    inline_chars: int | None = 100
+
+    def shortest_block(self, wrapped: bool) -> int:
+        return self.inline_chars if wrapped else self.block_chars
 
 
 def remove_repeated_blocks(
     docs: DataFrame, overlap: Overlap = Overlap(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Every row with its text cut, and with ``removed_lines`` and ``removed_blocks``.
+    """Every row with its text cut, the number of ``removed_lines``, and the ``removed_blocks``.
+
+    A block names its ``first_line`` and ``last_line``, from 0, the ``source_id`` it repeats, and
+    its ``start`` and ``end`` in characters. Lines compare without outer white space; blank ones are
+    skipped, and go only inside a block. A sentence that is repeated only in part stays.
 
-    A block names its ``first_line`` and ``last_line``, from 0, and the ``source_id`` it repeats.
-    Lines compare without outer white space; blank ones are skipped, and go only inside a block.
     Texts of any length are aligned whole, and a full copy becomes empty. Null and empty texts stay
     as they are, and so do repeats inside one document. Rows with equal ids are not compared, since
     neither is later; a row without an id is neither cut nor a source. Other columns pass through,
     unless they have the name of a new one. An empty table gives an empty result.
     """
     identity = column(id_column).alias("id"), F.xxhash64(text_of(text)).alias("version")
-    outlines = docs.select(*identity, _outline(text_of(text))).where("id IS NOT NULL")
-    outlines = materialize(outlines.dropDuplicates(_DOCUMENT))
-    blocks = _aligned_blocks(_overlapping_pairs(outlines, overlap), outlines, overlap.block_chars)
-    block = F.struct("first_line", "last_line", "source_id")
+    texts = docs.select(*identity, text_of(text).alias("text")).where("id IS NOT NULL")
+    outlines = materialize(_outlines(texts, overlap).dropDuplicates(_OUTLINE))
+    blocks = _aligned_blocks(_overlapping_pairs(outlines, overlap), outlines, overlap)
+    block = F.struct("wrapped", "first", "last", "source_id")
     cuts = blocks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(block)).alias("blocks"))
     rows = docs.select(F.struct("*").alias("row"), *identity)
     if replaced := [x for x in docs.columns if x.lower() in ("removed_lines", "removed_blocks")]:
@@ -62,66 +89,149 @@ def remove_repeated_blocks(
     return _cut(rows.join(materialize(cuts).hint("merge"), _DOCUMENT, "left"), text)
 
 
-def _outline(text: Column) -> Column:
-    """The ``number``, ``hash`` and ``size`` of each line that is not blank."""
+def _outlines(texts: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each text, as written and ``wrapped``, as the ``hashes`` and ``sizes`` of its lines."""
+    forms = [False] if overlap.inline_chars is None else [False, True]
 
-    def describe(line: Column, number: Column) -> Column:
-        size = F.length(line) + 1
-        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), size.alias("size"))
+    def outline(chunk: pa.RecordBatch, wrapped: bool) -> pa.RecordBatch:
+        lines = [lines_of(text, wrapped) for text in chunk["text"].to_pylist()]
+        flat = [content for own in lines for _, _, content in own]
+        digests = map(xxhash.xxh3_64_intdigest, map(str.encode, flat), repeat(int(wrapped)))
+        hashes = np.fromiter(digests, np.uint64, len(flat)).view(np.int64)
+        sizes = np.fromiter(map(len, flat), np.int32, len(flat)) + 1
+        lists = [list_array(values, [*map(len, lines)]) for values in (hashes, sizes)]
+        columns = [chunk["id"], chunk["version"], np.full(len(chunk), wrapped), *lists]
+        return pa.record_batch(columns, [*_OUTLINE, "hashes", "sizes"])
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.filter(F.transform(trimmed, describe), lambda line: line["size"] > 1).alias("lines")
+    fields = "version long, wrapped boolean, hashes array<long>, sizes array<int>"
+    schema = f"id {type_of(texts, 'id')}, {fields}"
+    return map_chunks(texts, lambda x: pa.concat_batches([outline(x, y) for y in forms]), schema)
 
 
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each document with every ``source_id`` that it should be aligned with."""
-    lines = outlines.select(*_DOCUMENT, F.posexplode("lines")).select(*_DOCUMENT, "pos", "col.*")
-    held = outlines.select("id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    holders = held.groupBy("hash").agg(
-        F.min("id").alias("source_id"), F.count("*").alias("holders")
-    )
-    seen = join_per_key(lines, holders.where("holders > 1"), ["hash"]).where("source_id < id")
-
-    run = F.col("pos") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("pos"))
-    run_chars = F.sum("size").over(Window.partitionBy(*_DOCUMENT, "run"))
-    is_rare = F.col("holders") <= overlap.rare_documents
-    needed = F.when(is_rare, overlap.block_chars).otherwise(overlap.passage_chars)
-    telling = seen.withColumn("run", run).withColumn("telling", run_chars >= needed)
-    return telling.where("telling").select(*_DOCUMENT, "source_id").distinct()
-
-
-def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, block_chars: int) -> DataFrame:
+    """For each ``source_id`` of an outline, the stretch to align with it, from line ``offset``."""
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, (wrapped, hashes, sizes) in enumerate(_unpacked(batch, "hashes", "sizes")):
+                known, *origin = (x.to_pylist() for x in batch["seen"][row].values.flatten())
+                origins = [*map(dict(zip(known, zip(*origin))).get, hashes)]
+                stretches = _stretches(origins, sizes, wrapped, overlap)
+                found += [(row, start, end, source) for source, (start, end) in stretches.items()]
+            if found:
+                yield from _excerpts(batch, *zip(*found))
+
+    marks = F.filter("hashes", lambda _, at: ~F.col("wrapped") | (F.col("sizes")[at] >= _TELLING))
+    held = outlines.select(*_DOCUMENT, F.explode(F.array_distinct(marks)).alias("hash"))
+    first = held.groupBy("hash").agg(F.min("id").alias("source_id"), F.count("*").alias("holders"))
+    lines = join_per_key(held, first.where("holders > 1"), ["hash"]).where("source_id < id")
+    seen = lines.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*first.columns)).alias("seen"))
+    schema = outlines.withColumns({"offset": F.lit(0), "source_id": F.col("id")}).schema
+    return outlines.join(seen, _DOCUMENT).mapInArrow(pair, schema)
+
+
+def _stretches(
+    origins: list[tuple | None], sizes: list[int], wrapped: bool, overlap: Overlap
+) -> dict[Any, tuple[int, int]]:
+    """Each source with the lines from the first to the last that point to it, and some context.
+
+    A line that was seen before has an origin: its first holder, and the number of its holders.
+    """
+
+    def may_repeat(at: int) -> bool:
+        return origins[at] is not None or (wrapped and sizes[at] < _TELLING)
+
+    stretches, runs = {}, groupby(range(len(sizes)), may_repeat)
+    for run in (list(lines) for repeats, lines in runs if repeats):
+        if (chars := sum(sizes[run[0] : run[-1] + 1])) < overlap.shortest_block(wrapped):
+            continue
+        for at in filter(origins.__getitem__, run):
+            source, holders = origins[at]
+            if holders <= overlap.rare_documents or chars >= overlap.passage_chars:
+                start = stretches[source][0] if source in stretches else max(at - _CONTEXT, 0)
+                stretches[source] = start, min(at + 1 + _CONTEXT, len(sizes))
+    return stretches
+
+
+def _excerpts(
+    outlines: pa.RecordBatch, rows: tuple, starts: tuple, ends: tuple, sources: tuple
+) -> Iterator[pa.RecordBatch]:
+    counts = np.subtract(ends, starts)
+    for some in even_slices(counts, _LINES_AT_ONCE):
+        found = outlines.select(_OUTLINE).take(pa.array(rows[some]))
+        for name in ("hashes", "sizes"):
+            begins = outlines[name].offsets.to_numpy()[list(rows[some])] + starts[some]
+            values = outlines[name].values.take(ranges(begins, counts[some]))
+            found = found.append_column(name, list_array(values, counts[some]))
+        found = found.append_column("offset", pa.array(starts[some], pa.int32()))
+        yield found.append_column("source_id", pa.array(sources[some], outlines["id"].type))
+
+
+def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, overlap: Overlap) -> DataFrame:
     """The source's hashes are joined last, so that its many copies are never shuffled."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, lasts = [], [], []
-            for row, (lines, source) in enumerate(zip(batch["lines"], batch["source"])):
-                numbers, hashes, sizes = (x.to_numpy().tolist() for x in lines.values.flatten())
-                for start, end in common_blocks(hashes, source.values.to_numpy().tolist()):
-                    if sum(sizes[start:end]) >= block_chars:
+            rows, firsts, lasts, offsets = [], [], [], batch["offset"].to_pylist()
+            sides = _unpacked(batch, "hashes", "sizes", "source")
+            for row, (wrapped, hashes, sizes, source) in enumerate(sides):
+                for start, end in common_blocks(hashes, source):
+                    if sum(sizes[start:end]) >= overlap.shortest_block(wrapped):
                         rows.append(row)
-                        firsts.append(numbers[start])
-                        lasts.append(numbers[end - 1])
-            found = batch.select([*_DOCUMENT, "source_id"]).take(pa.array(rows, pa.int64()))
-            found = found.append_column("first_line", pa.array(firsts, pa.int32()))
-            yield found.append_column("last_line", pa.array(lasts, pa.int32()))
+                        firsts.append(offsets[row] + start)
+                        lasts.append(offsets[row] + end - 1)
+            found = batch.select([*_OUTLINE, "source_id"]).take(pa.array(rows, pa.int64()))
+            found = found.append_column("first", pa.array(firsts, pa.int32()))
+            yield found.append_column("last", pa.array(lasts, pa.int32()))
+
+    sources = outlines.select("id", "wrapped", "hashes").toDF("source_id", "wrapped", "source")
+    blocks = pairs.select(*_OUTLINE, "source_id").withColumns({"first": F.lit(0), "last": F.lit(0)})
+    return pairs.join(sources, ["source_id", "wrapped"]).mapInArrow(align, blocks.schema)
+
+
+def _unpacked(outlines: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    """Row by row, ``wrapped`` and the named lists of numbers."""
 
-    sources = outlines.select(F.col("id").alias("source_id"), F.col("lines.hash").alias("source"))
-    both = pairs.join(outlines, _DOCUMENT).join(sources, "source_id")
-    schema = pairs.withColumns({"first_line": F.lit(0), "last_line": F.lit(0)}).schema
-    return both.mapInArrow(align, schema)
+    def lists(arrays: pa.ListArray) -> Iterator[list[int]]:
+        values = arrays.values.to_numpy()
+        return (values[start:end].tolist() for start, end in pairwise(arrays.offsets.to_pylist()))
+
+    return zip(outlines["wrapped"].to_pylist(), *(lists(outlines[name]) for name in names))
 
 
 def _cut(rows: DataFrame, text: str) -> DataFrame:
-    blocks, lines, original = F.col("blocks"), F.col("lines"), F.col("row")[text]
-    split = rows.withColumn("lines", F.when(blocks.isNotNull(), F.split(original, "\n")))
-    gone = F.flatten(F.transform(blocks, lambda x: F.sequence(x["first_line"], x["last_line"])))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    rest = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-    cut = F.when(blocks.isNull(), original).otherwise(rest)
-    return split.select(
-        F.col("row").withField(quoted(text), cut).alias("row"),
-        F.when(blocks.isNull(), 0).otherwise(F.size(F.array_distinct(gone))).alias("removed_lines"),
-        F.coalesce(blocks, F.array()).alias("removed_blocks"),
+    """Only the texts that lose something go through Python."""
+    block = f"first_line int, last_line int, source_id {type_of(rows, 'id')}, start int, end int"
+    result = StructType.fromDDL(f"text string, lines int, blocks array<struct<{block}>>")
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def cut_all(texts: pa.Array, blocks: pa.Array) -> pa.Array:
+        given = zip(texts.to_pylist(), blocks.to_pylist())
+        results = [_cut_text(content, own) if own else (None, 0, []) for content, own in given]
+        return pa.array(results, arrow_type)
+
+    original, cut = F.col("row")[text], F.col("cut")
+    affected = F.when(F.col("blocks").isNotNull(), text_of(original))
+    return rows.withColumn("cut", cut_all(affected, "blocks")).select(
+        F.col("row").withField(quoted(text), F.coalesce(cut["text"], original)).alias("row"),
+        cut["lines"].alias("removed_lines"),
+        cut["blocks"].alias("removed_blocks"),
     ).select("row.*", "removed_lines", "removed_blocks")
+
+
+def _cut_text(text: str, aligned: list[dict]) -> tuple[str, int, list[tuple]]:
+    """What is left, the lines lost, and the blocks that do not lie within another."""
+    forms = {wrapped: lines_of(text, wrapped) for wrapped in {x["wrapped"] for x in aligned}}
+    sources = {}
+    for block in aligned:
+        lines = forms[block["wrapped"]]
+        sources.setdefault((lines[block["first"]][0], lines[block["last"]][1]), block["source_id"])
+    line_ends, blocks, reached = [*accumulate(len(x) + 1 for x in text.split("\n"))], [], 0
+    for start, end in sorted(sources, key=lambda span: (span[0], -span[1])):
+        if end > reached:
+            first, last = bisect_left(line_ends, start + 1), bisect_left(line_ends, end)
+            blocks.append((first, last, sources[start, end], start, min(end, len(text))))
+            reached = end
+    return *without_spans(text, sources), blocks
