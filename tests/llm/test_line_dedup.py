@@ -111,6 +111,12 @@ def test_an_anthology_loses_what_it_takes_from_each_of_many_sources(spark):
     assert cut(spark, [*sources, anthology]) == [*sources, text(*range(20_000, 23_000))]
 
 
+def test_a_block_runs_on_through_any_number_of_lines_that_others_had_first(spark):
+    items = [f"item {n}" for n in range(300)]
+    listing = text(*items[:150], 1, *items[150:])
+    assert cut(spark, [*items, listing, listing]) == [*items, listing, ""]
+
+
 def test_odd_rows_and_columns_pass_through(spark):
     long = text(*range(5000))
     unchanged = [*enumerate(ODD_TEXTS), (50, long), (50, long), (None, long), (60, text(7000))]

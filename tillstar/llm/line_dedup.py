@@ -38,8 +38,6 @@ _OUTLINE = [*_DOCUMENT, "wrapped"]
 
 # Sentences of fewer characters recur by chance, and say nothing about where a passage comes from.
 _TELLING = 26
-# Lines around those that point to a source are aligned too, since a block may run on into them.
-_CONTEXT = 64
 _LINES_AT_ONCE = 1 << 19
 
 
@@ -69,7 +67,8 @@ def remove_repeated_blocks(
 
     A block names its ``first_line`` and ``last_line``, from 0, the ``source_id`` it repeats, and
     its ``start`` and ``end`` in characters. Lines compare without outer white space; blank ones are
-    skipped, and go only inside a block. A sentence that is repeated only in part stays.
+    skipped, and go only inside a block. A sentence that is repeated only in part stays. In a text
+    that is cut, broken UTF-8 becomes U+FFFD.
 
     Texts of any length are aligned whole, and a full copy becomes empty. Null and empty texts stay
     as they are, and so do repeats inside one document. Rows with equal ids are not compared, since
@@ -134,9 +133,10 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
 def _stretches(
     origins: list[tuple | None], sizes: list[int], wrapped: bool, overlap: Overlap
 ) -> dict[Any, tuple[int, int]]:
-    """Each source with the lines from the first to the last that point to it, and some context.
+    """Each source with the lines from the first to the last run that points to it.
 
-    A line that was seen before has an origin: its first holder, and the number of its holders.
+    A line that was seen before has an origin: its first holder, and the number of its holders. A
+    run of such lines ends at a new one, which no common block can cross.
     """
 
     def may_repeat(at: int) -> bool:
@@ -149,8 +149,8 @@ def _stretches(
         for at in filter(origins.__getitem__, run):
             source, holders = origins[at]
             if holders <= overlap.rare_documents or chars >= overlap.passage_chars:
-                start = stretches[source][0] if source in stretches else max(at - _CONTEXT, 0)
-                stretches[source] = start, min(at + 1 + _CONTEXT, len(sizes))
+                start = stretches[source][0] if source in stretches else run[0]
+                stretches[source] = start, run[-1] + 1
     return stretches
 
 
