@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -65,14 +66,23 @@ def test_common_blocks_go_from_the_later_document(spark):
     assert cut(spark, before) == list(after)
 
 
-def test_boilerplate_stays_but_a_passage_goes_however_common(spark, as_on_a_cluster):
+def test_boilerplate_and_passages_go_however_common(spark, as_on_a_cluster):
     note = "Licensed under terms that everybody uses."
     passage = [f"short line number {n}" for n in range(15)]
     texts = [text(n, note, 1000 + n, *passage, 2000 + n) for n in range(150)]
     texts += [text(3000 + n, note) for n in range(10)]
     left = cut(spark, texts)
-    assert left[0] == texts[0] and left[150:] == texts[150:]
-    assert all("short line" not in x and prose(n, 12) in x for n, x in enumerate(left[1:150], 1))
+    assert left[0] == texts[0] and left[150:] == [text(3000 + n) for n in range(10)]
+    assert left[1:150] == [text(n, 1000 + n, 2000 + n) for n in range(1, 150)]
+
+
+@pytest.mark.parametrize("holders", [30, 300])
+def test_a_short_block_goes_whatever_the_number_of_its_holders(spark, holders):
+    line, whole = "a" * 50, "b" * 50
+    texts = [text(n, line, 1000 + n) for n in range(holders)]
+    left = cut(spark, texts + [whole] * holders)
+    assert left[:holders] == [texts[0], *(text(n, 1000 + n) for n in range(1, holders))]
+    assert left[holders:] == [whole] + [""] * (holders - 1)
 
 
 def test_wrapping_breaks_after_sentences_but_not_after_initials():

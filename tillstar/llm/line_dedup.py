@@ -43,16 +43,12 @@ _LINES_AT_ONCE = 1 << 19
 
 @dataclass(frozen=True)
 class Overlap:
-    """What makes two documents worth aligning, and a common block worth deleting.
+    """What makes a common block worth deleting, however many documents hold it.
 
-    A line is rare if at most ``rare_documents`` hold it. A more common one, such as a licence note,
-    pairs documents only within ``passage_chars`` of consecutive lines that were all seen before.
     Blocks of whole lines go from ``block_chars`` on, and blocks of sentences from ``inline_chars``
     on; with ``None`` for that, no line is ever cut in part. A break counts as one character.
     """
 
-    rare_documents: int = 50
-    passage_chars: int = 100
     block_chars: int = 30
     inline_chars: int | None = 100
 
@@ -114,8 +110,8 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
         for batch in batches:
             found = []
             for row, (wrapped, hashes, sizes) in enumerate(_unpacked(batch, "hashes", "sizes")):
-                known, *origin = (x.to_pylist() for x in batch["seen"][row].values.flatten())
-                origins = [*map(dict(zip(known, zip(*origin))).get, hashes)]
+                known, sources = (x.to_pylist() for x in batch["seen"][row].values.flatten())
+                origins = [*map(dict(zip(known, sources)).get, hashes)]
                 stretches = _stretches(origins, sizes, wrapped, overlap)
                 found += [(row, start, end, source) for source, (start, end) in stretches.items()]
             if found:
@@ -125,18 +121,19 @@ def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     held = outlines.select(*_DOCUMENT, F.explode(F.array_distinct(marks)).alias("hash"))
     first = held.groupBy("hash").agg(F.min("id").alias("source_id"), F.count("*").alias("holders"))
     lines = join_per_key(held, first.where("holders > 1"), ["hash"]).where("source_id < id")
-    seen = lines.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*first.columns)).alias("seen"))
+    origin = F.struct("hash", "source_id")
+    seen = lines.groupBy(*_DOCUMENT).agg(F.collect_list(origin).alias("seen"))
     schema = outlines.withColumns({"offset": F.lit(0), "source_id": F.col("id")}).schema
     return outlines.join(seen, _DOCUMENT).mapInArrow(pair, schema)
 
 
 def _stretches(
-    origins: list[tuple | None], sizes: list[int], wrapped: bool, overlap: Overlap
+    origins: list[Any], sizes: list[int], wrapped: bool, overlap: Overlap
 ) -> dict[Any, tuple[int, int]]:
     """Each source with the lines from the first to the last run that points to it.
 
-    A line that was seen before has an origin: its first holder, and the number of its holders. A
-    run of such lines ends at a new one, which no common block can cross.
+    A line that was seen before has an origin: its first holder. A run of such lines ends at a new
+    one, which no common block can cross.
     """
 
     def may_repeat(at: int) -> bool:
@@ -144,11 +141,10 @@ def _stretches(
 
     stretches, runs = {}, groupby(range(len(sizes)), may_repeat)
     for run in (list(lines) for repeats, lines in runs if repeats):
-        if (chars := sum(sizes[run[0] : run[-1] + 1])) < overlap.shortest_block(wrapped):
+        if sum(sizes[run[0] : run[-1] + 1]) < overlap.shortest_block(wrapped):
             continue
-        for at in filter(origins.__getitem__, run):
-            source, holders = origins[at]
-            if holders <= overlap.rare_documents or chars >= overlap.passage_chars:
+        for at in run:
+            if (source := origins[at]) is not None:
                 start = stretches[source][0] if source in stretches else run[0]
                 stretches[source] = start, run[-1] + 1
     return stretches
