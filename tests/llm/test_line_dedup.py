@@ -1,5 +1,6 @@
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given
@@ -127,6 +128,32 @@ def test_a_block_runs_on_through_any_number_of_lines_that_others_had_first(spark
     assert cut(spark, [*items, listing, listing]) == [*items, listing, ""]
 
 
+def test_a_block_goes_even_if_others_had_each_of_its_pieces_first(spark):
+    items = [f"item {n}" for n in range(300)]
+    firsts = [*items, *map(paragraph, range(5)), text(*items), paragraph(10, *range(5), 11)]
+    copies = [text(*items), paragraph(12, *range(5), 13)]
+    assert cut(spark, firsts + copies) == [*firsts, "", paragraph(12, 13)]
+
+
+def test_exactly_the_blocks_that_any_earlier_document_holds_go(spark, as_on_a_cluster):
+    chance = random.Random(0)
+    pieces = [letter * size + "\n" for letter in "abc" for size in (1, 8, 14, 28, 29)]
+    pieces += [letter * size + ". " for letter in "de" for size in (24, 48, 70)] + ["一つ目。"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(300)]
+    seen, expected = set(), []
+    for whole in texts:
+        blocks = []
+        for wrapped in (False, True):
+            lines = lines_of(whole, wrapped)
+            for start, end in combinations(range(len(lines) + 1), 2):
+                run = [content for *_, content in lines[start:end]]
+                if sum(len(x) + 1 for x in run) >= Overlap().shortest_block(wrapped):
+                    blocks.append(((wrapped, *run), (lines[start][0], lines[end - 1][1])))
+        expected.append(without_spans(whole, [span for run, span in blocks if run in seen])[0])
+        seen.update(run for run, _ in blocks)
+    assert cut(spark, texts) == expected
+
+
 def test_odd_rows_and_columns_pass_through(spark):
     long = text(*range(5000))
     unchanged = [*enumerate(ODD_TEXTS), (50, long), (50, long), (None, long), (60, text(7000))]

@@ -1,8 +1,9 @@
 """Deleting the passages that a document repeats from an earlier one.
 
-Shared lines say which documents overlap, each such pair is aligned with patience diff, and the
-common blocks go from the document with the higher id. A line pairs a document only with the first
-one that holds it, so a passage in a million documents makes a million pairs, not their square.
+Shared runs of lines, each just long enough to be a block, say which documents overlap. Each such
+pair is aligned with patience diff, and the common blocks go from the document with the higher id. A
+run pairs a document only with the first one that holds it, so a passage in a million documents
+makes a million pairs, not their square. Every block is made of such runs, so none is missed.
 
 In web text a line is often a whole paragraph, and a quoted passage only a part of it. So every text
 is compared twice: by its lines as written, and wrapped to one line for each sentence.
@@ -13,7 +14,7 @@ Pairing and alignment see 64-bit line hashes; the texts are shuffled once, to be
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, pairwise, repeat
+from itertools import accumulate, batched, pairwise, repeat
 from typing import Any
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.frames import join_per_key
 from tillstar.functions.columns import column, quoted
-from tillstar.llm.arrays import even_slices, list_array, ranges
+from tillstar.llm.arrays import even_slices, list_array, mix, offsets_of, owners_of, ranges
 from tillstar.llm.batches import map_chunks, text_of, type_of
 from tillstar.llm.patience import common_blocks
 from tillstar.llm.text_lines import lines_of, without_spans
@@ -36,8 +37,6 @@ from tillstar.sources.scratch import materialize
 _DOCUMENT = ["id", "version"]
 _OUTLINE = [*_DOCUMENT, "wrapped"]
 
-# Sentences of fewer characters recur by chance, and say nothing about where a passage comes from.
-_TELLING = 26
 _LINES_AT_ONCE = 1 << 19
 
 
@@ -103,55 +102,84 @@ def _outlines(texts: DataFrame, overlap: Overlap) -> DataFrame:
     return map_chunks(texts, lambda x: pa.concat_batches([outline(x, y) for y in forms]), schema)
 
 
+def _shortest_runs(outlines: pa.RecordBatch, overlap: Overlap) -> pa.RecordBatch:
+    """Each outline's ``digests``, ``starts`` and ``ends`` of the runs that just make a block.
+
+    These are the shortest run from each line on, and the shortest up to each line. Without the
+    latter, the last lines of a block would lie in no run that is within the block.
+    """
+    counts = outlines["hashes"].value_lengths().to_numpy()
+    hashes = outlines["hashes"].flatten().to_numpy().view(np.uint64)
+    chars = offsets_of(outlines["sizes"].flatten().to_numpy())
+    line, row, bounds = np.arange(len(hashes)), owners_of(counts), offsets_of(counts)
+    least = np.maximum([*map(overlap.shortest_block, outlines["wrapped"].to_pylist())], 1)[row]
+    ahead = np.searchsorted(chars, chars[:-1] + least)
+    back = np.searchsorted(chars, chars[1:] - least, "right") - 1
+    opens, closes = ahead <= bounds[row + 1], (back >= bounds[row]) & (ahead[back] <= line)
+    starts, ends = np.append(line[opens], back[closes]), np.append(ahead[opens], line[closes] + 1)
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    lengths, digests = ends - starts, np.zeros(len(starts), np.uint64)
+    longer = np.arange(len(starts))
+    for step in range(lengths.max(initial=0)):
+        longer = longer[lengths[longer] > step]
+        digests[longer] = mix(digests[longer], hashes[starts[longer] + step])
+    runs, top = np.bincount(row[starts], minlength=len(outlines)), bounds[row[starts]]
+    lists = [list_array(x, runs) for x in (digests.view(np.int64), starts - top, ends - top)]
+    columns = [*outlines.select(_OUTLINE).columns, *lists]
+    return pa.record_batch(columns, [*_OUTLINE, "digests", "starts", "ends"])
+
+
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each ``source_id`` of an outline, the stretch to align with it, from line ``offset``."""
+    """For each ``source_id`` of an outline, the stretch to align with it, from line ``offset``.
+
+    ``runs`` has, in turns, the start and end within the stretch of each run the source had first.
+    """
+
+    def digest(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        return _shortest_runs(chunk, overlap).select([*_DOCUMENT, "digests"])
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row, (wrapped, hashes, sizes) in enumerate(_unpacked(batch, "hashes", "sizes")):
+            found, runs = [], _unpacked(_shortest_runs(batch, overlap), "digests", "starts", "ends")
+            for row, (_, digests, starts, ends) in enumerate(runs):
                 known, sources = (x.to_pylist() for x in batch["seen"][row].values.flatten())
-                origins = [*map(dict(zip(known, sources)).get, hashes)]
-                stretches = _stretches(origins, sizes, wrapped, overlap)
-                found += [(row, start, end, source) for source, (start, end) in stretches.items()]
+                origins = map(dict(zip(known, sources)).get, digests)
+                found += [(row, *stretch) for stretch in _stretches(zip(starts, ends, origins))]
             if found:
                 yield from _excerpts(batch, *zip(*found))
 
-    marks = F.filter("hashes", lambda _, at: ~F.col("wrapped") | (F.col("sizes")[at] >= _TELLING))
-    held = outlines.select(*_DOCUMENT, F.explode(F.array_distinct(marks)).alias("hash"))
+    fields = f"id {type_of(outlines, 'id')}, version long, digests array<long>"
+    digested = map_chunks(outlines, digest, fields, _LINES_AT_ONCE)
+    held = digested.select(*_DOCUMENT, F.explode(F.array_distinct("digests")).alias("hash"))
     first = held.groupBy("hash").agg(F.min("id").alias("source_id"), F.count("*").alias("holders"))
-    lines = join_per_key(held, first.where("holders > 1"), ["hash"]).where("source_id < id")
+    repeats = join_per_key(held, first.where("holders > 1"), ["hash"]).where("source_id < id")
     origin = F.struct("hash", "source_id")
-    seen = lines.groupBy(*_DOCUMENT).agg(F.collect_list(origin).alias("seen"))
-    schema = outlines.withColumns({"offset": F.lit(0), "source_id": F.col("id")}).schema
-    return outlines.join(seen, _DOCUMENT).mapInArrow(pair, schema)
+    seen = repeats.groupBy(*_DOCUMENT).agg(F.collect_list(origin).alias("seen"))
+    added = {"offset": F.lit(0), "runs": F.lit(None).cast("array<int>"), "source_id": F.col("id")}
+    return outlines.join(seen, _DOCUMENT).mapInArrow(pair, outlines.withColumns(added).schema)
 
 
-def _stretches(
-    origins: list[Any], sizes: list[int], wrapped: bool, overlap: Overlap
-) -> dict[Any, tuple[int, int]]:
-    """Each source with the lines from the first to the last run that points to it.
+def _stretches(runs: Iterable[tuple[int, int, Any]]) -> list[tuple[int, int, Any, list[int]]]:
+    """Each source with the lines from the first to the last passage that points to it.
 
-    A line that was seen before has an origin: its first holder. A run of such lines ends at a new
-    one, which no common block can cross.
+    Runs come in order, each with its first holder if it was seen before. Those that touch form a
+    passage, whose ends no common block can cross.
     """
-
-    def may_repeat(at: int) -> bool:
-        return origins[at] is not None or (wrapped and sizes[at] < _TELLING)
-
-    stretches, runs = {}, groupby(range(len(sizes)), may_repeat)
-    for run in (list(lines) for repeats, lines in runs if repeats):
-        if sum(sizes[run[0] : run[-1] + 1]) < overlap.shortest_block(wrapped):
+    passages, starts, lasts, bounds = [], {}, {}, {}
+    for start, end, source in runs:
+        if source is None:
             continue
-        for at in run:
-            if (source := origins[at]) is not None:
-                start = stretches[source][0] if source in stretches else run[0]
-                stretches[source] = start, run[-1] + 1
-    return stretches
+        if not passages or start > passages[-1][1]:
+            passages.append([start, end])
+        passages[-1][1] = max(passages[-1][1], end)
+        offset, lasts[source] = starts.setdefault(source, passages[-1][0]), passages[-1]
+        bounds.setdefault(source, []).extend((start - offset, end - offset))
+    return [(starts[source], lasts[source][1], source, own) for source, own in bounds.items()]
 
 
 def _excerpts(
-    outlines: pa.RecordBatch, rows: tuple, starts: tuple, ends: tuple, sources: tuple
+    outlines: pa.RecordBatch, rows: tuple, starts: tuple, ends: tuple, sources: tuple, runs: tuple
 ) -> Iterator[pa.RecordBatch]:
     counts = np.subtract(ends, starts)
     for some in even_slices(counts, _LINES_AT_ONCE):
@@ -161,6 +189,7 @@ def _excerpts(
             values = outlines[name].values.take(ranges(begins, counts[some]))
             found = found.append_column(name, list_array(values, counts[some]))
         found = found.append_column("offset", pa.array(starts[some], pa.int32()))
+        found = found.append_column("runs", pa.array(runs[some], pa.list_(pa.int32())))
         yield found.append_column("source_id", pa.array(sources[some], outlines["id"].type))
 
 
@@ -170,13 +199,12 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, overlap: Overlap) ->
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, firsts, lasts, offsets = [], [], [], batch["offset"].to_pylist()
-            sides = _unpacked(batch, "hashes", "sizes", "source")
-            for row, (wrapped, hashes, sizes, source) in enumerate(sides):
-                for start, end in common_blocks(hashes, source):
-                    if sum(sizes[start:end]) >= overlap.shortest_block(wrapped):
-                        rows.append(row)
-                        firsts.append(offsets[row] + start)
-                        lasts.append(offsets[row] + end - 1)
+            sides = _unpacked(batch, "hashes", "sizes", "source", "runs")
+            for row, (wrapped, *lists) in enumerate(sides):
+                for start, end in _blocks(*lists, overlap.shortest_block(wrapped)):
+                    rows.append(row)
+                    firsts.append(offsets[row] + start)
+                    lasts.append(offsets[row] + end - 1)
             found = batch.select([*_OUTLINE, "source_id"]).take(pa.array(rows, pa.int64()))
             found = found.append_column("first", pa.array(firsts, pa.int32()))
             yield found.append_column("last", pa.array(lasts, pa.int32()))
@@ -186,6 +214,21 @@ def _aligned_blocks(pairs: DataFrame, outlines: DataFrame, overlap: Overlap) ->
     return pairs.join(sources, ["source_id", "wrapped"]).mapInArrow(align, blocks.schema)
 
 
+def _blocks(
+    hashes: list[int], sizes: list[int], source: list[int], runs: list[int], least: int
+) -> list[tuple[int, int]]:
+    """The aligned blocks of ``least`` characters, and the shared runs that they do not cover.
+
+    Where the source holds a line twice, a diff can align it with the wrong place and split a run.
+    """
+    blocks, covered = [], [False] * len(hashes)
+    for start, end in common_blocks(hashes, source):
+        if sum(sizes[start:end]) >= least:
+            blocks.append((start, end))
+            covered[start:end] = [True] * (end - start)
+    return blocks + [(start, end) for start, end in batched(runs, 2) if not all(covered[start:end])]
+
+
 def _unpacked(outlines: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     """Row by row, ``wrapped`` and the named lists of numbers."""
 
