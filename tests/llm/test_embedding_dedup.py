@@ -92,6 +92,23 @@ def test_a_poor_index_fails_its_audit_or_is_rebuilt(spark):
     assert grouped(spark, vectors, GraphIndex(**poor, attempts=3)).recall >= 0.995
 
 
+def test_the_audit_notices_lost_links_where_few_vectors_have_any(spark, monkeypatch):
+    def blind_search(shards, adjacency, _, beam, search=embedding_dedup._search):
+        return search(shards, adjacency, 1.0, beam)
+
+    monkeypatch.setattr(embedding_dedup, "_search", blind_search)
+    vectors = np.vstack([planted(1000, 1, 0), planted(1, 2, 0.05, seed=1)])
+    with pytest.raises(VerificationError):
+        grouped(spark, vectors, GraphIndex(audit_rows=16, attempts=1))
+
+
+def test_the_audit_goes_on_until_enough_linked_nodes_or_all_were_seen(spark):
+    vectors = np.vstack([planted(900, 1, 0), planted(50, 2, 0.05, seed=1)])
+    assert grouped(spark, vectors, GraphIndex(audit_rows=64)).audited_nodes == 100
+    stopped = grouped(spark, vectors, GraphIndex(audit_rows=64, audit_linked=20))
+    assert 20 <= stopped.audited_nodes < 100
+
+
 def test_odd_rows_have_defined_results(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     cases = [((n, x, 1), (0, n, True)) for n, x in enumerate(2 * alone, 100)]
@@ -119,5 +136,5 @@ def test_query_agrees_with_its_sql(spark, tmp_path, tables):
     folder = data_folder("sf0.001")
     if tables == "planted":
         folder = write_folder(tmp_path, embeddings=given)
-    result = near_duplicate_embeddings(spark, folder).drop("audited_recall")
+    result = near_duplicate_embeddings(spark, folder).drop("audited_recall", "audited_nodes")
     assert_matches_sql(result, NEAR_DUPLICATE_EMBEDDINGS, folder)

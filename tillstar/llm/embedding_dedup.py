@@ -15,6 +15,7 @@ the triangle inequality, and are counted without being searched for.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ from tillstar.sources.scratch import materialize
 
 _SHARD = ["cluster", "tile"]
 _GRAPHS = "cluster long, tile long, node long, distances array<float>, targets array<long>"
-_AUDITED_AT_ONCE = 2048
+_AUDITED_AT_ONCE = 1024
+_AUDIT_BLOCK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ class GraphIndex:
 
     A shard holds about ``shard_rows`` nodes at most, and a node joins up to ``overlap`` clusters in
     each split. It keeps ``degree`` edges in each shard, pruned with ``alpha``; a search keeps its
-    ``beam`` best points. The links of ``audit_rows`` nodes are counted by brute force. Below
+    ``beam`` best points. Links are counted by brute force for ``audit_rows`` nodes, and for further
+    blocks until ``audit_linked`` nodes with links were seen or no node is left. Below
     ``min_recall``, overlap, degree and beam are doubled, up to ``attempts`` builds in all.
     """
 
@@ -56,14 +59,19 @@ class GraphIndex:
     audit_rows: int = 1024
     min_recall: float = 0.9
     attempts: int = 3
+    audit_linked: int = 256
 
 
 @dataclass(frozen=True)
 class VectorGroups:
-    """The result's ``table``, and the share of the audited nodes' true links that was found."""
+    """The result's ``table``, and the share of the audited nodes' true links that was found.
+
+    ``audited_nodes`` counts only nodes with true links. It is 0 only if no two nodes link at all.
+    """
 
     table: DataFrame
     recall: float
+    audited_nodes: int
 
 
 def near_duplicate_vectors(
@@ -84,6 +92,8 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise InputError("A cosine lies between -1 and 1")
+    if min(index.audit_rows, index.audit_linked) < 1:
+        raise InputError("An audit needs at least one node")
     values, group = column(vector), column(label) if label else F.lit(0)
     usable = group.isNotNull() & is_finite(values) & F.exists(values, lambda x: x != 0)
     rows = embeddings.select(
@@ -103,11 +113,11 @@ def near_duplicate_vectors(
         found = materialize(_find_links(nodes, min_cosine, index))
         links = found.groupBy("node").sum("nodes", "rows").toDF("node", "nodes", "rows")
         linked = materialize(nodes.drop("vector").join(links, "node"))
-        recall = _audited_recall(nodes, linked, min_cosine, index.audit_rows)
+        recall, audited = _audited_recall(nodes, linked, min_cosine, index)
         if recall >= index.min_recall:
-            return VectorGroups(_per_row(rows, linked, found, id_column), recall)
+            return VectorGroups(_per_row(rows, linked, found, id_column), recall, audited)
         index = replace(index, **{x: 2 * getattr(index, x) for x in ("overlap", "degree", "beam")})
-    raise VerificationError(f"The index found {recall:.1%} of the audited links")
+    raise VerificationError(f"The index found {recall:.1%} of the links of {audited} audited nodes")
 
 
 def _find_links(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
@@ -215,26 +225,50 @@ def _own_pairs(shard: pa.Table) -> np.ndarray:
     return own & ((core[:, None] != core) | (core < 0))
 
 
-def _audited_recall(nodes: DataFrame, linked: DataFrame, min_cosine: float, size: int) -> float:
-    """Compare a sample of nodes with all nodes. Found links are true ones, so counts suffice.
+def _audited_recall(
+    nodes: DataFrame, linked: DataFrame, min_cosine: float, index: GraphIndex
+) -> tuple[float, int]:
+    """The recall, and the number of linked nodes that it rests on.
 
-    Of the share of all links and the mean share per node, the lower counts: one large group must
-    not hide the loss of many small ones.
+    Growing blocks of nodes, in the order of their hashes, are compared with all nodes. Found links
+    are true ones, so counts suffice. Of the share of all links and the mean share per node, the
+    lower counts: one large group must not hide the loss of many small ones.
     """
-    sample = nodes.orderBy("key").limit(size).select("space", "node", "vector").toArrow()
+    counts, rest, size = [], nodes, index.audit_rows
+    while len(counts) < index.audit_linked:
+        block = rest.orderBy("key").limit(size).select("key", "space", "node", "vector").toArrow()
+        counts += _link_counts(block.drop_columns("key"), nodes, linked, min_cosine)
+        if len(block) < size:
+            break
+        last = F.struct(*(F.lit(x).cast("long") for x in block["key"][-1].as_py().values()))
+        rest = nodes.where(F.col("key") > last)
+        if 2 * block.nbytes <= _AUDIT_BLOCK_BYTES:
+            size *= 2
+    if not counts:
+        return 1.0, 0
+    found, true = np.array(counts).T
+    return float(min(found.sum() / true.sum(), np.mean(found / true), 1)), len(counts)
+
+
+def _link_counts(
+    sample: pa.Table, nodes: DataFrame, linked: DataFrame, min_cosine: float
+) -> list[tuple[int, int]]:
+    """The numbers of found and of true links, for each node of the sample that has true ones."""
+
+    def tiles(rows: pa.Table | pa.RecordBatch, space: int) -> list:
+        own = rows.filter(pc.equal(rows["space"], space))
+        return [own.slice(at, _AUDITED_AT_ONCE) for at in range(0, len(own), _AUDITED_AT_ONCE)]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spaces = set(sample["space"].to_pylist())
         for batch in batches:
             for space in spaces.intersection(batch["space"].unique().to_pylist()):
-                asked, rows = (x.filter(pc.equal(x["space"], space)) for x in (sample, batch))
-                for start in range(0, len(rows), _AUDITED_AT_ONCE):
-                    yield from _true_links(asked, rows.slice(start, _AUDITED_AT_ONCE), min_cosine)
+                for asked, rows in product(tiles(sample, space), tiles(batch, space)):
+                    yield from _true_links(asked, rows, min_cosine)
 
     counts = nodes.select("space", "node", "vector").mapInArrow(count, "node long, links long")
-    both = counts.groupBy("node").agg(F.sum("links").alias("links")).join(linked, "node")
-    found, true = map(np.asarray, both.select("nodes", "links").toArrow().columns)
-    return float(min(found.sum() / true.sum(), np.mean(found / true), 1)) if len(true) else 1.0
+    both = counts.groupBy("node").agg(F.sum("links").alias("links")).join(linked, "node", "left")
+    return both.select(F.coalesce("nodes", F.lit(0)), "links").collect()
 
 
 def _true_links(asked: pa.Table, rows: pa.RecordBatch, min_cosine: float) -> list[pa.RecordBatch]:

@@ -92,7 +92,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group among those of its label, with the index's audited recall."""
     groups = embedding_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
-    return groups.table.withColumn("audited_recall", F.lit(groups.recall))
+    audit = {"audited_recall": F.lit(groups.recall), "audited_nodes": F.lit(groups.audited_nodes)}
+    return groups.table.withColumns(audit)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
