@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import column, quoted
 from tillstar.llm.batches import add_columns, text_of
-from tillstar.llm.encoded_layers import layers_of
+from tillstar.llm.encoded_layers import Span, layers_of
 
 # A span that decodes to more than the budget allows, and so may hide anything.
 OPAQUE = "opaque"
 
-_SECRETS = "secrets array<struct<kind string, start long, end long, encodings string>>"
+_SECRETS = (
+    "secrets array<struct<kind string, start long, end long, encodings string,"
+    " match_start long, match_end long>>"
+)
 _SECRET = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.string()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "encodings": pa.string(),
+        "match_start": pa.int64(),
+        "match_end": pa.int64(),
+    }
 )
 
 
@@ -33,9 +43,12 @@ class Rule(NamedTuple):
     min_length: int
     group: int = 0
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= max(self.min_length, 1))
+    def spans(self, text: str) -> Iterator[tuple[Span, Span]]:
+        """The span of each secret, and that of the whole match around it."""
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= max(self.min_length, 1):
+                yield (start, end), match.span()
 
 
 RULES = (
@@ -51,12 +64,18 @@ RULES = (
 
 
 class Secret(NamedTuple):
-    """Code points of the original text, end exclusive, and its encodings from the outside in."""
+    """Code points of the original text, end exclusive, and its encodings from the outside in.
+
+    ``start`` and ``end`` enclose the value to hide. The match also covers what gave it away, such
+    as the name that it is assigned to.
+    """
 
     kind: str
     start: int
     end: int
     encodings: str
+    match_start: int
+    match_end: int
 
 
 @dataclass(frozen=True)
@@ -73,16 +92,19 @@ class Scanner:
 
     def scan(self, text: str) -> list[Secret]:
         """Each kind and span once, by start and then in the order of the rules."""
-        found: dict[tuple[int, int, int], str] = {}
+        kinds = [*(rule.kind for rule in self.rules), OPAQUE]
+        found: dict[tuple[int, int, int], Secret] = {}
         for layer in layers_of(text, self.spare_chars + self.max_growth * len(text)):
-            spans = [(n, x) for n, rule in enumerate(self.rules) for x in rule.spans(layer.text)]
+            spans = [(n, *x) for n, rule in enumerate(self.rules) for x in rule.spans(layer.text)]
             if layer.opaque:
-                spans.append((len(self.rules), (0, len(layer.text))))
-            for number, span in spans:
-                start, end = layer.origin(*span)
-                found.setdefault((start, number, end), ">".join(layer.encodings))
-        kinds = [*(rule.kind for rule in self.rules), OPAQUE]
-        return [Secret(kinds[n], start, end, x) for (start, n, end), x in sorted(found.items())]
+                whole = 0, len(layer.text)
+                spans.append((len(self.rules), whole, whole))
+            for number, value, match in spans:
+                start, end = layer.origin(*value)
+                encodings = ">".join(layer.encodings)
+                secret = Secret(kinds[number], start, end, encodings, *layer.origin(*match))
+                found.setdefault((start, number, end), secret)
+        return [found[key] for key in sorted(found)]
 
 
 def find_secrets(
