@@ -4,10 +4,12 @@ Time comes first, because that dimension stays small and carries the date filter
 the dates then never reach the shuffles that large customer and product tables need.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.schemas import DIM_PRODUCT, FACT_SALES
+from tillstar.schemas import DIM_PRODUCT, FACT_SALES, FOREIGN_KEYS
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -28,6 +30,8 @@ WIDE_COLUMNS = (
     "city",
 )
 
+_PRODUCT_ATTRIBUTES = frozenset(DIM_PRODUCT.names) - {"product_id"}
+
 
 def with_time(star: Star) -> DataFrame:
     """Facts with their dates."""
@@ -49,9 +53,12 @@ def with_time_and_product(star: Star) -> DataFrame:
     return with_time(star).join(star.products, "product_id")
 
 
-def wide_view(star: Star) -> DataFrame:
-    """Facts with all three dimensions: the table behind every report."""
-    return with_time_and_customer(star).join(star.products, "product_id").select(*WIDE_COLUMNS)
+def wide_view(star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
+    """Facts with all three dimensions: the table behind every report, or some of its columns."""
+    keys = ["time_id", "customer_id"]
+    if _PRODUCT_ATTRIBUTES.isdisjoint(columns):
+        return _joined(with_known_products(star), keys, columns)
+    return _joined(star, [*keys, "product_id"], columns)
 
 
 def summed_view(star: Star, *attributes: str) -> DataFrame:
@@ -93,3 +100,15 @@ def mining_view(star: Star) -> DataFrame:
     """The columns that segmentation and the monthly forecasts work on."""
     columns = ("sales_id", "customer_id", "segment", "sales", "year", "month")
     return with_time_and_customer(star).select(*columns)
+
+
+def _dimension(star: Star, key: str, columns: Sequence[str]) -> DataFrame:
+    table = star.table(FOREIGN_KEYS[key])
+    return table.select([name for name in table.columns if name == key or name in columns])
+
+
+def _joined(star: Star, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    lines = star.facts
+    for key in keys:
+        lines = lines.join(_dimension(star, key, columns), key)
+    return lines.select(*columns)

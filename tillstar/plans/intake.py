@@ -54,13 +54,17 @@ def fingerprint(rows: DataFrame) -> int:
 
 def _load_new_lines(draft: WarehouseDraft, offered: DataFrame, work_folder: str) -> None:
     spark, content = offered.sparkSession, _row_hash(offered.drop(*_ORIGIN))
-    keys = materialize(offered.select(*_ORIGIN, content.alias("content")).distinct())
-    keys = materialize(not_stored(keys, draft.read("taken_lines"), TAKEN_LINES.names))
+    keys = all_keys = materialize(offered.select(*_ORIGIN, content.alias("content")).distinct())
+    if draft.has_files("taken_lines"):
+        keys = materialize(not_stored(keys, draft.read("taken_lines"), TAKEN_LINES.names))
     if keys.isEmpty():
         log.info("Every line offered to %s has been taken before", draft.store.location)
         return
     batch_id, new = fingerprint(keys), keys.select(F.struct("*").alias("_new"))
-    lines = materialize(offered.join(new, F.struct(*_ORIGIN, content) == new["_new"], "left_semi"))
+    # Picking out the new lines shuffles whole records, which a wholly new export can do without.
+    if keys.count() < all_keys.count():
+        offered = offered.join(new, F.struct(*_ORIGIN, content) == new["_new"], "left_semi")
+    lines = materialize(offered)
     folder = f"{work_folder}/{batch_id}"
     clean_export(spark, lines, f"{folder}/cleaned", f"{folder}/quarantine")
     draft.append("taken_lines", keys)

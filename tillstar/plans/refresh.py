@@ -18,6 +18,7 @@ from tillstar.plans.mining import (
     write_monthly_mining,
 )
 from tillstar.plans.publishing import PAGES, report_page, table_sizes
+from tillstar.schemas import PLACE
 from tillstar.session import run_together
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.store import Draft, Snapshot, TableStore
@@ -76,7 +77,7 @@ def republish(site: Site, points: DataFrame, selection: Selection = Selection())
         run_together(
             site.spark,
             partial(_write_pages, draft, star, points, selection),
-            lambda: draft.replace("filter_options", filter_options(wide_view(star))),
+            partial(_write_filter_options, draft, star),
             partial(_write_models, draft, star),
             partial(write_daily_trend, draft, star),
         )
@@ -97,6 +98,10 @@ def _write_pages(draft: Draft, star: Star, points: DataFrame, selection: Selecti
     draft.replace_all({name: report_page(name, lines, points) for name in others})
 
 
+def _write_filter_options(draft: Draft, star: Star) -> None:
+    draft.replace("filter_options", filter_options(wide_view(star, [*PLACE, "order_date"])))
+
+
 def _write_models(draft: Draft, star: Star) -> None:
     try:
         write_monthly_mining(draft, star)
