@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tests import shop
-from tests.support import plan_of, rows
+from tests.support import all_queries, assert_matches_sql, plan_of, rows
 from tillstar.operators.joins import wide_view
 from tillstar.plans import intake
+from tillstar.schemas import FACT_SALES
 from tillstar.sources.warehouse import open_star
 
 
@@ -37,3 +38,34 @@ def test_a_view_without_product_attributes_shuffles_no_product_ids(spark, awkwar
     star, columns = open_star(spark, awkward), ["city", "order_date"]
     assert not shuffled_with("product_id", wide_view(shop.star(spark, [shop.fact(1)]), columns))
     assert rows(wide_view(star, columns)) == rows(wide_view(star), *columns)
+
+
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory) -> str:
+    """The awkward tables, with many more customers in the West."""
+    tables = shop.awkward_tables()
+    first = tables["dim_customer"][0] | {"region": "West"}
+    more = [first | {"customer_id": f"W-{n}"} for n in range(20_000)]
+    tables = tables | {"dim_customer": [*tables["dim_customer"], *more]}
+    return shop.write_tables(tmp_path_factory.mktemp("crowded"), tables)
+
+
+@pytest.fixture
+def too_many_customers(settings, monkeypatch):
+    """Spark itself broadcasts nothing, and a megabyte in memory counts as small."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr("tillstar.sizing._EXPANSION", 1 << 20)
+
+
+def checked(spark, name: str, folder: str):
+    """A query's result, not yet run, after a copy of it has agreed with its SQL."""
+    query, statement = all_queries()[name]
+    result = query(spark, folder)
+    assert_matches_sql(result.select("*"), statement, folder)
+    return result
+
+
+@pytest.mark.usefixtures("too_many_customers")
+def test_facts_are_shuffled_bare_and_only_to_the_large_dimension(spark, crowded):
+    result = checked(spark, "star_join", crowded)
+    assert shuffled_with("sales_id", result) == [set(FACT_SALES.names)]

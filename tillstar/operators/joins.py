@@ -1,6 +1,6 @@
 """Joining facts to their dimensions. Facts with a null or unknown key drop out.
 
-Time comes first, because that dimension stays small and carries the date filters; facts outside
+Time filters first, because that dimension stays small and carries the date filters; facts outside
 the dates then never reach the shuffles that large customer and product tables need.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.schemas import DIM_PRODUCT, FACT_SALES, FOREIGN_KEYS
+from tillstar.sizing import small_tables
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -108,7 +109,13 @@ def _dimension(star: Star, key: str, columns: Sequence[str]) -> DataFrame:
 
 
 def _joined(star: Star, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Small dimensions are attached last, so that their attributes pass through no shuffle."""
+    dimensions = {key: _dimension(star, key, columns) for key in keys}
+    small = small_tables(dimensions)
+    large = {key: table for key, table in dimensions.items() if key not in small}
     lines = star.facts
-    for key in keys:
-        lines = lines.join(_dimension(star, key, columns), key)
+    if large and "time_id" in small:
+        lines = lines.join(small["time_id"], "time_id", "left_semi")
+    for key, table in (large | small).items():
+        lines = lines.join(table, key)
     return lines.select(*columns)
