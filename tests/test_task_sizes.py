@@ -7,8 +7,9 @@ import pytest
 from tests import shop
 from tests.support import all_queries, assert_matches_sql, plan_of, rows
 from tillstar.operators.joins import wide_view
-from tillstar.plans import intake
+from tillstar.plans import intake, publishing
 from tillstar.schemas import FACT_SALES
+from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import open_star
 
 
@@ -69,3 +70,42 @@ def checked(spark, name: str, folder: str):
 def test_facts_are_shuffled_bare_and_only_to_the_large_dimension(spark, crowded):
     result = checked(spark, "star_join", crowded)
     assert shuffled_with("sales_id", result) == [set(FACT_SALES.names)]
+
+
+@pytest.fixture
+def tiny_tasks(settings, monkeypatch):
+    """Ten rows fill a task, and nothing is broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tillstar.sizing._ROW_BYTES", 1 << 40)
+    monkeypatch.setattr("tillstar.sizing._MIN_TASK_ROWS", 10)
+
+
+@pytest.fixture
+def busy(spark, tmp_path) -> str:
+    """Forty facts for each core, each of a customer of its own."""
+    known = shop.star(spark, [])
+    tables = {
+        name: [row.asDict() for row in known.table(name).collect()]
+        for name in ("dim_product", "dim_customer", "dim_time")
+    }
+    ids = [f"W-{n}" for n in range(40 * spark.sparkContext.defaultParallelism)]
+    tables["dim_customer"] = [tables["dim_customer"][0] | {"customer_id": key} for key in ids]
+    tables["fact_sales"] = [shop.fact(n, customer_id=key) for n, key in enumerate(ids)]
+    return shop.write_tables(tmp_path / "busy", tables)
+
+
+def largest_file(table) -> int:
+    """The most rows in any of the files behind a table."""
+    files = table.sparkSession.read.parquet(*table.inputFiles())
+    return max(size for _, size in files.groupBy("_metadata.file_path").count().collect())
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_the_wide_view_is_written_by_small_tasks(spark, busy, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    before = spark.conf.getAll
+    points = read_table(spark, busy, "state_points")
+    view = publishing.publish_wide_view(open_star(spark, busy), points, store)
+    assert spark.conf.getAll == before
+    assert rows(view, "sales_id") == rows(open_star(spark, busy).facts, "sales_id")
+    assert largest_file(view) < 30

@@ -21,6 +21,7 @@ from tillstar.operators.saved_selections import selected_lines
 from tillstar.operators.selections import Selection
 from tillstar.operators.sketches import place_day_summaries
 from tillstar.schemas import PLACE
+from tillstar.sizing import tasks_sized_for
 from tillstar.sources.store import Snapshot, TableStore
 from tillstar.star import Star
 
@@ -44,7 +45,9 @@ def publish_wide_view(
     placed = with_coordinates(wide_view(star), points, match)
     dated = placed.withColumn("order_year", F.year("order_date"))
     draft = store.begin()
-    draft.replace("wide_view", dated, partition_by=["order_year"])
+    # A task sorts its rows by folder, and would spill if it had too many.
+    with tasks_sized_for(star.facts):
+        draft.replace("wide_view", dated, partition_by=["order_year"])
     return draft.publish().read("wide_view")
 
 

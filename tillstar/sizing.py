@@ -5,6 +5,8 @@ hashed or sorted. The limits here are derived from Spark's own, so they follow a
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from tillstar.functions.numbers import total
 
 # About how much more room rows take in a hash table than in a Parquet file.
 _EXPANSION = 16
+# What a row counts for against the advisory partition size: by default, half a million fill a task.
+_ROW_BYTES = 128
+_MIN_TASK_ROWS = 50_000
 
 
 def small_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -29,6 +34,41 @@ def small_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: F.broadcast(df) for name, df in tables.items() if sizes[name] <= limit}
 
 
+@contextmanager
+def tasks_sized_for(table: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles that run in the block as many tasks as the table's rows need.
+
+    Unlike a repartition, this adds no shuffle and still lets Spark split hot partitions. It changes
+    settings of the whole session until the block ends.
+    """
+    spark = table.sparkSession
+    tasks = _task_count(spark, table.count())
+    if tasks <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    wanted = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    task_bytes = _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return -(-rows // max(task_bytes // _ROW_BYTES, _MIN_TASK_ROWS))
+
+
 def _hashed_bytes(name: str, df: DataFrame) -> DataFrame:
     """An entry for each row, a word for each value, and the padded bytes of each text."""
     texts = [total(F.octet_length(field) + 8) for field, kind in df.dtypes if kind == "string"]
