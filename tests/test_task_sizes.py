@@ -109,3 +109,19 @@ def test_the_wide_view_is_written_by_small_tasks(spark, busy, store, settings):
     assert spark.conf.getAll == before
     assert rows(view, "sales_id") == rows(open_star(spark, busy).facts, "sales_id")
     assert largest_file(view) < 30
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_extracts_are_written_by_small_tasks(spark, busy, store, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "4k",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    places = {"region": "All", "state": "All", "city": "All"}
+    saved = shop.table(spark, "saved_selections", [places | {"selection_id": n} for n in (7, 8)])
+    star = open_star(spark, busy)
+    extracts = publishing.publish_extracts(star, saved, store)
+    assert rows(extracts, "sales_id") == sorted(2 * rows(star.facts, "sales_id"))
+    assert largest_file(extracts) < 30

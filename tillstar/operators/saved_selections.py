@@ -17,6 +17,7 @@ from tillstar.operators.joins import WIDE_COLUMNS, with_known_products
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.selections import ALL, DEFAULT_END_DATE
 from tillstar.schemas import PLACE
+from tillstar.sizing import broadcast_if_small
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -69,7 +70,7 @@ def selection_top_sellers(star: Star, selections: DataFrame, limit: int = TOP) -
 def selected_lines(star: Star, selections: DataFrame) -> DataFrame:
     """Each ``selection_id`` with its lines of the wide view; a line is repeated after all joins."""
     bits = _with_bits(selections)
-    lines = _masked_facts(star, bits).join(star.products, "product_id")
+    lines = _masked_facts(star, bits).join(broadcast_if_small(star.products), "product_id")
     return _per_selection(lines, bits).select("selection_id", *WIDE_COLUMNS)
 
 

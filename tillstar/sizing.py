@@ -34,6 +34,11 @@ def small_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: F.broadcast(df) for name, df in tables.items() if sizes[name] <= limit}
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is one of the :func:`small_tables`."""
+    return small_tables({"table": table}).get("table", table)
+
+
 @contextmanager
 def tasks_sized_for(table: DataFrame) -> Iterator[None]:
     """Give the scans and shuffles that run in the block as many tasks as the table's rows need.
