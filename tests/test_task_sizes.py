@@ -125,3 +125,16 @@ def test_extracts_are_written_by_small_tasks(spark, busy, store, settings):
     extracts = publishing.publish_extracts(star, saved, store)
     assert rows(extracts, "sales_id") == sorted(2 * rows(star.facts, "sales_id"))
     assert largest_file(extracts) < 30
+
+
+def tasks_by(result, *keys: str) -> list[int]:
+    """The number of partitions of each shuffle by these keys."""
+    listed = "".join(rf"{key}#\w+, " for key in keys)
+    return [int(n) for n in re.findall(rf"hashpartitioning\({listed}(\d+)\)", plan_of(result))]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_sums_per_state_year_and_product_get_tasks_by_the_number_of_facts(spark, busy):
+    result = checked(spark, "top_products_per_state_year", busy)
+    tasks = open_star(spark, busy).facts.count() // 10
+    assert tasks_by(result, "state", "year", "product_name") == [tasks]

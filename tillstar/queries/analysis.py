@@ -7,13 +7,16 @@ from tillstar.frames import as_doubles, stack
 from tillstar.operators import customers, joins, products, sketches, trends
 from tillstar.operators.aggregates import top_sellers
 from tillstar.operators.baskets import bought_together
+from tillstar.sizing import spread
 from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import open_star
+from tillstar.star import Star
 
 
 def top_products_per_state_year(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling product names of every state and year."""
-    lines = _by_order_year(spark, folder)
+    star = open_star(spark, folder)
+    lines = spread(_by_order_year(star), star.facts.count(), "state", "year", "product_name")
     best = top_sellers(lines, "product_name", ["state", "year"])
     return as_doubles(best.select("state", "year", "sales_rank", "product_name", "sales"))
 
@@ -70,7 +73,8 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_kpi_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and estimated distinct orders, products and customers per state and year."""
-    return as_doubles(sketches.approx_key_figures(_by_order_year(spark, folder), "state", "year"))
+    lines = _by_order_year(open_star(spark, folder))
+    return as_doubles(sketches.approx_key_figures(lines, "state", "year"))
 
 
 def approx_sales_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,5 +88,5 @@ def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.frequent_values(open_star(spark, folder).facts, "product_id")
 
 
-def _by_order_year(spark: SparkSession, folder: str) -> DataFrame:
-    return joins.wide_view(open_star(spark, folder)).withColumn("year", F.year("order_date"))
+def _by_order_year(star: Star) -> DataFrame:
+    return joins.wide_view(star).withColumn("year", F.year("order_date"))

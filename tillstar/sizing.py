@@ -39,6 +39,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return small_tables({"table": table}).get("table", table)
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal about ``rows`` rows to small tasks by the keys that they are about to be grouped by.
+
+    For keys with nearly as many groups as rows, where summing before the shuffle saves little and
+    holds a task's whole input in memory. The grouping needs no further shuffle.
+    """
+    spark = df.sparkSession
+    tasks = _task_count(spark, rows)
+    if tasks <= 1:
+        return df
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 @contextmanager
 def tasks_sized_for(table: DataFrame) -> Iterator[None]:
     """Give the scans and shuffles that run in the block as many tasks as the table's rows need.
