@@ -6,11 +6,14 @@ import pytest
 
 from tests import shop
 from tests.support import all_queries, assert_matches_sql, plan_of, rows
+from tillstar.frames import stack
 from tillstar.operators.joins import wide_view
+from tillstar.operators.selections import Selection
 from tillstar.plans import intake, maintenance, publishing
 from tillstar.schemas import FACT_SALES
 from tillstar.sources.tables import read_table
 from tillstar.sources.warehouse import open_star
+from tillstar.star import Star
 
 
 def shuffled_with(column: str, result) -> list[set[str]]:
@@ -149,3 +152,16 @@ def test_reloads_are_undone_by_small_tasks(spark, busy, warehouse):
     maintenance.undo_reloads(warehouse)
     assert rows(warehouse.star().facts) == rows(facts)
     assert largest_file(warehouse.star().facts) < 30
+
+
+@pytest.mark.usefixtures("too_many_customers")
+def test_the_few_customers_of_a_place_select_its_facts_before_any_shuffle(spark, crowded):
+    assert not shuffled_with("sales_id", checked(spark, "lines_of_region", crowded))
+    star = open_star(spark, crowded)
+    unsold = spark.range(30_000).selectExpr("concat('unsold-', id) AS product_id")
+    tables = {"dim_product": stack([star.products, unsold])}
+    larger = Star(lambda name: tables.get(name, star.table(name)))
+    lines = Selection("East").lines_of(larger)
+    assert shuffled_with("sales_id", lines) == [set(FACT_SALES.names)]
+    assert plan_of(lines).count("BroadcastHashJoin LeftSemi") == 2
+    assert rows(lines) == rows(Selection("East").lines_of(star))

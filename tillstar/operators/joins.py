@@ -114,8 +114,10 @@ def _joined(star: Star, keys: Sequence[str], columns: Sequence[str]) -> DataFram
     small = small_tables(dimensions)
     large = {key: table for key, table in dimensions.items() if key not in small}
     lines = star.facts
-    if large and "time_id" in small:
-        lines = lines.join(small["time_id"], "time_id", "left_semi")
+    # Selections restrict these two, so they drop their share of the facts before any shuffle.
+    for key in ("time_id", "customer_id"):
+        if large and key in small:
+            lines = lines.join(small[key], key, "left_semi")
     for key, table in (large | small).items():
         lines = lines.join(table, key)
     return lines.select(*columns)
