@@ -165,3 +165,11 @@ def test_the_few_customers_of_a_place_select_its_facts_before_any_shuffle(spark,
     assert shuffled_with("sales_id", lines) == [set(FACT_SALES.names)]
     assert plan_of(lines).count("BroadcastHashJoin LeftSemi") == 2
     assert rows(lines) == rows(Selection("East").lines_of(star))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("name", ["report_location_analysis"])
+def test_sums_by_place_are_not_kept_per_product(spark, awkward, busy, name):
+    checked(spark, name, awkward)
+    query, _ = all_queries()[name]
+    assert not shuffled_with("product_id", query(spark, busy))

@@ -66,11 +66,15 @@ def summed_view(star: Star, *attributes: str) -> DataFrame:
     """Stands in for the :func:`wide_view` where only ``sales`` by these attributes is wanted.
 
     Lines are summed before they meet the products, so a product on a tenth of all lines weighs
-    little more in that join than any other. An attribute's values still have several rows each.
+    little more in that join than any other. An attribute's values may have several rows each.
+    Without an attribute of the products, lines are not told apart by product at all.
     """
+    sales = F.sum("sales").alias("sales")
+    if _PRODUCT_ATTRIBUTES.isdisjoint(attributes):
+        return wide_view(star, [*attributes, "sales"]).groupBy(*attributes).agg(sales)
     others = [name for name in attributes if name not in DIM_PRODUCT.names]
     lines = with_time_and_customer(star)
-    sums = lines.groupBy("product_id", *others).agg(F.sum("sales").alias("sales"))
+    sums = lines.groupBy("product_id", *others).agg(sales)
     return sums.join(star.products, "product_id").select(*attributes, "sales")
 
 
