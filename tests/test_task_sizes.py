@@ -173,3 +173,10 @@ def test_sums_by_place_are_not_kept_per_product(spark, awkward, busy, name):
     checked(spark, name, awkward)
     query, _ = all_queries()[name]
     assert not shuffled_with("product_id", query(spark, busy))
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_sums_per_product_and_day_get_tasks_by_the_number_of_facts(spark, busy):
+    result = checked(spark, "report_sales_trends", busy)
+    tasks = open_star(spark, busy).facts.count() // 10
+    assert tasks_by(result, "product_id", "order_date", "region") == [tasks]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.schemas import DIM_PRODUCT, FACT_SALES, FOREIGN_KEYS
-from tillstar.sizing import small_tables
+from tillstar.sizing import broadcast_if_small, small_tables, spread
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -73,9 +73,12 @@ def summed_view(star: Star, *attributes: str) -> DataFrame:
     if _PRODUCT_ATTRIBUTES.isdisjoint(attributes):
         return wide_view(star, [*attributes, "sales"]).groupBy(*attributes).agg(sales)
     others = [name for name in attributes if name not in DIM_PRODUCT.names]
-    lines = with_time_and_customer(star)
+    lines = _joined(star, ["time_id", "customer_id"], ["product_id", *others, "sales"])
+    if others:
+        lines = spread(lines, star.facts.count(), "product_id", *others)
     sums = lines.groupBy("product_id", *others).agg(sales)
-    return sums.join(star.products, "product_id").select(*attributes, "sales")
+    products = _dimension(star, "product_id", attributes)
+    return sums.join(broadcast_if_small(products), "product_id").select(*attributes, "sales")
 
 
 def with_known_products(star: Star) -> Star:
