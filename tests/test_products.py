@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillstar.frames import small_table
 from tillstar.operators.baskets import bought_together
 from tillstar.operators.components import lowest_connected
@@ -28,6 +28,14 @@ def test_pairs_equal_a_count_over_all_pairs(spark, block_size):
     assert found == sorted((*pair, count) for pair, count in counts.items() if count > 1)
 
 
+def test_pairs_of_ordinary_orders_are_counted_without_joining_on_the_order(spark):
+    orders = {"1": "abc", "2": "baa", "3": "c", "4": "cd"}
+    lines = [(order, product) for order, basket in orders.items() for product in basket]
+    pairs = bought_together(small_table(spark, lines, schema(order_id=TEXT, product_id=TEXT)))
+    assert "order_id" not in plan_of(pairs)
+    assert rows(pairs) == [("a", "b", 2, 2, 2, 2.0)]
+
+
 def test_an_order_with_five_billion_pairs_is_counted_without_listing_them(spark):
     products = spark.range(100_000).select(F.col("id").cast(TEXT).alias("product_id"), "id")
     giant = products.withColumn("order_id", F.lit("giant"))

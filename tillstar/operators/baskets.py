@@ -3,56 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.frames import join_per_key
+from tillstar.frames import join_per_key, stack
+from tillstar.functions.numbers import total
 from tillstar.operators.aggregates import with_values
+from tillstar.sizing import spread
 from tillstar.sources.scratch import materialize
 
 # The products of a large order are dealt into blocks of about this size, and every two blocks are
 # matched under a join key of their own.
 BLOCK_SIZE = 512
 
+_ITEM = ("order_id", "product_id")
+_PAIR = ("product_a", "product_b")
+
 
 def bought_together(facts: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs of products that share at least two orders, with their exact count and lift.
 
-    Listing all pairs of every order would be quadratic in the largest one. But two products that
-    share two orders share one that is the largest of neither, so each product sits out its own
-    largest order (prefix filtering) and that order is checked afterwards, for candidates only. The
-    largest order of all yields no pairs, and a product is paired in another large order only if it
-    is in a larger one too.
+    An order of up to ``block_size`` lines becomes one row, whose pairs are listed without a join.
+    Most pairs meet only once, and are dropped before anything is looked up for them.
     """
-    keys = ["order_id", "product_id"]
-    items = with_values(facts, *keys).select(*keys).distinct()
-    orders = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    sized = materialize(join_per_key(items, orders, ["order_id"]))
-    order_count = sized.groupBy("size").count().agg(F.expr("sum(count div size)")).scalar()
+    items = with_values(facts, *_ITEM).select(*_ITEM)
+    large = materialize(items.groupBy("order_id").count().where(F.col("count") > block_size))
+    ordinary = spread(items.join(large, "order_id", "left_anti"), facts.count(), "order_id")
+    basket = F.sort_array(F.collect_set("product_id")).alias("basket")
+    baskets = materialize(ordinary.groupBy("order_id").agg(basket).select("basket"))
 
-    rank = F.struct("size", "order_id")
-    products = sized.groupBy("product_id").agg(
-        F.count("*").alias("orders"), F.max(rank).alias("largest")
-    )
-    products = materialize(products.where(F.col("orders") > 1))
-    in_company = sized.where(F.col("size") > 1)
-    taking_part = in_company.join(products, "product_id").where(rank < F.col("largest"))
-    candidates = _pair_counts(taking_part, block_size)
+    size = F.size("basket").cast("long")
+    order_count, meetings = baskets.agg(F.count("*"), total(size * (size - 1))).first()
+    members = baskets.select("basket", F.posexplode("basket").alias("at", "product_id"))
+    later = F.explode(F.slice("basket", F.col("at") + 2, F.size("basket")))
+    met = members.select("product_id", later).toDF(*_PAIR)
+    pairs = spread(met, meetings // 2, *_PAIR).groupBy(*_PAIR).count()
+    sold = members.select("product_id")
 
+    if large_count := large.count():
+        held = items.join(large, "order_id", "left_semi").distinct()
+        sizes = held.groupBy("order_id").agg(F.count("*").alias("size"))
+        sized = materialize(join_per_key(held, sizes, ["order_id"]))
+        pairs = _with_large_orders(pairs, sized, block_size)
+        sold = stack([sold, sized.select("product_id")])
+        order_count += large_count
+
+    shared = F.col("count")
+    products = materialize(sold.groupBy("product_id").count().where(F.col("count") > 1))
+    pairs = pairs.where(shared > 1)
     for side in "ab":
-        details = products.toDF(f"product_{side}", f"orders_{side}", f"largest_{side}")
-        candidates = candidates.join(details, f"product_{side}")
-    # Of the two largest orders, only the smaller can hold both products.
-    a_ends_first = F.col("largest_a") <= F.col("largest_b")
-    probes = candidates.withColumns(
-        {
-            "order_id": F.least("largest_a", "largest_b")["order_id"],
-            "product_id": F.when(a_ends_first, F.col("product_b")).otherwise(F.col("product_a")),
-        }
-    )
-    checked = probes.join(in_company.select(*keys, F.lit(1).alias("found")), keys, "left")
-    shared = F.col("count") + F.coalesce("found", F.lit(0))
+        pairs = pairs.join(products.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return checked.where(shared > 1).select(
-        "product_a",
-        "product_b",
+    return pairs.select(
+        *_PAIR,
         shared.alias("pair_orders"),
         "orders_a",
         "orders_b",
@@ -60,6 +60,35 @@ def bought_together(facts: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     )
 
 
+def _with_large_orders(pairs: DataFrame, sized: DataFrame, block_size: int) -> DataFrame:
+    """Add the large orders to the ``count`` of every pair that shares two orders or more.
+
+    Listing all their pairs would be quadratic in the largest one. But two products that share two
+    orders share one that is the largest of neither, so each product sits out its own largest order
+    (prefix filtering) and that order is checked afterwards, for candidates only. The largest order
+    of all yields no pairs, and a product is paired in another only if it is in a larger one too.
+    """
+    rank = F.struct("size", "order_id")
+    largest = materialize(sized.groupBy("product_id").agg(F.max(rank).alias("largest")))
+    taking_part = sized.join(largest, "product_id").where(rank < F.col("largest"))
+    candidates = stack([pairs, _pair_counts(taking_part, block_size)])
+    candidates = candidates.groupBy(*_PAIR).agg(F.sum("count").alias("count"))
+    for side in "ab":
+        details = largest.toDF(f"product_{side}", f"largest_{side}")
+        candidates = candidates.join(details, f"product_{side}", "left")
+        candidates = candidates.where(f"count > 1 OR largest_{side} IS NOT NULL")
+    # Of the two largest orders, only the smaller can hold both products.
+    a, b = F.col("largest_a"), F.col("largest_b")
+    probes = candidates.withColumns(
+        {
+            "order_id": F.least(a, b)["order_id"],
+            "product_id": F.when(a <= b, F.col("product_b")).when(a > b, F.col("product_a")),
+        }
+    )
+    checked = probes.join(sized.select(*_ITEM, F.lit(1).alias("found")), list(_ITEM), "left")
+    return checked.select(*_PAIR, (F.col("count") + F.coalesce("found", F.lit(0))).alias("count"))
+
+
 def _pair_counts(items: DataFrame, block_size: int) -> DataFrame:
     """Count the orders in which two products meet, spreading a large order over many tasks."""
     blocks = F.ceil(F.col("size") / block_size)
