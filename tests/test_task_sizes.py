@@ -168,7 +168,9 @@ def test_the_few_customers_of_a_place_select_its_facts_before_any_shuffle(spark,
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", ["report_location_analysis", "city_sales_for_display"])
+@pytest.mark.parametrize(
+    "name", ["report_location_analysis", "city_sales_for_display", "top_cities"]
+)
 def test_sums_by_place_are_not_kept_per_product(spark, awkward, busy, name):
     checked(spark, name, awkward)
     query, _ = all_queries()[name]
