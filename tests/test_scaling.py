@@ -149,6 +149,17 @@ def test_hot_keys_are_split_in_all_three_joins(spark, awkward, split_joins):
     assert split_joins(sales_by(wide_view(stored.with_facts(facts)), "region", "category")) == 3
 
 
+def test_hot_keys_are_split_where_dimensions_are_hashed(spark, awkward, split_joins, monkeypatch):
+    monkeypatch.setattr("tillstar.sizing._MIN_TASK_ROWS", 10)
+    stored = open_star(spark, awkward)
+    copies = stored.facts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
+    varied = copies.withColumn("sales", (F.rand(1) * 1e9).cast("decimal(18,4)"))
+    facts = materialize(varied.drop("copy").repartition(8))
+    sums = sales_by(wide_view(stored.with_facts(facts)), "region", "category")
+    assert split_joins(sums) == 3
+    assert "SortMergeJoin" not in plan_of(sums)
+
+
 def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(spark, split_joins):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(40_000)))
     sizes = rows.groupBy("key").count()

@@ -182,3 +182,35 @@ def test_sums_per_product_and_day_get_tasks_by_the_number_of_facts(spark, busy):
     result = checked(spark, "report_sales_trends", busy)
     tasks = open_star(spark, busy).facts.count() // 10
     assert tasks_by(result, "product_id", "order_date", "region") == [tasks]
+
+
+def joins_on(key: str, result) -> set[str]:
+    """The methods of the inner joins by this key."""
+    join = rf"\) (\w+Join)\nLeft keys \[1\]: \[{key}#.*\n.*\nJoin type: Inner"
+    return set(re.findall(join, plan_of(result)))
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("name", ["city_sales_for_display", "report_sales_trends", "star_join"])
+def test_many_facts_are_not_sorted_to_meet_their_customers(spark, awkward, name):
+    assert joins_on("customer_id", checked(spark, name, awkward)) == {"ShuffledHashJoin"}
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_only_partitions_that_fit_in_memory_are_hashed(spark, crowded, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    result = checked(spark, "star_join", crowded)
+    assert joins_on("product_id", result) == {"ShuffledHashJoin"}
+    assert joins_on("customer_id", result) == {"SortMergeJoin"}
+
+
+@pytest.fixture
+def small_only_on_disk(settings, monkeypatch):
+    """Spark itself broadcasts a file of up to a megabyte, and only that much memory is small."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    monkeypatch.setattr("tillstar.sizing._EXPANSION", 1)
+
+
+@pytest.mark.usefixtures("small_only_on_disk")
+def test_a_few_facts_do_not_shuffle_a_large_dimension(spark, crowded):
+    assert not shuffled_with("customer_id", checked(spark, "star_join", crowded))

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.schemas import DIM_PRODUCT, FACT_SALES, FOREIGN_KEYS
-from tillstar.sizing import broadcast_if_small, small_tables, spread
+from tillstar.sizing import (
+    broadcast_if_small,
+    fits_one_task,
+    hashed_by_partition,
+    small_tables,
+    spread,
+)
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
 
@@ -120,6 +126,9 @@ def _joined(star: Star, keys: Sequence[str], columns: Sequence[str]) -> DataFram
     dimensions = {key: _dimension(star, key, columns) for key in keys}
     small = small_tables(dimensions)
     large = {key: table for key, table in dimensions.items() if key not in small}
+    # A few facts are left for Spark to broadcast, which spares a large dimension its shuffle.
+    if large and not fits_one_task(star.facts):
+        large = hashed_by_partition(large)
     lines = star.facts
     # Selections restrict these two, so they drop their share of the facts before any shuffle.
     for key in ("time_id", "customer_id"):

@@ -16,6 +16,8 @@ from tillstar.functions.numbers import total
 
 # About how much more room rows take in a hash table than in a Parquet file.
 _EXPANSION = 16
+# And about how much more than in a shuffle file.
+_SHUFFLE_EXPANSION = 4
 # What a row counts for against the advisory partition size: by default, half a million fill a task.
 _ROW_BYTES = 128
 _MIN_TASK_ROWS = 50_000
@@ -30,7 +32,7 @@ def small_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     limit = _EXPANSION * _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return {}
-    sizes = dict(stack(_hashed_bytes(name, df) for name, df in tables.items()).collect())
+    sizes = _hashed_sizes(tables)
     return {name: F.broadcast(df) for name, df in tables.items() if sizes[name] <= limit}
 
 
@@ -39,6 +41,28 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return small_tables({"table": table}).get("table", table)
 
 
+def hashed_by_partition(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Large tables, marked so that a joining task holds just its own partition of each.
+
+    The rows that are joined to them stream past, and Spark can still split a hot partition. Left to
+    itself it would sort those rows, or broadcast a large table that compresses well. A hash table
+    cannot spill, so partitions of over 256 MB in memory, by default, are sorted after all.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = partitions * _SHUFFLE_EXPANSION * _task_bytes(spark)
+    sizes = _hashed_sizes(tables)
+    return {
+        name: df.hint("shuffle_hash" if sizes[name] <= limit else "merge")
+        for name, df in tables.items()
+    }
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether the rows are few enough for one task; reading stops as soon as they are not."""
+    return df.offset(_task_rows(df.sparkSession)).isEmpty()
+
+
 def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     """Deal about ``rows`` rows to small tasks by the keys that they are about to be grouped by.
 
@@ -83,8 +107,19 @@ def tasks_sized_for(table: DataFrame) -> Iterator[None]:
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:
-    task_bytes = _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return -(-rows // max(task_bytes // _ROW_BYTES, _MIN_TASK_ROWS))
+    return -(-rows // _task_rows(spark))
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return max(_task_bytes(spark) // _ROW_BYTES, _MIN_TASK_ROWS)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def _hashed_sizes(tables: dict[str, DataFrame]) -> dict[str, int]:
+    return dict(stack(_hashed_bytes(name, df) for name, df in tables.items()).collect())
 
 
 def _hashed_bytes(name: str, df: DataFrame) -> DataFrame:
