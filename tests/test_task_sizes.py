@@ -214,3 +214,8 @@ def small_only_on_disk(settings, monkeypatch):
 @pytest.mark.usefixtures("small_only_on_disk")
 def test_a_few_facts_do_not_shuffle_a_large_dimension(spark, crowded):
     assert not shuffled_with("customer_id", checked(spark, "star_join", crowded))
+
+
+@pytest.mark.usefixtures("tiny_tasks", "small_only_on_disk")
+def test_top_cities_does_not_broadcast_customers_that_merely_compress_well(spark, crowded):
+    assert joins_on("customer_id", checked(spark, "top_cities", crowded)) == {"ShuffledHashJoin"}
