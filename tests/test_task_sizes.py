@@ -7,6 +7,7 @@ import pytest
 from tests import shop
 from tests.support import all_queries, assert_matches_sql, plan_of, rows
 from tillstar.frames import stack
+from tillstar.operators import joins
 from tillstar.operators.joins import wide_view
 from tillstar.operators.selections import Selection
 from tillstar.plans import intake, maintenance, publishing
@@ -219,3 +220,63 @@ def test_a_few_facts_do_not_shuffle_a_large_dimension(spark, crowded):
 @pytest.mark.usefixtures("tiny_tasks", "small_only_on_disk")
 def test_top_cities_does_not_broadcast_customers_that_merely_compress_well(spark, crowded):
     assert joins_on("customer_id", checked(spark, "top_cities", crowded)) == {"ShuffledHashJoin"}
+
+
+def anti_joins(result) -> set[str]:
+    """The methods of the anti joins."""
+    return set(re.findall(r"(\w+Join) LeftAnti", plan_of(result)))
+
+
+@pytest.fixture
+def searches(monkeypatch) -> list:
+    """Gathers the searches for unknown products that find any."""
+    found, materialize = [], joins.materialize
+
+    def watched(df):
+        found.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(joins, "materialize", watched)
+    return found
+
+
+def with_more_products(folder, unsold: int, unknown: int) -> str:
+    """The awkward tables, with more products that have no fact and facts that have no product."""
+    tables = shop.awkward_tables()
+    product, fact = tables["dim_product"][0], tables["fact_sales"][0]
+    more = {
+        "dim_product": [product | {"product_id": f"unsold-{n}"} for n in range(unsold)],
+        "fact_sales": [
+            fact | {"sales_id": 1_000_000 + n, "product_id": f"unknown-{n}"} for n in range(unknown)
+        ],
+    }
+    return shop.write_tables(folder, tables | {name: [*tables[name], *more[name]] for name in more})
+
+
+@pytest.mark.usefixtures("small_only_on_disk")
+@pytest.mark.parametrize(
+    ("unsold", "method"), [(20, "BroadcastHashJoin"), (20_000, "ShuffledHashJoin")]
+)
+def test_only_a_catalogue_that_is_small_in_memory_is_searched_by_broadcast(
+    spark, tmp_path, searches, unsold, method
+):
+    checked(spark, "top_cities", with_more_products(tmp_path, unsold, unknown=1))
+    assert [anti_joins(search) for search in searches] == [{method}]
+
+
+@pytest.mark.usefixtures("small_only_on_disk")
+def test_repeated_product_ids_are_dropped_before_they_meet_a_large_catalogue(
+    spark, tmp_path, searches
+):
+    joins.with_known_products(open_star(spark, with_more_products(tmp_path, 20_000, unknown=1)))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(searches[0]), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("ShuffledHashJoin")
+
+
+@pytest.mark.usefixtures("small_only_on_disk")
+@pytest.mark.parametrize(
+    ("unknown", "method"), [(20, "BroadcastHashJoin"), (20_000, "ShuffledHashJoin")]
+)
+def test_only_a_few_unknown_products_are_broadcast(spark, tmp_path, unknown, method):
+    result = checked(spark, "top_cities", with_more_products(tmp_path, 0, unknown))
+    assert anti_joins(result) == {method}

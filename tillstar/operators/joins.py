@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.schemas import DIM_PRODUCT, FACT_SALES, FOREIGN_KEYS
 from tillstar.sizing import (
     broadcast_if_small,
+    broadcast_or_hashed,
     fits_one_task,
     hashed_by_partition,
     small_tables,
@@ -91,12 +92,14 @@ def with_known_products(star: Star) -> Star:
     """The star less the facts that a join to the products would drop, without that join.
 
     One column of the facts is scanned for unknown ids. A sound warehouse has none, and a few are
-    filtered out without a shuffle.
+    filtered out without a shuffle. The ids of a large catalogue are never broadcast, however small
+    its files are.
     """
     facts = star.facts.where(F.col("product_id").isNotNull())
-    unknown = facts.select("product_id").distinct().join(star.products, "product_id", "left_anti")
+    known = broadcast_or_hashed(star.products.select("product_id"))
+    unknown = facts.select("product_id").distinct().join(known, "product_id", "left_anti")
     if not unknown.isEmpty():
-        facts = facts.join(materialize(unknown), "product_id", "left_anti")
+        facts = facts.join(broadcast_or_hashed(materialize(unknown)), "product_id", "left_anti")
     return star.with_facts(facts)
 
 

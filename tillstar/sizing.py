@@ -58,6 +58,12 @@ def hashed_by_partition(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def broadcast_or_hashed(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is small, or else :func:`hashed_by_partition`."""
+    tables = {"table": table}
+    return (small_tables(tables) or hashed_by_partition(tables))["table"]
+
+
 def fits_one_task(df: DataFrame) -> bool:
     """Whether the rows are few enough for one task; reading stops as soon as they are not."""
     return df.offset(_task_rows(df.sparkSession)).isEmpty()
