kpi_cube: shuffle only what the key figures need

Symptom: Building the cube shuffled 937 MB for 0.05 GB of input.
Evidence: On 4,053,010 facts, 211 MB went to a product join that adds no column the cube uses. Another 354 and 252 MB were rows per id, carrying three id columns and then a hash, each with a sum of sales.
Fix: The cube asks only for its own columns, so unknown products are filtered out without that join. Rows per id carry one id, sales only for customers and no hash, and tasks are sized by rows so that narrower rows do not crowd them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 794 s, shuffle 6.42 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.56 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 739 -> 487 MB; at 6 GB of input CPU 4946 -> 3895 s, shuffle 65.77 -> 32.36 GB, spill 0.61 -> 0.00 GB, read 2.95 -> 3.37 GB, longest task 85 -> 11 s, peak JVM execution memory of a task 1008 -> 522 MB; with hot keys, at 1 GB of input CPU 879 -> 838 s, shuffle 6.01 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.55 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 839 -> 487 MB.

@@ -12,6 +12,8 @@ from tillstar.operators.aggregates import DISTINCT_COUNTS, with_values
 from tillstar.operators.selections import ALL
 from tillstar.schemas import PLACE, TEXT, schema
 
+CUBE_COLUMNS = (*PLACE, *DISTINCT_COUNTS.values(), "sales")
+
 # The eight ways to switch the three place filters on or off.
 _SUBSETS = [subset for size in range(len(PLACE) + 1) for subset in combinations(PLACE, size)]
 # Each of them but the full one is a prefix of one of these sort orders.
@@ -26,13 +28,16 @@ def key_figure_cube(lines: DataFrame) -> DataFrame:
     them. Here each id is reduced to the places it occurs in, and for every subset just one of its
     places in each cell is marked. Marks do add up, so the cube is built from one row per place.
     """
-    ids = list(DISTINCT_COUNTS.values())
-    member = F.coalesce(*ids)
-    figure = F.coalesce(*[F.when(F.grouping(name) == 0, n) for n, name in enumerate(ids)])
-    visits = lines.groupingSets([[*PLACE, name] for name in ids], *PLACE, *ids).agg(
-        figure.alias("figure"), F.sum("sales").alias("sales")
+    # Sales travel with just one of the ids: the customer's, which leaves the fewest sums.
+    amounts = {"customer_id": F.col("sales")}
+    members = as_rows(
+        {"figure": n, "member": F.col(name), "sales": amounts.get(name)}
+        for n, name in enumerate(DISTINCT_COUNTS.values())
     )
-    visits = visits.withColumns({"member": member, "member_hash": F.xxhash64(member)})
+    grouped = lines.select(*PLACE, members).groupBy(*PLACE, "figure", "member")
+    visits = grouped.agg(F.sum("sales").alias("sales"))
+    # Hashes do not compress, so they are added after the shuffle that the marks need.
+    visits = visits.repartition("member", "figure").withColumn("member_hash", F.xxhash64("member"))
 
     marks = {_name(subset): _first_in_cell(subset) for subset in _SUBSETS}
     per_place = (
@@ -62,7 +67,7 @@ def key_figure_cube(lines: DataFrame) -> DataFrame:
         total(F.when(F.col("figure") == n, F.col("members"))).alias(name)
         for n, name in enumerate(DISTINCT_COUNTS)
     ]
-    sales = total(F.when(F.col("figure") == 0, F.col("sales"))).alias("total_sales")
+    sales = total().alias("total_sales")
     return with_values(stack([cells, overall]), *PLACE).groupBy(*_CELL).agg(sales, *counts)
 
 

@@ -1,5 +1,6 @@
 """The place and date filters of the reports."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.frames import small_table, stack
 from tillstar.functions.columns import all_of, as_rows
 from tillstar.operators import aggregates
-from tillstar.operators.joins import wide_view
+from tillstar.operators.joins import WIDE_COLUMNS, wide_view
 from tillstar.schemas import PLACE, TEXT, schema
 from tillstar.sources.scratch import materialize
 from tillstar.star import Star
@@ -47,9 +48,9 @@ class Selection:
             fact_sales=facts, dim_product=star.products, dim_customer=customers, dim_time=times
         )
 
-    def lines_of(self, star: Star) -> DataFrame:
-        """The selected lines of the star's wide view."""
-        return wide_view(self.restrict(star))
+    def lines_of(self, star: Star, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
+        """The selected lines of the star's wide view, or some of their columns."""
+        return wide_view(self.restrict(star), columns)
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """The selected ones of lines that already have their place and date."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.frames import stack
 from tillstar.operators import pages
-from tillstar.operators.cube import key_figure_cube
+from tillstar.operators.cube import CUBE_COLUMNS, key_figure_cube
 from tillstar.operators.geo import Match, with_coordinates
 from tillstar.operators.joins import (
     WIDE_COLUMNS,
@@ -17,6 +17,7 @@ from tillstar.operators.joins import (
     with_known_products,
     with_time_and_customer,
 )
+from tillstar.operators.keys import primary_key_violations
 from tillstar.operators.saved_selections import selected_lines
 from tillstar.operators.selections import Selection
 from tillstar.operators.sketches import place_day_summaries
@@ -53,8 +54,12 @@ def publish_wide_view(
 
 def publish_cube(star: Star, store: TableStore, selection: Selection = Selection()) -> DataFrame:
     """Publish ``kpi_cube``, in which a report looks up the key figures of its place filters."""
-    cube = key_figure_cube(selection.lines_of(star))
-    return store.publish(kpi_cube=cube.sortWithinPartitions("filters", *PLACE)).read("kpi_cube")
+    # Facts need to meet the products only if one is listed twice, and so repeats its lines.
+    listed_once = primary_key_violations("product_id", rows=star.products).isEmpty()
+    cube = key_figure_cube(selection.lines_of(star, CUBE_COLUMNS if listed_once else WIDE_COLUMNS))
+    # Going by their few bytes, Spark would give one task too many of these rows.
+    with tasks_sized_for(star.facts):
+        return store.publish(kpi_cube=cube.sortWithinPartitions("filters", *PLACE)).read("kpi_cube")
 
 
 def publish_summaries(star: Star, store: TableStore) -> DataFrame:
